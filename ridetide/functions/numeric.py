@@ -29,17 +29,34 @@ def snap_to_zero(value: Column, floor: float = NOISE_FLOOR) -> Column:
     return F.when(F.abs(value) < floor, 0.0).otherwise(value)
 
 
-def _known_count(columns: Sequence[str]) -> str:
-    return " + ".join(f"int({name} IS NOT NULL)" for name in columns)
+def _known_count(terms: Sequence[str]) -> str:
+    return " + ".join(f"int({term} IS NOT NULL)" for term in terms)
 
 
-def row_mean(columns: Sequence[str]) -> Column:
-    """The mean of a row's non-null `columns`; null if there is none."""
-    total = " + ".join(f"coalesce({name}, 0)" for name in columns)
-    return F.expr(f"try_divide({total}, {_known_count(columns)})")
+def _mean(terms: Sequence[str]) -> str:
+    return f"try_divide({' + '.join(f'coalesce({term}, 0D)' for term in terms)}, {_known_count(terms)})"
 
 
-def row_stddev(columns: Sequence[str], mean: str) -> Column:
-    """The sample deviation of a row's non-null `columns` around column `mean`; it needs two."""
-    squares = " + ".join(f"coalesce(({name} - {mean}) * ({name} - {mean}), 0)" for name in columns)
-    return F.expr(f"sqrt(try_divide({squares}, greatest({_known_count(columns)} - 1, 0)))")
+def row_mean(terms: Sequence[str]) -> Column:
+    """The mean of those SQL `terms` that aren't null; null if there is none."""
+    return F.expr(_mean(terms))
+
+
+def row_stddev(terms: Sequence[str]) -> Column:
+    """The sample deviation of those SQL `terms` that aren't null; it needs two."""
+    squares = " + ".join(f"coalesce(pow({term} - {_mean(terms)}, 2), 0)" for term in terms)
+    return F.expr(f"sqrt(try_divide({squares}, greatest({_known_count(terms)} - 1, 0)))")
+
+
+def dot(left: str, right: str, positions: Iterable[int]) -> Column:
+    """The sum of the products of two array columns at some `positions`."""
+    return F.expr(" + ".join(f"get({left}, {i}) * get({right}, {i})" for i in positions))
+
+
+def unfused(name: str) -> Column:
+    """The column `name` unchanged, in a form that keeps a very wide `select` out of whole-stage codegen.
+
+    Fused, some eighty expressions become one method that the JVM compiles late or never, and run
+    several times slower. On its own the projection is still generated code, but in small methods.
+    """
+    return F.expr(f"transform(array({name}), value -> value)[0] AS {name}")

@@ -1,22 +1,18 @@
 """A seasonal autoregression, ARIMA(p, 0, 0)(0, 1, 0) with a weekly season, that forecasts a week ahead."""
 
-from collections.abc import Sequence
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import add_hours, midnight
 from ridetide.functions.numeric import snap_to_zero
-from ridetide.operators.baselines import week_ago_errors
-from ridetide.operators.diagnostics import levinson
-from ridetide.operators.per_series import Columns, per_series, vector
-from ridetide.operators.series import with_extent
+from ridetide.operators.diagnostics import lagged_products, levinson
+from ridetide.operators.per_series import Columns, per_series_counts
+from ridetide.operators.series import Series, position_of
 from ridetide.periods import DAY, WEEK, Period
 
 
-def forecast_week(series: DataFrame, keys: Sequence[str], training: Period, order: int = DAY) -> DataFrame:
+def forecast_week(series: Series, training: Period, order: int = DAY) -> DataFrame:
     """Forecast the 168 hours after `training` for each series that lasts to its end.
 
     The change on the week before is modelled from its last `order` values, by the Yule-Walker
@@ -25,23 +21,19 @@ def forecast_week(series: DataFrame, keys: Sequence[str], training: Period, orde
     if not 1 <= order < WEEK:
         raise ValueError(f"The order must lie between 1 and {WEEK - 1}, not {order}")
 
-    def forecast(rows: pa.Table) -> Columns:
-        changes, n = vector(rows, "residual"), rows.num_rows
-        coefficients, _ = levinson(np.array([changes[lag:] @ changes[: n - lag] for lag in range(order + 1)]))
+    def forecast(y: np.ndarray) -> Columns:
+        changes = y[WEEK:] - y[:-WEEK]
+        coefficients, _ = levinson(lagged_products(changes, order))
         path = np.concatenate([changes[-order:], np.zeros(WEEK)])
         for hour in range(WEEK):
             path[order + hour] = coefficients[::-1] @ path[hour : order + hour]
-        return {"horizon_hours": np.arange(1, WEEK + 1), "yhat": vector(rows, "y")[-WEEK:] + path[order:]}
+        return {"horizon_hours": np.arange(1, WEEK + 1), "yhat": y[-WEEK:] + path[order:]}
 
-    origin = add_hours(midnight(F.lit(training.last)), DAY - 1)
-    weekly_changes = (
-        with_extent(week_ago_errors(series, keys, training), keys)
-        .where((F.col("last_hour") == origin) & (F.col("first_hour") <= add_hours(origin, 1 - WEEK)))
-        .select(*keys, "timestamp_hour", "y", "residual")
-    )
-    return per_series(weekly_changes, keys, forecast, "horizon_hours int, yhat double").select(
-        *keys,
-        add_hours(origin, F.col("horizon_hours")).alias("timestamp_hour"),
+    history = series.within(training.with_look_back(WEEK))
+    usable = history.where(f"n_hours = {position_of(training.end)} AND n_hours >= {2 * WEEK}")
+    return per_series_counts(usable, forecast, "horizon_hours int, yhat double").select(
+        *series.keys,
+        add_hours(midnight(F.lit(training.end)), F.col("horizon_hours") - 1).alias("timestamp_hour"),
         "horizon_hours",
         snap_to_zero(F.col("yhat")).alias("yhat"),
     )

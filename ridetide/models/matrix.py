@@ -1,19 +1,19 @@
 """The rows that a model is trained and tested on, split by time and never at random."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetide.functions.clock import add_hours, hours_between
-from ridetide.functions.numeric import NOISE_FLOOR
-from ridetide.operators.features import FeatureSet, feature_table, feature_vector
-from ridetide.operators.relational import name_at
-from ridetide.operators.series import extend, with_extent
-from ridetide.periods import DAY, Period, Split
-from ridetide.runtime import pin, spread
+from ridetide.functions.numeric import NOISE_FLOOR, unfused
+from ridetide.models.moments import Moments, partial_moments
+from ridetide.operators.features import FeatureSet, feature_table
+from ridetide.operators.lags import LagReader
+from ridetide.operators.per_series import Columns, one_row, per_series
+from ridetide.operators.series import Series, in_time_order, position_of, stretch_of
+from ridetide.periods import DAY, WEEK, Period, Split
 from ridetide.sources.schemas import require_columns
 
 # What a forecaster returns for each row of a matrix, besides the keys.
@@ -26,132 +26,120 @@ VALIDATION_HOURS = 31 * DAY
 
 @dataclass(frozen=True)
 class Matrix:
-    """Rows of `keys`, `timestamp_hour`, `dataset` ('train' or 'test'), `y` and an array of `features`."""
+    """Rows of `keys`, `timestamp_hour`, `dataset` ('train' or 'test'), `y` and an array of `features`.
+
+    `week_ago` is the baseline forecast of each row.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     feature_names: tuple[str, ...]
 
     @classmethod
-    def assemble(cls, table: DataFrame, keys: Sequence[str], features: Column, names: Sequence[str]) -> "Matrix":
-        """Take the array `features` and the other columns from `table`."""
-        rows = table.select(*keys, "timestamp_hour", "dataset", "y", features.alias("features"))
-        return cls(rows, tuple(keys), tuple(names))
+    def assemble(
+        cls, hours: DataFrame, keys: Sequence[str], reader: LagReader, features: Column, names: Sequence[str]
+    ) -> "Matrix":
+        """Derive the array `features` from `hours` that were unrolled with `reader`."""
+        rows = hours.withColumn("week_ago", F.expr(f"double({reader.lag(WEEK)})"))
+        return cls(rows, tuple(keys), ()).with_vector(features, names)
 
     @property
     def train(self) -> "Matrix":
-        return self.where(F.col("dataset") == "train")
+        return self.where("dataset = 'train'")
 
     @property
     def test(self) -> "Matrix":
-        return self.where(F.col("dataset") == "test")
+        return self.where("dataset = 'test'")
 
-    def where(self, condition: Column) -> "Matrix":
+    def where(self, condition: Column | str) -> "Matrix":
         return replace(self, rows=self.rows.where(condition))
 
-    def feature(self, name: str) -> Column:
-        return F.col("features")[self.feature_names.index(name)]
+    def joined(self, facts: DataFrame) -> "Matrix":
+        """Add the columns of a table with one row per series, without moving or sorting the wide rows."""
+        return replace(self, rows=self.rows.join(facts.hint("shuffle_hash"), list(self.keys)))
+
+    def with_vector(self, features: Column, names: Sequence[str]) -> "Matrix":
+        labels = (*self.keys, "timestamp_hour", "dataset", unfused("y"), "week_ago")
+        return Matrix(self.rows.select(*labels, features.alias("features")), self.keys, tuple(names))
 
     def with_features(self, names: Sequence[str]) -> "Matrix":
         """Keep the named features, in that order. Raises `SchemaError` if one is missing."""
         require_columns(self.feature_names, names, "The input")
         if tuple(names) == self.feature_names:
             return self
-        return self.assemble(self.rows, self.keys, F.array(*map(self.feature, names)), names)
+        return self.with_vector(F.array(*(F.get("features", self.feature_names.index(name)) for name in names)), names)
 
     def validating_on(self, period: Period) -> "Matrix":
         """Drop the test rows, and let the training rows within `period` take their place."""
-        return self._holding_out(self.train.rows, period.contains("timestamp_hour"))
+        return self._holding_out(period.contains("timestamp_hour"))
 
     def validating_on_latest(self) -> "Matrix":
         """Drop the test rows, and let each series' latest training rows take their place."""
-        length = hours_between("first_hour", "last_hour") + 1
+        order = in_time_order(self.keys)
+        length = F.count("*").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         held_out = F.least(F.ceil(length * VALIDATION_SHARE), F.lit(VALIDATION_HOURS))
-        rows = with_extent(self.train.rows, self.keys)
-        return self._holding_out(rows, hours_between("timestamp_hour", "last_hour") < held_out)
+        return self._holding_out(F.row_number().over(order) > length - held_out)
 
-    def _holding_out(self, rows: DataFrame, is_held_out: Column) -> "Matrix":
-        rows = rows.withColumn("dataset", F.when(is_held_out, "test").otherwise("train"))
-        return replace(self, rows=rows.select(*self.rows.columns))
+    def _holding_out(self, is_held_out: Column) -> "Matrix":
+        return replace(self, rows=self.train.rows.withColumn("dataset", F.when(is_held_out, "test").otherwise("train")))
 
-    def pinned(self) -> "Matrix":
-        """Compute the rows once into the shared folder."""
-        return replace(self, rows=pin(self.rows))
+    def forecast(self, yhat: Column, *others: Column | str) -> DataFrame:
+        """A forecast table, from an expression of each row."""
+        return self.rows.select(*self.keys, "timestamp_hour", "dataset", unfused("y"), yhat.alias("yhat"), *others)
 
     def week_ago_forecast(self) -> DataFrame:
-        return self.rows.withColumn("yhat", self.feature("lag_168")).drop("features")
+        return self.forecast(F.col("week_ago"))
+
 
-    @contextmanager
-    def cached(self) -> Iterator["Matrix"]:
-        """Keep the rows, laid out by series, while several models use them. Lost blocks are recomputed."""
-        rows = spread(self.rows, *self.keys).persist()
-        try:
-            rows.count()
-            yield replace(self, rows=rows)
-        finally:
-            rows.unpersist()
+def _feature_matrix(datasets: Series, holidays: DataFrame, features: FeatureSet, period: Period) -> Matrix:
+    table = feature_table(datasets, holidays, features, period, ("start", "stop"))
+    return Matrix.assemble(table.hours, table.keys, features.reader, table.vector(), features.names)
 
 
 def design_matrix(
-    series: DataFrame,
-    holidays: DataFrame,
-    keys: Sequence[str],
-    features: FeatureSet,
-    split: Split,
-    *,
-    keep_incomplete: bool = False,
+    series: Series, holidays: DataFrame, features: FeatureSet, split: Split, *, keep_incomplete: bool = False
 ) -> Matrix:
-    """Build the features of gap-free series and split them. Series that lack either part are left out.
+    """Build the features of the series and split them. Series that lack either part are left out.
 
     Training starts once a series is old enough to have every feature. With `keep_incomplete` it
     starts at once and keeps its nulls, while nulls in test rows become 0.
     """
-    history = split.whole.with_look_back(features.reach)
-    usable_from = add_hours("first_hour", 0 if keep_incomplete else features.warm_up)
-    hour = F.col("timestamp_hour")
-    labelled = (
-        with_extent(spread(series.where(history.contains("timestamp_hour")), *keys), keys)
-        .where((usable_from < split.test.first) & (F.col("last_hour") >= split.test.first))
-        .withColumn("dataset", F.when(hour >= split.test.first, "test").when(hour >= usable_from, "train"))
-    )
-    table = feature_table(labelled, holidays, keys, features, split.whole, ["dataset"]).where("dataset IS NOT NULL")
-    vector = feature_vector()
+    warm_up = 0 if keep_incomplete else features.warm_up
+    usable = series.where(f"{position_of(split.test.first)} BETWEEN {warm_up + 1} AND n_hours - 1")
+    datasets = usable.divided(train=stretch_of(split.train, warm_up), test=stretch_of(split.test))
+    matrix = _feature_matrix(datasets, holidays, features, split.whole)
     if keep_incomplete:
-        vector = F.when(F.col("dataset") == "test", F.transform(vector, lambda x: F.zeroifnull(x))).otherwise(vector)
-    return Matrix.assemble(table, keys, vector, features.names)
+        filled = F.expr("if(dataset = 'test', transform(features, value -> coalesce(value, 0)), features)")
+        return matrix.with_vector(filled, features.names)
+    return matrix
 
 
-def horizon_matrix(
-    series: DataFrame, holidays: DataFrame, keys: Sequence[str], features: FeatureSet, period: Period
-) -> Matrix:
+def horizon_matrix(series: Series, holidays: DataFrame, features: FeatureSet, period: Period) -> Matrix:
     """Train on every complete row of `period`; the test rows are the hours after each series ends.
 
-    They reach as far as the shortest lag, so their features need observed history only.
+    They reach as far as the shortest lag, so their features need observed history only. Their `y` is 0.
     """
-    horizon = min(features.lags)
-    extended = extend(series.where(period.with_look_back(features.reach).contains("timestamp_hour")), keys, horizon)
-    is_complete = F.col("timestamp_hour") >= add_hours("first_hour", features.warm_up)
-    labelled = extended.withColumn("dataset", F.when(is_complete, F.expr("if(y IS NULL, 'test', 'train')")))
-    table = feature_table(labelled, holidays, keys, features, period.with_look_ahead(horizon), ["dataset"])
-    return Matrix.assemble(table.where("dataset IS NOT NULL"), keys, feature_vector(), features.names)
+    horizon, (start, _) = min(features.lags), stretch_of(period, features.warm_up)
+    observed = series.within(period.with_look_back(features.reach)).where(f"{start} < n_hours")
+    end = f"n_hours - {horizon}"
+    datasets = observed.extended(horizon).divided(train=(start, end), test=(end, "n_hours"))
+    return _feature_matrix(datasets, holidays, features, period.with_look_ahead(horizon))
 
 
 def feature_scales(matrix: Matrix) -> DataFrame:
-    """Each series' `mean` and `scale` per feature: the population deviation, or 1 if it is constant."""
-    return (
-        matrix.rows.select(*matrix.keys, F.posexplode("features").alias("position", "value"))
-        .groupBy(*matrix.keys, "position")
-        .agg(F.avg("value").alias("mean"), F.expr("coalesce(nullifzero(stddev_pop(value)), 1) AS scale"))
-        .withColumn("feature", name_at(matrix.feature_names, "position"))
-    )
+    """Each series' `means` and `scales` of its features: the population deviation, or 1 if constant."""
+    names = matrix.feature_names
+
+    def merge(parts: pa.Table) -> Columns:
+        moments = Moments.merged(parts)
+        return one_row(feature_names=names, means=moments.mean[:-1], scales=moments.scales)
+
+    columns = "feature_names array<string>, means array<double>, scales array<double>"
+    return per_series(partial_moments(matrix.rows, matrix.keys), matrix.keys, merge, columns)
 
 
 def standardize(matrix: Matrix, scales: DataFrame) -> Matrix:
     """Turn the features into z-scores by a table of `feature_scales`."""
-    in_order = F.sort_array(F.collect_list(F.struct("position", "mean", "scale")))
-    scaled = F.expr(
-        "zip_with(features, scales,"
-        f" (value, by) -> if(abs(value - by.mean) < {NOISE_FLOOR} * by.scale, 0, (value - by.mean) / by.scale))"
-    )
-    rows = matrix.rows.join(scales.groupBy(*matrix.keys).agg(in_order.alias("scales")), list(matrix.keys))
-    return replace(matrix, rows=rows.withColumn("features", scaled).drop("scales"))
+    z_scores = (f"(get(features, {i}) - get(means, {i})) / get(scales, {i})" for i in range(len(matrix.feature_names)))
+    vector = F.expr(f"array({', '.join(f'if(abs({z}) < {NOISE_FLOOR}, 0, {z})' for z in z_scores)})")
+    return matrix.joined(scales.select(*matrix.keys, "means", "scales")).with_vector(vector, matrix.feature_names)

@@ -10,9 +10,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
 
-from ridetide.operators.per_series import stacked, vector
+from ridetide.operators.per_series import keyed_schema, stacked, vector
 
 _COLUMNS = "n bigint, mean array<double>, products array<double>, low array<double>, high array<double>"
 
@@ -53,9 +52,18 @@ class Moments(NamedTuple):
 
     def coefficients(self, penalty: float | np.ndarray) -> np.ndarray:
         """Minimise squared error plus `penalty` times the squared coefficients of standardised features."""
+        among_features, with_target = self._standardised()
+        return np.linalg.solve(among_features + np.diag(np.where(self.varies, penalty, 1.0)), with_target)
+
+    def coefficient_path(self, penalties: Sequence[float]) -> np.ndarray:
+        """One row of `coefficients` per penalty, all from a single eigendecomposition."""
+        among_features, with_target = self._standardised()
+        strengths, directions = np.linalg.eigh(among_features)
+        return (with_target @ directions) / np.add.outer(penalties, strengths) @ directions.T * self.varies
+
+    def _standardised(self) -> tuple[np.ndarray, np.ndarray]:
         factor = self.varies / self.scales
-        system = self.products[:-1, :-1] * np.outer(factor, factor) + np.diag(np.where(self.varies, penalty, 1.0))
-        return np.linalg.solve(system, self.products[:-1, -1] * factor)
+        return self.products[:-1, :-1] * np.outer(factor, factor), self.products[:-1, -1] * factor
 
 
 def partial_moments(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -71,6 +79,4 @@ def partial_moments(rows: DataFrame, by: Sequence[str]) -> DataFrame:
             columns = [pa.array(counts), *(pa.array([part.ravel() for part in parts]) for parts in arrays)]
             yield from pa.table([*groups.select(by).columns, *columns], [*by, *Moments._fields]).to_batches()
 
-    groups = [StructField(name, rows.schema[name].dataType) for name in by]
-    schema = StructType(groups + StructType.fromDDL(_COLUMNS).fields)
-    return rows.select(*by, "features", "y").mapInArrow(reduce_batches, schema)
+    return rows.select(*by, "features", "y").mapInArrow(reduce_batches, keyed_schema(rows, by, _COLUMNS))

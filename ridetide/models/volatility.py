@@ -10,10 +10,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridetide.operators.per_series import Columns, one_row, per_series, vector
-from ridetide.operators.series import whole_series
 from ridetide.periods import Period
 
 MAX_ORDER = 30
@@ -90,6 +88,8 @@ def fit_garch(
 
     def fit(rows: pa.Table) -> Columns:
         residuals = vector(rows, "residual")
+        if len(residuals) < period.hours or np.ptp(residuals) == 0:
+            return {}
         centre, variance = np.median(residuals), residuals.var()
         scaled = (residuals - centre) / np.sqrt(variance)
         model = _most_likely(scaled, arch_order, garch_order, seed)
@@ -103,7 +103,5 @@ def fit_garch(
             next_variance=model.variances(scaled)[-1, 0] * variance,
         )
 
-    whole = whole_series(keys)
-    is_fit = (F.count("residual").over(whole) == period.hours) & (F.var_pop("residual").over(whole) > 0)
     residuals = errors.where(period.contains("timestamp_hour")).select(*keys, "timestamp_hour", "residual")
-    return per_series(residuals.withColumn("is_fit", is_fit).where("is_fit"), keys, fit, _MODEL)
+    return per_series(residuals.dropna(), keys, fit, _MODEL)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import hours_between, midnight
-from ridetide.operators.series import grid_series, in_time_order
+from ridetide.operators.series import Series, in_time_order
 from ridetide.periods import DAY, WEEK, Period
 from ridetide.sources.zones import Zones
 
@@ -59,14 +59,15 @@ def fit_zone_rates(demand: DataFrame, zones: Zones, training: Period) -> DataFra
 def forecast_zones(demand: DataFrame, zones: Zones, training: Period, test: Period) -> DataFrame:
     """`y` and `yhat` for every zone and hour of `test`, from counts that are at least a day old."""
     keys, history = ["pulocationid"], test.with_look_back(RECENT_HOURS + DAY)
-    counts = demand.where(history.contains("timestamp_hour")).withColumnRenamed("num_txns", "y")
+    members, counts = zones.rows.selectExpr("locationid AS pulocationid"), demand.withColumnRenamed("num_txns", "y")
     order = in_time_order(keys)
 
     def recently(running: str) -> Column:
         return F.lag(running, DAY).over(order) - F.lag(running, RECENT_HOURS + DAY).over(order)
 
     return (
-        grid_series(zones.rows.selectExpr("locationid AS pulocationid"), counts, keys, history)
+        Series.spanning(history, members, counts, keys)
+        .hours()
         .withColumn("hour_of_week", _hour_of_week(training))
         .join(fit_zone_rates(demand, zones, training), [*keys, "hour_of_week"])
         .withColumns({"seen": F.sum("y").over(order), "expected": F.sum("rate").over(order)})

@@ -5,46 +5,60 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetide.operators.lags import DAILY_LAGS, WEEKLY_LAGS, lag_mean, lag_names, with_lags
-from ridetide.operators.relational import to_long
+from ridetide.functions.numeric import unfused
+from ridetide.operators.lags import DAILY_LAGS, WEEKLY_LAGS, LagReader
+from ridetide.operators.series import Series, stretch_of
 from ridetide.periods import DAY, WEEK, Period
 
 # Each baseline forecasts the mean of these lags.
 BASELINES = {"naive_day": (DAY,), "naive_week": (WEEK,), "mean_daily": DAILY_LAGS, "mean_weekly": WEEKLY_LAGS}
 
+# How many hours of history the baselines need before the first hour that they forecast.
+LOOK_BACK = max(WEEKLY_LAGS)
+
 
 def with_residual(forecasts: DataFrame) -> DataFrame:
-    return forecasts.withColumn("residual", F.col("y") - F.col("yhat"))
+    return forecasts.withColumn("residual", F.expr("y - yhat"))
+
+
+def _with_baselines(series: Series, period: Period) -> DataFrame:
+    reader = LagReader((*DAILY_LAGS, *WEEKLY_LAGS))
+    means = (reader.mean(lags).alias(model) for model, lags in BASELINES.items())
+    hours = series.unroll(reader, stretch_of(period))
+    return hours.select(*series.keys, "timestamp_hour", "txn_date", "position", unfused("y"), *means)
 
 
-def baseline_columns(
-    series: DataFrame, keys: Sequence[str], period: Period, models: Sequence[str] = tuple(BASELINES)
-) -> DataFrame:
+def baseline_columns(series: Series, period: Period) -> DataFrame:
     """The hours of `period` with one column per baseline, null until the series has a lag for it."""
-    lagged = with_lags(series, keys, sorted({lag for model in models for lag in BASELINES[model]}), period)
-    return lagged.select(*keys, "timestamp_hour", "y", *(lag_mean(BASELINES[model]).alias(model) for model in models))
+    return _with_baselines(series, period).drop("txn_date", "position")
+
+
+def baseline_rows(series: Series, period: Period, models: Sequence[str] = tuple(BASELINES)) -> DataFrame:
+    """`baseline_columns` as a forecast table: one row per series, `model` and hour, with `yhat`.
+
+    It comes with the `naive_error` that MASE is scaled by, which spares `score` a sort.
+    """
 
+    def row(model: str) -> str:
+        after_first_week = f"txn_date >= DATE '{period.first}' + 7 AND position >= {min(BASELINES[model]) + WEEK}"
+        return f"'{model}', {model}, if({after_first_week}, abs(y - naive_week), NULL)"
 
-def baseline_rows(
-    series: DataFrame, keys: Sequence[str], period: Period, models: Sequence[str] = tuple(BASELINES)
-) -> DataFrame:
-    """`baseline_columns` as a forecast table: one row per series, `model` and hour, with `yhat`."""
-    wide = baseline_columns(series, keys, period, models)
-    rows = to_long(wide, [*keys, "timestamp_hour", "y"], {model: F.col(model) for model in models}, "model", "yhat")
-    return rows.select(*keys, "model", "timestamp_hour", "y", "yhat")
+    rows = f"stack({len(models)}, {', '.join(map(row, models))}) AS (model, yhat, naive_error)"
+    forecasts = _with_baselines(series, period).selectExpr("*", rows)
+    return forecasts.select(*series.keys, "model", "timestamp_hour", "y", "yhat", "naive_error")
 
 
-def _errors(series: DataFrame, keys: Sequence[str], lags: Sequence[int], period: Period | None) -> DataFrame:
-    names = lag_names(lags)
-    lagged = with_lags(series, keys, lags, period).dropna(subset=names)
-    return with_residual(lagged.withColumn("yhat", lag_mean(lags)).drop(*names))
+def _errors(series: Series, lags: Sequence[int], period: Period | None) -> DataFrame:
+    reader = LagReader(lags)
+    hours = series.unroll(reader, stretch_of(period, skip=max(lags)))
+    return with_residual(hours.withColumn("yhat", reader.mean(lags)).drop(*reader.COLUMNS))
 
 
-def week_ago_errors(series: DataFrame, keys: Sequence[str], period: Period | None = None) -> DataFrame:
+def week_ago_errors(series: Series, period: Period | None = None) -> DataFrame:
     """`yhat` and `residual` of the week-ago forecast, for the hours after a series' first week."""
-    return _errors(series, keys, (WEEK,), period)
+    return _errors(series, (WEEK,), period)
 
 
-def four_week_errors(series: DataFrame, keys: Sequence[str], period: Period | None = None) -> DataFrame:
+def four_week_errors(series: Series, period: Period | None = None) -> DataFrame:
     """`yhat` and `residual` of the four-week average, for the hours that have all four weeks."""
-    return _errors(series, keys, WEEKLY_LAGS, period)
+    return _errors(series, WEEKLY_LAGS, period)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import date_and_hour, each_hour, hour_bucket
+from ridetide.operators.series import Series
 from ridetide.operators.trips import FILE_KEY
 from ridetide.periods import PANEL_YEARS, Period
 from ridetide.sources.schemas import BOROUGH_SERIES, HOUR_STAMP, OD_CUBE, SERVICES, conform
@@ -99,10 +100,19 @@ def service_panel(series: DataFrame, period: Period = PANEL_YEARS) -> DataFrame:
     )
 
 
-def zone_demand(trips: DataFrame, period: Period | None = None) -> DataFrame:
+def borough_totals(trips: DataFrame, zones: Zones, period: Period) -> Series:
+    """Every borough's hourly pickups by the seven known services, as a series over all of `period`."""
+    boroughs, known = zones.in_boroughs(), trips.where(F.col("ride_type").isin(*SERVICES.values()))
+    counts = (
+        boroughs.attach(with_hour(known), "pulocationid", "inner", borough="borough")
+        .groupBy("borough", "timestamp_hour")
+        .agg(F.count("*").alias("y"))
+    )
+    return Series.spanning(period, boroughs.rows.select("borough").distinct(), counts, ["borough"])
+
+
+def zone_demand(trips: DataFrame) -> DataFrame:
     """Pickups per hour and zone over all services. A null zone is a group."""
-    if period:
-        trips = trips.where(period.contains("event_time"))
     return with_hour(trips).groupBy("timestamp_hour", "pulocationid").agg(F.count("*").alias("num_txns"))
 
 

@@ -4,14 +4,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetide.functions.numeric import snap_to_zero
-from ridetide.operators.per_series import Columns, per_series, vector
+from ridetide.functions.numeric import snap_to_zero, unfused
+from ridetide.operators.lags import LagReader
+from ridetide.operators.per_series import Columns, per_series_counts
 from ridetide.operators.relational import top_k
-from ridetide.operators.series import in_time_order, whole_series
-from ridetide.periods import DAY
+from ridetide.operators.series import Series, stretch_of
+from ridetide.periods import DAY, WEEK
 
 MAX_LAG = 200
 
@@ -22,6 +23,11 @@ BAND_WIDTH = 1.96
 MAGNITUDE_FLOOR = 1e-4
 
 
+def lagged_products(values: np.ndarray, max_lag: int) -> np.ndarray:
+    """For each lag from 0, the sum of the products of the values that lie that far apart."""
+    return np.correlate(np.append(values, np.zeros(max_lag)), values)
+
+
 def levinson(covariances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Solve the Yule-Walker equations order by order (Durbin, 1960).
 
@@ -38,27 +44,22 @@ def levinson(covariances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return coefficients, np.array(partial)
 
 
-def _values(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return series.select(*keys, "timestamp_hour", "y")
-
-
-def correlogram(series: DataFrame, keys: Sequence[str], max_lag: int = MAX_LAG) -> DataFrame:
+def correlogram(series: Series, max_lag: int = MAX_LAG) -> DataFrame:
     """Per series and lag from 0: its length `n`, `acf` and `pacf`. Both are null if it is constant.
 
     All lags share the mean and the divisor of the whole series.
     """
 
-    def correlate(rows: pa.Table) -> Columns:
-        y, n = vector(rows, "y"), rows.num_rows
-        lags = np.arange(min(max_lag, n - 1) + 1)
+    def correlate(y: np.ndarray) -> Columns:
+        lags = np.arange(min(max_lag + 1, len(y)))
         acf = pacf = pa.nulls(len(lags))
         if np.ptp(y) > 0:
-            centred = y - y.mean()
-            acf = np.array([centred[k:] @ centred[: n - k] for k in lags]) / (centred @ centred)
+            products = lagged_products(y - y.mean(), lags[-1])
+            acf = products / products[0]
             pacf = np.append(1.0, levinson(acf)[1])
-        return {"n": np.full(len(lags), n), "lag_hours": lags, "acf": acf, "pacf": pacf}
+        return {"n": np.full(len(lags), len(y)), "lag_hours": lags, "acf": acf, "pacf": pacf}
 
-    rows = per_series(_values(series, keys), keys, correlate, "n bigint, lag_hours int, acf double, pacf double")
+    rows = per_series_counts(series, correlate, "n bigint, lag_hours int, acf double, pacf double")
     return rows.withColumns({name: snap_to_zero(F.col(name)) for name in ("acf", "pacf")})
 
 
@@ -76,63 +77,75 @@ def partial_autocorrelation(correlations: DataFrame, keys: Sequence[str]) -> Dat
     return reliable.select(*keys, "lag_hours", "pacf", (BAND_WIDTH / F.sqrt("n")).alias("band"))
 
 
-def significant_lags(series: DataFrame, keys: Sequence[str], min_lag: int, max_lag: int = MAX_LAG) -> DataFrame:
+def significant_lags(series: Series, min_lag: int, max_lag: int = MAX_LAG) -> DataFrame:
     """The lags from `min_lag` on whose partial autocorrelation leaves its band, strongest first.
 
     Series that are too short to judge every lag up to `max_lag` are left out.
     """
-    long_enough = correlogram(series, keys, max_lag).where(F.col("n") >= 2 * (max_lag + 1))
-    lags = partial_autocorrelation(long_enough, keys).where(f"lag_hours >= {min_lag} AND abs(pacf) > band")
-    return top_k(lags.drop("band"), keys, [F.round(F.abs("pacf"), 9).desc(), "lag_hours"], None, "strength_rank")
+    correlations = correlogram(series.where(f"n_hours >= {2 * (max_lag + 1)}"), max_lag)
+    lags = partial_autocorrelation(correlations, series.keys).where(f"lag_hours >= {min_lag} AND abs(pacf) > band")
+    strongest_first = [F.round(F.abs("pacf"), 9).desc(), "lag_hours"]
+    return top_k(lags.drop("band"), series.keys, strongest_first, None, "strength_rank")
 
 
-def spectrum(series: DataFrame, keys: Sequence[str], samples_per_unit: float = 1.0) -> DataFrame:
-    """The unscaled Fourier magnitude of each series at `k` cycles per `n` hours, mean included."""
+def _magnitudes(y: np.ndarray) -> np.ndarray:
+    magnitudes = np.abs(np.fft.rfft(y))[: (len(y) + 1) // 2]
+    return np.where(magnitudes < MAGNITUDE_FLOOR, 0.0, magnitudes)
 
-    def transform(rows: pa.Table) -> Columns:
-        n = rows.num_rows
-        k = np.arange((n + 1) // 2)
-        return {"n": np.full(len(k), n), "k": k, "magnitude": np.abs(np.fft.rfft(vector(rows, "y")))[k]}
 
-    return per_series(_values(series, keys), keys, transform, "n bigint, k int, magnitude double").select(
-        *keys,
-        "n",
-        "k",
-        (F.col("k") * samples_per_unit / F.col("n")).alias("frequency"),
-        snap_to_zero(F.col("magnitude"), MAGNITUDE_FLOOR).alias("magnitude"),
-    )
+def spectrum(series: Series, samples_per_unit: float = 1.0) -> DataFrame:
+    """The unscaled Fourier magnitude of each series at `k` cycles over its length, mean included."""
 
+    def transform(y: np.ndarray) -> Columns:
+        magnitudes = _magnitudes(y)
+        k = np.arange(len(magnitudes))
+        return {"k": k, "frequency": k * samples_per_unit / len(y), "magnitude": magnitudes}
 
-def strongest_cycles(spectra: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """The `count` greatest magnitudes of each `spectrum`. The mean competes too, with a null period."""
-    strongest = top_k(spectra, keys, [F.round("magnitude", 3).desc(), "k"], count, "strength_rank")
-    return strongest.select(*keys, "strength_rank", "k", "magnitude", F.try_divide("n", "k").alias("period_hours"))
+    return per_series_counts(series, transform, "k int, frequency double, magnitude double")
 
 
-def decompose(series: DataFrame, keys: Sequence[str], season: int = DAY) -> DataFrame:
-    """Split each series of two seasons or more into `trend`, `seasonal` and `residual`.
+def strongest_cycles(series: Series, count: int) -> DataFrame:
+    """The `count` greatest magnitudes of each `spectrum`. The mean competes too, with a null period.
 
-    This is the classical additive method. The trend is a centred moving average over one season,
-    taken from differences of a running total so that its cost doesn't grow with the season.
+    Magnitudes that agree to three decimals tie, and the tie goes to the longer period.
     """
-    order, whole, half = in_time_order(keys), whole_series(keys), season // 2
 
-    def moving_sum(reach: int) -> Column:
-        return F.lead("running", reach).over(order) - F.lag(F.col("running") - F.col("y"), reach).over(order)
+    def choose(y: np.ndarray) -> Columns:
+        magnitudes = _magnitudes(y)
+        k = np.argsort(-magnitudes.round(3), kind="stable")[:count]
+        periods = pa.array(len(y) / np.maximum(k, 1), mask=k == 0)
+        return {"strength_rank": np.arange(len(k)) + 1, "k": k, "magnitude": magnitudes[k], "period_hours": periods}
 
+    return per_series_counts(series, choose, "strength_rank int, k int, magnitude double, period_hours double")
+
+
+def decompose(series: Series, season: int = DAY) -> DataFrame:
+    """Split each series of two seasons or more into `trend`, `seasonal` and `residual`.
+
+    This is the classical additive method, in which the trend is a centred moving average over one season.
+    """
+    if not 2 <= season <= WEEK:
+        raise ValueError(f"A season must last between 2 and {WEEK} hours, not {season}")
+    keys, half = series.keys, season // 2
+    reader = LagReader(range(-half, half + 1))
     # An even season has no middle hour, so its two outermost hours count half.
-    trend = moving_sum(half) / season if season % 2 else (moving_sum(half) + moving_sum(half - 1)) / (2 * season)
-    pattern_mean = F.avg(F.when(F.col("position") <= season, F.col("pattern"))).over(Window.partitionBy(*keys))
-    parts = (
-        _values(series, keys)
-        .withColumns(
-            {"running": F.sum("y").over(order), "position": F.row_number().over(order), "n": F.count("*").over(whole)}
-        )
-        .where(F.col("n") >= 2 * season)
-        .withColumns({"trend": trend, "phase": F.col("position") % season})
-        .withColumn("pattern", F.avg(F.col("y") - F.col("trend")).over(Window.partitionBy(*keys, "phase")))
-        .withColumn("seasonal", F.col("pattern") - pattern_mean)
-        .withColumn("residual", F.expr("y - trend - seasonal"))
+    outer = f"({reader.lag(-half)} + {reader.lag(half)}) / {2 - season % 2}"
+    trend = F.expr(f"({' + '.join(reader.lag(k) for k in range(1 - half, half))} + {outer}) / {season} AS trend")
+
+    def with_trend(chosen: Series, *carried: str) -> DataFrame:
+        phase = F.expr(f"position % {season} AS phase")
+        return chosen.unroll(reader, stretch_of(None)).select(*keys, *carried, phase, unfused("y"), trend)
+
+    long_enough = series.where(f"n_hours >= {2 * season}")
+    patterns = (
+        with_trend(long_enough)
+        .groupBy(*keys, "phase")
+        .agg(F.expr("avg(y - trend) AS level"))
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(struct(phase, level))).level AS levels"), F.expr("avg(level) AS centre"))
+    )
+    parts = with_trend(long_enough.joined(patterns), "timestamp_hour", "levels", "centre").selectExpr(
+        "*", "levels[phase] - centre AS seasonal", "y - trend - seasonal AS residual"
     )
     snapped = (snap_to_zero(F.col(name)).alias(name) for name in ("trend", "seasonal", "residual"))
     return parts.select(*keys, "timestamp_hour", "y", *snapped)

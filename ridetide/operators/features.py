@@ -2,25 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions import calendar
-from ridetide.functions.clock import date_and_hour, each_hour
-from ridetide.operators.holidays import with_holiday_flags
-from ridetide.operators.lags import (
-    DAILY_LAGS,
-    LAG_STATISTICS,
-    WEEKLY_LAGS,
-    lag_names,
-    with_lag_bank,
-    with_lag_statistics,
-    with_lags,
-)
-from ridetide.operators.series import in_time_order
+from ridetide.functions.clock import date_and_hour
+from ridetide.functions.numeric import unfused
+from ridetide.operators.holidays import HOLIDAY_FLAGS, mark_holidays, with_holiday_flags
+from ridetide.operators.lags import DAILY_LAGS, LAG_STATISTICS, WEEKLY_LAGS, LagReader, lag_names
+from ridetide.operators.relational import evaluated_once
+from ridetide.operators.series import Series, stretch_of
 from ridetide.periods import DAY, HISTORY, Period
-from ridetide.runtime import spread
 
 CALENDAR_FEATURES = (
     "quarter",
@@ -44,9 +38,6 @@ CALENDAR_FEATURES = (
 
 STATISTIC_FEATURES = (*LAG_STATISTICS[DAILY_LAGS], *LAG_STATISTICS[WEEKLY_LAGS])
 
-# The calendar of a period up to this long, about 20 years and 32 MB, is broadcast.
-BROADCAST_HOURS = 180_000
-
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -68,102 +59,110 @@ class FeatureSet:
         """How many of a series' first hours have a null feature. A deviation needs two lags."""
         return max(*self.lags, WEEKLY_LAGS[1])
 
+    @cached_property
+    def reader(self) -> LagReader:
+        return LagReader((*self.lags, *DAILY_LAGS, *WEEKLY_LAGS))
+
 
 DAY_AHEAD = FeatureSet((*range(24, 49), *range(68, 74), 96, 120, *range(139, 146), *range(164, 170)))
 DAY_AHEAD_LONG = FeatureSet((*DAY_AHEAD.lags, 336, 504, 672, 840, 1008, 1176, 1344))
 HOUR_AHEAD = FeatureSet((*range(1, 25), 48, 72, 96, 120, 144, 168, 336, 504, 672, 720, 1440, 2160, 2880))
 
 
-def _with_clock_features(flagged: DataFrame, week: calendar.WeekRules) -> DataFrame:
-    hour, weekday = F.col("txn_hour"), F.col("week_day")
-    return flagged.withColumns(calendar.date_parts(F.col("txn_date"))).withColumns(
-        {
-            **calendar.weekday_flags(weekday, week),
-            **calendar.long_weekend_flag(weekday, week),
-            **calendar.day_part_flags(hour),
-            **calendar.cyclical_hour(hour),
-        }
-    )
+def calendar_columns(week: calendar.WeekRules = calendar.CALENDAR_WEEK) -> list[Column]:
+    """The `CALENDAR_FEATURES` of a row that has `txn_date`, `txn_hour` and the holiday flags."""
+    day, hour = F.col("txn_date"), F.col("txn_hour")
+    parts = calendar.date_parts(day)
+    derived = {
+        **parts,
+        **calendar.weekday_flags(parts["week_day"], week),
+        **calendar.long_weekend_flag(parts["week_day"], week),
+        **calendar.day_part_flags(hour),
+        **calendar.cyclical_hour(hour),
+    }
+    return [derived[name].alias(name) if name in derived else F.col(name) for name in CALENDAR_FEATURES]
 
 
-def with_calendar(hours: DataFrame, holidays: DataFrame, period: Period | None = None) -> DataFrame:
-    """Add `txn_date` and the calendar features of each row's `timestamp_hour`."""
-    flagged = with_holiday_flags(hours.withColumns(date_and_hour()), holidays, period)
-    return _with_clock_features(flagged, calendar.CALENDAR_WEEK)
+@dataclass(frozen=True)
+class FeatureTable:
+    """Unrolled `hours` of series, from which one projection derives the features in the layout wanted."""
 
+    hours: DataFrame
+    keys: tuple[str, ...]
+    features: FeatureSet
+    week: calendar.WeekRules = calendar.CALENDAR_WEEK
 
-def _join_calendar(hours: DataFrame, holidays: DataFrame, period: Period) -> DataFrame:
-    """`with_calendar` for many series: each hour of `period` is described once, and then looked up."""
-    spine = hours.sparkSession.range(1, numPartitions=1).select(each_hour(period).alias("timestamp_hour"))
-    described = with_calendar(spine, holidays, period)
-    return hours.join(F.broadcast(described) if period.hours <= BROADCAST_HOURS else described, "timestamp_hour")
+    def columns(self, *carried: Column | str) -> DataFrame:
+        """One column per feature, for storing. Lags are counts, and stay whole numbers."""
+        lags = (F.expr(f"{lag} AS {name}") for lag, name in zip(self._lags(), lag_names(self.features.lags)))
+        return self._select(carried, *lags, *self._statistics())
 
+    def packed(self) -> DataFrame:
+        """The calendar columns, `y`, and the arrays `lags` and `lag_stats`."""
+        return self._select((), self._lag_array().alias("lags"), F.array(*self._statistics()).alias("lag_stats"))
 
-def _in_table_order(lagged: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    statistics = f"array({', '.join(STATISTIC_FEATURES)}) AS lag_stats"
-    return with_lag_statistics(lagged, DAILY_LAGS, WEEKLY_LAGS).selectExpr(
-        *keys, "timestamp_hour", *carry, "txn_date", *CALENDAR_FEATURES, "y", "lags", statistics
-    )
+    def vector(self) -> Column:
+        """All features of a row of `hours` as one array, in the order of `FeatureSet.names`."""
+        return F.concat(F.array(*calendar_columns(self.week)), self._lag_array(), F.array(*self._statistics()))
+
+    def _select(self, carried: Sequence[Column | str], *derived: Column) -> DataFrame:
+        labels = (*self.keys, "timestamp_hour", *carried, "txn_date")
+        return self.hours.select(*labels, *calendar_columns(self.week), unfused("y"), *derived)
+
+    def _lags(self) -> list[str]:
+        return [self.features.reader.lag(k) for k in self.features.lags]
+
+    def _lag_array(self) -> Column:
+        return F.expr(f"array({', '.join(f'double({lag})' for lag in self._lags())})")
+
+    def _statistics(self) -> list[Column]:
+        by_name = (self.features.reader.statistics(lags) for lags in LAG_STATISTICS)
+        return [column.alias(name) for statistics in by_name for name, column in statistics.items()]
 
 
 def feature_table(
-    series: DataFrame,
+    series: Series,
     holidays: DataFrame,
-    keys: Sequence[str],
     features: FeatureSet,
     period: Period = HISTORY,
-    carry: Sequence[str] = (),
-) -> DataFrame:
-    """The calendar columns, `y`, and the arrays `lags` and `lag_stats` of gap-free series within `period`.
+    stretch: tuple[str, str] | None = None,
+) -> FeatureTable:
+    """The features of every hour within `period`, or of a shorter `stretch` of it.
 
-    Lags reach back before the period, and are null only before a series starts. Further columns of
-    the series are kept if `carry` names them.
+    Lags reach back before the period, and are null only before a series starts.
     """
-    narrow = series.select(*keys, "timestamp_hour", "y", *carry)
-    lagged = with_lag_bank(narrow, keys, period, features.lags, (*DAILY_LAGS, *WEEKLY_LAGS))
-    return _in_table_order(_join_calendar(lagged, holidays, period), keys, carry)
+    hours = series.unroll(features.reader, stretch or stretch_of(period)).withColumns(date_and_hour())
+    return FeatureTable(with_holiday_flags(hours, holidays, period), series.keys, features)
 
 
 def legacy_feature_table(
-    hours: DataFrame, holidays: DataFrame, keys: Sequence[str], features: FeatureSet, period: Period = HISTORY
-) -> DataFrame:
-    """The features as older tables defined them, for comparing with results built on those.
+    series: Series, holidays: DataFrame, features: FeatureSet, period: Period = HISTORY
+) -> FeatureTable:
+    """The features of series within `period` as older tables defined them, for comparing with those.
 
     Gaps stay open and all distances count rows, so every absent hour shifts the lags and the
     holiday neighbours that span it. The weekday flags are a day early.
     """
-    window = in_time_order(keys)
-    flagged = with_holiday_flags(spread(hours, *keys).withColumns(date_and_hour()), holidays, period).withColumns(
-        {
-            "is_holiday_next_day": F.lead("is_holiday", DAY, 0).over(window),
-            "is_holiday_previous_day": F.lag("is_holiday", DAY, 0).over(window),
-        }
+    rows = evaluated_once(
+        series.rows,
+        reported="array_compact(transform(counts, (y, hour) -> if(y IS NULL, NULL, hour)))",
+        counts="array_compact(counts)",
     )
-    lagged = with_lags(flagged, keys, sorted({*features.lags, *DAILY_LAGS, *WEEKLY_LAGS}))
-    lagged = lagged.withColumn("lags", F.expr(f"array({', '.join(lag_names(features.lags))})"))
-    return _in_table_order(_with_clock_features(lagged, calendar.LEGACY_WEEK), keys)
-
-
-def feature_vector() -> Column:
-    """All features of a feature table's row as one array, in the order of `FeatureSet.names`."""
-    return F.expr(f"concat(array({', '.join(CALENDAR_FEATURES)}), lags, lag_stats)")
-
-
-def unpack_lags(table: DataFrame, keys: Sequence[str], features: FeatureSet) -> DataFrame:
-    """Give every lag and statistic a column of its own, for storing, with each series in time order.
-
-    Sorting before unpacking also splits the generated code in two parts that the JVM still compiles.
-    """
-    return table.sortWithinPartitions(*keys, "timestamp_hour").selectExpr(
-        "* EXCEPT (lags, lag_stats)",
-        *(f"get(lags, {i}) AS {name}" for i, name in enumerate(lag_names(features.lags))),
-        *(f"get(lag_stats, {i}) AS {name}" for i, name in enumerate(STATISTIC_FEATURES)),
+    neighbours = ", ".join(f"get(reported, i + {DAY * days}) AS {flag}" for flag, days in HOLIDAY_FLAGS.items())
+    entries = f"transform(counts, (y, i) -> struct(y, reported[i] AS hour, {neighbours}))"
+    hours = features.reader.unroll(rows.selectExpr("*", "0 AS start", "size(counts) AS stop"), entries).selectExpr(
+        "*", "first_hour + INTERVAL 1 HOUR * entry.hour AS timestamp_hour", "entry.y"
     )
+    for flag in HOLIDAY_FLAGS:
+        hours = mark_holidays(hours, holidays, period, F.expr(f"date(first_hour + INTERVAL 1 HOUR * entry.{flag})"), flag)
+    return FeatureTable(hours.withColumns(date_and_hour()), series.keys, features, calendar.LEGACY_WEEK)
 
 
 def pack_lags(table: DataFrame, features: FeatureSet) -> DataFrame:
-    """Undo `unpack_lags`."""
+    """Bring a table of `FeatureTable.columns` into the layout of `FeatureTable.packed`."""
     lags, statistics = ", ".join(lag_names(features.lags)), ", ".join(STATISTIC_FEATURES)
     return table.selectExpr(
-        f"* EXCEPT ({lags}, {statistics})", f"array({lags}) AS lags", f"array({statistics}) AS lag_stats"
+        f"* EXCEPT ({lags}, {statistics})",
+        f"CAST(array({lags}) AS array<double>) AS lags",
+        f"array({statistics}) AS lag_stats",
     )

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetide.functions.calendar import FRIDAY, MONDAY, THURSDAY, TUESDAY, week_day
-from ridetide.periods import DAY, Period
+from ridetide.periods import Period
 
-HOLIDAY_FLAGS = ("is_holiday", "is_holiday_next_day", "is_holiday_previous_day")
+# Each flag, and how many days ahead it looks.
+HOLIDAY_FLAGS = {"is_holiday": 0, "is_holiday_next_day": 1, "is_holiday_previous_day": -1}
 
 
 @dataclass(frozen=True)
@@ -76,18 +77,26 @@ def holiday_calendar(
     )
 
 
+def mark_holidays(df: DataFrame, holidays: DataFrame, period: Period, day: Column, flag: str) -> DataFrame:
+    """Add `flag`, which is 1 where `day`, a date within `period`, is a `holiday_date` and else 0.
+
+    The broadcast side has at most one row per day of the period.
+    """
+    dates = holidays.where(period.contains("holiday_date")).select("holiday_date").distinct()
+    joined = df.join(F.broadcast(dates), day == F.col("holiday_date"), "left")
+    return joined.selectExpr("* EXCEPT (holiday_date)", f"int(holiday_date IS NOT NULL) AS {flag}")
+
+
 def with_holiday_flags(df: DataFrame, holidays: DataFrame, period: Period | None = None) -> DataFrame:
-    """Mark whether each row's `txn_date`, the day after it and the day before it are a `holiday_date`.
+    """Add all `HOLIDAY_FLAGS` of each row's `txn_date` in one join.
 
     Given the `period` that holds the rows, the flags have at most one row per day of it and are
     broadcast. Without one, Spark chooses the join by size.
     """
-    if period:
-        holidays = holidays.where(period.with_look_back(DAY).with_look_ahead(DAY).contains("holiday_date"))
     flags = (
-        holidays.selectExpr("holiday_date", "explode(array(0, 1, -1)) AS days_ahead")
-        .groupBy(F.date_sub("holiday_date", "days_ahead").alias("txn_date"))
-        .agg(*(F.expr(f"max(int(days_ahead = {n})) AS {flag}") for flag, n in zip(HOLIDAY_FLAGS, (0, 1, -1))))
+        holidays.selectExpr("holiday_date", f"explode(array{tuple(HOLIDAY_FLAGS.values())}) AS days_ahead")
+        .groupBy(F.expr("date_sub(holiday_date, days_ahead) AS txn_date"))
+        .agg(*(F.expr(f"max(int(days_ahead = {days})) AS {flag}") for flag, days in HOLIDAY_FLAGS.items()))
     )
-    joined = df.join(F.broadcast(flags) if period else flags, "txn_date", "left")
-    return joined.withColumns({flag: F.expr(f"coalesce({flag}, 0)") for flag in HOLIDAY_FLAGS})
+    joined = df.join(F.broadcast(flags.where(period.contains("txn_date"))) if period else flags, "txn_date", "left")
+    return joined.fillna(0, list(HOLIDAY_FLAGS))

@@ -1,14 +1,18 @@
-"""Earlier values of a series as columns `lag_<k>`, and statistics over them."""
+"""Read earlier values of a series by position.
 
-from collections.abc import Iterable, Sequence
+A window walks its rows once per lag, and a feature table has over fifty. Here a series is an array,
+which is cut into blocks of a day. Each block takes along just the values that its hours look back
+on, so a lag is one array access and nothing has to be sorted.
+"""
+
+from collections.abc import Iterable
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from ridetide.functions.numeric import row_mean, row_stddev
-from ridetide.operators.series import in_time_order
-from ridetide.periods import Period
+from ridetide.operators.relational import evaluated_once
+from ridetide.periods import DAY
 
 # The same hour on the last three days, and in the last four weeks.
 DAILY_LAGS = (24, 48, 72)
@@ -20,82 +24,53 @@ LAG_STATISTICS = {
     WEEKLY_LAGS: ("rolling_avg_w1_w4_lags", "std_w1_w4_lags"),
 }
 
-BLOCK_HOURS = 4096
-
 
 def lag_names(lags: Iterable[int]) -> list[str]:
     return [f"lag_{k}" for k in lags]
 
 
-def lag_mean(lags: Sequence[int]) -> Column:
-    """The mean of those `lags` that the series already has."""
-    return row_mean(lag_names(lags))
+class LagReader:
+    """Gives each position of an array of `counts` a row from which the chosen `lags` can be read.
 
+    A negative lag looks ahead. A null count reads as 0, and a position outside the array as null.
+    """
 
-def with_lags(series: DataFrame, keys: Sequence[str], lags: Sequence[int], period: Period | None = None) -> DataFrame:
-    """Add `y` from `k` rows earlier, which on a gap-free series is `k` hours earlier.
+    # What an unrolled row holds for the sake of `lag`.
+    COLUMNS = ("past", "step")
 
-    Given a `period`, only its rows are returned and only the history they need is sorted. Spark
-    cannot work that out itself, since a filter on time does not pass through a window.
-    """
-    if period:
-        series = series.where(period.with_look_back(max(lags)).contains("timestamp_hour"))
-    value, window = F.col("y").cast("double"), in_time_order(keys)
-    lagged = series.withColumns({name: F.lag(value, k).over(window) for name, k in zip(lag_names(lags), lags)})
-    return lagged.where(period.contains("timestamp_hour")) if period else lagged
-
-
-def _read_lags(lags: Sequence[int]) -> str:
-    """SQL for an array of `lags` out of `past`, a block's values from the newest to the oldest."""
-    runs = [[k for _, k in run] for _, run in groupby(enumerate(lags), lambda item: item[1] - item[0])]
-    pieces = []
-    for is_single, neighbours in groupby(runs, lambda run: len(run) == 1):
-        if is_single:
-            pieces.append(f"array({', '.join(f'get(past, age + {k})' for (k,) in neighbours)})")
-        else:
-            pieces += [f"slice(past, age + {run[0] + 1}, {len(run)})" for run in neighbours]
-    return f"concat({', '.join(pieces)})"
-
-
-def with_lag_bank(
-    series: DataFrame, keys: Sequence[str], period: Period, bank: Sequence[int], singles: Sequence[int] = ()
-) -> DataFrame:
-    """The hours of `period` with the array `lags` of the `bank`, and a column for each of `singles`.
-
-    On gap-free series, which it needs, this equals `with_lags`, but a window walks its rows once
-    per lag. Here each series is cut into blocks of `BLOCK_HOURS`, a block is packed into an array
-    together with the hours that it looks back on, and a run of lags is one slice of that array.
-    """
-    reach = max(*bank, *singles, 0)
-    carried = [name for name in series.columns if name not in keys]
-    last_block = (period.hours - 1) // BLOCK_HOURS
-    blocks_served = (
-        f"sequence(greatest(hour_number, 0) div {BLOCK_HOURS},"
-        f" least((hour_number + {reach}) div {BLOCK_HOURS}, {last_block}))"
-    )
-    return (
-        series.selectExpr("*", f"(timestamp_hour - TIMESTAMP_NTZ '{period.first}') div INTERVAL 1 HOUR AS hour_number")
-        .where(f"hour_number BETWEEN {-reach} AND {period.hours - 1}")
-        .selectExpr(*keys, f"explode({blocks_served}) AS block", f"struct(hour_number, {', '.join(carried)}) AS row")
-        .groupBy(*keys, "block")
-        .agg(F.expr("reverse(sort_array(collect_list(row))) AS rows"))
-        .selectExpr("*", f"concat(CAST(rows.y AS array<double>), array_repeat(double(NULL), {reach})) AS past")
-        .selectExpr(*keys, "block", "past", "posexplode(rows) AS (age, row)")
-        .where(f"row.hour_number >= block * {BLOCK_HOURS}")
-        .selectExpr(
-            *keys,
-            *(f"row.{name}" for name in carried),
-            f"{_read_lags(bank)} AS lags",
-            *(f"get(past, age + {k}) AS {name}" for name, k in zip(lag_names(singles), singles)),
+    def __init__(self, lags: Iterable[int]) -> None:
+        self._offsets = sorted({step - k for k in lags for step in range(DAY)})
+
+    def unroll(self, stretches: DataFrame, entries: str = "counts") -> DataFrame:
+        """One row per `position` from `start` to just before `stop`, with its `entry` of the SQL array `entries`."""
+        kept = [name for name in stretches.columns if name not in ("counts", "start", "stop")]
+        before, after = -min([0, *self._offsets]), max([0, *self._offsets])
+        padded = (
+            f"concat(array_repeat(bigint(NULL), {before}), transform(counts, y -> coalesce(y, 0)),"
+            f" array_repeat(bigint(NULL), {after}))"
+        )
+        past = ", ".join(f"slice(padded, base + {before + first + 1}, {length})" for first, length in self._runs())
+        block = f"base, slice(entries, base + 1, least({DAY}, stop - base)) AS block, concat({past}) AS past"
+        return (
+            evaluated_once(stretches.where("start < stop"), padded=padded, entries=entries)
+            .selectExpr(*kept, f"inline(transform(sequence(start, stop - 1, {DAY}), base -> struct({block})))")
+            .selectExpr(*kept, "base", "past", "posexplode(block) AS (step, entry)")
+            .selectExpr(*kept, "base + step AS position", "entry", *self.COLUMNS)
         )
-    )
 
+    def lag(self, k: int) -> str:
+        """SQL for the count `k` positions before an unrolled row."""
+        return f"get(past, step + {self._offsets.index(-k)})"
+
+    def mean(self, lags: Iterable[int]) -> Column:
+        """The mean of those `lags` that the series already has."""
+        return row_mean([self.lag(k) for k in lags])
+
+    def statistics(self, lags: tuple[int, ...]) -> dict[str, Column]:
+        """The mean and the sample deviation of one of the sets in `LAG_STATISTICS`, by name."""
+        return dict(zip(LAG_STATISTICS[lags], (self.mean(lags), row_stddev([self.lag(k) for k in lags]))))
 
-def with_lag_statistics(lagged: DataFrame, *lag_sets: tuple[int, ...]) -> DataFrame:
-    """Add the mean and the sample deviation of each set of lags, skipping lags that are null."""
-    means, deviations = {}, {}
-    for lags in lag_sets:
-        mean, deviation = LAG_STATISTICS[lags]
-        means[mean] = lag_mean(lags)
-        deviations[deviation] = row_stddev(lag_names(lags), mean)
-    return lagged.withColumns(means).withColumns(deviations)
+    def _runs(self) -> list[tuple[int, int]]:
+        """The first offset and the length of each run of consecutive offsets."""
+        runs = (list(run) for _, run in groupby(enumerate(self._offsets), lambda item: item[1] - item[0]))
+        return [(run[0][1], len(run)) for run in runs]

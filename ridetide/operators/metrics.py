@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.functions.calendar import CALENDAR_WEEK, week_day
-from ridetide.functions.clock import date_and_hour
 from ridetide.functions.numeric import snap_to_zero
 from ridetide.operators.baselines import with_residual
 from ridetide.operators.holidays import with_holiday_flags
@@ -46,12 +45,12 @@ def score(forecasts: DataFrame, keys: Sequence[str], *metrics: str | Column) ->
     - `r2` may be negative. With constant actuals it is 1 for an exact forecast and otherwise 0.
     - `mape` skips the hours whose actual is 0, which `zero_hours` counts.
     - `mase` compares with the week-ago forecast made from the scored hours themselves, so it leaves
-      out their first week. It expects consecutive hours.
+      out their first week. It expects consecutive hours, or that forecast's error as `naive_error`.
 
     A metric that is undefined is null.
     """
     errors = with_residual(forecasts.where(F.isnotnull("yhat")))
-    if any(isinstance(metric, str) and metric == "mase" for metric in metrics):
+    if "mase" in (metric for metric in metrics if isinstance(metric, str)) and "naive_error" not in errors.columns:
         errors = errors.withColumn("naive_error", F.abs(F.col("y") - F.lag("y", WEEK).over(in_time_order(keys))))
     return errors.groupBy(*keys).agg(*(_metric(metric) if isinstance(metric, str) else metric for metric in metrics))
 
@@ -84,14 +83,14 @@ def latest_hours(df: DataFrame, keys: Sequence[str], hours: int) -> DataFrame:
 
 
 def error_profile(forecasts: DataFrame, holidays: DataFrame, keys: Sequence[str], period: Period) -> DataFrame:
-    """Errors of the forecasts within `period` by hour of day, on holidays, weekends and workdays."""
+    """Errors of the forecasts within `period` by `txn_hour`, on holidays, weekends and workdays."""
     day_type = (
         F.when(F.col("is_holiday") == 1, "holiday")
         .when(week_day("txn_date").isin(*CALENDAR_WEEK.weekend), "weekend")
         .otherwise("workday")
     )
-    dated = forecasts.where(period.contains("timestamp_hour")).withColumns(date_and_hour())
-    typed = with_holiday_flags(dated, holidays, period).withColumn("day_type", day_type)
+    hours = forecasts.where(period.contains("txn_date"))
+    typed = with_holiday_flags(hours, holidays, period).withColumn("day_type", day_type)
     return score(typed, [*keys, "day_type", "txn_hour"], "n_hours", "mean_y", "bias", "mae", "rmse")
 
 

@@ -1,7 +1,8 @@
 """Run a NumPy step on each series, for the few computations that Spark SQL cannot express.
 
 Spark partitions the series and moves them as Arrow tables. A group is never larger than one series,
-whose length the calendar bounds (see `ridetide.operators.series`).
+whose length the calendar bounds (see `ridetide.operators.series`). Rows that derive from a `Series`
+are already partitioned by its keys, and are not shuffled again.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from ridetide.runtime import spread
+from ridetide.operators.series import Series
 
 # A step's result: equally long columns by name. Nothing at all means no rows.
 Columns = Mapping[str, Any]
@@ -51,20 +52,30 @@ def _keyed_table(key: Sequence[pa.Scalar], columns: Columns, schema: pa.Schema)
     return pa.table([pa.repeat(value, len(results[0])) for value in key] + results, schema=schema)
 
 
-def _result_schema(df: DataFrame, keys: Sequence[str], columns: str) -> StructType:
+def keyed_schema(df: DataFrame, keys: Sequence[str], columns: str) -> StructType:
+    """The schema of the `keys` of `df`, followed by the `columns` given as DDL."""
     key_fields = [StructField(key, df.schema[key].dataType) for key in keys]
     return StructType(key_fields + StructType.fromDDL(columns).fields)
 
 
 def per_series(df: DataFrame, keys: Sequence[str], step: Callable[[pa.Table], Columns], columns: str) -> DataFrame:
     """Call `step` with each series' rows in time order; return the keys and its result `columns`."""
-    schema = _result_schema(df, keys, columns)
+    schema = keyed_schema(df, keys, columns)
     arrow_schema = to_arrow_schema(schema)
 
     def apply(key, rows):
         return _keyed_table(key, step(_chronological(rows)), arrow_schema)
 
-    return spread(df, *keys).groupBy(*keys).applyInArrow(apply, schema)
+    return df.groupBy(*keys).applyInArrow(apply, schema)
+
+
+def per_series_counts(series: Series, step: Callable[[np.ndarray], Columns], columns: str) -> DataFrame:
+    """As `per_series`, but `step` gets just the series' hourly counts."""
+
+    def on_counts(row: pa.Table) -> Columns:
+        return step(row["counts"][0].values.fill_null(0).to_numpy().astype(float))
+
+    return per_series(series.rows.select(*series.keys, "counts"), series.keys, on_counts, columns)
 
 
 def per_series_with(
@@ -80,7 +91,7 @@ def per_series_with(
 
     A series without rows in `side` is skipped, unless `side_optional` is set.
     """
-    schema = _result_schema(df, keys, columns)
+    schema = keyed_schema(df, keys, columns)
     arrow_schema = to_arrow_schema(schema)
 
     def apply(key, rows, side_rows):
@@ -89,4 +100,4 @@ def per_series_with(
 
     # Renaming the columns to themselves keeps the two sides apart when one derives from the other.
     side_groups = side.toDF(*side.columns).groupBy(*keys)
-    return spread(df, *keys).groupBy(*keys).cogroup(side_groups).applyInArrow(apply, schema)
+    return df.groupBy(*keys).cogroup(side_groups).applyInArrow(apply, schema)

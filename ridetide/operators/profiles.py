@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ridetide.functions.clock import date_of, month_start
 from ridetide.functions.numeric import add_up, row_mean
 from ridetide.operators.baselines import four_week_errors
-from ridetide.operators.holidays import with_holiday_flags
+from ridetide.operators.holidays import mark_holidays
 from ridetide.operators.relational import to_long
-from ridetide.operators.series import reported_hours, service_demand, whole_series
+from ridetide.operators.series import Series, reported_hours, service_demand
 from ridetide.periods import DAY, HISTORY, Period
 from ridetide.sources.feeds import TITLE_SUFFIX
 from ridetide.sources.schemas import MAIN_SERVICES, SERVICES
@@ -67,20 +67,23 @@ def monthly_totals(panel: DataFrame, keys: Sequence[str], period: Period = HISTO
     return totals.withColumn("change_pct", F.try_divide(100.0 * (F.col("num_txns") - previous), previous))
 
 
-def holiday_effect(series: DataFrame, holidays: DataFrame, keys: Sequence[str], weeks: int = 4) -> DataFrame:
+def holiday_effect(series: Series, holidays: DataFrame, period: Period = HISTORY, weeks: int = 4) -> DataFrame:
     """Each holiday's demand against the same weekday in the `weeks` before, other holidays aside.
 
     Only whole days count, and on a gap-free series those follow each other without a break.
     """
+    keys = series.keys
     days = (
-        series.groupBy(*keys, date_of("timestamp_hour").alias("txn_date"))
+        series.within(period)
+        .hours()
+        .groupBy(*keys, "txn_date")
         .agg(F.sum("y").alias("num_txns"), F.count("*").alias("hours"))
         .where(F.col("hours") == DAY)
     )
     ordinary, by_date = F.expr("if(is_holiday = 0, num_txns, NULL)"), Window.partitionBy(*keys).orderBy("txn_date")
     compared = {f"week_{week}": F.lag(ordinary, 7 * week).over(by_date) for week in range(1, weeks + 1)}
     return (
-        with_holiday_flags(days, holidays)
+        mark_holidays(days, holidays, period, F.col("txn_date"), "is_holiday")
         .withColumns(compared)
         .where("is_holiday = 1")
         .select(
@@ -94,21 +97,22 @@ def holiday_effect(series: DataFrame, holidays: DataFrame, keys: Sequence[str],
     )
 
 
-def anomalies(series: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+def anomalies(series: Series, threshold: float) -> DataFrame:
     """The hours whose distance from their four-week average has a z-score beyond `threshold`."""
-    window = whole_series(keys)
-    z_score = F.try_divide(F.col("residual") - F.avg("residual").over(window), F.stddev_pop("residual").over(window))
+    keys = series.keys
+    usual = four_week_errors(series).groupBy(*keys).agg(F.avg("residual").alias("bias"), F.stddev_pop("residual").alias("noise"))
     return (
-        four_week_errors(series, keys)
-        .withColumn("z_score", z_score)
+        four_week_errors(series.joined(usual))
+        .selectExpr("*", "yhat AS expected", "try_divide(residual - bias, noise) AS z_score")
         .where(F.abs("z_score") > threshold)
-        .select(*keys, "timestamp_hour", "y", F.col("yhat").alias("expected"), "residual", "z_score", "is_filled")
+        .select(*keys, "timestamp_hour", "y", "expected", "residual", "z_score", "is_filled")
     )
 
 
-def series_overview(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+def series_overview(series: Series) -> DataFrame:
     """Each series' length, its trips, and its busiest hour of day and month, the earliest on a tie."""
-    cells = series.groupBy(*keys, F.hour("timestamp_hour").alias("hour"), month_start("timestamp_hour").alias("month"))
+    keys = series.keys
+    cells = series.hours().groupBy(*keys, F.col("txn_hour").alias("hour"), month_start("txn_date").alias("month"))
     cells = cells.agg(F.count("*").alias("hours"), F.sum("y").alias("trips"))
     cells = cells.withColumns(
         {f"{part}_trips": F.sum("trips").over(Window.partitionBy(*keys, part)) for part in ("hour", "month")}

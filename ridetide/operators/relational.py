@@ -31,3 +31,13 @@ def to_long(df: DataFrame, ids: Sequence[str], values: Mapping[str, Column], lab
 def name_at(names: Sequence[str], position: str) -> Column:
     """The name at a position counted from 0, for labelling the elements of an exploded array."""
     return F.get(F.from_json(F.lit(json.dumps(list(names))), "array<string>"), position)
+
+
+def evaluated_once(df: DataFrame, **columns: str) -> DataFrame:
+    """Add or replace `columns`, given as SQL, that a later lambda function reads.
+
+    From a plain projection the optimizer may copy their SQL into the lambda, which would then
+    compute a whole array again for each element. It never copies the output of a generator.
+    """
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return df.selectExpr(*(name for name in df.columns if name not in columns), f"inline(array(struct({fields})))")

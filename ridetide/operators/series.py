@@ -1,43 +1,168 @@
-"""Hourly series in long form: key columns, `timestamp_hour` and a count `y`.
+"""Gap-free hourly series, any number of them in one DataFrame.
 
-All series live in one DataFrame. `reported_hours` confines them to a period and drops repeated rows
-on a key that includes the hour. After it a series has at most one row per hour of the period,
-about 52,000 for six years, however many raw rows share its key. That bound is what makes it safe
-to sort a series in a window or to hand it to a task.
+Raw rows are first reduced to one row per series and day. Every task does that before the shuffle,
+and the key includes the date, so a series that holds most of the raw rows weighs on no single task.
+Only then are a series' days gathered. Their number is bounded by a `Period`, whatever the data:
+six years make an array of 0.4 MB.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ridetide.functions.clock import add_hours, each_hour, hours_between
-from ridetide.functions.numeric import add_up
+from ridetide.functions.clock import date_and_hour
+from ridetide.operators.lags import LagReader
 from ridetide.operators.relational import to_long
-from ridetide.periods import HISTORY, Period
-from ridetide.runtime import spread
+from ridetide.periods import DAY, HISTORY, Period
+from ridetide.runtime import LIGHT_WORK, pin, spread
 from ridetide.sources.schemas import MAIN_SERVICES, SERVICES
 
 # The service name of the sum over all services.
 ALL_SERVICES = "all"
 
+# SQL for a first position in a series, counted from 0, and for the position after the last.
+Stretch = tuple[str, str]
 
-def in_time_order(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy("timestamp_hour")
+_ORIGIN = ("date(first_hour) AS origin_date", "hour(first_hour) AS origin_hour")
+_HOUR_COLUMNS = (
+    "* EXCEPT (origin_date, origin_hour, entry)",
+    "first_hour + INTERVAL 1 HOUR * position AS timestamp_hour",
+    f"date_add(origin_date, int((origin_hour + position) div {DAY})) AS txn_date",
+    f"(origin_hour + position) % {DAY} AS txn_hour",
+    "coalesce(entry, 0) AS y",
+    "entry IS NULL AS is_filled",
+)
+
+
+def position_of(day: date) -> str:
+    """SQL for how many hours the start of `day` lies after a series' first hour."""
+    return f"int((TIMESTAMP_NTZ '{day}' - first_hour) div INTERVAL 1 HOUR)"
+
+
+def stretch_of(period: Period | None, skip: int = 0) -> Stretch:
+    """A series' hours within `period`, or all of them, without the first `skip` of the series."""
+    if period is None:
+        return str(skip), "n_hours"
+    return f"greatest({position_of(period.first)}, {skip})", f"least({position_of(period.end)}, n_hours)"
+
+
+@dataclass(frozen=True)
+class Series:
+    """One row per series: its `keys`, `first_hour`, `n_hours`, and one of `counts` for each hour.
+
+    The count of an hour that was not reported is null, and is read as 0.
+    """
+
+    rows: DataFrame
+    keys: tuple[str, ...]
+
+    @classmethod
+    def of(cls, hours: DataFrame, keys: Sequence[str], period: Period = HISTORY) -> "Series":
+        """Gather the rows of `keys`, `timestamp_hour` (or `txn_date` and `txn_hour`) and `y` within `period`.
+
+        A series runs from its first such row to its last. Rows that share key and hour count once.
+        """
+        if "txn_date" not in hours.columns:
+            hours = hours.withColumns(date_and_hour())
+        by_hour = ", ".join(f"max(if(txn_hour = {hour}, bigint(y), NULL))" for hour in range(DAY))
+        day = f"struct(txn_date, min(txn_hour) AS opens, max(txn_hour) AS closes, array({by_hour}) AS y) AS day"
+        days = hours.where(period.contains("txn_date")).groupBy(*keys, "txn_date").agg(F.expr(day))
+
+        absent_days = "coalesce(datediff(day.txn_date, get(days, i - 1).txn_date) - 1, 0)"
+        whole_days = f"transform(days, (day, i) -> concat(array_repeat(bigint(NULL), {DAY} * {absent_days}), day.y))"
+        rows = (
+            spread(days, *keys)
+            .groupBy(*keys)
+            .agg(F.expr("sort_array(collect_list(day)) AS days"))
+            .selectExpr("*", "days[0] AS head", "element_at(days, -1) AS tail")
+            .selectExpr(
+                *keys,
+                "CAST(head.txn_date AS timestamp_ntz) + INTERVAL 1 HOUR * head.opens AS first_hour",
+                f"{DAY} * datediff(tail.txn_date, head.txn_date) + tail.closes - head.opens + 1 AS n_hours",
+                f"slice(flatten({whole_days}), head.opens + 1, n_hours) AS counts",
+            )
+        )
+        return cls(rows, tuple(keys))
+
+    @classmethod
+    def spanning(cls, period: Period, members: DataFrame, hours: DataFrame, keys: Sequence[str]) -> "Series":
+        """One series over all of `period` for every row of `members`, whether or not it has `hours`."""
+        absent = f"array_repeat(bigint(NULL), {period.hours})"
+        padded = f"concat(array_repeat(bigint(NULL), -{position_of(period.first)}), counts, {absent})"
+        rows = members.join(cls.of(hours, keys, period).rows.hint("merge"), list(keys), "left").selectExpr(
+            *members.columns,
+            f"TIMESTAMP_NTZ '{period.first}' AS first_hour",
+            f"{period.hours} AS n_hours",
+            f"slice(coalesce({padded}, {absent}), 1, {period.hours}) AS counts",
+        )
+        return cls(rows, tuple(keys))
+
+    def where(self, condition: Column | str) -> "Series":
+        return replace(self, rows=self.rows.where(condition))
+
+    def within(self, period: Period) -> "Series":
+        """Cut every series down to its hours in `period`, and drop those that have none."""
+        start, stop = stretch_of(period)
+        rows = self.rows.where(f"{start} < {stop}").selectExpr(
+            "* EXCEPT (first_hour, n_hours, counts)",
+            f"first_hour + INTERVAL 1 HOUR * {start} AS first_hour",
+            f"{stop} - {start} AS n_hours",
+            f"slice(counts, {start} + 1, {stop} - {start}) AS counts",
+        )
+        return replace(self, rows=rows)
+
+    def extended(self, hours: int) -> "Series":
+        """Append some hours that have not been reported yet to every series."""
+        counts = F.expr(f"concat(counts, array_repeat(bigint(NULL), {hours}))")
+        return replace(self, rows=self.rows.withColumns({"n_hours": F.col("n_hours") + hours, "counts": counts}))
 
+    def joined(self, facts: DataFrame) -> "Series":
+        """Keep the series that have a row in `facts`, with its columns. Neither side is small enough to broadcast."""
+        return replace(self, rows=self.rows.join(facts.hint("merge"), list(self.keys)))
 
-def whole_series(keys: Sequence[str]) -> WindowSpec:
-    """A frame of the whole series that shares its sort with `in_time_order`."""
-    return in_time_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def divided(self, **datasets: Stretch) -> "Series":
+        """One row per series and named stretch, with its `dataset`, `start` and `stop`, ready to `unroll`.
+
+        A later filter on `dataset` then saves unrolling the other stretches.
+        """
+        stretches = ", ".join(f"'{name}', {start}, {stop}" for name, (start, stop) in datasets.items())
+        stacked = f"stack({len(datasets)}, {stretches}) AS (dataset, start, stop)"
+        return replace(self, rows=self.rows.selectExpr("*", stacked))
+
+    def spread(self, tasks_per_core: int) -> "Series":
+        return replace(self, rows=spread(self.rows, *self.keys, tasks_per_core=tasks_per_core))
+
+    def pinned(self, tasks_per_core: int = LIGHT_WORK) -> "Series":
+        """Compute the series once into the shared folder, for a job that uses them in several actions."""
+        return replace(self, rows=pin(self.rows)).spread(tasks_per_core)
+
+    def unroll(self, reader: LagReader, stretch: Stretch = ("start", "stop")) -> DataFrame:
+        """As `hours`, but only those of a `stretch`, and with what `reader` needs to look back from each."""
+        start, stop = map(F.expr, stretch)
+        stretches = self.rows.selectExpr("*", *_ORIGIN).withColumns({"start": start, "stop": stop})
+        return reader.unroll(stretches).selectExpr(*_HOUR_COLUMNS)
+
+    def hours(self) -> DataFrame:
+        """One row per series and hour, with `timestamp_hour`, its parts and `position`, `y` and `is_filled`."""
+        entries = self.rows.selectExpr("*", *_ORIGIN).selectExpr("*", "posexplode(counts) AS (position, entry)")
+        return entries.drop("counts").selectExpr(*_HOUR_COLUMNS)
+
+
+def in_time_order(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("timestamp_hour")
 
 
 def service_demand(service: str) -> Column:
     """A panel's count for one service, or for `all`; a null count is 0."""
-    return total_demand() if service == ALL_SERVICES else F.expr(f"coalesce(bigint(num_txns_{service}), 0)")
+    counted = SERVICES if service == ALL_SERVICES else [service]
+    return F.expr(" + ".join(f"coalesce(bigint(num_txns_{name}), 0)" for name in counted))
 
 
 def total_demand() -> Column:
-    return add_up(service_demand(service) for service in SERVICES)
+    return service_demand(ALL_SERVICES)
 
 
 def reported_hours(
@@ -52,60 +177,43 @@ def reported_hours(
     return hours.dropDuplicates([*keys, "timestamp_hour"])
 
 
-def fill_gaps(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the absent hours between each series' first and last, with values of 0 and `is_filled` set.
+def _rows_for(panel: DataFrame, keys: Sequence[str], period: Period | None, history: Period) -> DataFrame:
+    """The panel's rows in `period`, and an empty row just outside it wherever a key's history goes on.
 
-    Each row generates the gap that follows it, so no calendar has to be built and joined.
+    Counts are thus read for the period alone, yet a gap across either end is still filled.
     """
-    values = [name for name in hours.columns if name not in (*keys, "timestamp_hour")]
-    distance = hours_between("timestamp_hour", F.lead("timestamp_hour").over(in_time_order(keys)))
-    return (
-        spread(hours, *keys)
-        .withColumn("gap", F.greatest(distance - 1, F.lit(0)))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), "gap")))
-        .select(
-            *keys,
-            add_hours("timestamp_hour", F.col("step")).alias("timestamp_hour"),
-            *(F.expr(f"if(step = 0, `{name}`, 0) AS `{name}`") for name in values),
-            (F.col("step") > 0).alias("is_filled"),
-        )
-    )
-
-
-def total_series(panel: DataFrame, keys: Sequence[str], period: Period = HISTORY) -> DataFrame:
-    """One gap-free series of total demand per key."""
-    return fill_gaps(reported_hours(panel, keys, {"y": total_demand()}, period), keys)
+    if period is None or period.covers(history):
+        return panel
+    rows, is_inside = panel.where(history.contains("txn_date")), period.contains("txn_date")
+    edge = f"if(txn_date < DATE '{period.first}', DATE '{period.first - timedelta(days=1)}', DATE '{period.end}')"
+    edges = rows.where(~is_inside).selectExpr(*keys, f"{edge} AS txn_date", "0 AS txn_hour").distinct()
+    return rows.where(is_inside).unionByName(edges, allowMissingColumns=True)
+
+
+def demand_series(
+    panel: DataFrame,
+    keys: Sequence[str],
+    service: str = ALL_SERVICES,
+    period: Period | None = None,
+    history: Period = HISTORY,
+) -> Series:
+    """One series per key of a panel, of one service or of the total.
+
+    It runs from the key's first row in `history` to its last, and is then cut down to `period`.
+    """
+    series = Series.of(_rows_for(panel, keys, period, history).withColumn("y", service_demand(service)), keys, history)
+    return series.within(period) if period else series
 
 
 def service_series(
-    panel: DataFrame, keys: Sequence[str], services: Sequence[str] = MAIN_SERVICES, period: Period = HISTORY
-) -> DataFrame:
-    """One gap-free series per key and `service`. Gaps are filled once, while the rows are still wide."""
-    wide = fill_gaps(reported_hours(panel, keys, {name: service_demand(name) for name in services}, period), keys)
-    long = to_long(wide, [*keys, "timestamp_hour", "is_filled"], {name: F.col(name) for name in services}, "service", "y")
-    return long.select(*keys, "service", "timestamp_hour", "y", "is_filled")
-
-
-def grid_series(members: DataFrame, counts: DataFrame, keys: Sequence[str], period: Period) -> DataFrame:
-    """One series over all of `period` for every row of `members`, with `y` from `counts` or else 0."""
-    grid = members.withColumn("timestamp_hour", each_hour(period))
-    return grid.join(counts, [*keys, "timestamp_hour"], "left").withColumn("y", F.zeroifnull("y"))
-
-
-def with_extent(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each series' `first_hour` and `last_hour` to its rows."""
-    window = whole_series(keys)
-    return series.withColumns(
-        {"first_hour": F.min("timestamp_hour").over(window), "last_hour": F.max("timestamp_hour").over(window)}
-    )
-
-
-def extend(series: DataFrame, keys: Sequence[str], hours: int) -> DataFrame:
-    """Append `hours` future rows with a null `y` to each series. All rows get its observed extent."""
-    reach = F.when(F.col("timestamp_hour") == F.col("last_hour"), hours).otherwise(0)
-    return (
-        with_extent(series, keys)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), reach)))
-        .withColumns({"timestamp_hour": add_hours("timestamp_hour", F.col("step")), "y": F.expr("if(step = 0, y, NULL)")})
-        .drop("step")
-    )
+    panel: DataFrame,
+    keys: Sequence[str],
+    services: Sequence[str] = MAIN_SERVICES,
+    period: Period | None = None,
+    history: Period = HISTORY,
+) -> Series:
+    """As `demand_series`, but with one series per key and `service`."""
+    counts = {name: service_demand(name) for name in services}
+    hours = to_long(_rows_for(panel, keys, period, history), [*keys, "txn_date", "txn_hour"], counts, "service", "y")
+    series = Series.of(hours, [*keys, "service"], history)
+    return series.within(period) if period else series

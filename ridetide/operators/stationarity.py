@@ -2,13 +2,15 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import suppress
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from ridetide.operators.per_series import Columns, one_row, per_series, vector
+from ridetide.operators.per_series import Columns, one_row, per_series_counts
+from ridetide.operators.series import Series
+from ridetide.sources.schemas import ddl
 
 MIN_HOURS = 100
 
@@ -29,6 +31,9 @@ CRITICAL_VALUES = {
 # A column counts as a combination of the earlier ones if less than this share of its length is new.
 RANK_TOLERANCE = 1e-9
 
+# While more than this share of every column is new, cross-products lose no digit that matters.
+WELL_CONDITIONED = 1e-2
+
 _RESULT = {
     "used_lag": "int",
     "n_obs": "bigint",
@@ -48,20 +53,30 @@ def p_value(statistic: float) -> float:
     return math.erfc(-z / math.sqrt(2)) / 2
 
 
-def _triangular_factor(y: np.ndarray, order: int) -> np.ndarray:
-    """R of the QR decomposition of the centred previous level, `order` lagged differences and difference."""
-    differences = sliding_window_view(np.diff(y), order + 1)[:, ::-1]
-    columns = np.column_stack([y[order:-1], differences[:, 1:], differences[:, 0]])
-    return np.linalg.qr(columns - columns.mean(axis=0), mode="r")
+def _least_new_share(factor: np.ndarray) -> float:
+    return np.min(np.abs(factor.diagonal()) / np.linalg.norm(factor, axis=0).clip(min=np.finfo(float).tiny))
 
 
-def _test(rows: pa.Table) -> Columns:
-    y, n = vector(rows, "y"), rows.num_rows
-    if n < MIN_HOURS:
-        return {}
+def _triangular_factor(y: np.ndarray, order: int) -> np.ndarray:
+    """R of the QR decomposition of the centred previous level, `order` lagged differences and difference.
+
+    The Cholesky factor of their cross-products is the same matrix at a tenth of the cost.
+    """
+    differences = sliding_window_view(np.diff(y), len(y) - 1 - order)[::-1]
+    columns = np.vstack([y[order:-1], differences[1:], differences[0]])
+    columns -= columns.mean(axis=1, keepdims=True)
+    with suppress(np.linalg.LinAlgError):
+        factor = np.linalg.cholesky(columns @ columns.T).T
+        if _least_new_share(factor) > WELL_CONDITIONED:
+            return factor
+    return np.linalg.qr(columns.T, mode="r")
+
+
+def _test(y: np.ndarray) -> Columns:
+    n = len(y)
     highest = math.ceil(12 * (n / 100) ** 0.25)
     factor = _triangular_factor(y, highest)
-    if np.any(np.abs(factor.diagonal()) <= RANK_TOLERANCE * np.linalg.norm(factor, axis=0)):
+    if _least_new_share(factor) <= RANK_TOLERANCE:
         return one_row(**dict.fromkeys(_RESULT))
 
     # The models are nested, so the factor's last column holds the squared error of every order.
@@ -76,11 +91,10 @@ def _test(rows: pa.Table) -> Columns:
     return one_row(used_lag=order, n_obs=n_obs, adf_stat=statistic, p_value=p_value(statistic), **critical)
 
 
-def unit_root_test(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Test every gap-free series of at least `MIN_HOURS`, choosing the number of lags by AIC.
+def unit_root_test(series: Series) -> DataFrame:
+    """Test every series of at least `MIN_HOURS`, choosing the number of lags by AIC.
 
     A small `p_value` speaks for a stationary series. All results are null for a series, such as a
     constant one, whose regressors are collinear or fit exactly.
     """
-    columns = ", ".join(f"{name} {kind}" for name, kind in _RESULT.items())
-    return per_series(series.select(*keys, "timestamp_hour", "y"), keys, _test, columns)
+    return per_series_counts(series.where(f"n_hours >= {MIN_HOURS}"), _test, ddl(_RESULT))

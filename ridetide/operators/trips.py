@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ridetide.functions.numeric import add_up, finite_or_null
 from ridetide.operators.relational import union_all
+from ridetide.periods import Period
 from ridetide.sources.feeds import BRANDS, VOIDED, Feed, RawFeeds, feed_named
 
 FILE_KEY = ("file_year", "file_month", "feed")
@@ -71,9 +72,15 @@ def is_late() -> Column:
     return (year < file_year) | ((year == file_year) & (F.month("event_time") < F.col("file_month")))
 
 
-def accepted_trips(feeds: RawFeeds, match_year: bool = False) -> DataFrame:
-    """The trips that count. Repeated rows and negative fares stay."""
-    return all_rows(feeds).where(is_accepted(match_year)).select(*TRIP_COLUMNS)
+def accepted_trips(feeds: RawFeeds, period: Period | None = None, *, match_year: bool = False) -> DataFrame:
+    """The trips that count, within `period` if one is given. Repeated rows and negative fares stay.
+
+    Such a trip lies in its file's month, so a short period lets the scans skip the other months' files.
+    """
+    trips = all_rows(feeds).where(is_accepted(match_year))
+    if period:
+        trips = trips.where(period.contains("event_time") & F.col("file_month").isin(*period.month_numbers))
+    return trips.select(*TRIP_COLUMNS)
 
 
 def accepted_rows(raw: DataFrame, name: str) -> DataFrame:

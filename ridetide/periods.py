@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 DAY = 24
 WEEK = 168
 
+# No period is longer than 50 years. That bounds whatever has one row or element per day or hour of one.
+MAX_DAYS = 50 * 366
+
 
 @dataclass(frozen=True)
 class Period:
@@ -21,18 +24,33 @@ class Period:
     def __post_init__(self) -> None:
         if self.last < self.first:
             raise ValueError(f"A period cannot end on {self.last}, before its start on {self.first}")
+        if self.days > MAX_DAYS:
+            raise ValueError(f"A period may last {MAX_DAYS} days at most, not {self.days}")
+
+    @property
+    def end(self) -> date:
+        """The first day after the period."""
+        return self.last + timedelta(days=1)
 
     @property
     def days(self) -> int:
-        return (self.last - self.first).days + 1
+        return (self.end - self.first).days
 
     @property
     def hours(self) -> int:
         return DAY * self.days
 
+    @property
+    def month_numbers(self) -> list[int]:
+        """Which of the twelve months the period touches."""
+        return sorted({(self.first + timedelta(days=day)).month for day in range(min(self.days, 366))})
+
     def contains(self, column: str) -> Column:
         """Test a date or timestamp column, in a form that a scan can push down."""
-        return (F.col(column) >= self.first) & (F.col(column) < self.last + timedelta(days=1))
+        return F.expr(f"{column} >= DATE '{self.first}' AND {column} < DATE '{self.end}'")
+
+    def covers(self, other: "Period") -> bool:
+        return self.first <= other.first and other.last <= self.last
 
     def with_look_back(self, hours: int) -> "Period":
         """Start early enough that the first hour has `hours` hours of history."""

@@ -5,18 +5,16 @@ from pyspark.sql import functions as F
 
 from ridetide.operators import quality
 from ridetide.operators.cube import od_cube
-from ridetide.operators.series import reported_hours
+from ridetide.operators.series import Series
 from ridetide.operators.trips import accepted_trips
 from ridetide.periods import DAY, HISTORY
-from ridetide.plans.inputs import DISTRICT, read_panel, read_trips
+from ridetide.plans.inputs import DISTRICT, read_feeds_and_zones, read_panel, read_trips
 from ridetide.runtime import pin, run_together
-from ridetide.sources.feeds import read_feeds
-from ridetide.sources.zones import read_zones
 
 
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each monthly file for repeated rows, wrong years, unknown zones and doubtful fares."""
-    return quality.file_quality(read_feeds(spark, data_dir), read_zones(spark, data_dir))
+    return quality.file_quality(*read_feeds_and_zones(spark, data_dir))
 
 
 def stage_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +22,7 @@ def stage_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The cube, series and panel are built too, and the job fails if their sums tell another story.
     """
-    feeds, zones = read_feeds(spark, data_dir), read_zones(spark, data_dir)
+    feeds, zones = read_feeds_and_zones(spark, data_dir)
     funnel, cube = run_together(
         spark, lambda: pin(quality.stage_funnel(feeds, zones)), lambda: pin(od_cube(accepted_trips(feeds), zones))
     )
@@ -52,4 +50,4 @@ def district_incomplete_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every unbroken run of missing hours in each district's series, since gaps distort lags."""
-    return quality.gap_runs(reported_hours(read_panel(spark, data_dir), DISTRICT, {}), DISTRICT)
+    return quality.gap_runs(Series.of(read_panel(spark, data_dir).withColumn("y", F.lit(0)), DISTRICT))

@@ -1,33 +1,38 @@
 """Jobs that forecast the holdout month with the baselines, and study how those fare."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridetide.operators import baselines, metrics
-from ridetide.operators.cube import with_hour
-from ridetide.operators.series import ALL_SERVICES, grid_series
+from ridetide.operators.cube import borough_totals
+from ridetide.operators.series import ALL_SERVICES, Series
 from ridetide.periods import DAY_AHEAD_SPLIT, HISTORY, HOLDOUT_MONTH, WEEK, Period
-from ridetide.plans.inputs import DISTRICT, DISTRICT_SERVICE, read_holidays, read_services, read_totals, read_trips
+from ridetide.plans.inputs import (
+    DISTRICT,
+    DISTRICT_SERVICE,
+    read_holidays,
+    read_services,
+    read_totals,
+    read_trips_and_zones,
+)
 from ridetide.runtime import output_folder, pin
 from ridetide.sources import stores
-from ridetide.sources.schemas import MAIN_SERVICES, SERVICES
-from ridetide.sources.zones import read_zones
+from ridetide.sources.schemas import MAIN_SERVICES
 
 
-def _services_and_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_services(spark, data_dir, (*MAIN_SERVICES, ALL_SERVICES))
+def _services_and_total(spark: SparkSession, data_dir: str, period: Period) -> Series:
+    return read_services(spark, data_dir, period.with_look_back(baselines.LOOK_BACK), (*MAIN_SERVICES, ALL_SERVICES))
 
 
 def _leaderboard(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
-    forecasts = baselines.baseline_rows(_services_and_total(spark, data_dir), DISTRICT_SERVICE, period)
+    forecasts = baselines.baseline_rows(_services_and_total(spark, data_dir, period), period)
     columns = ("n_hours", "zero_hours", *metrics.ERROR_METRICS, "mase")
     return metrics.score(forecasts, [*DISTRICT_SERVICE, "model"], *columns)
 
 
 def baseline_forecasts(spark: SparkSession, data_dir: str, *, period: Period = HOLDOUT_MONTH) -> DataFrame:
     """Forecast every series with the day-ago, week-ago and two moving-average baselines."""
-    series = _services_and_total(spark, data_dir)
-    return baselines.with_residual(baselines.baseline_rows(series, DISTRICT_SERVICE, period))
+    forecasts = baselines.baseline_rows(_services_and_total(spark, data_dir, period), period)
+    return baselines.with_residual(forecasts.drop("naive_error"))
 
 
 def baseline_leaderboard(
@@ -52,13 +57,13 @@ def recent_forecast_comparison(
     spark: SparkSession, data_dir: str, *, period: Period = HOLDOUT_MONTH, hours: int = 2 * WEEK
 ) -> DataFrame:
     """Line up the latest actuals of every series with each baseline's forecast."""
-    forecasts = baselines.baseline_columns(_services_and_total(spark, data_dir), DISTRICT_SERVICE, period)
+    forecasts = baselines.baseline_columns(_services_and_total(spark, data_dir, period), period)
     return metrics.latest_hours(forecasts, DISTRICT_SERVICE, hours)
 
 
 def forecast_error_profile(spark: SparkSession, data_dir: str, *, period: Period = HISTORY) -> DataFrame:
     """Show when the week-ago forecast fails: by hour of day on holidays, weekends and workdays."""
-    errors = baselines.week_ago_errors(read_totals(spark, data_dir), DISTRICT, period)
+    errors = baselines.week_ago_errors(read_totals(spark, data_dir, period.with_look_back(WEEK)), period)
     return metrics.error_profile(errors, read_holidays(spark, data_dir), DISTRICT, period)
 
 
@@ -71,19 +76,13 @@ def forecast_interval_coverage(
     percent: int = 90,
 ) -> DataFrame:
     """Put a band from one month's errors around the four-week average, and check it on the next."""
-    errors = baselines.four_week_errors(read_totals(spark, data_dir), DISTRICT, Period(calibration.first, test.last))
+    both = Period(calibration.first, test.last)
+    errors = baselines.four_week_errors(read_totals(spark, data_dir, both.with_look_back(baselines.LOOK_BACK)), both)
     return metrics.interval_coverage(errors, DISTRICT, calibration, test, percent)
 
 
 def trips_to_naive_scorecard(spark: SparkSession, data_dir: str, *, period: Period = HOLDOUT_MONTH) -> DataFrame:
     """Answer from the raw feeds how well the same hour last week predicts each borough's demand."""
-    zones, history = read_zones(spark, data_dir).in_boroughs(), period.with_look_back(WEEK)
-    trips = read_trips(spark, data_dir).where(history.contains("event_time") & F.col("ride_type").isin(*SERVICES.values()))
-    counts = (
-        zones.attach(with_hour(trips), "pulocationid", "inner", borough="borough")
-        .groupBy("borough", "timestamp_hour")
-        .agg(F.count("*").alias("y"))
-    )
-    series = grid_series(zones.rows.select("borough").distinct(), counts, ["borough"], history)
-    errors = baselines.week_ago_errors(series, ["borough"], period)
+    history = period.with_look_back(WEEK)
+    errors = baselines.week_ago_errors(borough_totals(*read_trips_and_zones(spark, data_dir, history), history), period)
     return metrics.score(errors, ["borough"], "num_txns", "zero_hours", "mae", "rmse", "mape")

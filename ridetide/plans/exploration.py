@@ -22,13 +22,9 @@ STATIONARITY_PERIOD = Period(date(2023, 1, 1), date(2024, 12, 1))
 DOMINANT_CYCLES = 40
 
 
-def _within(series: DataFrame, period: Period) -> DataFrame:
-    return series.where(period.contains("timestamp_hour"))
-
-
 def dense_total_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each district's panel into a gap-free hourly series of total demand, marking filled hours."""
-    return read_totals(spark, data_dir)
+    return read_totals(spark, data_dir).hours().select(*DISTRICT, "timestamp_hour", "y", "is_filled")
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str, *, period: Period = RECENT_MONTHS) -> DataFrame:
@@ -53,54 +49,53 @@ def monthly_service_totals(spark: SparkSession, data_dir: str, *, period: Period
 
 def holiday_demand_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each holiday's demand against the same weekday in the four weeks before."""
-    return profiles.holiday_effect(read_totals(spark, data_dir), read_holidays(spark, data_dir), DISTRICT)
+    return profiles.holiday_effect(read_totals(spark, data_dir), read_holidays(spark, data_dir))
 
 
 def demand_anomalies(spark: SparkSession, data_dir: str, *, threshold: float = 4.0) -> DataFrame:
     """Flag hours far from the same hour in the four weeks before, such as outages, storms and events."""
-    return profiles.anomalies(read_totals(spark, data_dir), DISTRICT, threshold)
+    return profiles.anomalies(read_totals(spark, data_dir), threshold)
 
 
 def series_acf(spark: SparkSession, data_dir: str, *, max_lag: int = diagnostics.MAX_LAG) -> DataFrame:
     """Compute the autocorrelation of every district and service, with its confidence band."""
-    correlations = diagnostics.correlogram(read_services(spark, data_dir), DISTRICT_SERVICE, max_lag)
+    correlations = diagnostics.correlogram(read_services(spark, data_dir), max_lag)
     return diagnostics.autocorrelation(correlations, DISTRICT_SERVICE)
 
 
 def series_pacf(spark: SparkSession, data_dir: str, *, max_lag: int = diagnostics.MAX_LAG) -> DataFrame:
     """Compute the partial autocorrelation of every district and service, with its confidence band."""
-    correlations = diagnostics.correlogram(read_services(spark, data_dir), DISTRICT_SERVICE, max_lag)
+    correlations = diagnostics.correlogram(read_services(spark, data_dir), max_lag)
     return diagnostics.partial_autocorrelation(correlations, DISTRICT_SERVICE)
 
 
 def pacf_lag_selection(spark: SparkSession, data_dir: str, *, period: Period = DAY_AHEAD_SPLIT.train) -> DataFrame:
     """Pick the day-ahead lags worth using in each district, by significant partial autocorrelation."""
-    return diagnostics.significant_lags(_within(read_totals(spark, data_dir), period), DISTRICT, min_lag=DAY)
+    return diagnostics.significant_lags(read_totals(spark, data_dir, period), min_lag=DAY)
 
 
 def series_stationarity_test(spark: SparkSession, data_dir: str, *, period: Period = STATIONARITY_PERIOD) -> DataFrame:
     """Test each district's total demand for a unit root (augmented Dickey-Fuller)."""
-    return unit_root_test(_within(read_totals(spark, data_dir), period), DISTRICT)
+    return unit_root_test(read_totals(spark, data_dir, period))
 
 
 def series_spectrum(spark: SparkSession, data_dir: str, *, period: Period = SAMPLE_YEAR) -> DataFrame:
     """Compute the frequency spectrum of every district and service, in cycles per hour."""
-    return diagnostics.spectrum(_within(read_services(spark, data_dir), period), DISTRICT_SERVICE).drop("n")
+    return diagnostics.spectrum(read_services(spark, data_dir, period))
 
 
 def dominant_periods(
     spark: SparkSession, data_dir: str, *, period: Period = SAMPLE_YEAR, count: int = DOMINANT_CYCLES
 ) -> DataFrame:
     """Find the strongest cycles of every district and service, as periods in hours."""
-    spectra = diagnostics.spectrum(_within(read_services(spark, data_dir), period), DISTRICT_SERVICE)
-    return diagnostics.strongest_cycles(spectra, DISTRICT_SERVICE, count)
+    return diagnostics.strongest_cycles(read_services(spark, data_dir, period), count)
 
 
 def seasonal_decomposition(
     spark: SparkSession, data_dir: str, *, period: Period = SAMPLE_YEAR, season: int = DAY
 ) -> DataFrame:
     """Split the demand of every district and service into trend, daily pattern and remainder."""
-    return diagnostics.decompose(_within(read_services(spark, data_dir), period), DISTRICT_SERVICE, season)
+    return diagnostics.decompose(read_services(spark, data_dir, period), season)
 
 
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,14 +105,14 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     root, keys = f"{output_folder(spark, output_dir)}/exploration", DISTRICT_SERVICE
     panel = read_panel(spark, data_dir)
-    series = service_series(panel, DISTRICT)
-    year = _within(series, SAMPLE_YEAR)
+    series = service_series(panel, DISTRICT).pinned()
+    year = series.within(SAMPLE_YEAR)
     short_days = incomplete_days(panel.where(HISTORY.contains("txn_date")), DISTRICT)
-    correlations = pin(diagnostics.correlogram(series, keys))
+    correlations = pin(diagnostics.correlogram(series))
     tables = {
-        "decomposition": diagnostics.decompose(year, keys),
-        "stationarity": unit_root_test(_within(series, STATIONARITY_PERIOD), keys),
-        "dominant_periods": diagnostics.strongest_cycles(diagnostics.spectrum(year, keys), keys, DOMINANT_CYCLES),
+        "decomposition": diagnostics.decompose(year),
+        "stationarity": unit_root_test(series.within(STATIONARITY_PERIOD)),
+        "dominant_periods": diagnostics.strongest_cycles(year, DOMINANT_CYCLES),
         "autocorrelation": diagnostics.autocorrelation(correlations, keys),
         "partial_autocorrelation": diagnostics.partial_autocorrelation(correlations, keys),
         "incomplete_days": short_days,
@@ -132,7 +127,7 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
         *(F.expr(f"max(if(lag_hours = {lag}, acf, NULL)) AS acf_{lag}") for lag in (DAY, WEEK))
     )
     return (
-        profiles.series_overview(series, keys)
+        profiles.series_overview(series)
         .join(seasonal, list(keys))
         .join(short_days.groupBy(*DISTRICT).agg(F.count("*").alias("incomplete_days")), list(DISTRICT), "left")
         .withColumn("incomplete_days", F.zeroifnull("incomplete_days"))

@@ -4,31 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.operators import flows
 from ridetide.operators.equilibrium import steady_shares
-from ridetide.plans.inputs import read_trips
+from ridetide.plans.inputs import read_trips, read_trips_and_zones
 from ridetide.runtime import output_folder
 from ridetide.sources import stores
 from ridetide.sources.tables import read_table
-from ridetide.sources.zones import read_zones
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give monthly trips and revenue, added up trip by trip, between every pair of boroughs."""
-    return flows.borough_flows(read_trips(spark, data_dir), read_zones(spark, data_dir))
+    return flows.borough_flows(*read_trips_and_zones(spark, data_dir))
 
 
 def top_routes(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """Rank the busiest zone-to-zone routes of each service and month, with zone names and mean fare."""
-    return flows.busiest_routes(read_trips(spark, data_dir), read_zones(spark, data_dir), count)
+    return flows.busiest_routes(*read_trips_and_zones(spark, data_dir), count)
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where vehicles pile up or run short, per zone and hour of the week."""
-    return flows.net_flow(read_trips(spark, data_dir), read_zones(spark, data_dir))
+    return flows.net_flow(*read_trips_and_zones(spark, data_dir))
 
 
 def zone_flow_equilibrium(spark: SparkSession, data_dir: str, *, follow: float = 0.85) -> DataFrame:
     """Find where vehicles would gather in the long run if they followed the observed trips."""
-    return steady_shares(read_trips(spark, data_dir), read_zones(spark, data_dir).in_boroughs(), follow)
+    trips, zones = read_trips_and_zones(spark, data_dir)
+    return steady_shares(trips, zones.in_boroughs(), follow)
 
 
 def brand_fare_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def brand_fare_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper fare quantiles per service and pickup borough, which means hide."""
-    return flows.fare_quantiles(read_trips(spark, data_dir), read_zones(spark, data_dir))
+    return flows.fare_quantiles(*read_trips_and_zones(spark, data_dir))
 
 
 def approx_cube_cardinality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

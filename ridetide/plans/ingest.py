@@ -34,7 +34,7 @@ def canonical_trips(spark: SparkSession, data_dir: str, *, match_year: bool = Fa
 
     Only the month number is compared unless `match_year` is set.
     """
-    return accepted_trips(read_feeds(spark, data_dir), match_year)
+    return accepted_trips(read_feeds(spark, data_dir), match_year=match_year)
 
 
 def trip_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -191,6 +191,6 @@ def zone_heatmap_build(
     Writes the counts as CSV to `heatmap_counts`.
     """
     period, path = Period(first_date, last_date), f"{output_folder(spark, output_dir)}/heatmap_counts"
-    stores.write_csv(cube.zone_demand(read_trips(spark, data_dir), period), path, ["timestamp_hour", "pulocationid"])
+    stores.write_csv(cube.zone_demand(read_trips(spark, data_dir, period)), path, ["timestamp_hour", "pulocationid"])
     demand = stores.load_csv(spark, path, ZONE_DEMAND)
     return cube.heatmap_grid(demand, read_table(spark, data_dir, "zone_shapes"), period)

@@ -1,4 +1,4 @@
-"""The inputs that many jobs start from."""
+"""The inputs that many jobs start from. Given a `period`, a reader skips the rest at the scan."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.models.matrix import Matrix, design_matrix
 from ridetide.operators.features import DAY_AHEAD, DAY_AHEAD_LONG
-from ridetide.operators.series import service_series, total_series
+from ridetide.operators.series import ALL_SERVICES, Series, demand_series, service_series
 from ridetide.operators.trips import accepted_trips
-from ridetide.periods import DAY_AHEAD_SPLIT, Split
-from ridetide.sources.feeds import read_feeds
+from ridetide.periods import Period, Split
+from ridetide.runtime import LIGHT_WORK, run_together
+from ridetide.sources.feeds import RawFeeds, read_feeds
 from ridetide.sources.schemas import MAIN_SERVICES
 from ridetide.sources.tables import read_table
+from ridetide.sources.zones import Zones, read_zones
 
 DISTRICT = ("district_id",)
 DISTRICT_SERVICE = ("district_id", "service")
@@ -20,8 +22,17 @@ DISTRICT_SERVICE = ("district_id", "service")
 LARGEST_SERVICE = "uber"
 
 
-def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_trips(read_feeds(spark, data_dir))
+def read_trips(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    return accepted_trips(read_feeds(spark, data_dir), period)
+
+
+def read_trips_and_zones(spark: SparkSession, data_dir: str, period: Period | None = None) -> tuple[DataFrame, Zones]:
+    """The accepted trips, and the zone lookup, which is checked in the meantime."""
+    return run_together(spark, lambda: read_trips(spark, data_dir, period), lambda: read_zones(spark, data_dir))
+
+
+def read_feeds_and_zones(spark: SparkSession, data_dir: str) -> tuple[RawFeeds, Zones]:
+    return run_together(spark, lambda: read_feeds(spark, data_dir), lambda: read_zones(spark, data_dir))
 
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,26 +43,32 @@ def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holiday_dates")
 
 
-def read_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's gap-free series of total demand."""
-    return total_series(read_panel(spark, data_dir), DISTRICT)
+def read_totals(spark: SparkSession, data_dir: str, period: Period | None = None) -> Series:
+    """Each district's series of total demand."""
+    return demand_series(read_panel(spark, data_dir), DISTRICT, ALL_SERVICES, period)
+
 
+def read_largest_service(spark: SparkSession, data_dir: str, period: Period | None = None) -> Series:
+    return demand_series(read_panel(spark, data_dir), DISTRICT, LARGEST_SERVICE, period)
 
-def read_services(spark: SparkSession, data_dir: str, services: Sequence[str] = MAIN_SERVICES) -> DataFrame:
-    """Each district's gap-free series per service."""
-    return service_series(read_panel(spark, data_dir), DISTRICT, services)
 
+def read_services(
+    spark: SparkSession, data_dir: str, period: Period | None = None, services: Sequence[str] = MAIN_SERVICES
+) -> Series:
+    """Each district's series per service."""
+    return service_series(read_panel(spark, data_dir), DISTRICT, services, period)
 
-def read_largest_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_services(spark, data_dir, [LARGEST_SERVICE]).drop("service")
 
+def read_total_matrix(spark: SparkSession, data_dir: str, split: Split, tasks_per_core: int = LIGHT_WORK) -> Matrix:
+    """Day-ahead training and test rows of each district's total demand.
 
-def read_total_matrix(spark: SparkSession, data_dir: str, split: Split = DAY_AHEAD_SPLIT) -> Matrix:
-    """Day-ahead training and test rows of each district's total demand."""
-    return design_matrix(read_totals(spark, data_dir), read_holidays(spark, data_dir), DISTRICT, DAY_AHEAD_LONG, split)
+    The series are pinned, and each use derives the features anew: those are some eighty times as large.
+    """
+    series = read_totals(spark, data_dir, split.whole.with_look_back(DAY_AHEAD_LONG.reach))
+    return design_matrix(series.pinned(tasks_per_core), read_holidays(spark, data_dir), DAY_AHEAD_LONG, split)
 
 
-def read_service_matrix(spark: SparkSession, data_dir: str, split: Split = DAY_AHEAD_SPLIT) -> Matrix:
-    """Day-ahead training and test rows of every district and service."""
-    series = read_services(spark, data_dir)
-    return design_matrix(series, read_holidays(spark, data_dir), DISTRICT_SERVICE, DAY_AHEAD, split)
+def read_service_matrix(spark: SparkSession, data_dir: str, split: Split) -> Matrix:
+    """As `read_total_matrix`, for every district and service."""
+    series = read_services(spark, data_dir, split.whole.with_look_back(DAY_AHEAD.reach))
+    return design_matrix(series.pinned(), read_holidays(spark, data_dir), DAY_AHEAD, split)

@@ -15,24 +15,23 @@ from ridetide.models.moments import partial_moments
 from ridetide.models.registry import RunRegistry
 from ridetide.models.volatility import fit_garch
 from ridetide.models.zone_rates import forecast_zones
-from ridetide.operators.baselines import four_week_errors
+from ridetide.operators.baselines import LOOK_BACK, four_week_errors
 from ridetide.operators.cube import zone_demand
 from ridetide.operators.features import DAY_AHEAD_LONG
 from ridetide.operators.metrics import score
 from ridetide.operators.relational import union_all
-from ridetide.operators.series import in_time_order
-from ridetide.periods import DAY, DAY_AHEAD_SPLIT, HOLDOUT_MONTH, Period, Split
+from ridetide.operators.series import Series, in_time_order
+from ridetide.periods import DAY, DAY_AHEAD_SPLIT, HOLDOUT_MONTH, WEEK, Period, Split
 from ridetide.plans.inputs import (
     DISTRICT,
     read_holidays,
     read_service_matrix,
     read_total_matrix,
     read_totals,
-    read_trips,
+    read_trips_and_zones,
 )
-from ridetide.runtime import output_folder, pin
+from ridetide.runtime import HEAVY_WORK, output_folder, pin
 from ridetide.sources import stores
-from ridetide.sources.zones import read_zones
 
 BACKTEST_MONTHS = Period(date(2024, 1, 1), HOLDOUT_MONTH.last)
 
@@ -61,6 +60,11 @@ def ridge_alpha_search(
     return trials
 
 
+def _horizon_matrix(spark: SparkSession, data_dir: str, period: Period) -> Matrix:
+    series = read_totals(spark, data_dir, period.with_look_back(DAY_AHEAD_LONG.reach)).pinned()
+    return horizon_matrix(series, read_holidays(spark, data_dir), DAY_AHEAD_LONG, period)
+
+
 def rolling_origin_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -70,8 +74,7 @@ def rolling_origin_backtest(
     months: Period = BACKTEST_MONTHS,
 ) -> DataFrame:
     """Backtest the ridge forecaster month by month on a growing history, against the week-ago baseline."""
-    series, holidays = read_totals(spark, data_dir), read_holidays(spark, data_dir)
-    observed = horizon_matrix(series, holidays, DISTRICT, DAY_AHEAD_LONG, Period(train_start, months.last)).train
+    observed = _horizon_matrix(spark, data_dir, Period(train_start, months.last)).train
     return ridge.backtest_ridge(observed, months.first, alpha)
 
 
@@ -87,8 +90,7 @@ def next_day_forecast(
 
     Upserts them by district and hour into `next_day_forecasts`, which it returns.
     """
-    series, holidays = read_totals(spark, data_dir), read_holidays(spark, data_dir)
-    matrix = horizon_matrix(series, holidays, DISTRICT, DAY_AHEAD_LONG, period)
+    matrix = _horizon_matrix(spark, data_dir, period)
     forecasts = ridge.predict_linear(matrix.test, ridge.fit_ridge(matrix, alpha)).select(
         *DISTRICT,
         "timestamp_hour",
@@ -114,7 +116,7 @@ def model_registry_rescore(
     """
     registry = RunRegistry(spark, f"{output_folder(spark, output_dir)}/ridge_runs")
     keys, matrix = list(DISTRICT), read_total_matrix(spark, data_dir, split)
-    moments, test = pin(partial_moments(matrix.train.rows, keys)), matrix.test.pinned()
+    moments, test = pin(partial_moments(matrix.train.rows, keys)), matrix.test
     rescored = []
     for alpha in alphas:
         run_name, models = f"ridge_{alpha:.12g}", pin(ridge.solve_ridge(moments, keys, float(alpha)))
@@ -139,14 +141,14 @@ def model_registry_rescore(
     )
 
 
-def fitted_additive(series: DataFrame, split: Split, settings_path: str | None) -> tuple[Matrix, DataFrame]:
+def fitted_additive(series: Series, split: Split, settings_path: str | None) -> tuple[Matrix, DataFrame]:
     """The additive terms and models of each district, with its saved settings if there are any."""
-    matrix = additive.additive_matrix(series, DISTRICT, split.test)
-    saved = stores.load(series.sparkSession, settings_path, ADDITIVE_SETTINGS) if settings_path else None
+    matrix = additive.additive_matrix(series, split.test)
+    saved = stores.load(series.rows.sparkSession, settings_path, ADDITIVE_SETTINGS) if settings_path else None
     return matrix, additive.fit_additive(matrix, saved=saved)
 
 
-def corrected_additive(series: DataFrame, split: Split, settings_path: str | None) -> DataFrame:
+def corrected_additive(series: Series, split: Split, settings_path: str | None) -> DataFrame:
     """Additive forecasts of the last training month and the test hours, before and after correction."""
     matrix, models = fitted_additive(series, split, settings_path)
     recent = matrix.where(F.col("timestamp_hour") >= split.validation.first)
@@ -177,7 +179,7 @@ def arima_week_forecast(
     spark: SparkSession, data_dir: str, *, training: Period = DAY_AHEAD_SPLIT.train, order: int = DAY
 ) -> DataFrame:
     """Forecast each district's week after `training` with a seasonal model that feeds on its own forecasts."""
-    return forecast_week(read_totals(spark, data_dir), DISTRICT, training, order)
+    return forecast_week(read_totals(spark, data_dir, training.with_look_back(WEEK)), training, order)
 
 
 def residual_volatility_fit(
@@ -189,13 +191,13 @@ def residual_volatility_fit(
     garch_order: int = 1,
 ) -> DataFrame:
     """Fit a GARCH model to the errors of each district's four-week average, for the next hour's risk."""
-    errors = four_week_errors(read_totals(spark, data_dir), DISTRICT, period)
-    return fit_garch(errors, DISTRICT, period, arch_order, garch_order)
+    series = read_totals(spark, data_dir, period.with_look_back(LOOK_BACK)).spread(HEAVY_WORK)
+    return fit_garch(four_week_errors(series, period), DISTRICT, period, arch_order, garch_order)
 
 
 def zone_demand_forecast(
     spark: SparkSession, data_dir: str, *, split: Split = Split(DAY_AHEAD_SPLIT.train_start, HOLDOUT_MONTH)
 ) -> DataFrame:
     """Learn from the raw trips a day-ahead forecast of pickups in every zone, for placing vehicles."""
-    demand = pin(zone_demand(read_trips(spark, data_dir)))
-    return forecast_zones(demand, read_zones(spark, data_dir), split.train, split.test)
+    trips, zones = read_trips_and_zones(spark, data_dir, split.whole.with_look_back(LOOK_BACK + DAY))
+    return forecast_zones(pin(zone_demand(trips)), zones, split.train, split.test)

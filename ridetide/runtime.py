@@ -9,7 +9,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-TASKS_PER_CORE = 4
+# Tasks per core for steps that take milliseconds per key, and for those, such as training, that take seconds.
+LIGHT_WORK = 2
+HEAVY_WORK = 6
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,20 +41,20 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash `keys` over several tasks per core, ahead of work that is heavy for its size in bytes.
+def spread(df: DataFrame, *keys: str, tasks_per_core: int = LIGHT_WORK) -> DataFrame:
+    """Hash `keys` over all cores, ahead of work that is heavy for its size in bytes.
 
-    Adaptive execution sizes tasks by bytes and would merge these. Spark drops the shuffle when
-    `df` is already spread by the same keys, so consecutive steps share one.
+    Adaptive execution sizes tasks by bytes and would merge these. Later steps that group or join by
+    the same keys reuse the partitioning.
     """
     spark = df.sparkSession
     configured = spark.conf.get("spark.sql.shuffle.partitions")
     floor = int(configured) if configured.isdigit() else 1
-    return df.repartition(max(floor, TASKS_PER_CORE * spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(max(floor, tasks_per_core * spark.sparkContext.defaultParallelism), *keys)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Submit independent Spark actions at once, so that one's idle cores serve the others."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
+        return tuple(future.result() for future in running)

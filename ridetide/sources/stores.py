@@ -19,6 +19,9 @@ DATA_FILES = "*.{parquet,parquet.gz}"
 # On dictionary-encoded pages the higher gzip levels cost time and save next to nothing.
 _GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
+# Counts that change gradually pack smaller and faster as differences than through a dictionary.
+_DELTA_PACKED = {"parquet.writer.version": "v2", "parquet.enable.dictionary": False, "parquet.page.size": 2**17}
+
 _CSV = {
     "header": True,
     "encoding": "UTF-8",
@@ -68,14 +71,16 @@ def write(
     *,
     clustered: bool = False,
     whole: bool = False,
+    mostly_counts: bool = False,
 ) -> None:
     """Write gzip Parquet, replacing the partition `folders` for which `df` has rows, or the `whole` table.
 
     Rows are rebalanced first, which merges small folders into one task and splits a hot folder
-    over many. Pass `clustered` to skip that shuffle when `df` is already laid out as wanted.
+    over many. Pass `clustered` to skip that shuffle when `df` is already laid out as wanted, and
+    `mostly_counts` for the encoding that suits a wide table of hourly counts.
     """
     writer = _writer(df, folders, order, clustered).option("partitionOverwriteMode", "static" if whole else "dynamic")
-    writer.mode("overwrite").parquet(path)
+    writer.options(**_DELTA_PACKED if mostly_counts else {}).mode("overwrite").parquet(path)
 
 
 def save(df: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[str] = (), **how: bool) -> DataFrame:
@@ -108,7 +113,7 @@ def append_new(df: DataFrame, path: str, key: Sequence[str], folders: Sequence[s
     return load(spark, path, schema)
 
 
-def upsert(df: DataFrame, path: str, key: Sequence[str], month: str) -> DataFrame:
+def upsert(df: DataFrame, path: str, key: Sequence[str], month: str, **how: bool) -> DataFrame:
     """Insert or replace rows by `key`, and return the stored table.
 
     The table has one folder per value of the date column `month`, which `key` must determine.
@@ -119,7 +124,7 @@ def upsert(df: DataFrame, path: str, key: Sequence[str], month: str) -> DataFram
     months = changes.agg(F.collect_set(month)).first()[0]
     if months:
         kept = load(spark, path, schema, any_of(month, months)).join(changes, list(key), "anti")
-        write(changes.unionByName(kept), path, [month], key)
+        write(changes.unionByName(kept), path, [month], key, **how)
     return load(spark, path, schema)
 
 

@@ -124,7 +124,7 @@ def keep_sliding_zone_demand(
             .select("pulocationid", start.alias("window_start"), "num_requests", month_start(start).alias("txn_month"))
         )
 
-    requests = trips.accepted_trips({"hvfhv": stream_table(spark, landing_dir, "hvfhv_trips", files_per_batch)}, True)
+    requests = trips.accepted_trips({"hvfhv": stream_table(spark, landing_dir, "hvfhv_trips", files_per_batch)}, match_year=True)
     arriving = requests.select("pulocationid", minute_bucket("event_time", slide_minutes).alias("slide")).dropna()
     table = LiveTable(f"{output_dir}/live_zone_windows", "txn_month", summarise, combine)
     return table.catch_up(arriving).drop("txn_month")
