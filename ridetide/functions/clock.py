@@ -41,24 +41,14 @@ def add_hours(time: Column | str, hours: Column | int) -> Column:
     return as_column(time) + F.expr("INTERVAL 1 HOUR") * hours
 
 
-def add_minutes(time: Column | str, minutes: Column | int) -> Column:
-    return as_column(time) + F.expr("INTERVAL 1 MINUTE") * minutes
-
-
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Whole hours from `start` to `end`."""
     return F.call_function("div", as_column(end) - as_column(start), F.expr("INTERVAL 1 HOUR"))
 
 
 def hour_bucket(time: Column | str) -> Column:
-    """Floor a time to its hour."""
-    return add_hours(midnight(time), F.hour(time))
-
-
-def minute_bucket(time: Column | str, minutes: int) -> Column:
-    """Floor a time to a multiple of `minutes` after midnight."""
-    minute_of_day = F.hour(time) * 60 + F.minute(time)
-    return add_minutes(midnight(time), minute_of_day - minute_of_day % minutes)
+    """Floor a time to its hour. As with any time window, a row whose time is null is dropped."""
+    return F.window(time, "1 hour")["start"]
 
 
 def date_and_hour(time: Column | str = "timestamp_hour") -> dict[str, Column]:

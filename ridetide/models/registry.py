@@ -3,11 +3,13 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetide.models.matrix import Matrix
+from ridetide.runtime import run_together
 from ridetide.sources import stores
 from ridetide.sources.schemas import SchemaError
 
@@ -42,12 +44,13 @@ class RunRegistry:
         The run table is written last, so each of its rows has a model. Recording again adds nothing.
         """
         folder, stored_names = self._folder(run_name), self.feature_names(run_name)
-        if not stored_names:
-            inputs = self.spark.range(1).select(F.posexplode(F.lit(list(matrix.feature_names))), F.lit("double"))
-            stores.write(inputs.toDF(*_INPUTS), f"{folder}/inputs")
-        elif stored_names != matrix.feature_names:
+        if stored_names and stored_names != matrix.feature_names:
             raise SchemaError(f"Run {run_name} was recorded with other features")
-        stores.append_new(models, f"{folder}/fitted", matrix.keys)
+        writes = [partial(stores.append_new, models, f"{folder}/fitted", matrix.keys)]
+        if not stored_names:
+            inputs = [{"position": i, "feature": name, "type": "double"} for i, name in enumerate(matrix.feature_names)]
+            writes.append(partial(stores.write, stores.small_table(self.spark, inputs, _INPUTS), f"{folder}/inputs"))
+        run_together(self.spark, *writes)
         entries = results.select(
             *matrix.keys,
             F.lit(run_name).alias("run_name"),

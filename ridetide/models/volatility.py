@@ -60,6 +60,9 @@ class Garch(NamedTuple):
         variances = self.variances(residuals)[:-1]
         return -0.5 * (np.log(2 * np.pi * variances) + (residuals[:, None] - self.mu) ** 2 / variances).sum(axis=0)
 
+    def bic(self, residuals: np.ndarray) -> np.ndarray:
+        return (2 + len(self.alphas) + len(self.betas)) * np.log(len(residuals)) - 2 * self.log_likelihood(residuals)
+
 
 def _most_likely(residuals: np.ndarray, arch_order: int, garch_order: int, seed: int) -> Garch:
     random, terms = np.random.default_rng(seed), arch_order + garch_order
@@ -76,15 +79,15 @@ def _most_likely(residuals: np.ndarray, arch_order: int, garch_order: int, seed:
 
 
 def fit_garch(
-    errors: DataFrame, keys: Sequence[str], period: Period, arch_order: int = 1, garch_order: int = 1, seed: int = 42
+    errors: DataFrame, keys: Sequence[str], period: Period, orders: Sequence[tuple[int, int]] = ((1, 1),), seed: int = 42
 ) -> DataFrame:
     """Fit each series whose `residual` is known for every hour of `period` and isn't constant there.
 
-    `mu` is a constant correction of the forecast, and `next_variance` the error variance of the
-    first hour after the period.
+    Each of `orders` gives a number of `alphas` and of `betas`, and the best by BIC is kept. `mu` is a
+    constant correction of the forecast, and `next_variance` the error variance of the hour after the period.
     """
-    if not (1 <= arch_order <= MAX_ORDER and 1 <= garch_order <= MAX_ORDER):
-        raise ValueError(f"Both orders must lie between 1 and {MAX_ORDER}")
+    if not orders or not all(1 <= terms <= MAX_ORDER for order in orders for terms in order):
+        raise ValueError(f"At least one pair of orders is needed, each between 1 and {MAX_ORDER}")
 
     def fit(rows: pa.Table) -> Columns:
         residuals = vector(rows, "residual")
@@ -92,7 +95,7 @@ def fit_garch(
             return {}
         centre, variance = np.median(residuals), residuals.var()
         scaled = (residuals - centre) / np.sqrt(variance)
-        model = _most_likely(scaled, arch_order, garch_order, seed)
+        model = min((_most_likely(scaled, *order, seed) for order in orders), key=lambda rival: rival.bic(scaled))
         return one_row(
             residual_variance=variance,
             mu=centre + model.mu[0] * np.sqrt(variance),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ridetide.operators.cube import od_cube
 from ridetide.operators.trips import FILE_KEY, accepted_trips, landed_files
-from ridetide.runtime import pin
+from ridetide.runtime import pin, run_together
 from ridetide.sources import stores
 from ridetide.sources.feeds import RawFeeds
 from ridetide.sources.schemas import FILE_MONTH, OD_CUBE
@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 FINISHED_FILES = {**FILE_MONTH, "feed": "string", "run_number": "int", "raw_rows": "bigint"}
 ISSUES = {**FILE_MONTH, "feed": "string", "issued_at": "timestamp_ntz", "is_applied": "boolean"}
 
+# A list of up to this many files takes a few megabytes at most, and is broadcast.
+BROADCAST_FILES = 100_000
+
 
 class IngestError(RuntimeError):
     """A source file could not be ingested, however often it was tried."""
@@ -120,7 +123,7 @@ class CubeStore:
 
     def ingest(self, feeds: RawFeeds, zones: Zones) -> None:
         """Replace the folder of every file in `feeds`, and leave the others as they are."""
-        self._write_files(feeds, zones, self._list(landed_files(feeds)))
+        self._write_files(feeds, zones, partial(self._list, landed_files(feeds)))
 
     def write_yearly(self, cube: DataFrame) -> None:
         """Replace the yearly table of each file year in `cube`."""
@@ -136,15 +139,13 @@ class CubeStore:
         A file is recorded only once its folder is committed, so whatever an interrupted run left
         of it is replaced, and an interruption costs at most one year's work.
         """
-        run_number = self._begin_run()
-        landed = landed_files(feeds).select(*FILE_KEY)
-        due = self.retry.run(landed.join(self.finished_files(), list(FILE_KEY), "anti").collect, "the list of files")
+        unfinished = landed_files(feeds).join(self.finished_files(), list(FILE_KEY), "anti")
+        run_number, due = run_together(self.spark, self._begin_run, partial(self._list, unfinished))
         for year in sorted({file.file_year for file in due}):
-            rows = rows_of(feeds, [file for file in due if file.file_year == year])
-            files = self.retry.run(partial(pin, landed_files(rows)), f"the files of {year}")
-            self._write_files(rows, zones, self._list(files))
-            record = files.withColumn("run_number", F.lit(run_number)).select(*FINISHED_FILES)
-            stores.append(record, f"{self.root}/finished_files")
+            files = [file for file in due if file.file_year == year]
+            self._write_files(rows_of(feeds, files), zones, files.copy)
+            record = [{**file._asdict(), "run_number": run_number} for file in files]
+            stores.append(stores.small_table(self.spark, record, FINISHED_FILES), f"{self.root}/finished_files")
 
     def apply_issues(self, feed: str, issued_rows: DataFrame, zones: Zones) -> None:
         """Replace each file by its latest issue in `issued_rows`, unless a newer one came before.
@@ -159,10 +160,12 @@ class CubeStore:
             .join(self.issues(), list(FILE_KEY), "left")
             .where(is_newest & ~F.col("issued_at").eqNullSafe(F.col("holds")))
         )
-        if due.isEmpty():
+        n_due = due.count()
+        if not n_due:
             return
         stores.append(due.withColumn("is_applied", F.lit(False)).select(*ISSUES), f"{self.root}/issues")
-        self.ingest({feed: issued_rows.join(F.broadcast(due), [*FILE_MONTH, "issued_at"], "semi")}, zones)
+        wanted = F.broadcast(due) if n_due <= BROADCAST_FILES else due
+        self.ingest({feed: issued_rows.join(wanted, [*FILE_MONTH, "issued_at"], "semi")}, zones)
         stores.append(due.withColumn("is_applied", F.lit(True)).select(*ISSUES), f"{self.root}/issues")
 
     def _begin_run(self) -> int:
@@ -176,22 +179,25 @@ class CubeStore:
         rows = self.retry.run(files.select(*SourceFile._fields).collect, "the list of files")
         return sorted(SourceFile(*row) for row in rows)
 
-    def _write_files(self, feeds: RawFeeds, zones: Zones, files: Sequence[SourceFile]) -> None:
-        """Write all files in one job. Only if that fails, go file by file to find the culprit."""
-        try:
-            Retry(attempts=1).run(partial(self._write, feeds, zones, files), f"{len(files)} files")
-        except IngestError:
-            if self.retry.attempts < 2:
-                raise
-            log.warning("Ingesting %d files together failed; trying each on its own", len(files))
-            for file in files:
-                alone = partial(self._write, rows_of(feeds, [file]), zones, [file])
-                self.retry.run(alone, f"file {file}", first_attempt=2)
-
-    def _write(self, feeds: RawFeeds, zones: Zones, files: Sequence[SourceFile]) -> None:
+    def _write_files(self, feeds: RawFeeds, zones: Zones, list_files: Callable[[], list[SourceFile]]) -> None:
+        """Write all files in one job while they are listed. Only if that fails, go file by file."""
         path = f"{self.root}/monthly_cubes"
-        stores.write(od_cube(accepted_trips(feeds), zones), path, FILE_KEY, ["timestamp_hour"])
+
+        def write(rows: RawFeeds) -> None:
+            stores.write(od_cube(accepted_trips(rows), zones), path, FILE_KEY, ["timestamp_hour"])
+
+        def write_all() -> IngestError | None:
+            try:
+                return Retry(attempts=1).run(partial(write, feeds), "all files together")
+            except IngestError as error:
+                return error
+
+        failure, files = run_together(self.spark, write_all, list_files)
+        if failure and self.retry.attempts < 2:
+            raise failure
         for file in files:
+            if failure:
+                self.retry.run(partial(write, rows_of(feeds, [file])), f"file {file}", first_attempt=2)
             if not file.kept_trips:
                 stores.write_empty_folder(self.spark, path, OD_CUBE, dict(zip(FILE_KEY, file)))
             log.info("Finished %s: kept %d of %d rows", file, file.kept_trips, file.raw_rows)

@@ -27,6 +27,15 @@ class Period:
         if self.days > MAX_DAYS:
             raise ValueError(f"A period may last {MAX_DAYS} days at most, not {self.days}")
 
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """Read the first and the last day, as in `2024-08-01..2024-08-31`."""
+        first, last = map(date.fromisoformat, text.split(".."))
+        return cls(first, last)
+
     @property
     def end(self) -> date:
         """The first day after the period."""
@@ -72,6 +81,15 @@ class Split:
         if self.test.first <= self.train_start:
             raise ValueError(f"Training must start before the test period, not on {self.train_start}")
 
+    def __str__(self) -> str:
+        return f"{self.train_start}..{self.test}"
+
+    @classmethod
+    def parse(cls, text: str) -> "Split":
+        """Read the start of training and then the test period, as in `2023-01-01..2024-08-01..2024-08-31`."""
+        train_start, test = text.split("..", 1)
+        return cls(date.fromisoformat(train_start), Period.parse(test))
+
     @property
     def train(self) -> Period:
         return Period(self.train_start, self.test.first - timedelta(days=1))
@@ -96,3 +114,6 @@ AFTER_TRAINING = Period(HOLDOUT_MONTH.first, HISTORY.last)
 
 DAY_AHEAD_SPLIT = Split(date(2023, 1, 1), AFTER_TRAINING)
 HOUR_AHEAD_SPLIT = Split(date(2021, 1, 1), AFTER_TRAINING)
+
+# Series that are counted from trips have no end of their own, so they are tested on the holdout month alone.
+HOLDOUT_SPLIT = Split(DAY_AHEAD_SPLIT.train_start, HOLDOUT_MONTH)

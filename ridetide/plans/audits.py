@@ -9,7 +9,7 @@ from ridetide.operators.series import Series
 from ridetide.operators.trips import accepted_trips
 from ridetide.periods import DAY, HISTORY
 from ridetide.plans.inputs import DISTRICT, read_feeds_and_zones, read_panel, read_trips
-from ridetide.runtime import pin, run_together
+from ridetide.runtime import pin
 
 
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +23,8 @@ def stage_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     The cube, series and panel are built too, and the job fails if their sums tell another story.
     """
     feeds, zones = read_feeds_and_zones(spark, data_dir)
-    funnel, cube = run_together(
-        spark, lambda: pin(quality.stage_funnel(feeds, zones)), lambda: pin(od_cube(accepted_trips(feeds), zones))
-    )
-    quality.reconcile(funnel, cube)
+    funnel = pin(quality.stage_funnel(feeds, zones))
+    quality.reconcile(funnel, od_cube(accepted_trips(feeds), zones))
     return funnel
 
 

@@ -1,5 +1,6 @@
 """Jobs that describe the districts' demand: profiles, autocorrelation, stationarity and cycles."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from ridetide.periods import DAY, DAY_AHEAD_SPLIT, HISTORY, WEEK, Period
 from ridetide.plans.inputs import DISTRICT, DISTRICT_SERVICE, read_holidays, read_panel, read_services, read_totals
 from ridetide.runtime import output_folder, pin
 from ridetide.sources import stores
+from ridetide.sources.schemas import MAIN_SERVICES
 
 RECENT_MONTHS = Period(date(2024, 7, 1), HISTORY.last)
 SAMPLE_WEEK = Period(date(2024, 6, 30), date(2024, 7, 6))
@@ -57,15 +59,29 @@ def demand_anomalies(spark: SparkSession, data_dir: str, *, threshold: float = 4
     return profiles.anomalies(read_totals(spark, data_dir), threshold)
 
 
-def series_acf(spark: SparkSession, data_dir: str, *, max_lag: int = diagnostics.MAX_LAG) -> DataFrame:
+def series_acf(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_lag: int = diagnostics.MAX_LAG,
+    period: Period | None = None,
+    services: Sequence[str] = MAIN_SERVICES,
+) -> DataFrame:
     """Compute the autocorrelation of every district and service, with its confidence band."""
-    correlations = diagnostics.correlogram(read_services(spark, data_dir), max_lag)
+    correlations = diagnostics.correlogram(read_services(spark, data_dir, period, services), max_lag)
     return diagnostics.autocorrelation(correlations, DISTRICT_SERVICE)
 
 
-def series_pacf(spark: SparkSession, data_dir: str, *, max_lag: int = diagnostics.MAX_LAG) -> DataFrame:
+def series_pacf(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_lag: int = diagnostics.MAX_LAG,
+    period: Period | None = None,
+    services: Sequence[str] = MAIN_SERVICES,
+) -> DataFrame:
     """Compute the partial autocorrelation of every district and service, with its confidence band."""
-    correlations = diagnostics.correlogram(read_services(spark, data_dir), max_lag)
+    correlations = diagnostics.correlogram(read_services(spark, data_dir, period, services), max_lag)
     return diagnostics.partial_autocorrelation(correlations, DISTRICT_SERVICE)
 
 

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the feature jobs."""
 
-from ridetide.operators.features import CALENDAR_FEATURES, STATISTIC_FEATURES
+from ridetide.operators import features
 from ridetide.plans.inputs_sql import BY_HOUR, REPORTED_SERVICES, SERVICE_SERIES, TOTAL_SERIES, TRIPS, lag_list, snapped
 
 _SERVICE_LAGS = (*range(24, 49), *range(68, 74), 96, 120, *range(139, 146), *range(164, 170))
@@ -32,7 +32,7 @@ FROM (SELECT *, hour(timestamp_hour)::INT AS txn_hour, {after} AS is_holiday_nex
       FROM (SELECT *, {_is_holiday(0)} AS is_holiday FROM ({hours})))"""
 
 
-_CALENDAR_COLUMNS = ", ".join(CALENDAR_FEATURES)
+_CALENDAR_COLUMNS = ", ".join(features.CALENDAR_FEATURES)
 
 
 def _features(series: str, keys: str, lags: tuple[int, ...], legacy: bool = False) -> str:
@@ -45,7 +45,7 @@ SELECT {keys}, timestamp_hour, txn_date, {_CALENDAR_COLUMNS}, y, lags,
 FROM ({_with_calendar(lagged, legacy)})"""
 
 
-CALENDAR_FEATURES_OF_HOURS = f"""
+CALENDAR_FEATURES = f"""
 SELECT timestamp_hour, txn_date, {_CALENDAR_COLUMNS},
        day_of_month = 10 AS day_is_10, day_of_month = 15 AS day_is_15, day_of_month = 25 AS day_is_25,
        day(txn_date + 2) = 1 AS day_is_before_end_of_month, day(txn_date + 1) = 1 AS day_is_end_of_month
@@ -95,7 +95,7 @@ SELECT pulocationid, timestamp_hour, borough, max(n) FILTER (back = 0) AS y, avg
        stddev_samp(n) FILTER (back >= 168) AS std_w1_w4_lags
 FROM seen GROUP BY ALL"""
 
-_FEATURE_NAMES = [*CALENDAR_FEATURES, *(f"lag_{k}" for k in _TOTAL_LAGS), *STATISTIC_FEATURES]
+_FEATURE_NAMES = [*features.CALENDAR_FEATURES, *(f"lag_{k}" for k in _TOTAL_LAGS), *features.STATISTIC_FEATURES]
 
 _SPLIT_ROWS = f"""
 SELECT district_id, timestamp_hour, CASE WHEN txn_date < '2024-08-01' THEN 'train' ELSE 'test' END AS dataset, y,
@@ -122,6 +122,6 @@ scaled AS (
     SELECT district_id, timestamp_hour, dataset, y,
            list({snapped("(coalesce(value, 0) - centre) / scale")} ORDER BY place) AS z
     FROM cells JOIN scales USING (district_id, place) GROUP BY ALL)
-SELECT * EXCLUDE (z), {", ".join(f"z[{i}] AS {name}" for i, name in enumerate(CALENDAR_FEATURES, 1))},
+SELECT * EXCLUDE (z), {", ".join(f"z[{i}] AS {name}" for i, name in enumerate(features.CALENDAR_FEATURES, 1))},
        z[18:70] AS lags, z[71:74] AS lag_stats
 FROM scaled"""

@@ -13,7 +13,7 @@ from ridetide.operators.cube_store import CubeStore, Retry, rows_of
 from ridetide.operators.quality import incomplete_days
 from ridetide.operators.trips import accepted_trips, rejected_trips
 from ridetide.periods import Period
-from ridetide.plans.inputs import read_trips
+from ridetide.plans.inputs import read_feeds_and_zones, read_trips, read_trips_and_zones
 from ridetide.runtime import output_folder, run_together
 from ridetide.sources import stores
 from ridetide.sources.feeds import read_feeds
@@ -64,7 +64,7 @@ def od_cube_build(
     Writes `monthly_cubes`, one folder per file. A file that keeps failing is tried `attempts` times.
     """
     store = CubeStore(spark, output_folder(spark, output_dir), Retry(attempts, delay_seconds))
-    store.ingest(read_feeds(spark, data_dir), read_zones(spark, data_dir))
+    store.ingest(*read_feeds_and_zones(spark, data_dir))
     return store.monthly()
 
 
@@ -82,14 +82,19 @@ def ingest_year(
     """
     if unknown := [month for month in months if month not in MONTH_NAMES]:
         raise ValueError(f"Unknown month(s) {', '.join(unknown)}; expected names such as {MONTH_NAMES[0]}")
-    links = catalog.newest_links(read_table(spark, data_dir, "index_pages")).where(F.col("file_year") == year)
-    if links.isEmpty():
-        raise LookupError(f"The newest index page lists nothing for {year}")
+    links, (feeds, zones) = run_together(
+        spark,
+        lambda: catalog.newest_links(read_table(spark, data_dir, "index_pages")).where(F.col("file_year") == year),
+        lambda: read_feeds_and_zones(spark, data_dir),
+    )
+    # A year has at most 48 files.
     files = [file for file in catalog.listed_files(links).collect() if MONTH_NAMES[file.file_month - 1] in months]
+    if not files and links.isEmpty():
+        raise LookupError(f"The newest index page lists nothing for {year}")
     log.info("The index lists %d file(s) to ingest for %d", len(files), year)
 
     store = CubeStore(spark, output_folder(spark, output_dir))
-    store.ingest(rows_of(read_feeds(spark, data_dir), files), read_zones(spark, data_dir))
+    store.ingest(rows_of(feeds, files), zones)
     store.compact([year])
     return store.yearly().where(F.col("file_year") == year)
 
@@ -103,7 +108,7 @@ def od_cube_compact_years(
     """
     store = CubeStore(spark, output_folder(spark, output_dir))
     if not from_stored:
-        store.ingest(read_feeds(spark, data_dir), read_zones(spark, data_dir))
+        store.ingest(*read_feeds_and_zones(spark, data_dir))
     store.compact()
     return cube.cube_summary(store.yearly())
 
@@ -144,7 +149,7 @@ def borough_series_build(
     """
     store = CubeStore(spark, output_folder(spark, output_dir))
     if not from_stored:
-        store.write_yearly(cube.od_cube(read_trips(spark, data_dir), read_zones(spark, data_dir)))
+        store.write_yearly(cube.od_cube(*read_trips_and_zones(spark, data_dir)))
     _store_series(store.yearly(), store.root)
     return _stored_series(spark, store.root)
 
@@ -159,7 +164,7 @@ def borough_panel_build(
     """
     root = output_folder(spark, output_dir)
     if not from_stored:
-        _store_series(cube.od_cube(read_trips(spark, data_dir), read_zones(spark, data_dir)), root)
+        _store_series(cube.od_cube(*read_trips_and_zones(spark, data_dir)), root)
     panel = _with_borough_folder(cube.service_panel(_stored_series(spark, root)))
     panel = stores.save(panel, f"{root}/borough_panels", ["borough"], ["timestamp_hour"]).drop("borough")
     stores.write(incomplete_days(panel, ["puborough"]), f"{root}/borough_incomplete_days")

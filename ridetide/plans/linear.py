@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from ridetide.functions.clock import month_start
 from ridetide.models import additive, ridge
 from ridetide.models.autoregression import forecast_week
-from ridetide.models.matrix import Matrix, horizon_matrix
+from ridetide.models.matrix import Matrix, design_matrix, horizon_matrix
 from ridetide.models.moments import partial_moments
 from ridetide.models.registry import RunRegistry
 from ridetide.models.volatility import fit_garch
 from ridetide.models.zone_rates import forecast_zones
-from ridetide.operators.baselines import LOOK_BACK, four_week_errors
-from ridetide.operators.cube import zone_demand
+from ridetide.operators.baselines import LOOK_BACK, four_week_errors, with_residual
+from ridetide.operators.cube import borough_totals, zone_demand
 from ridetide.operators.features import DAY_AHEAD_LONG
+from ridetide.operators.holidays import holiday_calendar
 from ridetide.operators.metrics import score
 from ridetide.operators.relational import union_all
 from ridetide.operators.series import Series, in_time_order
-from ridetide.periods import DAY, DAY_AHEAD_SPLIT, HOLDOUT_MONTH, WEEK, Period, Split
+from ridetide.periods import DAY, DAY_AHEAD_SPLIT, HOLDOUT_MONTH, HOLDOUT_SPLIT, WEEK, Period, Split
 from ridetide.plans.inputs import (
     DISTRICT,
     read_holidays,
@@ -30,7 +31,7 @@ from ridetide.plans.inputs import (
     read_totals,
     read_trips_and_zones,
 )
-from ridetide.runtime import HEAVY_WORK, output_folder, pin
+from ridetide.runtime import HEAVY_WORK, output_folder, pin, spread
 from ridetide.sources import stores
 
 BACKTEST_MONTHS = Period(date(2024, 1, 1), HOLDOUT_MONTH.last)
@@ -116,16 +117,18 @@ def model_registry_rescore(
     """
     registry = RunRegistry(spark, f"{output_folder(spark, output_dir)}/ridge_runs")
     keys, matrix = list(DISTRICT), read_total_matrix(spark, data_dir, split)
-    moments, test = pin(partial_moments(matrix.train.rows, keys)), matrix.test
+    moments, run = pin(partial_moments(matrix.train.rows, keys)), [*keys, "run_name"]
+    penalties = {f"ridge_{alpha:.12g}": float(alpha) for alpha in alphas}
+    fits = (ridge.solve_ridge(moments, keys, alpha).withColumn("run_name", F.lit(name)) for name, alpha in penalties.items())
+    models = pin(union_all(fits))
+    forecasts = ridge.predict_linear(matrix.test, models, "run_name", "alpha", "n_train")
+    results = pin(score(forecasts, [*run, "alpha", "n_train"], F.count("*").alias("n_test"), "mae", "rmse"))
+
     rescored = []
-    for alpha in alphas:
-        run_name, models = f"ridge_{alpha:.12g}", pin(ridge.solve_ridge(moments, keys, float(alpha)))
-        errors = score(ridge.predict_linear(test, models), keys, F.count("*").alias("n_test"), "mae", "rmse")
-        results = errors.join(models.select(*keys, "alpha", "n_train"), keys)
-        registry.record(run_name, matrix, models, results, ["alpha"], ["n_train", "n_test", "mae", "rmse"])
-        again = ridge.predict_linear(registry.inputs_for(run_name, test), registry.models(run_name))
-        rescored.append(again.withColumn("run_name", F.lit(run_name)))
-    run = [*keys, "run_name"]
+    for name in penalties:
+        own_models, own_results = (table.where(F.col("run_name") == name) for table in (models, results))
+        registry.record(name, matrix, own_models, own_results, ["alpha"], ["n_train", "n_test", "mae", "rmse"])
+        rescored.append(ridge.predict_linear(registry.inputs_for(name, matrix.test), registry.models(name), "run_name"))
     return (
         registry.runs()
         .join(score(union_all(rescored), run, "rmse"), run)
@@ -141,18 +144,21 @@ def model_registry_rescore(
     )
 
 
-def fitted_additive(series: Series, split: Split, settings_path: str | None) -> tuple[Matrix, DataFrame]:
+def _fitted_additive(series: Series, split: Split, settings_path: str | None) -> tuple[Matrix, DataFrame]:
     """The additive terms and models of each district, with its saved settings if there are any."""
     matrix = additive.additive_matrix(series, split.test)
     saved = stores.load(series.rows.sparkSession, settings_path, ADDITIVE_SETTINGS) if settings_path else None
     return matrix, additive.fit_additive(matrix, saved=saved)
 
 
+def _recent_additive(series: Series, split: Split, settings_path: str | None) -> DataFrame:
+    matrix, models = _fitted_additive(series, split, settings_path)
+    return additive.predict_additive(matrix.where(F.col("timestamp_hour") >= split.validation.first), models)
+
+
 def corrected_additive(series: Series, split: Split, settings_path: str | None) -> DataFrame:
     """Additive forecasts of the last training month and the test hours, before and after correction."""
-    matrix, models = fitted_additive(series, split, settings_path)
-    recent = matrix.where(F.col("timestamp_hour") >= split.validation.first)
-    return additive.correct_bias(additive.predict_additive(recent, models), DISTRICT, split.validation)
+    return additive.correct_bias(_recent_additive(series, split, settings_path), series.keys, split.validation)
 
 
 def additive_forecast(
@@ -163,7 +169,7 @@ def additive_forecast(
     The model learns from all earlier history. `settings_path` may name a Parquet table with a
     `trend_penalty` and a `seasonal_penalty` for some districts.
     """
-    matrix, models = fitted_additive(read_totals(spark, data_dir), split, settings_path)
+    matrix, models = _fitted_additive(read_totals(spark, data_dir), split, settings_path)
     return additive.predict_additive(matrix.test, models).drop("dataset")
 
 
@@ -175,6 +181,38 @@ def additive_corrected_forecast(
     return corrected.replace("train", "calibration", "dataset")
 
 
+def additive_garch_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_terms: int = 3,
+    split: Split = DAY_AHEAD_SPLIT,
+    settings_path: str | None = None,
+) -> DataFrame:
+    """Shift each district's additive forecast by the mean of a GARCH model of its recent errors.
+
+    Unlike their plain mean, that gives little weight to turbulent hours such as outages. All orders
+    that add up to `max_terms` at most are tried. A district without a model is not shifted.
+    """
+    keys, orders = list(DISTRICT), [(p, q) for p in range(1, max_terms) for q in range(1, max_terms - p + 1)]
+    forecasts = pin(_recent_additive(read_totals(spark, data_dir), split, settings_path))
+    errors = spread(with_residual(forecasts), *keys, tasks_per_core=HEAVY_WORK)
+    return (
+        forecasts.where("dataset = 'test'")
+        .join(fit_garch(errors, keys, split.validation, orders), keys, "left")
+        .selectExpr(
+            *keys,
+            "timestamp_hour",
+            "y",
+            "yhat AS base_yhat",
+            "array_size(alphas) AS arch_order",
+            "array_size(betas) AS garch_order",
+            "coalesce(mu, 0) AS correction",
+            "yhat + coalesce(mu, 0) AS yhat",
+        )
+    )
+
+
 def arima_week_forecast(
     spark: SparkSession, data_dir: str, *, training: Period = DAY_AHEAD_SPLIT.train, order: int = DAY
 ) -> DataFrame:
@@ -192,12 +230,25 @@ def residual_volatility_fit(
 ) -> DataFrame:
     """Fit a GARCH model to the errors of each district's four-week average, for the next hour's risk."""
     series = read_totals(spark, data_dir, period.with_look_back(LOOK_BACK)).spread(HEAVY_WORK)
-    return fit_garch(four_week_errors(series, period), DISTRICT, period, arch_order, garch_order)
+    return fit_garch(four_week_errors(series, period), DISTRICT, period, [(arch_order, garch_order)])
 
 
-def zone_demand_forecast(
-    spark: SparkSession, data_dir: str, *, split: Split = Split(DAY_AHEAD_SPLIT.train_start, HOLDOUT_MONTH)
+def borough_demand_forecast(
+    spark: SparkSession, data_dir: str, *, alpha: float = ridge.ALPHA, split: Split = HOLDOUT_SPLIT
 ) -> DataFrame:
+    """Go all the way from the raw feeds to a day-ahead ridge forecast of each borough's total demand.
+
+    The holidays are the federal and state ones, built from rules.
+    """
+    history = split.whole.with_look_back(DAY_AHEAD_LONG.reach)
+    series = borough_totals(*read_trips_and_zones(spark, data_dir, history), history).pinned()
+    days = holiday_calendar(spark, history.with_look_ahead(DAY))
+    holidays = days.where("is_holiday = 1").selectExpr("txn_date AS holiday_date")
+    matrix = design_matrix(series, holidays, DAY_AHEAD_LONG, split)
+    return ridge.predict_linear(matrix.test, ridge.fit_ridge(matrix, alpha), "week_ago").drop("dataset")
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str, *, split: Split = HOLDOUT_SPLIT) -> DataFrame:
     """Learn from the raw trips a day-ahead forecast of pickups in every zone, for placing vehicles."""
     trips, zones = read_trips_and_zones(spark, data_dir, split.whole.with_look_back(LOOK_BACK + DAY))
     return forecast_zones(pin(zone_demand(trips)), zones, split.train, split.test)

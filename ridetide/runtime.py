@@ -13,6 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 LIGHT_WORK = 2
 HEAVY_WORK = 6
 
+# The JVM needs seconds to compile a larger generated method, such as the scan of a feature table.
+RECOMMENDED_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "4000"}
+
+
+def start_session(name: str) -> SparkSession:
+    """Get or start a session with the `RECOMMENDED_SETTINGS`. Jobs give the same results in any other."""
+    return SparkSession.builder.appName(f"ridetide {name}").config(map=RECOMMENDED_SETTINGS).getOrCreate()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by `spark.checkpoint.dir`.

@@ -4,6 +4,7 @@ Every write goes through Spark's commit protocol, so a lost executor leaves no p
 and every one can be repeated without doubling rows.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -36,6 +37,12 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())).limit(0)
 
 
+def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: Schema) -> DataFrame:
+    """A few rows of bookkeeping as a table. Unlike `createDataFrame`, this starts no Python task."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{ddl(schema)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def load(spark: SparkSession, path: str, schema: Schema, folders: str | None = None) -> DataFrame:
     """Read a stored table, or just its partition folders that match the glob `folders`.
 
@@ -89,6 +96,11 @@ def save(df: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[
     return load(df.sparkSession, path, dict(df.dtypes))
 
 
+def write_new(df: DataFrame, path: str) -> None:
+    """Write gzip Parquet to a path that must not exist yet."""
+    _writer(df, (), (), clustered=True).mode("errorifexists").parquet(path)
+
+
 def write_each(tables: Mapping[str, DataFrame], root: str) -> None:
     """Write several tables at once, each to the folder of its name below `root`."""
     spark = next(iter(tables.values())).sparkSession

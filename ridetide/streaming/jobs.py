@@ -7,10 +7,10 @@ stored table. Its content never depends on the order of arrival, the batch size
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetide.functions.clock import add_hours, add_minutes, date_of, minute_bucket, month_start
+from ridetide.functions.clock import add_hours, date_of, month_start
 from ridetide.operators import catalog, cube, trips
 from ridetide.operators.series import reported_hours, total_demand
-from ridetide.periods import HISTORY, PANEL_YEARS, WEEK
+from ridetide.periods import DAY, HISTORY, PANEL_YEARS, WEEK
 from ridetide.sources.feeds import FEEDS, feed_table
 from ridetide.sources.tables import stream_table
 from ridetide.sources.zones import read_zones
@@ -104,30 +104,31 @@ def keep_sliding_zone_demand(
 ) -> DataFrame:
     """Count ride requests per zone in sliding wall-clock windows, in `live_zone_windows`.
 
-    Requests are counted per slide first, so only those counts are copied into overlapping windows.
+    Requests are journalled as counts per slide, under each month in which one of their windows
+    starts. Only those counts are copied into the overlapping windows.
     """
-
-    def combine(rows: DataFrame) -> DataFrame:
-        window_end = add_minutes("window_start", slide_minutes * slides_per_window).alias("window_end")
-        return (
-            rows.groupBy("pulocationid", "window_start")
-            .agg(window_end, F.sum("num_requests").alias("num_requests"))
-            .withColumn("txn_month", month_start("window_start"))
-        )
+    if not 0 < slide_minutes * slides_per_window <= 60 * DAY:
+        raise ValueError("A window must last between a minute and a day")
+    slide, length = f"{slide_minutes} minutes", f"{slide_minutes * slides_per_window} minutes"
 
     def summarise(batch: DataFrame) -> DataFrame:
-        start = add_minutes("slide", -slide_minutes * F.col("slides_back"))
+        earliest_start = F.expr(f"slide + INTERVAL {slide} - INTERVAL {length}")
+        months = F.array_distinct(F.array(month_start(earliest_start), month_start("slide")))
+        slides = batch.groupBy("pulocationid", F.window("event_time", slide)["start"].alias("slide"))
+        return slides.agg(F.count("*").alias("num_requests")).withColumn("txn_month", F.explode(months))
+
+    def combine(slides: DataFrame) -> DataFrame:
         return (
-            batch.groupBy("pulocationid", "slide")
-            .agg(F.count("*").alias("num_requests"))
-            .withColumn("slides_back", F.explode(F.lit(list(range(slides_per_window)))))
-            .select("pulocationid", start.alias("window_start"), "num_requests", month_start(start).alias("txn_month"))
+            slides.withColumn("window_start", F.window("slide", length, slide)["start"])
+            .where(month_start("window_start") == F.col("txn_month"))
+            .groupBy("txn_month", "pulocationid", "window_start")
+            .agg(F.expr(f"window_start + INTERVAL {length} AS window_end"), F.sum("num_requests").alias("num_requests"))
         )
 
-    requests = trips.accepted_trips({"hvfhv": stream_table(spark, landing_dir, "hvfhv_trips", files_per_batch)}, match_year=True)
-    arriving = requests.select("pulocationid", minute_bucket("event_time", slide_minutes).alias("slide")).dropna()
+    arriving = stream_table(spark, landing_dir, "hvfhv_trips", files_per_batch)
+    requests = trips.accepted_trips({"hvfhv": arriving}, match_year=True).select("pulocationid", "event_time").dropna()
     table = LiveTable(f"{output_dir}/live_zone_windows", "txn_month", summarise, combine)
-    return table.catch_up(arriving).drop("txn_month")
+    return table.catch_up(requests).drop("txn_month")
 
 
 def keep_forecast_monitor(

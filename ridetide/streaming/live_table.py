@@ -4,7 +4,8 @@ Trips come months late, so no watermark could ever let a state store forget a ke
 in Parquet instead, split by time, and a batch only touches the folders that it has rows for.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,10 +22,10 @@ def drain(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], che
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _touched(rows: DataFrame, folder: str) -> str | None:
-    """The glob of the folders that `rows` belong in. These are months or years, so there are few."""
-    values = rows.agg(F.collect_set(folder)).first()[0]
-    return stores.any_of(folder, sorted(values)) if values else None
+def _folders(column: str, values: Iterable) -> str | None:
+    """The glob of some folders, if there are any. They stand for months or years, so there are few."""
+    distinct = sorted(set(values))
+    return stores.any_of(column, distinct) if distinct else None
 
 
 @dataclass(frozen=True)
@@ -42,15 +43,15 @@ class LiveTable:
     combine: Step
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        partials = self.summarise(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-        try:
-            touched = _touched(partials, self.folder)
-            if touched:
-                stores.write(partials, f"{self.root}/journal", [self.folder, "batch_id"])
-                entries = stores.load(batch.sparkSession, f"{self.root}/journal", dict(partials.dtypes), touched)
-                stores.write(self.combine(entries.drop("batch_id")), f"{self.root}/table", [self.folder])
-        finally:
-            partials.unpersist()
+        spark, journal = batch.sparkSession, f"{self.root}/journal"
+        partials = self.summarise(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        schema = dict(partials.dtypes)
+        stores.write(partials, journal, [self.folder, "batch_id"])
+        written = stores.load(spark, journal, schema, f"{self.folder}=*/batch_id={batch_id}").inputFiles()
+        touched = _folders(self.folder, (re.search(r"=([^/]*)/batch_id=\d+/[^/]*$", file)[1] for file in written))
+        if touched:
+            entries = stores.load(spark, journal, schema, touched).drop("batch_id")
+            stores.write(self.combine(entries), f"{self.root}/table", [self.folder])
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Merge everything that has arrived, and return the stored table."""
@@ -73,7 +74,7 @@ class DistinctTable:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.distinct().persist()
         try:
-            touched = _touched(rows, self.folder)
+            touched = _folders(self.folder, rows.agg(F.collect_set(self.folder)).first()[0])
             if touched:
                 earlier = self._stored(rows, touched).where(F.col("batch_id") < batch_id)
                 is_copy = [rows[name].eqNullSafe(earlier[name]) for name in rows.columns]

@@ -46,3 +46,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(*values, rtol=tolerance, atol=tolerance, err_msg=name)
         else:
             assert left.equals(right), f"{name}: {left.diff(right)[:500]}"
+
+
+def assert_close(actual, expected, tolerance: float = 1e-7) -> None:
+    np.testing.assert_allclose(np.asarray(actual, float), np.asarray(expected, float), rtol=tolerance, atol=tolerance)
+
+
+def values(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of some columns, or of all, in ascending order with nulls first."""
+    chosen = df.select(*columns or df.columns)
+    return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files below a folder. Every write gives its files new names."""
+    return {path.relative_to(folder) for path in folder.rglob("*.parquet")}
