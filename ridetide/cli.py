@@ -13,12 +13,23 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame
 
 from ridetide.periods import Period, Split
-from ridetide.plans import audits, catalog, comparisons, evaluation, exploration, features, flows, ingest, learners, linear
+from ridetide.plans import (
+    audits,
+    catalog,
+    comparisons,
+    evaluation,
+    exploration,
+    features,
+    flows,
+    ingest,
+    learners,
+    linear,
+)
 from ridetide.runtime import start_session
 from ridetide.sources import stores
 from ridetide.streaming import jobs as streams
 
-_JOB_MODULES = (catalog, ingest, audits, flows, exploration, features, evaluation, linear, learners, comparisons, streams)
+_BATCH_JOBS = (catalog, ingest, audits, flows, exploration, features, evaluation, linear, learners, comparisons)
 
 _PARSERS = {date: date.fromisoformat, Period: Period.parse, Split: Split.parse}
 
@@ -27,7 +38,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that starts from a session, by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in (*_BATCH_JOBS, streams)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
         if "spark" in inspect.signature(job).parameters
@@ -48,6 +59,14 @@ def _how_to_read(parameter: inspect.Parameter) -> dict[str, Any]:
     return {"type": _PARSERS.get(kind, kind)}
 
 
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name)
+    else:
+        option = f"--{parameter.name.replace('_', '-')}"
+        command.add_argument(option, default=parameter.default, help="default: %(default)s", **_how_to_read(parameter))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ridetide", description="Hourly ride demand on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -56,12 +75,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name)
-            else:
-                option = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(option, default=parameter.default, help="default: %(default)s", **_how_to_read(parameter))
-        command.add_argument("--save", metavar="PATH", help="write the result to this new folder, instead of showing it")
+            _add_argument(command, parameter)
+        command.add_argument("--save", metavar="PATH", help="write the result to a new folder instead of showing it")
     return parser
 
 

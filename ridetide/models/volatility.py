@@ -79,7 +79,11 @@ def _most_likely(residuals: np.ndarray, arch_order: int, garch_order: int, seed:
 
 
 def fit_garch(
-    errors: DataFrame, keys: Sequence[str], period: Period, orders: Sequence[tuple[int, int]] = ((1, 1),), seed: int = 42
+    errors: DataFrame,
+    keys: Sequence[str],
+    period: Period,
+    orders: Sequence[tuple[int, int]] = ((1, 1),),
+    seed: int = 42,
 ) -> DataFrame:
     """Fit each series whose `residual` is known for every hour of `period` and isn't constant there.
 

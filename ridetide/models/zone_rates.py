@@ -37,7 +37,8 @@ def fit_zone_rates(demand: DataFrame, zones: Zones, training: Period) -> DataFra
         .agg(F.sum("num_txns").alias("trips"))
     )
     cells = (
-        zones.rows.selectExpr("locationid AS pulocationid", "borough", f"explode(sequence(0L, {WEEK - 1})) AS hour_of_week")
+        zones.rows.selectExpr("locationid AS pulocationid", "borough")
+        .selectExpr("*", f"explode(sequence(0L, {WEEK - 1})) AS hour_of_week")
         .join(counts, ["pulocationid", "hour_of_week"], "left")
         .fillna(0, ["trips"])
         .withColumn("hours", F.ceil((training.hours - F.col("hour_of_week")) / WEEK))
@@ -49,7 +50,8 @@ def fit_zone_rates(demand: DataFrame, zones: Zones, training: Period) -> DataFra
     rhythms = (
         cells.groupBy("borough", "hour_of_week", "hours")
         .agg(F.sum(trips).alias("trips"))
-        .select("borough", "hour_of_week", (daily * _tempered_ratio(trips, borough_level * daily * hours)).alias("rhythm"))
+        .withColumn("rhythm", daily * _tempered_ratio(trips, borough_level * daily * hours))
+        .select("borough", "hour_of_week", "rhythm")
     )
     usual = F.col("rhythm") * F.sum(trips).over(Window.partitionBy("pulocationid")) / training.hours
     rate = usual * _tempered_ratio(trips, usual * hours)

@@ -11,7 +11,7 @@ from ridetide.functions.clock import date_and_hour, each_hour, hour_bucket
 from ridetide.operators.series import Series
 from ridetide.operators.trips import FILE_KEY
 from ridetide.periods import PANEL_YEARS, Period
-from ridetide.sources.schemas import BOROUGH_SERIES, HOUR_STAMP, OD_CUBE, SERVICES, conform
+from ridetide.sources.schemas import BOROUGH_SERIES, HOUR_STAMP, INPUT_TABLES, OD_CUBE, SERVICES, conform
 from ridetide.sources.zones import PLACEHOLDER_BOROUGHS, Zones
 
 CELL_KEY = (*FILE_KEY, "timestamp_hour", "ride_type", "pulocationid", "dolocationid")
@@ -100,6 +100,13 @@ def service_panel(series: DataFrame, period: Period = PANEL_YEARS) -> DataFrame:
     )
 
 
+def as_district_hours(panel: DataFrame, zones: Zones) -> DataFrame:
+    """A `service_panel` with the columns of `district_hours`. A borough's id is that of its first zone."""
+    ids = zones.rows.groupBy(F.col("borough").alias("puborough")).agg(F.min("locationid").alias("district_id"))
+    schema = {**INPUT_TABLES["district_hours"], "puborough": "string"}
+    return conform(panel.join(zones.hinted(ids), "puborough"), schema, "The panel")
+
+
 def borough_totals(trips: DataFrame, zones: Zones, period: Period) -> Series:
     """Every borough's hourly pickups by the seven known services, as a series over all of `period`."""
     boroughs, known = zones.in_boroughs(), trips.where(F.col("ride_type").isin(*SERVICES.values()))

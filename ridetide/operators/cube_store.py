@@ -111,7 +111,8 @@ class CubeStore:
 
     def progress(self) -> DataFrame:
         """Per finished file: the run that finished it, its raw rows, and what its folder holds."""
-        held = self.monthly().groupBy(*FILE_KEY).agg(F.count("*").alias("cube_rows"), F.sum("num_txns").alias("num_txns"))
+        sizes = F.count("*").alias("cube_rows"), F.sum("num_txns").alias("num_txns")
+        held = self.monthly().groupBy(*FILE_KEY).agg(*sizes)
         report = self.finished_files().join(held, list(FILE_KEY), "left").fillna(0, ["cube_rows", "num_txns"])
         return report.select("feed", *FILE_MONTH, "run_number", "raw_rows", "cube_rows", "num_txns")
 

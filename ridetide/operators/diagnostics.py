@@ -7,12 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetide.functions.numeric import snap_to_zero, unfused
-from ridetide.operators.lags import LagReader
-from ridetide.operators.per_series import Columns, per_series_counts
+from ridetide.functions.numeric import snap_to_zero
+from ridetide.operators.per_series import Columns, per_series_counts, per_series_hours
 from ridetide.operators.relational import top_k
-from ridetide.operators.series import Series, stretch_of
-from ridetide.periods import DAY, WEEK
+from ridetide.operators.series import Series
+from ridetide.periods import DAY
 
 MAX_LAG = 200
 
@@ -124,28 +123,18 @@ def decompose(series: Series, season: int = DAY) -> DataFrame:
 
     This is the classical additive method, in which the trend is a centred moving average over one season.
     """
-    if not 2 <= season <= WEEK:
-        raise ValueError(f"A season must last between 2 and {WEEK} hours, not {season}")
-    keys, half = series.keys, season // 2
-    reader = LagReader(range(-half, half + 1))
+    if season < 2:
+        raise ValueError(f"A season must last at least 2 hours, not {season}")
     # An even season has no middle hour, so its two outermost hours count half.
-    outer = f"({reader.lag(-half)} + {reader.lag(half)}) / {2 - season % 2}"
-    trend = F.expr(f"({' + '.join(reader.lag(k) for k in range(1 - half, half))} + {outer}) / {season} AS trend")
-
-    def with_trend(chosen: Series, *carried: str) -> DataFrame:
-        phase = F.expr(f"position % {season} AS phase")
-        return chosen.unroll(reader, stretch_of(None)).select(*keys, *carried, phase, unfused("y"), trend)
-
-    long_enough = series.where(f"n_hours >= {2 * season}")
-    patterns = (
-        with_trend(long_enough)
-        .groupBy(*keys, "phase")
-        .agg(F.expr("avg(y - trend) AS level"))
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(phase, level))).level AS levels"), F.expr("avg(level) AS centre"))
-    )
-    parts = with_trend(long_enough.joined(patterns), "timestamp_hour", "levels", "centre").selectExpr(
-        "*", "levels[phase] - centre AS seasonal", "y - trend - seasonal AS residual"
+    weights = np.ones(season) if season % 2 else np.convolve(np.ones(season), [0.5, 0.5])
+
+    def split(y: np.ndarray) -> Columns:
+        trend = np.pad(np.convolve(y, weights, "valid") / season, season // 2, constant_values=np.nan)
+        pattern = np.array([np.nanmean(y[phase::season] - trend[phase::season]) for phase in range(season)])
+        seasonal = np.resize(pattern - pattern.mean(), len(y))
+        return {"trend": pa.array(trend, from_pandas=True), "seasonal": seasonal}
+
+    parts = per_series_hours(series.where(f"n_hours >= {2 * season}"), split, "trend double, seasonal double")
+    return parts.withColumn("residual", F.expr("y - trend - seasonal")).withColumns(
+        {name: snap_to_zero(F.col(name)) for name in ("trend", "seasonal", "residual")}
     )
-    snapped = (snap_to_zero(F.col(name)).alias(name) for name in ("trend", "seasonal", "residual"))
-    return parts.select(*keys, "timestamp_hour", "y", *snapped)

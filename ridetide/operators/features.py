@@ -83,6 +83,10 @@ def calendar_columns(week: calendar.WeekRules = calendar.CALENDAR_WEEK) -> list[
     return [derived[name].alias(name) if name in derived else F.col(name) for name in CALENDAR_FEATURES]
 
 
+def _as_doubles(terms: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'double({term})' for term in terms)})")
+
+
 @dataclass(frozen=True)
 class FeatureTable:
     """Unrolled `hours` of series, from which one projection derives the features in the layout wanted."""
@@ -99,11 +103,12 @@ class FeatureTable:
 
     def packed(self) -> DataFrame:
         """The calendar columns, `y`, and the arrays `lags` and `lag_stats`."""
-        return self._select((), self._lag_array().alias("lags"), F.array(*self._statistics()).alias("lag_stats"))
+        lags, statistics = _as_doubles(self._lags()), F.array(*self._statistics())
+        return self._select((), lags.alias("lags"), statistics.alias("lag_stats"))
 
     def vector(self) -> Column:
         """All features of a row of `hours` as one array, in the order of `FeatureSet.names`."""
-        return F.concat(F.array(*calendar_columns(self.week)), self._lag_array(), F.array(*self._statistics()))
+        return F.concat(F.array(*calendar_columns(self.week)), _as_doubles(self._lags()), F.array(*self._statistics()))
 
     def _select(self, carried: Sequence[Column | str], *derived: Column) -> DataFrame:
         labels = (*self.keys, "timestamp_hour", *carried, "txn_date")
@@ -112,9 +117,6 @@ class FeatureTable:
     def _lags(self) -> list[str]:
         return [self.features.reader.lag(k) for k in self.features.lags]
 
-    def _lag_array(self) -> Column:
-        return F.expr(f"array({', '.join(f'double({lag})' for lag in self._lags())})")
-
     def _statistics(self) -> list[Column]:
         by_name = (self.features.reader.statistics(lags) for lags in LAG_STATISTICS)
         return [column.alias(name) for statistics in by_name for name, column in statistics.items()]
@@ -154,15 +156,13 @@ def legacy_feature_table(
         "*", "first_hour + INTERVAL 1 HOUR * entry.hour AS timestamp_hour", "entry.y"
     )
     for flag in HOLIDAY_FLAGS:
-        hours = mark_holidays(hours, holidays, period, F.expr(f"date(first_hour + INTERVAL 1 HOUR * entry.{flag})"), flag)
+        day = F.expr(f"date(first_hour + INTERVAL 1 HOUR * entry.{flag})")
+        hours = mark_holidays(hours, holidays, period, day, flag)
     return FeatureTable(hours.withColumns(date_and_hour()), series.keys, features, calendar.LEGACY_WEEK)
 
 
 def pack_lags(table: DataFrame, features: FeatureSet) -> DataFrame:
     """Bring a table of `FeatureTable.columns` into the layout of `FeatureTable.packed`."""
-    lags, statistics = ", ".join(lag_names(features.lags)), ", ".join(STATISTIC_FEATURES)
-    return table.selectExpr(
-        f"* EXCEPT ({lags}, {statistics})",
-        f"CAST(array({lags}) AS array<double>) AS lags",
-        f"array({statistics}) AS lag_stats",
-    )
+    lags = lag_names(features.lags)
+    packed = table.withColumns({"lags": _as_doubles(lags), "lag_stats": F.array(*STATISTIC_FEATURES)})
+    return packed.drop(*lags, *STATISTIC_FEATURES)

@@ -77,6 +77,12 @@ def holiday_calendar(
     )
 
 
+def statutory_dates(spark: SparkSession, period: Period) -> DataFrame:
+    """The holidays and observed days of `holiday_calendar`, in the form of the `holiday_dates` table."""
+    days = holiday_calendar(spark, period).where("is_holiday = 1")
+    return days.selectExpr("txn_date AS holiday_date", "if(is_observed = 1, 'Observed', 'Statutory') AS holiday_name")
+
+
 def mark_holidays(df: DataFrame, holidays: DataFrame, period: Period, day: Column, flag: str) -> DataFrame:
     """Add `flag`, which is 1 where `day`, a date within `period`, is a `holiday_date` and else 0.
 

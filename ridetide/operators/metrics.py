@@ -113,7 +113,8 @@ def interval_coverage(
     return (
         errors.where(in_calibration | in_test)
         .withColumn("calibrates", in_calibration)
-        .withColumns({"position": F.row_number().over(ascending), "n_calibration": F.count_if("calibrates").over(whole)})
+        .withColumn("position", F.row_number().over(ascending))
+        .withColumn("n_calibration", F.count_if("calibrates").over(whole))
         .withColumns({"lower_offset": quantile(tail), "upper_offset": quantile(1 - tail)})
         .where(in_test & (F.col("n_calibration") > 0))
         .groupBy(*keys, "n_calibration", "lower_offset", "upper_offset")

@@ -69,13 +69,24 @@ def per_series(df: DataFrame, keys: Sequence[str], step: Callable[[pa.Table], Co
     return df.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def _counts(row: pa.Table) -> np.ndarray:
+    return row["counts"][0].values.fill_null(0).to_numpy()
+
+
 def per_series_counts(series: Series, step: Callable[[np.ndarray], Columns], columns: str) -> DataFrame:
-    """As `per_series`, but `step` gets just the series' hourly counts."""
+    """As `per_series`, but `step` gets just the series' hourly counts, as floats."""
+    return per_series(series.rows, series.keys, lambda row: step(_counts(row).astype(float)), columns)
+
+
+def per_series_hours(series: Series, step: Callable[[np.ndarray], Columns], columns: str) -> DataFrame:
+    """As `per_series_counts`, for a `step` with one result per hour. Each comes with its `timestamp_hour` and `y`."""
 
-    def on_counts(row: pa.Table) -> Columns:
-        return step(row["counts"][0].values.fill_null(0).to_numpy().astype(float))
+    def with_hours(row: pa.Table) -> Columns:
+        y = _counts(row)
+        hours = row["first_hour"].to_numpy() + np.arange(len(y)) * np.timedelta64(1, "h")
+        return {"timestamp_hour": hours, "y": y, **step(y.astype(float))}
 
-    return per_series(series.rows.select(*series.keys, "counts"), series.keys, on_counts, columns)
+    return per_series(series.rows, series.keys, with_hours, f"timestamp_hour timestamp_ntz, y bigint, {columns}")
 
 
 def per_series_with(

@@ -99,8 +99,8 @@ def holiday_effect(series: Series, holidays: DataFrame, period: Period = HISTORY
 
 def anomalies(series: Series, threshold: float) -> DataFrame:
     """The hours whose distance from their four-week average has a z-score beyond `threshold`."""
-    keys = series.keys
-    usual = four_week_errors(series).groupBy(*keys).agg(F.avg("residual").alias("bias"), F.stddev_pop("residual").alias("noise"))
+    keys, summary = series.keys, (F.avg("residual").alias("bias"), F.stddev_pop("residual").alias("noise"))
+    usual = four_week_errors(series).groupBy(*keys).agg(*summary)
     return (
         four_week_errors(series.joined(usual))
         .selectExpr("*", "yhat AS expected", "try_divide(residual - bias, noise) AS z_score")

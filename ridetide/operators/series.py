@@ -110,7 +110,7 @@ class Series:
             "* EXCEPT (first_hour, n_hours, counts)",
             f"first_hour + INTERVAL 1 HOUR * {start} AS first_hour",
             f"{stop} - {start} AS n_hours",
-            f"slice(counts, {start} + 1, {stop} - {start}) AS counts",
+            f"slice(counts, {start} + 1, greatest({stop} - {start}, 0)) AS counts",
         )
         return replace(self, rows=rows)
 
@@ -147,7 +147,7 @@ class Series:
 
     def hours(self) -> DataFrame:
         """One row per series and hour, with `timestamp_hour`, its parts and `position`, `y` and `is_filled`."""
-        entries = self.rows.selectExpr("*", *_ORIGIN).selectExpr("*", "posexplode(counts) AS (position, entry)")
+        entries = self.rows.selectExpr("*", *_ORIGIN).selectExpr("*", "posexplode_outer(counts) AS (position, entry)")
         return entries.drop("counts").selectExpr(*_HOUR_COLUMNS)
 
 

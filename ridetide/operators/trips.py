@@ -85,7 +85,8 @@ def accepted_trips(feeds: RawFeeds, period: Period | None = None, *, match_year:
 
 def accepted_rows(raw: DataFrame, name: str) -> DataFrame:
     """One feed's accepted rows, with all its own columns unchanged."""
-    return normalize(raw.withColumn("original", F.struct("*")), name, "original").where(is_accepted()).select("original.*")
+    rows = normalize(raw.withColumn("original", F.struct("*")), name, "original")
+    return rows.where(is_accepted()).select("original.*")
 
 
 def rejected_trips(feeds: RawFeeds) -> DataFrame:

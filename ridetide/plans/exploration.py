@@ -12,7 +12,7 @@ from ridetide.operators.series import service_series
 from ridetide.operators.stationarity import unit_root_test
 from ridetide.periods import DAY, DAY_AHEAD_SPLIT, HISTORY, WEEK, Period
 from ridetide.plans.inputs import DISTRICT, DISTRICT_SERVICE, read_holidays, read_panel, read_services, read_totals
-from ridetide.runtime import output_folder, pin
+from ridetide.runtime import output_folder, pin, run_together
 from ridetide.sources import stores
 from ridetide.sources.schemas import MAIN_SERVICES
 
@@ -122,23 +122,32 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     root, keys = f"{output_folder(spark, output_dir)}/exploration", DISTRICT_SERVICE
     panel = read_panel(spark, data_dir)
     series = service_series(panel, DISTRICT).pinned()
-    year = series.within(SAMPLE_YEAR)
-    short_days = incomplete_days(panel.where(HISTORY.contains("txn_date")), DISTRICT)
-    correlations = pin(diagnostics.correlogram(series))
-    tables = {
-        "decomposition": diagnostics.decompose(year),
+    year, short_days = series.within(SAMPLE_YEAR), incomplete_days(panel.where(HISTORY.contains("txn_date")), DISTRICT)
+    summaries = {
         "stationarity": unit_root_test(series.within(STATIONARITY_PERIOD)),
         "dominant_periods": diagnostics.strongest_cycles(year, DOMINANT_CYCLES),
-        "autocorrelation": diagnostics.autocorrelation(correlations, keys),
-        "partial_autocorrelation": diagnostics.partial_autocorrelation(correlations, keys),
         "incomplete_days": short_days,
         "hour_of_day": profiles.hour_profile(panel, DISTRICT, RECENT_MONTHS),
         "daily_shares": profiles.daily_shares(panel, DISTRICT, RECENT_MONTHS),
         "one_week": profiles.hourly_trend(panel, DISTRICT, SAMPLE_WEEK, "all_districts_txns"),
         "monthly_totals": profiles.monthly_totals(panel, DISTRICT),
     }
-    stores.write_each(tables, root)
 
+    def correlate() -> DataFrame:
+        correlogram = pin(diagnostics.correlogram(series))
+        tables = {
+            "autocorrelation": diagnostics.autocorrelation(correlogram, keys),
+            "partial_autocorrelation": diagnostics.partial_autocorrelation(correlogram, keys),
+        }
+        stores.write_each(tables, root)
+        return correlogram
+
+    correlations, *_ = run_together(
+        spark,
+        correlate,
+        lambda: stores.write(diagnostics.decompose(year), f"{root}/decomposition", clustered=True),
+        lambda: stores.write_each(summaries, root),
+    )
     seasonal = correlations.groupBy(*keys).agg(
         *(F.expr(f"max(if(lag_hours = {lag}, acf, NULL)) AS acf_{lag}") for lag in (DAY, WEEK))
     )

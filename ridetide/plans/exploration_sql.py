@@ -56,7 +56,8 @@ def _autocorrelations(lags: str) -> str:
 WITH centred AS (
     SELECT district_id, service, timestamp_hour, y - avg(y) OVER (PARTITION BY district_id, service) AS value
     FROM ({SERVICE_SERIES})),
-packed AS (SELECT district_id, service, count(*) AS n, list(value ORDER BY timestamp_hour) AS c FROM centred GROUP BY ALL),
+packed AS (
+    SELECT district_id, service, count(*) AS n, list(value ORDER BY timestamp_hour) AS c FROM centred GROUP BY ALL),
 products AS (
     SELECT district_id, service, n, list_dot_product(c, c) AS squares,
            unnest([k FOR k IN {lags} IF k < n])::INT AS lag_hours,

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from ridetide.functions.clock import MONTH_NAMES
 from ridetide.operators import catalog, cube
 from ridetide.operators.cube_store import CubeStore, Retry, rows_of
+from ridetide.operators.holidays import statutory_dates
 from ridetide.operators.quality import incomplete_days
 from ridetide.operators.trips import accepted_trips, rejected_trips
-from ridetide.periods import Period
+from ridetide.periods import DAY, PANEL_YEARS, Period
 from ridetide.plans.inputs import read_feeds_and_zones, read_trips, read_trips_and_zones
 from ridetide.runtime import output_folder, run_together
 from ridetide.sources import stores
 from ridetide.sources.feeds import read_feeds
 from ridetide.sources.schemas import BOROUGH_SERIES
-from ridetide.sources.tables import read_table
+from ridetide.sources.tables import read_table, table_path
 from ridetide.sources.zones import read_zones
 
 log = logging.getLogger(__name__)
@@ -120,7 +121,8 @@ def od_cube_reissue_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     """
     store, zones = CubeStore(spark, output_folder(spark, output_dir)), read_zones(spark, data_dir)
     first_issue = F.lit(FIRST_ISSUE.isoformat()).cast("timestamp_ntz")
-    store.apply_issues("yellow", read_table(spark, data_dir, "yellow_trips").withColumn("issued_at", first_issue), zones)
+    originals = read_table(spark, data_dir, "yellow_trips").withColumn("issued_at", first_issue)
+    store.apply_issues("yellow", originals, zones)
     store.apply_issues("yellow", read_table(spark, data_dir, "yellow_reissues"), zones)
     return store.monthly().where(F.col("feed") == "yellow")
 
@@ -171,6 +173,25 @@ def borough_panel_build(
     return panel
 
 
+def boroughs_as_districts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, from_stored: bool = False
+) -> DataFrame:
+    """Turn the city's own boroughs into input for the exploration, feature and forecast jobs.
+
+    Writes the tables `district_hours` and, from the statutory rules, `holiday_dates` to the folder
+    `borough_inputs`, which any of those jobs takes as its `data_dir`. The borough series are built
+    first, unless `from_stored` says they are there.
+    """
+    root, zones = output_folder(spark, output_dir), read_zones(spark, data_dir)
+    if from_stored:
+        series = _stored_series(spark, root)
+    else:
+        series = cube.borough_series(cube.od_cube(read_trips(spark, data_dir), zones))
+    inputs, hours = f"{root}/borough_inputs", cube.as_district_hours(cube.service_panel(series), zones)
+    stores.write(statutory_dates(spark, PANEL_YEARS.with_look_ahead(DAY)), table_path(inputs, "holiday_dates"))
+    return stores.save(hours, table_path(inputs, "district_hours"), order=["district_id", "timestamp_hour"])
+
+
 def zone_demand_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export pickups per hour and zone as CSV in time order, and return them as read back.
 

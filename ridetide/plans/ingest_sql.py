@@ -63,6 +63,12 @@ BOROUGH_PANEL_BUILD = f"""
 SELECT puborough, txn_date, txn_hour, timestamp_hour, {_PANEL_COLUMNS}
 FROM ({BOROUGH_SERIES_BUILD}) WHERE year(txn_date) BETWEEN 2019 AND 2024 GROUP BY ALL"""
 
+BOROUGHS_AS_DISTRICTS = f"""
+SELECT (SELECT min(locationid) FROM taxi_zones WHERE borough = puborough) AS district_id,
+       txn_date, txn_hour, timestamp_hour,
+       {", ".join(f"num_txns_{name}::INT AS num_txns_{name}" for name in SERVICES)}, puborough
+FROM ({BOROUGH_PANEL_BUILD})"""
+
 ZONE_DEMAND_CSV_EXPORT = f"""
 SELECT date_trunc('hour', event_time) AS timestamp_hour, pulocationid,
        strftime(event_time, '%Y-%m-%d %H:00:00') AS hour_text, count(*) AS num_txns

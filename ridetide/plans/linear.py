@@ -18,7 +18,7 @@ from ridetide.models.zone_rates import forecast_zones
 from ridetide.operators.baselines import LOOK_BACK, four_week_errors, with_residual
 from ridetide.operators.cube import borough_totals, zone_demand
 from ridetide.operators.features import DAY_AHEAD_LONG
-from ridetide.operators.holidays import holiday_calendar
+from ridetide.operators.holidays import statutory_dates
 from ridetide.operators.metrics import score
 from ridetide.operators.relational import union_all
 from ridetide.operators.series import Series, in_time_order
@@ -119,8 +119,8 @@ def model_registry_rescore(
     keys, matrix = list(DISTRICT), read_total_matrix(spark, data_dir, split)
     moments, run = pin(partial_moments(matrix.train.rows, keys)), [*keys, "run_name"]
     penalties = {f"ridge_{alpha:.12g}": float(alpha) for alpha in alphas}
-    fits = (ridge.solve_ridge(moments, keys, alpha).withColumn("run_name", F.lit(name)) for name, alpha in penalties.items())
-    models = pin(union_all(fits))
+    fits = {name: ridge.solve_ridge(moments, keys, alpha) for name, alpha in penalties.items()}
+    models = pin(union_all(fit.withColumn("run_name", F.lit(name)) for name, fit in fits.items()))
     forecasts = ridge.predict_linear(matrix.test, models, "run_name", "alpha", "n_train")
     results = pin(score(forecasts, [*run, "alpha", "n_train"], F.count("*").alias("n_test"), "mae", "rmse"))
 
@@ -242,9 +242,7 @@ def borough_demand_forecast(
     """
     history = split.whole.with_look_back(DAY_AHEAD_LONG.reach)
     series = borough_totals(*read_trips_and_zones(spark, data_dir, history), history).pinned()
-    days = holiday_calendar(spark, history.with_look_ahead(DAY))
-    holidays = days.where("is_holiday = 1").selectExpr("txn_date AS holiday_date")
-    matrix = design_matrix(series, holidays, DAY_AHEAD_LONG, split)
+    matrix = design_matrix(series, statutory_dates(spark, history.with_look_ahead(DAY)), DAY_AHEAD_LONG, split)
     return ridge.predict_linear(matrix.test, ridge.fit_ridge(matrix, alpha), "week_ago").drop("dataset")
 
 

@@ -43,14 +43,19 @@ class Zones:
         """Only the zones of real boroughs."""
         return replace(self, rows=self.rows.where(~F.col("borough").isin(*PLACEHOLDER_BOROUGHS)))
 
+    def hinted(self, side: DataFrame) -> DataFrame:
+        """Mark a table that is no larger than the lookup for broadcast, if the lookup is small enough."""
+        return F.broadcast(side) if self.size_bytes <= BROADCAST_LIMIT_BYTES else side
+
     def attach(self, df: DataFrame, on: str, how: str = "left", **columns: str) -> DataFrame:
         """Join lookup columns to `df` by its zone id column `on`, as in `puborough="borough"`."""
         side = self.rows.select(F.col("locationid").alias(on), *(F.col(old).alias(new) for new, old in columns.items()))
-        return df.join(F.broadcast(side) if self.size_bytes <= BROADCAST_LIMIT_BYTES else side, on, how)
+        return df.join(self.hinted(side), on, how)
 
     def attach_boroughs(self, routes: DataFrame) -> DataFrame:
         """Add `puborough` and `doborough`, which are null for a null or unlisted zone."""
-        return self.attach(self.attach(routes, "pulocationid", puborough="borough"), "dolocationid", doborough="borough")
+        with_origin = self.attach(routes, "pulocationid", puborough="borough")
+        return self.attach(with_origin, "dolocationid", doborough="borough")
 
     def keep_routes(self, routes: DataFrame) -> DataFrame:
         """Keep the rows whose pickup and drop-off zones are both in the lookup."""

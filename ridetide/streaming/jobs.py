@@ -77,15 +77,19 @@ def keep_borough_hours(
 
     feeds = {name: stream_table(spark, landing_dir, feed_table(name), files_per_batch) for name in FEEDS}
     paid = trips.all_rows(feeds).where(F.col("is_paid") & PANEL_YEARS.contains("event_time"))
-    arriving = cube.with_hour(paid).select(
-        "pulocationid", "feed", "timestamp_hour", F.lit(1).alias("num_txns"), trips.is_late().cast("int").alias("late_txns")
-    )
+    counts = {"num_txns": F.lit(1), "late_txns": trips.is_late().cast("int")}
+    arriving = cube.with_hour(paid).withColumns(counts).select("pulocationid", "feed", "timestamp_hour", *counts)
     table = LiveTable(f"{output_dir}/live_borough_hours", "txn_month", summarise, add_up)
     return table.catch_up(arriving).drop("txn_month")
 
 
 def keep_distinct_trips(
-    spark: SparkSession, landing_dir: str, output_dir: str, *, feed: str = "yellow", files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    *,
+    feed: str = "yellow",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Pass each accepted trip of a feed on once and unchanged, to `distinct_trips`, however often it is sent."""
     arriving = trips.accepted_rows(stream_table(spark, landing_dir, feed_table(feed), files_per_batch), feed)

@@ -190,7 +190,10 @@ def _awkward_districts() -> list[dict]:
 def awkward_tables() -> dict[str, list[dict]]:
     """Nulls, NaN, repeats, hot keys, stray dates, clock changes, gaps, and series too short or too flat."""
     source = random.Random(1)
-    listed = {2024: {"July": FEEDS, "August": ["yellow"], "December": ["fhv"], "JUNE": ["fhv"]}, 2023: {"May": ["green"]}}
+    listed = {
+        2024: {"July": FEEDS, "August": ["yellow"], "December": ["fhv"], "JUNE": ["fhv"]},
+        2023: {"May": ["green"]},
+    }
     pages = [index_page(listed, host) for host in ("a.example", "b.example", "a.example")] + [None, "<h1>Busy</h1>"]
     first_reissue, second_reissue = datetime(2024, 9, 1), datetime(2024, 10, 1)
     return {

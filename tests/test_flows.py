@@ -25,8 +25,9 @@ def long_run_shares(routes: list[tuple], follow: float) -> np.ndarray:
 
 def test_equilibrium(spark, data_dir):
     listed = f"(SELECT locationid FROM ({BOROUGH_ZONES}))"
-    sql = f"SELECT pulocationid, dolocationid FROM ({TRIPS}) WHERE pulocationid IN {listed} AND dolocationid IN {listed}"
-    assert_close(values(flows.zone_flow_equilibrium(spark, data_dir)), long_run_shares(rows_of(sql, data_dir), 0.85), 1e-10)
+    is_listed = f"pulocationid IN {listed} AND dolocationid IN {listed}"
+    routes = rows_of(f"SELECT pulocationid, dolocationid FROM ({TRIPS}) WHERE {is_listed}", data_dir)
+    assert_close(values(flows.zone_flow_equilibrium(spark, data_dir)), long_run_shares(routes, 0.85), 1e-10)
 
 
 @pytest.mark.parametrize("direct_solve_zones", [0, 10])

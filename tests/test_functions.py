@@ -43,7 +43,8 @@ def test_month_names_must_be_spelled_exactly(spark):
 
 
 def test_row_statistics_skip_nulls(spark):
-    rows = spark.sql("FROM VALUES (1, 1, 3, 8), (2, NULL, 3, 7), (3, NULL, 3, NULL), (4, NULL, NULL, NULL) t(id, a, b, c)")
+    entries = "(1, 1, 3, 8), (2, NULL, 3, 7), (3, NULL, 3, NULL), (4, NULL, NULL, NULL)"
+    rows = spark.sql(f"FROM VALUES {entries} AS entries(id, a, b, c)")
     statistics = rows.select("id", numeric.row_mean("abc").alias("mean"), numeric.row_stddev("abc").alias("stddev"))
     assert values(statistics) == [(1, 4, 13**0.5), (2, 5, 8**0.5), (3, 3, None), (4, None, None)]
 

@@ -11,7 +11,7 @@ from ridetide.operators import quality
 from ridetide.operators.cube import od_cube
 from ridetide.operators.cube_store import CubeStore, IngestError, Retry
 from ridetide.operators.trips import accepted_trips
-from ridetide.plans import ingest
+from ridetide.plans import exploration, ingest
 from ridetide.plans.inputs import read_feeds_and_zones
 from ridetide.sources.tables import read_table
 from tests import samples
@@ -39,7 +39,7 @@ def trips_dir(tmp_path_factory) -> str:
         ],
         fhv_trips=[trip("fhv", "2024-01-05 08:15", (1, 9)), trip("fhv", "2024-01-05 08:16", (None, 77))],
         hvfhv_trips=[
-            trip("hvfhv", "2024-01-05 08:05", (1, 3), 10, tolls=1, bcf=0.5, sales_tax=1, congestion_surcharge=2.5, tips=3),
+            trip("hvfhv", "2024-01-05 08:05", tolls=1, bcf=0.5, sales_tax=1, congestion_surcharge=2.5, tips=3),
             trip("hvfhv", "2024-01-05 08:06", (1, 3), 99, airport_fee=None),
             trip("hvfhv", "2024-01-05 08:07", (3, 8), -4, hvfhs_license_num="HV0009"),
         ],
@@ -60,7 +60,8 @@ def failing_in_february(feeds: dict) -> dict:
 
 def test_cube_cells(spark, trips_dir):
     cube = ingest.od_cube_build(spark, trips_dir).where("file_month = 1")
-    assert values(cube, "ride_type", "txn_hour", "pulocationid", "puborough", "doborough", "num_txns", "total_amount") == [
+    columns = ("ride_type", "txn_hour", "pulocationid", "puborough", "doborough", "num_txns", "total_amount")
+    assert values(cube, *columns) == [
         (FOR_HIRE, 8, None, None, None, 1, None),
         (FOR_HIRE, 8, 1, "North End", "N/A", 1, None),
         ("HV0009", 8, 3, "Île Verte", "Unknown", 1, -4),
@@ -72,7 +73,8 @@ def test_cube_cells(spark, trips_dir):
 
 
 def test_trips_of_a_wrong_year_can_be_dropped_too(spark, trips_dir):
-    dropped = ingest.canonical_trips(spark, trips_dir).exceptAll(ingest.canonical_trips(spark, trips_dir, match_year=True))
+    in_their_year = ingest.canonical_trips(spark, trips_dir, match_year=True)
+    dropped = ingest.canonical_trips(spark, trips_dir).exceptAll(in_their_year)
     assert values(dropped, "event_time") == [(datetime(2009, 1, 1, 0, 5),)]
 
 
@@ -97,6 +99,12 @@ def test_each_stage_can_start_from_the_stored_one_before(spark, trips_dir, tmp_p
     assert codecs == {"GZIP"}
 
 
+def test_boroughs_can_be_explored_like_districts(spark, trips_dir, tmp_path):
+    ingest.boroughs_as_districts(spark, trips_dir, tmp_path)
+    months = exploration.monthly_service_totals(spark, tmp_path / "borough_inputs").where("service = 'yellow'")
+    assert values(months, "district_id", "num_txns") == [(1, 1), (1, 1), (1, 3), (3, 0)]
+
+
 def test_a_year_is_ingested_as_listed_and_a_rerun_replaces_only_its_months(spark, trips_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "ridetide"):
         whole_year = ingest.ingest_year(spark, trips_dir, tmp_path).toArrow()

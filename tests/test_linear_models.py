@@ -88,7 +88,7 @@ def test_rolling_backtest(spark, data_dir):
 def test_next_day_forecast(spark, awkward_dir, tmp_path):
     for _ in range(2):
         found = by_series(linear.next_day_forecast(spark, awkward_dir, tmp_path).toPandas())
-    totals = brute_force.counts(TOTALS, awkward_dir)
+    totals = {key: y for key, y in brute_force.counts(TOTALS, awkward_dir).items() if len(y) > 24}
     a_day_longer = (samples.district_rows(key, str(y.index[0]), [*y, *[0] * 24]) for (key,), y in totals.items())
     longer_dir = samples.write_tables(tmp_path / "longer", district_hours=itertools.chain(*a_day_longer))
     expected = {key: rows for key, rows in brute_force.complete_rows(longer_dir).items() if len(rows) > 24}
@@ -171,7 +171,8 @@ def test_additive_forecast_and_its_corrections(spark, medium_dir):
 
 
 def test_additive_forecast_uses_saved_settings(spark, awkward_dir, tmp_path):
-    pd.DataFrame({"district_id": [1], "trend_penalty": [np.nan], "seasonal_penalty": [1e15]}).to_parquet(tmp_path / "a.parquet")
+    settings = pd.DataFrame({"district_id": [1], "trend_penalty": [np.nan], "seasonal_penalty": [1e15]})
+    settings.to_parquet(tmp_path / "settings.parquet")
     forecasts = linear.additive_forecast(spark, awkward_dir, settings_path=str(tmp_path)).toPandas()
     waves = forecasts.seasonal.abs().groupby(forecasts.district_id).max()
     assert np.isfinite(forecasts.yhat).all()
@@ -194,10 +195,11 @@ def test_week_ahead_autoregression(spark, data_dir):
 
 
 def test_garch_fits_at_least_as_well_as_a_grid_search(spark, data_dir):
-    july = run_sql(f"FROM ({FOUR_WEEK_ERRORS}) WHERE strftime(timestamp_hour, '%Y-%m') = '2024-07'", data_dir).to_pandas()
-    residuals = {key: rows.residual.to_numpy() for (key, _), rows in by_series(july).items()}
+    july = run_sql(f"FROM ({FOUR_WEEK_ERRORS}) WHERE strftime(timestamp_hour, '%Y-%m') = '2024-07'", data_dir)
+    residuals = {key: rows.residual.to_numpy() for (key, _), rows in by_series(july.to_pandas()).items()}
     models = linear.residual_volatility_fit(spark, data_dir).collect()
-    assert {model.district_id for model in models} == {key for key, e in residuals.items() if len(e) == 744 and np.ptp(e)}
+    due = {key for key, errors in residuals.items() if len(errors) == 744 and np.ptp(errors)}
+    assert {model.district_id for model in models} == due
     for model in models:
         errors = residuals[model.district_id]
         assert min(model.alphas + model.betas) >= 0 and sum(model.alphas + model.betas) <= 1

@@ -26,7 +26,8 @@ def test_error_metrics(spark, actuals, forecasts, expected):
 
 
 def test_mase_is_the_same_whether_its_scale_is_given_or_derived(spark):
-    series = samples.series_of(spark, "2024-01-30", line=range(900), flat=[3] * 900, noisy=samples.seasonal_counts(900, 9, 1))
+    noisy = samples.seasonal_counts(900, 9, seed=1)
+    series = samples.series_of(spark, "2024-01-30", line=range(900), flat=[3] * 900, noisy=noisy)
     forecasts, keys = baseline_rows(series, Period.parse("2024-02-01..2024-02-29")), ["name", "model"]
     given = metrics.score(forecasts, keys, "mase")
     assert_same_rows(given, metrics.score(forecasts.drop("naive_error"), keys, "mase"))
@@ -36,7 +37,8 @@ def test_mase_is_the_same_whether_its_scale_is_given_or_derived(spark):
 
 def test_a_null_never_wins_and_a_tie_goes_to_the_first_name(spark):
     board = spark.createDataFrame(
-        [(1, "a", None, None, 2 + 1e-12), (1, "b", 7.0, None, 2.0)], "id int, model string, mape double, mase double, rmse double"
+        [(1, "a", None, None, 2 + 1e-12), (1, "b", 7.0, None, 2.0)],
+        "id int, model string, mape double, mase double, rmse double",
     )
     assert values(metrics.best_models(board, ["id"])) == [(1, "mape", "b", 7, 1), (1, "rmse", "a", 2 + 1e-12, 2)]
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from ridetide import cli, runtime
-from ridetide.periods import Period
+from ridetide.periods import HOLDOUT_MONTH
 
 
 def options_of(command: str) -> dict:
@@ -21,10 +21,10 @@ def test_every_job_is_listed_with_its_purpose():
 
 
 def test_options_are_read_by_their_types():
-    assert options_of("ingest_year in --year 2023 --months May June").items() >= {"year": 2023, "data_dir": "in"}.items()
+    assert options_of("ingest_year in --year 2023").items() >= {"year": 2023, "data_dir": "in"}.items()
     assert options_of("ingest_year in --months May June")["months"] == ["May", "June"]
     assert options_of("zone_heatmap_build in --first-date 2024-01-02")["first_date"] == date(2024, 1, 2)
-    assert options_of("series_acf in --period 2024-01-01..2024-01-31")["period"] == Period.parse("2024-01-01..2024-01-31")
+    assert options_of("series_acf in --period 2024-08-01..2024-08-31")["period"] == HOLDOUT_MONTH
     assert options_of("decision_tree_forecast in --trials None")["trials"] is None
     assert options_of("canonical_trips in --match-year")["match_year"] is True
     settings = options_of('random_forest_forecast in --settings {"n_trees":5}')["settings"]

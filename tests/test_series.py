@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ridetide.operators.feature_store import FeatureStore
+from ridetide.operators.feature_store import FeatureStore, load_series
 from ridetide.operators.features import DAY_AHEAD, DAY_AHEAD_LONG, HOUR_AHEAD, FeatureSet, feature_table
 from ridetide.operators.lags import LagReader
 from ridetide.operators.series import Series, demand_series, in_time_order, stretch_of
@@ -23,7 +23,8 @@ def test_feature_sets_have_their_sizes():
 def test_gaps_of_hours_and_of_whole_days_are_filled(spark):
     counts = [5, None, 0, *[None] * 60, 7]
     series = samples.series_of(spark, "2024-03-09 22:00", gappy=counts, single=[3])
-    assert values(series.rows) == [("gappy", datetime(2024, 3, 9, 22), 64, counts), ("single", datetime(2024, 3, 9, 22), 1, [3])]
+    start = datetime(2024, 3, 9, 22)
+    assert values(series.rows) == [("gappy", start, 64, counts), ("single", start, 1, [3])]
     hours = values(series.hours().where("name = 'gappy'"), "timestamp_hour", "txn_date", "txn_hour", "y", "is_filled")
     assert [row[3:] for row in hours] == [(count or 0, count is None) for count in counts]
     assert all((time.date(), time.hour) == (day, hour) for time, day, hour, *_ in hours)
@@ -42,7 +43,8 @@ def test_lags_equal_those_of_a_window(spark, lags):
     series = samples.series_of(spark, "2024-01-01 07:00", long=[1, None, *range(500)], short=[4, 2])
     reader, period = LagReader(lags), Period.parse("2024-01-01..2024-01-19")
     read = series.unroll(reader, stretch_of(period)).selectExpr("name", "timestamp_hour", *map(reader.lag, lags))
-    by_window = series.hours().select("name", "timestamp_hour", *(F.lag("y", k).over(in_time_order(["name"])) for k in lags))
+    window = in_time_order(["name"])
+    by_window = series.hours().select("name", "timestamp_hour", *(F.lag("y", k).over(window) for k in lags))
     assert_same_rows(read, by_window.where(period.contains("timestamp_hour")).toDF(*read.columns))
 
 
@@ -60,7 +62,7 @@ def test_a_rerun_replaces_only_the_series_that_it_computes(spark, tmp_path):
     for name, rows in {"both": both, "one": samples.district_rows(2, "2024-02-01", range(26))}.items():
         stored = service_features_build(spark, samples.write_tables(tmp_path / name, district_hours=rows), tmp_path)
     assert values(stored.groupBy("district_id").count()) == [(1, 5 * 30), (2, 5 * 26)]
-    alone = spark.read.parquet(str(tmp_path / "service_features/district_id=2/service=uber"))
+    alone = load_series(spark, str(tmp_path / "service_features"), district_id=2, service="uber")
     assert set(DAY_AHEAD.names) < set(alone.columns)
     assert values(alone.where("y > 22"), "y", "lag_24") == [(23, None), (24, 0), (25, 1)]
 
@@ -77,7 +79,8 @@ def test_merged_deliveries_equal_a_full_rebuild(spark, tmp_path):
         stored = store.merge(delivery, load_number)
 
     current = first.join(correction, ["name", "timestamp_hour"], "anti").union(second).union(correction)
-    assert_same_rows(stored.drop("load_number"), feature_table(Series.of(current, ["name"]), holidays, features).columns())
+    rebuilt = feature_table(Series.of(current, ["name"]), holidays, features)
+    assert_same_rows(stored.drop("load_number"), rebuilt.columns())
     assert values(stored.groupBy("name", "load_number").count()) == [
         ("ended", 1, 1900),
         ("growing", 1, 2000),

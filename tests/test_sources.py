@@ -78,7 +78,8 @@ def test_a_drifted_file_without_a_needed_column_is_named(spark, tmp_path):
 
 def test_an_upsert_rewrites_only_the_months_that_it_touches(spark, tmp_path):
     def rows(*entries):
-        return spark.createDataFrame([(id_, v, date(2024, m, 1)) for id_, v, m in entries], "id int, v string, month date")
+        dated = [(*entry, date(2024, month, 1)) for *entry, month in entries]
+        return spark.createDataFrame(dated, "id int, v string, month date")
 
     stores.upsert(rows((1, "a", 1), (2, "b", 2), (3, "c", 2)), str(tmp_path), ["id"], "month")
     january = data_files(tmp_path / "month=2024-01-01")

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state agrees with that SQL, on the sample tables and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -16,11 +17,21 @@ STATED = {
 
 
 def test_no_statement_is_overlooked():
-    assert len(STATED) == 50
+    assert len(STATED) == 51
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected jobs' rows. On such small tables a job mostly waits, so a few run side by side."""
+    selected = (getattr(item, "callspec", None) for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(call.params["name"] for call in selected if call)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), all_jobs()[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_its_sql(spark, data_dir, name):
+def test_job_agrees_with_its_sql(results, data_dir, name):
     expected = run_sql(STATED[name], data_dir)
     assert expected.num_rows
-    assert_same_rows(all_jobs()[name](spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)

@@ -52,13 +52,14 @@ def test_the_live_cube_equals_the_batch_cube(landing, awkward_dir):
 
 
 def test_late_trips_are_credited_to_their_own_hour(landing, awkward_dir):
-    landing.deliver("yellow_trips", [trip("yellow", "2024-01-31 23:10"), trip("yellow", "2024-01-31 23:20", payment_type=6)])
+    ignored = [trip("yellow", "2024-01-31 23:20", payment_type=6), trip("yellow", "2031-06-01 10:00")]
+    landing.deliver("yellow_trips", [trip("yellow", "2024-01-31 23:10"), *ignored])
     landing.deliver("fhv_trips", [trip("fhv", "2024-03-10 02:30", (3, 1)), trip("fhv", "2024-03-10 02:30", (9, 1))])
     landing.run(jobs.keep_borough_hours, zones_dir=awkward_dir)
     march = landing.output / "live_borough_hours/table/txn_month=2024-03-01"
     untouched = data_files(march)
 
-    landing.deliver("yellow_trips", [trip("yellow", "2024-01-31 23:50", file_month=6), trip("yellow", "2031-06-01 10:00")])
+    landing.deliver("yellow_trips", [trip("yellow", "2024-01-31 23:50", file_month=6)])
     assert values(landing.run(jobs.keep_borough_hours, zones_dir=awkward_dir)) == [
         ("North End", "yellow", datetime(2024, 1, 31, 23), 2, 1),
         ("Île Verte", "fhv", datetime(2024, 3, 10, 2), 1, 0),
@@ -78,7 +79,8 @@ def test_copies_are_dropped_across_batches_and_restarts(landing):
 
 def test_sliding_windows_reach_across_the_end_of_a_month(landing):
     ignored = [trip("hvfhv", "2024-02-01 00:20", (None, 1)), trip("hvfhv", "2001-02-01 00:20", file_year=2024)]
-    landing.deliver("hvfhv_trips", [trip("hvfhv", "2024-02-01 00:15"), *ignored], [trip("hvfhv", "2024-01-31 23:59:59")])
+    landing.deliver("hvfhv_trips", [trip("hvfhv", "2024-02-01 00:15"), *ignored])
+    landing.deliver("hvfhv_trips", [trip("hvfhv", "2024-01-31 23:59:59")])
     windows = values(landing.run(jobs.keep_sliding_zone_demand), "window_start", "window_end", "num_requests")
     assert [(f"{start:%H:%M}-{end:%H:%M}", requests) for start, end, requests in windows] == [
         ("23:00-00:00", 1),
