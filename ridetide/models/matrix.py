@@ -12,7 +12,7 @@ from ridetide.models.moments import Moments, partial_moments
 from ridetide.operators.features import FeatureSet, feature_table
 from ridetide.operators.lags import LagReader
 from ridetide.operators.per_series import Columns, one_row, per_series
-from ridetide.operators.series import Series, in_time_order, position_of, stretch_of
+from ridetide.operators.series import Series, in_time_order, stretch_of
 from ridetide.periods import DAY, WEEK, Period, Split
 from ridetide.sources.schemas import require_columns
 
@@ -105,7 +105,7 @@ def design_matrix(
     starts at once and keeps its nulls, while nulls in test rows become 0.
     """
     warm_up = 0 if keep_incomplete else features.warm_up
-    usable = series.where(f"{position_of(split.test.first)} BETWEEN {warm_up + 1} AND n_hours - 1")
+    usable = series.running_at(split.test.first, older_than=warm_up)
     datasets = usable.divided(train=stretch_of(split.train, warm_up), test=stretch_of(split.test))
     matrix = _feature_matrix(datasets, holidays, features, split.whole)
     if keep_incomplete:

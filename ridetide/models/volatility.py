@@ -19,8 +19,8 @@ MAX_ORDER = 30
 # The constant of the variance is at least this share of the residuals' variance.
 MIN_OMEGA = 1e-6
 
-POPULATION = 128
-GENERATIONS_PER_TERM = 40
+POPULATION = 96
+GENERATIONS_PER_TERM = 25
 
 _MODEL = (
     "residual_variance double, mu double, omega double, alphas array<double>, betas array<double>,"

@@ -103,6 +103,10 @@ class Series:
     def where(self, condition: Column | str) -> "Series":
         return replace(self, rows=self.rows.where(condition))
 
+    def running_at(self, day: date, older_than: int = 0) -> "Series":
+        """Keep the series that include the start of `day`, and more than `older_than` hours before it."""
+        return self.where(f"{position_of(day)} BETWEEN {older_than + 1} AND n_hours - 1")
+
     def within(self, period: Period) -> "Series":
         """Cut every series down to its hours in `period`, and drop those that have none."""
         start, stop = stretch_of(period)

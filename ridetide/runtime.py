@@ -46,7 +46,8 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 def pin(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where the result outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Renaming the columns to themselves lets the result be joined back to what it came from.
+    return df.toDF(*df.columns).checkpoint()
 
 
 def spread(df: DataFrame, *keys: str, tasks_per_core: int = LIGHT_WORK) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.sources.schemas import INPUT_TABLES, conform, ddl
+from ridetide.sources.stores import DATA_FILES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,9 +23,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read the Parquet files that arrive in a table's folder, at any depth, as a stream."""
-    path = table_path(landing_dir, name)
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(
-        path, pathGlobFilter="*.parquet"
-    )
+    """Read the Parquet files that arrive in a table's folder, at any depth, as a stream.
+
+    By default Spark would skip a file that is moved in more than a week after it was written.
+    """
+    path, options = table_path(landing_dir, name), {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**options)
+    return reader.parquet(path, pathGlobFilter=DATA_FILES, recursiveFileLookup=True)

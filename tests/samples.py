@@ -184,6 +184,7 @@ def _awkward_districts() -> list[dict]:
         *district_rows(6, "2024-07-28 07:00", seasonal_counts(500, 8, seed=5)),
         *district_rows(7, "2022-12-30", [1, *[None] * 100, 2]),
         *district_rows(8, "2004-01-01", [1]),
+        *district_rows(9, "2024-07-24 23:00", seasonal_counts(200, 15, seed=6), ["fhv"]),
     ]
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ridetide.models import ridge
+from ridetide.models import additive, ridge
 from ridetide.models.matrix import design_matrix
 from ridetide.models.registry import RunRegistry
 from ridetide.models.volatility import fit_garch
@@ -170,6 +170,18 @@ def test_additive_forecast_and_its_corrections(spark, medium_dir):
         assert_close(test.base_yhat, rows.yhat)
 
 
+def test_the_additive_model_learns_a_yearly_wave_only_from_two_years(spark):
+    hours = pd.date_range("2022-07-01", "2024-08-31 23:00", freq="h")
+    counts = [round(1000 + 300 * np.sin(2 * np.pi * t / additive.YEAR)) for t in range(len(hours))]
+    series = samples.series_of(spark, "2022-07-01", old=counts, younger=[None] * 2000 + counts[2000:])
+    matrix = additive.additive_matrix(series, HOLDOUT_SPLIT.test)
+    models = additive.fit_additive(matrix)
+    yearly = matrix.feature_names.index(f"sin_{additive.YEAR}_1")
+    assert [model.name for model in models.collect() if model.coefficients[yearly]] == ["old"]
+    forecasts = additive.predict_additive(matrix.test, models).where("name = 'old'").toPandas()
+    assert rmse(forecasts.y, forecasts.yhat) < 2
+
+
 def test_additive_forecast_uses_saved_settings(spark, awkward_dir, tmp_path):
     settings = pd.DataFrame({"district_id": [1], "trend_penalty": [np.nan], "seasonal_penalty": [1e15]})
     settings.to_parquet(tmp_path / "settings.parquet")

@@ -1,5 +1,6 @@
 """Streaming jobs give the same tables whatever the order of arrival, the batches and the restarts."""
 
+import os
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -103,6 +104,14 @@ def test_an_hour_is_scored_once_its_week_ago_hour_arrives(landing):
     ]
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken_in(landing):
+    landing.deliver("district_hours", samples.district_rows(1, "2024-02-03", [10]))
+    landing.run(jobs.keep_forecast_monitor)
+    landing.deliver("district_hours", samples.district_rows(2, "2024-02-03", [20]))
+    os.utime(landing.folder / "district_hours.parquet/1.parquet", (0, 10**9))
+    assert values(landing.run(jobs.keep_forecast_monitor), "district_id", "num_txns") == [(1, 10), (2, 20)]
+
+
 def test_the_queue_credits_the_earliest_page_even_if_it_arrives_last(landing):
     def page(day: int, host: str | None) -> list[dict]:
         html = host and samples.index_page({2024: {"May": ["green"], "Errata": ["green"]}}, host)
