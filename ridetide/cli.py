@@ -24,6 +24,7 @@ from ridetide.plans import (
     ingest,
     learners,
     linear,
+    upkeep,
 )
 from ridetide.runtime import start_session
 from ridetide.sources import stores
@@ -38,7 +39,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that starts from a session, by name."""
     return {
         name: job
-        for module in (*_BATCH_JOBS, streams)
+        for module in (*_BATCH_JOBS, upkeep, streams)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
         if "spark" in inspect.signature(job).parameters

@@ -100,6 +100,13 @@ def ingest_year(
     return store.yearly().where(F.col("file_year") == year)
 
 
+def _found(stage: DataFrame, name: str, is_required: bool) -> DataFrame:
+    """A stage that an earlier job should have stored. Going on without it would give empty tables."""
+    if is_required and not stage.inputFiles():
+        raise FileNotFoundError(f"The output folder holds no {name} to start from")
+    return stage
+
+
 def od_cube_compact_years(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, from_stored: bool = False
 ) -> DataFrame:
@@ -110,7 +117,7 @@ def od_cube_compact_years(
     store = CubeStore(spark, output_folder(spark, output_dir))
     if not from_stored:
         store.ingest(*read_feeds_and_zones(spark, data_dir))
-    store.compact()
+    store.write_yearly(_found(store.monthly(), "monthly cubes", from_stored))
     return cube.cube_summary(store.yearly())
 
 
@@ -152,7 +159,7 @@ def borough_series_build(
     store = CubeStore(spark, output_folder(spark, output_dir))
     if not from_stored:
         store.write_yearly(cube.od_cube(*read_trips_and_zones(spark, data_dir)))
-    _store_series(store.yearly(), store.root)
+    _store_series(_found(store.yearly(), "yearly cubes", from_stored), store.root)
     return _stored_series(spark, store.root)
 
 
@@ -167,7 +174,7 @@ def borough_panel_build(
     root = output_folder(spark, output_dir)
     if not from_stored:
         _store_series(cube.od_cube(*read_trips_and_zones(spark, data_dir)), root)
-    panel = _with_borough_folder(cube.service_panel(_stored_series(spark, root)))
+    panel = _with_borough_folder(cube.service_panel(_found(_stored_series(spark, root), "borough series", from_stored)))
     panel = stores.save(panel, f"{root}/borough_panels", ["borough"], ["timestamp_hour"]).drop("borough")
     stores.write(incomplete_days(panel, ["puborough"]), f"{root}/borough_incomplete_days")
     return panel
@@ -184,7 +191,7 @@ def boroughs_as_districts(
     """
     root, zones = output_folder(spark, output_dir), read_zones(spark, data_dir)
     if from_stored:
-        series = _stored_series(spark, root)
+        series = _found(_stored_series(spark, root), "borough series", from_stored)
     else:
         series = cube.borough_series(cube.od_cube(read_trips(spark, data_dir), zones))
     inputs, hours = f"{root}/borough_inputs", cube.as_district_hours(cube.service_panel(series), zones)

@@ -46,12 +46,12 @@ def _stored_types(path: str, wanted: Schema) -> dict[str, str]:
     return {field.name: spark_type(field.type) for field in fields}
 
 
-def _files_by_layout(spark: SparkSession, root: str, wanted: Schema) -> dict[str, list[str]]:
+def _files_by_layout(spark: SparkSession, root: str, file_names: str, wanted: Schema) -> dict[str, list[str]]:
     def read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in batches:
             yield files.assign(layout=[json.dumps(_stored_types(path, wanted), sort_keys=True) for path in files.path])
 
-    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=DATA_FILES)
+    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=file_names)
     layouts: dict[str, list[str]] = {}
     # One short row per file, which is no more than Spark's own listing of the tree holds.
     for path, layout in files.select("path").mapInPandas(read_footers, "path string, layout string").collect():
@@ -75,13 +75,13 @@ def _scan(spark: SparkSession, paths: list[str], stored: Schema, wanted: Schema)
     return conform(rows, {**FILE_MONTH, **wanted}, paths[0])
 
 
-def read_file_tree(spark: SparkSession, root: str, schema: Schema) -> DataFrame:
-    """Read the `schema` columns of every Parquet file below `root`, with its year and month.
+def read_file_tree(spark: SparkSession, root: str, schema: Schema, file_names: str = DATA_FILES) -> DataFrame:
+    """Read the `schema` columns of the files below `root` that match `file_names`, with year and month.
 
-    Names match in any letter case, values are cast to the declared types, and other files are
-    ignored. A file that lacks a column raises `SchemaError`, which names it.
+    Column names match in any letter case, and values are cast to the declared types. A file that
+    lacks a column raises `SchemaError`, which names it.
     """
     wanted = {name: kind for name, kind in schema.items() if name not in FILE_MONTH}
-    layouts = _files_by_layout(spark, root, wanted)
+    layouts = _files_by_layout(spark, root, file_names, wanted)
     scans = [_scan(spark, paths, json.loads(layout), wanted) for layout, paths in layouts.items()]
     return reduce(DataFrame.unionByName, scans, empty_table(spark, {**FILE_MONTH, **wanted}))

@@ -99,6 +99,11 @@ def test_each_stage_can_start_from_the_stored_one_before(spark, trips_dir, tmp_p
     assert codecs == {"GZIP"}
 
 
+def test_a_stage_that_was_never_stored_is_missed(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no yearly cubes"):
+        ingest.borough_series_build(spark, "unused", tmp_path, from_stored=True)
+
+
 def test_boroughs_can_be_explored_like_districts(spark, trips_dir, tmp_path):
     ingest.boroughs_as_districts(spark, trips_dir, tmp_path)
     months = exploration.monthly_service_totals(spark, tmp_path / "borough_inputs").where("service = 'yellow'")

@@ -178,8 +178,9 @@ def test_the_additive_model_learns_a_yearly_wave_only_from_two_years(spark):
     models = additive.fit_additive(matrix)
     yearly = matrix.feature_names.index(f"sin_{additive.YEAR}_1")
     assert [model.name for model in models.collect() if model.coefficients[yearly]] == ["old"]
-    forecasts = additive.predict_additive(matrix.test, models).where("name = 'old'").toPandas()
-    assert rmse(forecasts.y, forecasts.yhat) < 2
+    forecasts = additive.predict_additive(matrix.test, models).toPandas()
+    errors = {name: rmse(rows.y, rows.yhat) for name, rows in forecasts.groupby("name")}
+    assert errors["old"] < errors["younger"] / 2
 
 
 def test_additive_forecast_uses_saved_settings(spark, awkward_dir, tmp_path):
