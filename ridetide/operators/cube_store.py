@@ -97,9 +97,9 @@ class CubeStore:
     root: str
     retry: Retry = Retry()
 
-    def monthly(self, years: Sequence[int] | None = None) -> DataFrame:
+    def monthly(self, years: Sequence[int] = ()) -> DataFrame:
         """The monthly cubes of some years, or of all."""
-        year_folders = "file_year=*" if years is None else stores.any_of("file_year", years)
+        year_folders = stores.any_of("file_year", years) if years else "file_year=*"
         return stores.load(self.spark, f"{self.root}/monthly_cubes", OD_CUBE, f"{year_folders}/file_month=*/feed=*")
 
     def yearly(self) -> DataFrame:
@@ -127,13 +127,9 @@ class CubeStore:
         self._write_files(feeds, zones, partial(self._list, landed_files(feeds)))
 
     def write_yearly(self, cube: DataFrame) -> None:
-        """Replace the yearly table of each file year in `cube`."""
+        """Replace the yearly table of each file year in `cube`, without merging or dropping a row."""
         stores.write(cube, f"{self.root}/yearly_cubes", ["file_year"], ["timestamp_hour"])
 
-    def compact(self, years: Sequence[int] | None = None) -> None:
-        """Stack monthly cubes into yearly tables, without merging or dropping a row."""
-        self.write_yearly(self.monthly(years))
-
     def resume(self, feeds: RawFeeds, zones: Zones) -> None:
         """Ingest the files that no earlier run finished, a year at a time.
 

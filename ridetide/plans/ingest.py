@@ -96,7 +96,7 @@ def ingest_year(
 
     store = CubeStore(spark, output_folder(spark, output_dir))
     store.ingest(rows_of(feeds, files), zones)
-    store.compact([year])
+    store.write_yearly(store.monthly([year]))
     return store.yearly().where(F.col("file_year") == year)
 
 
@@ -108,16 +108,22 @@ def _found(stage: DataFrame, name: str, is_required: bool) -> DataFrame:
 
 
 def od_cube_compact_years(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, from_stored: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    years: Sequence[int] = (),
+    from_stored: bool = False,
 ) -> DataFrame:
     """Compact each year's monthly cubes into one table, and report what each holds per feed.
 
-    Writes `yearly_cubes`. The monthly cubes are built first, unless `from_stored` says they are there.
+    Replaces the given `years` in `yearly_cubes`, or else all. The monthly cubes are built first, unless
+    `from_stored` says they are there.
     """
     store = CubeStore(spark, output_folder(spark, output_dir))
     if not from_stored:
         store.ingest(*read_feeds_and_zones(spark, data_dir))
-    store.write_yearly(_found(store.monthly(), "monthly cubes", from_stored))
+    store.write_yearly(_found(store.monthly(years), "monthly cubes", from_stored))
     return cube.cube_summary(store.yearly())
 
 

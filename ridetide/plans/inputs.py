@@ -12,7 +12,7 @@ from ridetide.periods import Period, Split
 from ridetide.runtime import LIGHT_WORK, run_together
 from ridetide.sources.feeds import RawFeeds, read_feeds
 from ridetide.sources.schemas import MAIN_SERVICES
-from ridetide.sources.tables import read_table
+from ridetide.sources.tables import read_optional_table, read_table
 from ridetide.sources.zones import Zones, read_zones
 
 DISTRICT = ("district_id",)
@@ -43,6 +43,10 @@ def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holiday_dates")
 
 
+def read_additive_settings(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    return read_optional_table(spark, data_dir, "additive_settings")
+
+
 def read_totals(spark: SparkSession, data_dir: str, period: Period | None = None) -> Series:
     """Each district's series of total demand."""
     return demand_series(read_panel(spark, data_dir), DISTRICT, ALL_SERVICES, period)

@@ -1,7 +1,6 @@
 """Jobs with linear and statistical forecasters: ridge, additive, autoregressive, GARCH and zone rates."""
 
 from collections.abc import Sequence
-from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +20,11 @@ from ridetide.operators.features import DAY_AHEAD_LONG
 from ridetide.operators.holidays import statutory_dates
 from ridetide.operators.metrics import score
 from ridetide.operators.relational import union_all
-from ridetide.operators.series import Series, in_time_order
+from ridetide.operators.series import in_time_order
 from ridetide.periods import DAY, DAY_AHEAD_SPLIT, HOLDOUT_MONTH, HOLDOUT_SPLIT, WEEK, Period, Split
 from ridetide.plans.inputs import (
     DISTRICT,
+    read_additive_settings,
     read_holidays,
     read_service_matrix,
     read_total_matrix,
@@ -36,8 +36,6 @@ from ridetide.sources import stores
 
 BACKTEST_MONTHS = Period(date(2024, 1, 1), HOLDOUT_MONTH.last)
 
-ADDITIVE_SETTINGS = {"district_id": "bigint", **{field.name: "double" for field in fields(additive.AdditiveSettings)}}
-
 
 def ridge_service_forecast(
     spark: SparkSession, data_dir: str, *, alpha: float = ridge.ALPHA, split: Split = DAY_AHEAD_SPLIT
@@ -144,50 +142,29 @@ def model_registry_rescore(
     )
 
 
-def _fitted_additive(series: Series, split: Split, settings_path: str | None) -> tuple[Matrix, DataFrame]:
-    """The additive terms and models of each district, with its saved settings if there are any."""
-    matrix = additive.additive_matrix(series, split.test)
-    saved = stores.load(series.rows.sparkSession, settings_path, ADDITIVE_SETTINGS) if settings_path else None
-    return matrix, additive.fit_additive(matrix, saved=saved)
-
-
-def _recent_additive(series: Series, split: Split, settings_path: str | None) -> DataFrame:
-    matrix, models = _fitted_additive(series, split, settings_path)
-    return additive.predict_additive(matrix.where(F.col("timestamp_hour") >= split.validation.first), models)
-
-
-def corrected_additive(series: Series, split: Split, settings_path: str | None) -> DataFrame:
-    """Additive forecasts of the last training month and the test hours, before and after correction."""
-    return additive.correct_bias(_recent_additive(series, split, settings_path), series.keys, split.validation)
-
-
-def additive_forecast(
-    spark: SparkSession, data_dir: str, *, split: Split = DAY_AHEAD_SPLIT, settings_path: str | None = None
-) -> DataFrame:
+def additive_forecast(spark: SparkSession, data_dir: str, *, split: Split = DAY_AHEAD_SPLIT) -> DataFrame:
     """Forecast each district's test hours as trend plus seasonal waves plus a share of the four-week average.
 
-    The model learns from all earlier history. `settings_path` may name a Parquet table with a
-    `trend_penalty` and a `seasonal_penalty` for some districts.
+    The model learns from all earlier history. A district that has a row in the optional table
+    `additive_settings` is fitted with the penalties saved there.
     """
-    matrix, models = _fitted_additive(read_totals(spark, data_dir), split, settings_path)
-    return additive.predict_additive(matrix.test, models).drop("dataset")
+    series, saved = read_totals(spark, data_dir), read_additive_settings(spark, data_dir)
+    return additive.forecast_additive(series, split.test, saved).drop("dataset")
 
 
-def additive_corrected_forecast(
-    spark: SparkSession, data_dir: str, *, split: Split = DAY_AHEAD_SPLIT, settings_path: str | None = None
-) -> DataFrame:
+def _recent_additive(spark: SparkSession, data_dir: str, split: Split) -> DataFrame:
+    series, saved = read_totals(spark, data_dir), read_additive_settings(spark, data_dir)
+    return additive.forecast_additive(series, split.test, saved, since=split.validation.first)
+
+
+def additive_corrected_forecast(spark: SparkSession, data_dir: str, *, split: Split = DAY_AHEAD_SPLIT) -> DataFrame:
     """Correct each district's additive forecast by its mean error in the last month of training."""
-    corrected = corrected_additive(read_totals(spark, data_dir), split, settings_path)
+    corrected = additive.correct_bias(_recent_additive(spark, data_dir, split), DISTRICT, split.validation)
     return corrected.replace("train", "calibration", "dataset")
 
 
 def additive_garch_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    max_terms: int = 3,
-    split: Split = DAY_AHEAD_SPLIT,
-    settings_path: str | None = None,
+    spark: SparkSession, data_dir: str, *, max_terms: int = 3, split: Split = DAY_AHEAD_SPLIT
 ) -> DataFrame:
     """Shift each district's additive forecast by the mean of a GARCH model of its recent errors.
 
@@ -195,7 +172,7 @@ def additive_garch_forecast(
     that add up to `max_terms` at most are tried. A district without a model is not shifted.
     """
     keys, orders = list(DISTRICT), [(p, q) for p in range(1, max_terms) for q in range(1, max_terms - p + 1)]
-    forecasts = pin(_recent_additive(read_totals(spark, data_dir), split, settings_path))
+    forecasts = pin(_recent_additive(spark, data_dir, split))
     errors = spread(with_residual(forecasts), *keys, tasks_per_core=HEAVY_WORK)
     return (
         forecasts.where("dataset = 'test'")

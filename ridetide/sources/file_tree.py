@@ -24,17 +24,20 @@ from ridetide.sources.stores import DATA_FILES, empty_table
 
 _YEAR_AND_MONTH = rf"(?i)^.*/(\d{{4}})/({'|'.join(MONTH_NAMES)})/"
 
-# Stored types that Spark has no reader for: the type to scan them as, and how to convert that.
+# Stored types that Spark cannot read, or would shift by a time zone: what to scan them as, and how to convert that.
 _SPECIAL_TYPES = {
+    "timestamp": ("timestamp_ntz", "`{}`"),
     "nanoseconds": ("bigint", "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * (`{}` div 1000)"),
     "void": ("int", "NULL"),
 }
 
 
-def _stored_types(path: str, wanted: Schema) -> dict[str, str]:
-    """The names and types under which one file holds the wanted columns."""
-    uri = re.sub(r"^s3[an]:", "s3:", quote(path, safe="/:@"))
-    filesystem, location = FileSystem.from_uri(uri)
+def _stored_types(path: str, wanted: Schema) -> dict[str, str] | None:
+    """The names and types under which one file holds the wanted columns; None if Arrow cannot reach it."""
+    try:
+        filesystem, location = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(path, safe="/:@")))
+    except (pa.ArrowException, OSError):
+        return None
     with pq.ParquetFile(location, filesystem=filesystem, coerce_int96_timestamp_unit="us") as file:
         fields = [field for field in file.schema_arrow if field.name.lower() in wanted]
 
@@ -46,10 +49,19 @@ def _stored_types(path: str, wanted: Schema) -> dict[str, str]:
     return {field.name: spark_type(field.type) for field in fields}
 
 
+def _layout(stored: Schema | None) -> str | None:
+    return None if stored is None else json.dumps(stored, sort_keys=True)
+
+
 def _files_by_layout(spark: SparkSession, root: str, file_names: str, wanted: Schema) -> dict[str, list[str]]:
     def read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in batches:
-            yield files.assign(layout=[json.dumps(_stored_types(path, wanted), sort_keys=True) for path in files.path])
+            yield files.assign(layout=[_layout(_stored_types(path, wanted)) for path in files.path])
+
+    def ask_spark(path: str) -> str:
+        """One job per file is slower, but works on any file system that Spark does."""
+        columns = spark.read.parquet(_literal(path)).dtypes
+        return _layout({name: kind for name, kind in columns if name.lower() in wanted})
 
     files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=file_names)
     layouts: dict[str, list[str]] = {}
@@ -57,15 +69,20 @@ def _files_by_layout(spark: SparkSession, root: str, file_names: str, wanted: Sc
     for path, layout in files.select("path").mapInPandas(read_footers, "path string, layout string").collect():
         if not re.match(_YEAR_AND_MONTH, path):
             raise SchemaError(f"{path} lies in no <year>/<Month> folder")
-        layouts.setdefault(layout, []).append(path)
+        layouts.setdefault(layout or ask_spark(path), []).append(path)
     return layouts
 
 
+def _literal(path: str) -> str:
+    """Keep Spark from reading a file name as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _scan(spark: SparkSession, paths: list[str], stored: Schema, wanted: Schema) -> DataFrame:
     require_columns(stored, wanted, paths[0])
     recipes = {name: _SPECIAL_TYPES.get(kind, (kind, "`{}`")) for name, kind in stored.items()}
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    rows = spark.read.schema(ddl({name: kind for name, (kind, _) in recipes.items()})).parquet(*literal_paths)
+    reader = spark.read.schema(ddl({name: kind for name, (kind, _) in recipes.items()}))
+    rows = reader.parquet(*map(_literal, paths))
     year, month = (F.regexp_extract("_metadata.file_path", _YEAR_AND_MONTH, group) for group in (1, 2))
     rows = rows.select(
         year.alias("file_year"),

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ridetide.runtime import pin, run_together
@@ -43,18 +43,25 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: Schema) ->
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """Read Parquet, or return None if nothing is there."""
+    try:
+        # The empty braces make the path a glob. For any other absent path, Spark logs a stack trace.
+        return reader.parquet(f"{path.rstrip('/')}{{}}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def load(spark: SparkSession, path: str, schema: Schema, folders: str | None = None) -> DataFrame:
     """Read a stored table, or just its partition folders that match the glob `folders`.
 
     A table that has not been written yet is empty. Files that aren't Parquet are ignored.
     """
     reader = spark.read.schema(ddl(schema)).options(basePath=path, pathGlobFilter=DATA_FILES)
-    try:
-        return reader.parquet(f"{path}/{folders}" if folders else path).selectExpr(*(f"`{name}`" for name in schema))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return empty_table(spark, schema)
+    stored = read_if_present(reader, f"{path}/{folders}" if folders else path)
+    return empty_table(spark, schema) if stored is None else stored.selectExpr(*(f"`{name}`" for name in schema))
 
 
 def any_of(column: str, values: Sequence) -> str:

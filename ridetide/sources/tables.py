@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.sources.schemas import INPUT_TABLES, conform, ddl
-from ridetide.sources.stores import DATA_FILES
+from ridetide.sources.stores import DATA_FILES, read_if_present
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,6 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), INPUT_TABLES[name], path)
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """As `read_table`, but None if the table does not exist."""
+    path = table_path(data_dir, name)
+    stored = read_if_present(spark.read, path)
+    return None if stored is None else conform(stored, INPUT_TABLES[name], path)
+
+
 def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read the Parquet files that arrive in a table's folder, at any depth, as a stream.
 

@@ -1,16 +1,28 @@
 """Compare a job's result with the same result stated another way."""
 
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from ridetide.cli import all_jobs
 from ridetide.sources.schemas import INPUT_TABLES
 
 
+@contextmanager
+def running_jobs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Iterator[dict[str, Future]]:
+    """The future rows of some jobs. On small tables a job mostly waits, so a few run side by side."""
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), all_jobs()[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:

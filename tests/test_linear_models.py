@@ -183,10 +183,10 @@ def test_the_additive_model_learns_a_yearly_wave_only_from_two_years(spark):
     assert errors["old"] < errors["younger"] / 2
 
 
-def test_additive_forecast_uses_saved_settings(spark, awkward_dir, tmp_path):
-    settings = pd.DataFrame({"district_id": [1], "trend_penalty": [np.nan], "seasonal_penalty": [1e15]})
-    settings.to_parquet(tmp_path / "settings.parquet")
-    forecasts = linear.additive_forecast(spark, awkward_dir, settings_path=str(tmp_path)).toPandas()
+def test_additive_forecast_uses_saved_settings(spark, tmp_path):
+    saved = [{"district_id": 1, "trend_penalty": None, "seasonal_penalty": 1e15}]
+    data_dir = samples.write_tables(tmp_path, **samples.awkward_tables(), additive_settings=saved)
+    forecasts = linear.additive_forecast(spark, data_dir).toPandas()
     waves = forecasts.seasonal.abs().groupby(forecasts.district_id).max()
     assert np.isfinite(forecasts.yhat).all()
     assert waves[1] < 1e-6 < 1 < waves[5]

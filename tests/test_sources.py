@@ -70,6 +70,12 @@ def test_drifting_files_are_read_under_one_schema(spark, tmp_path):
     ]
 
 
+def test_a_tree_is_read_from_a_file_system_that_only_spark_knows(spark, tmp_path):
+    write_file(tmp_path / "2024/March/a.parquet", pickup_datetime=[SKIPPED_HOUR], PUlocationID=[1.0], DOlocationID=[2])
+    spark.conf.set("fs.viewfs.mounttable.mounted.link./trips", tmp_path.as_uri())
+    assert values(read_file_tree(spark, "viewfs://mounted/trips", FOR_HIRE)) == [(2024, 3, SKIPPED_HOUR, 1, 2)]
+
+
 def test_a_drifted_file_without_a_needed_column_is_named(spark, tmp_path):
     write_file(tmp_path / "2024/May/short.parquet.gz", pickup_datetime=[SKIPPED_HOUR], PULocationID=[1])
     with pytest.raises(SchemaError, match=r"short.parquet.gz lacks the column\(s\) dolocationid"):

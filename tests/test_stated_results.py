@@ -1,12 +1,11 @@
 """Every job whose result SQL can state agrees with that SQL, on the sample tables and on awkward ones."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from ridetide.cli import all_jobs
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, run_sql, running_jobs
 
 STATED = {
     name.lower(): sql
@@ -22,12 +21,11 @@ def test_no_statement_is_overlooked():
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir, request):
-    """The selected jobs' rows. On such small tables a job mostly waits, so a few run side by side."""
+    """Start only the jobs whose tests were selected."""
     selected = (getattr(item, "callspec", None) for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(call.params["name"] for call in selected if call)
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), all_jobs()[name]) for name in names}
-        pool.shutdown(cancel_futures=True)
+    with running_jobs(spark, data_dir, names) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", STATED)
