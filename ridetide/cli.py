@@ -47,7 +47,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _how_to_read(parameter: inspect.Parameter) -> dict[str, Any]:
-    kind, inner = parameter.annotation, get_args(parameter.annotation)
+    kind = parameter.annotation
+    inner = get_args(parameter.annotation)
     if kind is bool:
         return {"action": "store_true"}
     if get_origin(kind) is Sequence:

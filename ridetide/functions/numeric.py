@@ -15,13 +15,9 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
-def is_finite(value: Column | str) -> Column:
-    """False for NaN, which Spark orders above infinity, and for both infinities."""
-    return F.abs(value) < float("inf")
-
-
-def finite_or_null(value: Column) -> Column:
-    return F.when(is_finite(value), value)
+def is_finite(term: str) -> str:
+    """SQL that is false for both infinities and for NaN, which Spark orders above them."""
+    return f"abs({term}) < double('inf')"
 
 
 def snap_to_zero(value: Column, floor: float = NOISE_FLOOR) -> Column:

@@ -119,7 +119,8 @@ def horizon_matrix(series: Series, holidays: DataFrame, features: FeatureSet, pe
 
     They reach as far as the shortest lag, so their features need observed history only. Their `y` is 0.
     """
-    horizon, (start, _) = min(features.lags), stretch_of(period, features.warm_up)
+    horizon = min(features.lags)
+    start, _ = stretch_of(period, features.warm_up)
     observed = series.within(period.with_look_back(features.reach)).where(f"{start} < n_hours")
     end = f"n_hours - {horizon}"
     datasets = observed.extended(horizon).divided(train=(start, end), test=(end, "n_hours"))

@@ -38,7 +38,8 @@ class Moments(NamedTuple):
         mean = counts @ means / counts.sum()
         between = (means - mean).T * counts @ (means - mean)
         within = stacked(parts, "products").sum(axis=0).reshape(between.shape)
-        low, high = stacked(parts, "low").min(axis=0), stacked(parts, "high").max(axis=0)
+        low = stacked(parts, "low").min(axis=0)
+        high = stacked(parts, "high").max(axis=0)
         return cls(int(counts.sum()), mean, within + between, low, high)
 
     @property

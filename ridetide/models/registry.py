@@ -43,7 +43,8 @@ class RunRegistry:
 
         The run table is written last, so each of its rows has a model. Recording again adds nothing.
         """
-        folder, stored_names = self._folder(run_name), self.feature_names(run_name)
+        folder = self._folder(run_name)
+        stored_names = self.feature_names(run_name)
         if stored_names and stored_names != matrix.feature_names:
             raise SchemaError(f"Run {run_name} was recorded with other features")
         writes = [partial(stores.append_new, models, f"{folder}/fitted", matrix.keys)]

@@ -46,11 +46,14 @@ class Garch(NamedTuple):
 
     def variances(self, residuals: np.ndarray) -> np.ndarray:
         """The variance of every hour and of the one after. Before the first, all terms are 1."""
-        steps, p, q = len(residuals) + 1, len(self.alphas), len(self.betas)
+        steps = len(residuals) + 1
+        p = len(self.alphas)
+        q = len(self.betas)
         shocks = np.vstack([np.ones_like(self.alphas), (residuals[:, None] - self.mu) ** 2])
         news = self.omega + sum(alpha * shocks[p - i : p - i + steps] for i, alpha in enumerate(self.alphas, 1))
         variances = np.vstack([np.ones_like(self.betas), news])
-        hours, betas = list(variances), list(enumerate(self.betas, 1))
+        hours = list(variances)
+        betas = list(enumerate(self.betas, 1))
         for hour in range(q, q + steps):
             for j, beta in betas:
                 hours[hour] += beta * hours[hour - j]
@@ -65,7 +68,8 @@ class Garch(NamedTuple):
 
 
 def _most_likely(residuals: np.ndarray, arch_order: int, garch_order: int, seed: int) -> Garch:
-    random, terms = np.random.default_rng(seed), arch_order + garch_order
+    random = np.random.default_rng(seed)
+    terms = arch_order + garch_order
     points = random.random((2 + terms, POPULATION))
     points[0, ::2] = 0.5
     fitness = Garch.at(points, arch_order).log_likelihood(residuals)
@@ -74,7 +78,8 @@ def _most_likely(residuals: np.ndarray, arch_order: int, garch_order: int, seed:
         mutants = np.clip(base + random.uniform(0.3, 0.9, POPULATION) * (plus - minus), 0, 1)
         rivals = np.where(random.random(points.shape) < 0.9, mutants, points)
         rival_fitness = Garch.at(rivals, arch_order).log_likelihood(residuals)
-        points, fitness = np.where(rival_fitness > fitness, rivals, points), np.maximum(rival_fitness, fitness)
+        points = np.where(rival_fitness > fitness, rivals, points)
+        fitness = np.maximum(rival_fitness, fitness)
     return Garch.at(points[:, [fitness.argmax()]], arch_order)
 
 

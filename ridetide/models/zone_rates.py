@@ -60,8 +60,10 @@ def fit_zone_rates(demand: DataFrame, zones: Zones, training: Period) -> DataFra
 
 def forecast_zones(demand: DataFrame, zones: Zones, training: Period, test: Period) -> DataFrame:
     """`y` and `yhat` for every zone and hour of `test`, from counts that are at least a day old."""
-    keys, history = ["pulocationid"], test.with_look_back(RECENT_HOURS + DAY)
-    members, counts = zones.rows.selectExpr("locationid AS pulocationid"), demand.withColumnRenamed("num_txns", "y")
+    keys = ["pulocationid"]
+    history = test.with_look_back(RECENT_HOURS + DAY)
+    members = zones.rows.selectExpr("locationid AS pulocationid")
+    counts = demand.withColumnRenamed("num_txns", "y")
     order = in_time_order(keys)
 
     def recently(running: str) -> Column:

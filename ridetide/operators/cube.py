@@ -109,7 +109,8 @@ def as_district_hours(panel: DataFrame, zones: Zones) -> DataFrame:
 
 def borough_totals(trips: DataFrame, zones: Zones, period: Period) -> Series:
     """Every borough's hourly pickups by the seven known services, as a series over all of `period`."""
-    boroughs, known = zones.in_boroughs(), trips.where(F.col("ride_type").isin(*SERVICES.values()))
+    boroughs = zones.in_boroughs()
+    known = trips.where(F.col("ride_type").isin(*SERVICES.values()))
     counts = (
         boroughs.attach(with_hour(known), "pulocationid", "inner", borough="borough")
         .groupBy("borough", "timestamp_hour")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.functions.numeric import snap_to_zero
-from ridetide.operators.per_series import Columns, per_series_counts, per_series_hours
-from ridetide.operators.relational import top_k
+from ridetide.operators.per_series import Columns, per_series_counts
+from ridetide.operators.relational import evaluated_once, top_k
 from ridetide.operators.series import Series
 from ridetide.periods import DAY
 
@@ -33,7 +33,9 @@ def levinson(covariances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Takes autocovariances from lag 0. Returns the coefficients of the highest order, and the last
     coefficient of every order, which is the partial autocorrelation.
     """
-    coefficients, partial, variance = np.empty(0), [], covariances[0]
+    coefficients = np.empty(0)
+    partial = []
+    variance = covariances[0]
     for order in range(1, len(covariances)):
         unexplained = covariances[order] - coefficients @ covariances[order - 1 : 0 : -1]
         reflection = unexplained / variance if variance > 0 else 0.0
@@ -118,6 +120,20 @@ def strongest_cycles(series: Series, count: int) -> DataFrame:
     return per_series_counts(series, choose, "strength_rank int, k int, magnitude double, period_hours double")
 
 
+def _with_moving_sums(rows: DataFrame, width: int) -> DataFrame:
+    """Add the array `sums` of the `width` counts from each position on; null where they run out.
+
+    Each step doubles the width, so the cost grows only with its logarithm.
+    """
+    rows = evaluated_once(rows, sums="counts")
+    covered = 1
+    for is_odd in map(int, f"{width:b}"[1:]):
+        wider = f"total + get(sums, i + {covered})" + (f" + get(counts, i + {2 * covered})" if is_odd else "")
+        rows = evaluated_once(rows, sums=f"transform(sums, (total, i) -> {wider})")
+        covered = 2 * covered + is_odd
+    return rows
+
+
 def decompose(series: Series, season: int = DAY) -> DataFrame:
     """Split each series of two seasons or more into `trend`, `seasonal` and `residual`.
 
@@ -125,16 +141,26 @@ def decompose(series: Series, season: int = DAY) -> DataFrame:
     """
     if season < 2:
         raise ValueError(f"A season must last at least 2 hours, not {season}")
-    # An even season has no middle hour, so its two outermost hours count half.
-    weights = np.ones(season) if season % 2 else np.convolve(np.ones(season), [0.5, 0.5])
-
-    def split(y: np.ndarray) -> Columns:
-        trend = np.pad(np.convolve(y, weights, "valid") / season, season // 2, constant_values=np.nan)
-        pattern = np.array([np.nanmean(y[phase::season] - trend[phase::season]) for phase in range(season)])
-        seasonal = np.resize(pattern - pattern.mean(), len(y))
-        return {"trend": pa.array(trend, from_pandas=True), "seasonal": seasonal}
-
-    parts = per_series_hours(series.where(f"n_hours >= {2 * season}"), split, "trend double, seasonal double")
-    return parts.withColumn("residual", F.expr("y - trend - seasonal")).withColumns(
-        {name: snap_to_zero(F.col(name)) for name in ("trend", "seasonal", "residual")}
+    half = season // 2
+    # An even season has no middle hour, so the sums to either side of the middle are averaged.
+    trend = f"(get(sums, i - {half}) + get(sums, i - {(season - 1) // 2})) / {2 * season}"
+    same_phase = f"sequence(first, n_hours - {half + 1}, {season})"
+    level = f"aggregate({same_phase}, 0D, (total, i) -> total + (counts[i] - trend[i])) / size({same_phase})"
+
+    rows = series.where(f"n_hours >= {2 * season}").rows
+    rows = evaluated_once(rows, counts="transform(counts, y -> coalesce(y, 0))")
+    rows = evaluated_once(_with_moving_sums(rows, season), trend=f"transform(counts, (y, i) -> {trend})")
+    rows = evaluated_once(rows, pattern=f"transform(sequence({half}, {half + season - 1}), first -> {level})")
+    parts = (
+        rows.selectExpr("*", f"aggregate(pattern, 0D, (total, level) -> total + level) / {season} AS centre")
+        .selectExpr("*", "posexplode(arrays_zip(counts, trend)) AS (position, hour)")
+        .selectExpr(
+            *series.keys,
+            "first_hour + INTERVAL 1 HOUR * position AS timestamp_hour",
+            "hour.counts AS y",
+            "hour.trend",
+            f"pattern[pmod(position - {half}, {season})] - centre AS seasonal",
+        )
+        .selectExpr("*", "y - trend - seasonal AS residual")
     )
+    return parts.withColumns({name: snap_to_zero(F.col(name)) for name in ("trend", "seasonal", "residual")})

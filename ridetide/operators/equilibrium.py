@@ -35,7 +35,8 @@ def _solve_by_moving(moves: DataFrame, shares: DataFrame, follow: float, toleran
     """Move the vehicles still on their way one trip at a time, until next to none are left."""
     state = shares.selectExpr("locationid", "pickup_share AS visits", "pickup_share AS moving")
     while (state.agg(F.sum("moving")).first()[0] or 0.0) > tolerance:
-        visits, moving = state.select("locationid", "visits", F.lit(0.0).alias("moving")), state
+        visits = state.select("locationid", "visits", F.lit(0.0).alias("moving"))
+        moving = state
         for move in range(1, MOVES_PER_CHECKPOINT + 1):
             moving = (
                 moves.join(moving.selectExpr("locationid AS pulocationid", "moving"), "pulocationid")

@@ -13,7 +13,7 @@ from ridetide.functions.numeric import unfused
 from ridetide.operators.holidays import HOLIDAY_FLAGS, mark_holidays, with_holiday_flags
 from ridetide.operators.lags import DAILY_LAGS, LAG_STATISTICS, WEEKLY_LAGS, LagReader, lag_names
 from ridetide.operators.relational import evaluated_once
-from ridetide.operators.series import Series, stretch_of
+from ridetide.operators.series import Series, Stretch, stretch_of
 from ridetide.periods import DAY, HISTORY, Period
 
 CALENDAR_FEATURES = (
@@ -83,8 +83,8 @@ def calendar_columns(week: calendar.WeekRules = calendar.CALENDAR_WEEK) -> list[
     return [derived[name].alias(name) if name in derived else F.col(name) for name in CALENDAR_FEATURES]
 
 
-def _as_doubles(terms: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(f'double({term})' for term in terms)})")
+def _as_doubles(terms: Sequence[str]) -> str:
+    return f"array({', '.join(f'double({term})' for term in terms)})"
 
 
 @dataclass(frozen=True)
@@ -103,12 +103,14 @@ class FeatureTable:
 
     def packed(self) -> DataFrame:
         """The calendar columns, `y`, and the arrays `lags` and `lag_stats`."""
-        lags, statistics = _as_doubles(self._lags()), F.array(*self._statistics())
+        lags = F.expr(_as_doubles(self._lags()))
+        statistics = F.array(*self._statistics())
         return self._select((), lags.alias("lags"), statistics.alias("lag_stats"))
 
     def vector(self) -> Column:
         """All features of a row of `hours` as one array, in the order of `FeatureSet.names`."""
-        return F.concat(F.array(*calendar_columns(self.week)), _as_doubles(self._lags()), F.array(*self._statistics()))
+        lags = F.expr(_as_doubles(self._lags()))
+        return F.concat(F.array(*calendar_columns(self.week)), lags, F.array(*self._statistics()))
 
     def _select(self, carried: Sequence[Column | str], *derived: Column) -> DataFrame:
         labels = (*self.keys, "timestamp_hour", *carried, "txn_date")
@@ -127,13 +129,13 @@ def feature_table(
     holidays: DataFrame,
     features: FeatureSet,
     period: Period = HISTORY,
-    stretch: tuple[str, str] | None = None,
+    stretch: Stretch | None = None,
 ) -> FeatureTable:
     """The features of every hour within `period`, or of a shorter `stretch` of it.
 
     Lags reach back before the period, and are null only before a series starts.
     """
-    hours = series.unroll(features.reader, stretch or stretch_of(period)).withColumns(date_and_hour())
+    hours = series.unroll(features.reader, stretch or stretch_of(period))
     return FeatureTable(with_holiday_flags(hours, holidays, period), series.keys, features)
 
 
@@ -162,7 +164,12 @@ def legacy_feature_table(
 
 
 def pack_lags(table: DataFrame, features: FeatureSet) -> DataFrame:
-    """Bring a table of `FeatureTable.columns` into the layout of `FeatureTable.packed`."""
+    """Bring a table of `FeatureTable.columns` into the layout of `FeatureTable.packed`. Filter it before.
+
+    A generator that takes every column gets a method of its own in the generated code. Sharing one
+    with the scan of some eighty columns, a plain projection takes about twice as long.
+    """
     lags = lag_names(features.lags)
-    packed = table.withColumns({"lags": _as_doubles(lags), "lag_stats": F.array(*STATISTIC_FEATURES)})
-    return packed.drop(*lags, *STATISTIC_FEATURES)
+    others = ", ".join(name for name in table.columns if name not in (*lags, *STATISTIC_FEATURES))
+    packed = f"{others}, {_as_doubles(lags)}, {_as_doubles(STATISTIC_FEATURES)}"
+    return table.selectExpr(f"stack(1, {packed}) AS ({others}, lags, lag_stats)")

@@ -74,7 +74,7 @@ def net_flow(trips: DataFrame, zones: Zones) -> DataFrame:
 
 def fare_parts_by_brand(raw: DataFrame) -> DataFrame:
     """Each ride-hailing brand's monthly sum of every fare part, over the trips that have them all."""
-    is_priced = add_up(is_finite(part).cast("int") for part in FARE_PARTS) == len(FARE_PARTS)
+    is_priced = F.expr(" AND ".join(map(is_finite, FARE_PARTS)))
     return (
         normalize(raw, "hvfhv", *FARE_PARTS)
         .where(is_accepted())

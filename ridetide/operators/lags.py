@@ -44,7 +44,8 @@ class LagReader:
     def unroll(self, stretches: DataFrame, entries: str = "counts") -> DataFrame:
         """One row per `position` from `start` to just before `stop`, with its `entry` of the SQL array `entries`."""
         kept = [name for name in stretches.columns if name not in ("counts", "start", "stop")]
-        before, after = -min([0, *self._offsets]), max([0, *self._offsets])
+        before = -min([0, *self._offsets])
+        after = max([0, *self._offsets])
         padded = (
             f"concat(array_repeat(bigint(NULL), {before}), transform(counts, y -> coalesce(y, 0)),"
             f" array_repeat(bigint(NULL), {after}))"

@@ -102,7 +102,8 @@ def interval_coverage(
     The band's ends are residuals themselves, picked by their exact position in ascending order.
     """
     tail = Fraction(100 - percent, 200)
-    in_calibration, in_test = calibration.contains("timestamp_hour"), test.contains("timestamp_hour")
+    in_calibration = calibration.contains("timestamp_hour")
+    in_test = test.contains("timestamp_hour")
     ascending = Window.partitionBy(*keys).orderBy(F.desc("calibrates"), "residual")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 

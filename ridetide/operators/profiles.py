@@ -80,7 +80,8 @@ def holiday_effect(series: Series, holidays: DataFrame, period: Period = HISTORY
         .agg(F.sum("y").alias("num_txns"), F.count("*").alias("hours"))
         .where(F.col("hours") == DAY)
     )
-    ordinary, by_date = F.expr("if(is_holiday = 0, num_txns, NULL)"), Window.partitionBy(*keys).orderBy("txn_date")
+    ordinary = F.expr("if(is_holiday = 0, num_txns, NULL)")
+    by_date = Window.partitionBy(*keys).orderBy("txn_date")
     compared = {f"week_{week}": F.lag(ordinary, 7 * week).over(by_date) for week in range(1, weeks + 1)}
     return (
         mark_holidays(days, holidays, period, F.col("txn_date"), "is_holiday")
@@ -99,7 +100,8 @@ def holiday_effect(series: Series, holidays: DataFrame, period: Period = HISTORY
 
 def anomalies(series: Series, threshold: float) -> DataFrame:
     """The hours whose distance from their four-week average has a z-score beyond `threshold`."""
-    keys, summary = series.keys, (F.avg("residual").alias("bias"), F.stddev_pop("residual").alias("noise"))
+    keys = series.keys
+    summary = (F.avg("residual").alias("bias"), F.stddev_pop("residual").alias("noise"))
     usual = four_week_errors(series).groupBy(*keys).agg(*summary)
     return (
         four_week_errors(series.joined(usual))

@@ -188,7 +188,8 @@ def _rows_for(panel: DataFrame, keys: Sequence[str], period: Period | None, hist
     """
     if period is None or period.covers(history):
         return panel
-    rows, is_inside = panel.where(history.contains("txn_date")), period.contains("txn_date")
+    rows = panel.where(history.contains("txn_date"))
+    is_inside = period.contains("txn_date")
     edge = f"if(txn_date < DATE '{period.first}', DATE '{period.first - timedelta(days=1)}', DATE '{period.end}')"
     edges = rows.where(~is_inside).selectExpr(*keys, f"{edge} AS txn_date", "0 AS txn_hour").distinct()
     return rows.where(is_inside).unionByName(edges, allowMissingColumns=True)

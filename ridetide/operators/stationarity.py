@@ -80,7 +80,8 @@ def _test(y: np.ndarray) -> Columns:
         return one_row(**dict.fromkeys(_RESULT))
 
     # The models are nested, so the factor's last column holds the squared error of every order.
-    errors, common = np.cumsum(factor[:0:-1, -1] ** 2)[::-1], n - 1 - highest
+    errors = np.cumsum(factor[:0:-1, -1] ** 2)[::-1]
+    common = n - 1 - highest
     order = int(np.argmin(common * np.log(errors / common) + 2 * np.arange(highest + 1)))
 
     factor, n_obs = _triangular_factor(y, order), n - 1 - order

@@ -3,53 +3,43 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetide.functions.numeric import add_up, finite_or_null
+from ridetide.functions.numeric import is_finite
 from ridetide.operators.relational import union_all
 from ridetide.periods import Period
 from ridetide.sources.feeds import BRANDS, VOIDED, Feed, RawFeeds, feed_named
+from ridetide.sources.schemas import FILE_MONTH, ROUTE
 
 FILE_KEY = ("file_year", "file_month", "feed")
 
-TRIP_COLUMNS = (
-    "feed",
-    "file_year",
-    "file_month",
-    "event_time",
-    "ride_type",
-    "pulocationid",
-    "dolocationid",
-    "total_amount",
-)
 
-
-def ride_type(feed: Feed) -> Column:
-    """The feed's title or, for ride-hailing, the brand. Unknown licence codes pass unchanged."""
+def _ride_type(feed: Feed) -> str:
+    """SQL for the feed's title or, for ride-hailing, the brand. Unknown licence codes pass unchanged."""
     if not feed.brand_column:
-        return F.lit(feed.title)
+        return f"'{feed.title}'"
     cases = " ".join(f"WHEN '{code}' THEN '{brand}'" for code, brand in BRANDS.items())
-    return F.expr(f"CASE {feed.brand_column} {cases} ELSE {feed.brand_column} END")
+    return f"CASE {feed.brand_column} {cases} ELSE {feed.brand_column} END"
 
 
-def fare_total(feed: Feed) -> Column:
-    """The whole fare; null if the feed has none, a part is missing or the sum isn't finite."""
-    if not feed.fare_columns:
-        return F.lit(None).cast("double")
-    return finite_or_null(add_up(F.col(part) for part in feed.fare_columns))
+def _fare_total(feed: Feed) -> str:
+    """SQL for the whole fare; null if the feed has none, a part is missing or the sum isn't finite."""
+    total = " + ".join(feed.fare_columns) or "double(NULL)"
+    return f"if({is_finite(total)}, {total}, NULL)"
 
 
 def normalize(raw: DataFrame, name: str, *carried: str) -> DataFrame:
     """Give every row of one feed the trip columns, `payment_type` and `is_paid`."""
     feed = feed_named(name)
-    payment = F.col(feed.payment_column) if feed.payment_column else F.lit(None).cast("int")
-    derived = {
-        "feed": F.lit(name),
-        "event_time": F.col(feed.time_column),
-        "ride_type": ride_type(feed),
-        "total_amount": fare_total(feed),
-        "payment_type": payment,
-        "is_paid": payment != VOIDED if feed.payment_column else F.lit(True),
-    }
-    return raw.withColumns(derived).select(*TRIP_COLUMNS, "payment_type", "is_paid", *carried)
+    return raw.selectExpr(
+        f"'{name}' AS feed",
+        *FILE_MONTH,
+        f"{feed.time_column} AS event_time",
+        f"{_ride_type(feed)} AS ride_type",
+        *ROUTE,
+        f"{_fare_total(feed)} AS total_amount",
+        f"int({feed.payment_column or 'NULL'}) AS payment_type",
+        f"{feed.payment_column} != {VOIDED} AS is_paid" if feed.payment_column else "true AS is_paid",
+        *carried,
+    )
 
 
 def all_rows(feeds: RawFeeds, *carried: str) -> DataFrame:
@@ -62,8 +52,8 @@ def is_accepted(match_year: bool = False) -> Column:
 
     By default only the month number is compared, so a trip stamped with a wrong year stays.
     """
-    accepted = F.col("is_paid") & (F.month("event_time") == F.col("file_month"))
-    return accepted & (F.year("event_time") == F.col("file_year")) if match_year else accepted
+    accepted = "is_paid AND month(event_time) = file_month"
+    return F.expr(f"{accepted} AND year(event_time) = file_year" if match_year else accepted)
 
 
 def is_late() -> Column:
@@ -80,7 +70,7 @@ def accepted_trips(feeds: RawFeeds, period: Period | None = None, *, match_year:
     trips = all_rows(feeds).where(is_accepted(match_year))
     if period:
         trips = trips.where(period.contains("event_time") & F.col("file_month").isin(*period.month_numbers))
-    return trips.select(*TRIP_COLUMNS)
+    return trips.drop("payment_type", "is_paid")
 
 
 def accepted_rows(raw: DataFrame, name: str) -> DataFrame:

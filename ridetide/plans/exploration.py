@@ -119,10 +119,12 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Writes each profile and diagnostic as a table of its own below `exploration`.
     """
-    root, keys = f"{output_folder(spark, output_dir)}/exploration", DISTRICT_SERVICE
+    root = f"{output_folder(spark, output_dir)}/exploration"
+    keys = DISTRICT_SERVICE
     panel = read_panel(spark, data_dir)
     series = service_series(panel, DISTRICT).pinned()
-    year, short_days = series.within(SAMPLE_YEAR), incomplete_days(panel.where(HISTORY.contains("txn_date")), DISTRICT)
+    year = series.within(SAMPLE_YEAR)
+    short_days = incomplete_days(panel.where(HISTORY.contains("txn_date")), DISTRICT)
     summaries = {
         "stationarity": unit_root_test(series.within(STATIONARITY_PERIOD)),
         "dominant_periods": diagnostics.strongest_cycles(year, DOMINANT_CYCLES),

@@ -43,7 +43,8 @@ def trip_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes `quarantine`, by feed and reason, and `accepted_trips`. Together they hold each raw row once.
     """
-    root, feeds = output_folder(spark, output_dir), read_feeds(spark, data_dir)
+    root = output_folder(spark, output_dir)
+    feeds = read_feeds(spark, data_dir)
     quarantine, _ = run_together(
         spark,
         lambda: stores.save(rejected_trips(feeds), f"{root}/quarantine", ["feed", "reason"], whole=True),
@@ -132,7 +133,8 @@ def od_cube_reissue_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 
     Writes `monthly_cubes`, and in `issues` which issue each folder holds.
     """
-    store, zones = CubeStore(spark, output_folder(spark, output_dir)), read_zones(spark, data_dir)
+    store = CubeStore(spark, output_folder(spark, output_dir))
+    zones = read_zones(spark, data_dir)
     first_issue = F.lit(FIRST_ISSUE.isoformat()).cast("timestamp_ntz")
     originals = read_table(spark, data_dir, "yellow_trips").withColumn("issued_at", first_issue)
     store.apply_issues("yellow", originals, zones)
@@ -195,12 +197,14 @@ def boroughs_as_districts(
     `borough_inputs`, which any of those jobs takes as its `data_dir`. The borough series are built
     first, unless `from_stored` says they are there.
     """
-    root, zones = output_folder(spark, output_dir), read_zones(spark, data_dir)
+    root = output_folder(spark, output_dir)
+    zones = read_zones(spark, data_dir)
     if from_stored:
         series = _found(_stored_series(spark, root), "borough series", from_stored)
     else:
         series = cube.borough_series(cube.od_cube(read_trips(spark, data_dir), zones))
-    inputs, hours = f"{root}/borough_inputs", cube.as_district_hours(cube.service_panel(series), zones)
+    inputs = f"{root}/borough_inputs"
+    hours = cube.as_district_hours(cube.service_panel(series), zones)
     stores.write(statutory_dates(spark, PANEL_YEARS.with_look_ahead(DAY)), table_path(inputs, "holiday_dates"))
     return stores.save(hours, table_path(inputs, "district_hours"), order=["district_id", "timestamp_hour"])
 
@@ -229,7 +233,8 @@ def zone_heatmap_build(
 
     Writes the counts as CSV to `heatmap_counts`.
     """
-    period, path = Period(first_date, last_date), f"{output_folder(spark, output_dir)}/heatmap_counts"
+    period = Period(first_date, last_date)
+    path = f"{output_folder(spark, output_dir)}/heatmap_counts"
     stores.write_csv(cube.zone_demand(read_trips(spark, data_dir, period)), path, ["timestamp_hour", "pulocationid"])
     demand = stores.load_csv(spark, path, ZONE_DEMAND)
     return cube.heatmap_grid(demand, read_table(spark, data_dir, "zone_shapes"), period)

@@ -114,8 +114,10 @@ def model_registry_rescore(
     Writes the registry `ridge_runs`. `reloaded_rmse` shows that a stored model is the one logged.
     """
     registry = RunRegistry(spark, f"{output_folder(spark, output_dir)}/ridge_runs")
-    keys, matrix = list(DISTRICT), read_total_matrix(spark, data_dir, split)
-    moments, run = pin(partial_moments(matrix.train.rows, keys)), [*keys, "run_name"]
+    keys = list(DISTRICT)
+    matrix = read_total_matrix(spark, data_dir, split)
+    moments = pin(partial_moments(matrix.train.rows, keys))
+    run = [*keys, "run_name"]
     penalties = {f"ridge_{alpha:.12g}": float(alpha) for alpha in alphas}
     fits = {name: ridge.solve_ridge(moments, keys, alpha) for name, alpha in penalties.items()}
     models = pin(union_all(fit.withColumn("run_name", F.lit(name)) for name, fit in fits.items()))
@@ -148,12 +150,14 @@ def additive_forecast(spark: SparkSession, data_dir: str, *, split: Split = DAY_
     The model learns from all earlier history. A district that has a row in the optional table
     `additive_settings` is fitted with the penalties saved there.
     """
-    series, saved = read_totals(spark, data_dir), read_additive_settings(spark, data_dir)
+    series = read_totals(spark, data_dir)
+    saved = read_additive_settings(spark, data_dir)
     return additive.forecast_additive(series, split.test, saved).drop("dataset")
 
 
 def _recent_additive(spark: SparkSession, data_dir: str, split: Split) -> DataFrame:
-    series, saved = read_totals(spark, data_dir), read_additive_settings(spark, data_dir)
+    series = read_totals(spark, data_dir)
+    saved = read_additive_settings(spark, data_dir)
     return additive.forecast_additive(series, split.test, saved, since=split.validation.first)
 
 
@@ -171,7 +175,8 @@ def additive_garch_forecast(
     Unlike their plain mean, that gives little weight to turbulent hours such as outages. All orders
     that add up to `max_terms` at most are tried. A district without a model is not shifted.
     """
-    keys, orders = list(DISTRICT), [(p, q) for p in range(1, max_terms) for q in range(1, max_terms - p + 1)]
+    keys = list(DISTRICT)
+    orders = [(p, q) for p in range(1, max_terms) for q in range(1, max_terms - p + 1)]
     forecasts = pin(_recent_additive(spark, data_dir, split))
     errors = spread(with_residual(forecasts), *keys, tasks_per_core=HEAVY_WORK)
     return (

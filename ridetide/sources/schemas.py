@@ -115,6 +115,8 @@ def conform(df: DataFrame, schema: Schema, source: str) -> DataFrame:
 
     Ids that were stored as floating-point numbers use NaN for a missing value, which becomes null.
     """
+    if df.dtypes == list(schema.items()):
+        return df
     found = {name.lower(): (name, kind) for name, kind in df.dtypes}
     require_columns(found, schema, source)
 

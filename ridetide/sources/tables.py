@@ -34,6 +34,7 @@ def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_bat
 
     By default Spark would skip a file that is moved in more than a week after it was written.
     """
-    path, options = table_path(landing_dir, name), {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    path = table_path(landing_dir, name)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**options)
     return reader.parquet(path, pathGlobFilter=DATA_FILES, recursiveFileLookup=True)

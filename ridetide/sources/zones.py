@@ -28,11 +28,13 @@ class Zones:
     @classmethod
     def checked(cls, rows: DataFrame) -> "Zones":
         """Measure a lookup, and refuse it if an id is null or repeated."""
-        row_bytes = F.octet_length(F.to_json(F.struct("*")))
-        ids = rows.groupBy("locationid").agg(F.count("*").alias("copies"), F.sum(row_bytes).alias("bytes"))
-        nulls, repeated, size_bytes = ids.agg(
-            F.count_if(F.isnull("locationid")), F.min(F.when(F.col("copies") > 1, F.col("locationid"))), F.sum("bytes")
-        ).first()
+        nulls, repeated, size_bytes = (
+            rows.selectExpr("locationid", "octet_length(to_json(struct(*))) AS bytes")
+            .groupBy("locationid")
+            .agg(F.expr("count(*) AS copies"), F.expr("sum(bytes) AS bytes"))
+            .selectExpr("count_if(locationid IS NULL)", "min(if(copies > 1, locationid, NULL))", "sum(bytes)")
+            .first()
+        )
         if nulls:
             raise SchemaError("The zone lookup has a null locationid")
         if repeated is not None:

@@ -113,7 +113,8 @@ def keep_sliding_zone_demand(
     """
     if not 0 < slide_minutes * slides_per_window <= 60 * DAY:
         raise ValueError("A window must last between a minute and a day")
-    slide, length = f"{slide_minutes} minutes", f"{slide_minutes * slides_per_window} minutes"
+    slide = f"{slide_minutes} minutes"
+    length = f"{slide_minutes * slides_per_window} minutes"
 
     def summarise(batch: DataFrame) -> DataFrame:
         earliest_start = F.expr(f"slide + INTERVAL {slide} - INTERVAL {length}")

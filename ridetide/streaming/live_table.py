@@ -46,7 +46,7 @@ class LiveTable:
         spark, journal = batch.sparkSession, f"{self.root}/journal"
         partials = self.summarise(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         schema = dict(partials.dtypes)
-        stores.write(partials, journal, [self.folder, "batch_id"])
+        stores.write(partials, journal, [self.folder, "batch_id"], clustered=True)
         written = stores.load(spark, journal, schema, f"{self.folder}=*/batch_id={batch_id}").inputFiles()
         touched = _folders(self.folder, (re.search(r"=([^/]*)/batch_id=\d+/[^/]*$", file)[1] for file in written))
         if touched:

@@ -54,7 +54,8 @@ def train_and_test(data_dir: str, sql: str = TOTAL_FEATURES_BUILD) -> dict[tuple
 def ridge(train: pd.DataFrame, unseen: np.ndarray, alpha: float) -> np.ndarray:
     """Ridge regression as ordinary least squares with one extra row per penalised coefficient."""
     x, y = features(train), train.y.to_numpy(float)
-    mean, scale = x.mean(axis=0), np.where(np.ptp(x, axis=0) > 0, x.std(axis=0), 1)
+    mean = x.mean(axis=0)
+    scale = np.where(np.ptp(x, axis=0) > 0, x.std(axis=0), 1)
     design = np.vstack([(x - mean) / scale, np.sqrt(alpha) * np.eye(len(mean))])
     coefficients = np.linalg.lstsq(design, np.append(y - y.mean(), np.zeros(len(mean))))[0]
     return y.mean() + (unseen - mean) / scale @ coefficients

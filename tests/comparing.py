@@ -47,7 +47,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
-        left, right = actual[name].combine_chunks(), expected[name].combine_chunks()
+        left = actual[name].combine_chunks()
+        right = expected[name].combine_chunks()
         if pa.types.is_list(left.type):
             assert pc.list_value_length(left).to_pylist() == pc.list_value_length(right).to_pylist(), name
             left, right = left.flatten(), right.flatten()

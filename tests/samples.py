@@ -196,7 +196,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         2023: {"May": ["green"]},
     }
     pages = [index_page(listed, host) for host in ("a.example", "b.example", "a.example")] + [None, "<h1>Busy</h1>"]
-    first_reissue, second_reissue = datetime(2024, 9, 1), datetime(2024, 10, 1)
+    first_reissue = datetime(2024, 9, 1)
+    second_reissue = datetime(2024, 10, 1)
     return {
         **{f"{feed}_trips": _awkward_trips(feed, source) for feed in FEEDS},
         "yellow_reissues": [

@@ -18,7 +18,8 @@ from tests import samples
 from tests.comparing import assert_same_rows, data_files, values
 from tests.samples import trip
 
-YELLOW, FOR_HIRE = "Yellow Taxi Trip Records", "For-Hire Vehicle Trip Records"
+YELLOW = "Yellow Taxi Trip Records"
+FOR_HIRE = "For-Hire Vehicle Trip Records"
 
 
 @pytest.fixture(scope="module")
@@ -148,13 +149,15 @@ def test_an_interrupted_ingest_resumes_where_it_stopped(spark, trips_dir, tmp_pa
     assert data_files(tmp_path / "monthly_cubes/file_year=2023") == finished
     assert_same_rows(store.monthly(), od_cube(accepted_trips(feeds), zones))
 
-    complete, progress = data_files(tmp_path / "monthly_cubes"), values(store.progress())
+    complete = data_files(tmp_path / "monthly_cubes")
+    progress = values(store.progress())
     store.resume(feeds, zones)
     assert (data_files(tmp_path / "monthly_cubes"), values(store.progress())) == (complete, progress)
 
 
 def test_the_newest_issue_wins_in_any_order(spark, trips_dir, tmp_path):
-    store, (_, zones) = CubeStore(spark, str(tmp_path)), read_feeds_and_zones(spark, trips_dir)
+    store = CubeStore(spark, str(tmp_path))
+    _, zones = read_feeds_and_zones(spark, trips_dir)
     cube = ingest.od_cube_reissue_upsert(spark, trips_dir, tmp_path)
     assert values(cube, "file_month", "total_amount") == [(1, 2), (6, 10)]
 

@@ -28,13 +28,16 @@ WEEK_AGO = DAY_AHEAD_LONG.names.index("lag_168")
 
 def garch_likelihood(errors: np.ndarray, mu, omega, alphas, betas) -> tuple:
     """The log-likelihood and the next variance. Each parameter may be an array of rivals."""
-    shocks, variances, likelihood = [errors.var()] * len(alphas), [errors.var()] * len(betas), 0.0
+    shocks = [errors.var()] * len(alphas)
+    variances = [errors.var()] * len(betas)
+    likelihood = 0.0
     for error in [*errors, None]:
         variance = omega + sum(a * s for a, s in zip(alphas, shocks)) + sum(b * v for b, v in zip(betas, variances))
         if error is None:
             return likelihood, variance
         likelihood = likelihood - (np.log(2 * np.pi * variance) + (error - mu) ** 2 / variance) / 2
-        shocks, variances = [(error - mu) ** 2, *shocks[:-1]], [variance, *variances[:-1]]
+        shocks = [(error - mu) ** 2, *shocks[:-1]]
+        variances = [variance, *variances[:-1]]
 
 
 def test_ridge_per_service(spark, data_dir):
@@ -54,10 +57,13 @@ def test_ridge_does_not_depend_on_how_rows_are_partitioned(spark, awkward_dir):
 
 def test_ridge_penalty_search(spark, data_dir, tmp_path):
     found = by_series(linear.ridge_alpha_search(spark, data_dir, tmp_path).toPandas().sort_values("trial"))
-    expected, saved = brute_force.train_and_test(data_dir), by_series(pd.read_parquet(tmp_path / "ridge_models"))
+    expected = brute_force.train_and_test(data_dir)
+    saved = by_series(pd.read_parquet(tmp_path / "ridge_models"))
     assert found.keys() == expected.keys() == saved.keys()
     for key, (train, test) in expected.items():
-        trials, (fitted, july), best = found[key].set_index("trial"), brute_force.divide(train, "2024-07-01"), 59
+        trials = found[key].set_index("trial")
+        fitted, july = brute_force.divide(train, "2024-07-01")
+        best = 59
         assert_close(trials.alpha, np.logspace(-5, 5, 100))
         assert trials.validation_rmse.isna().all() == fitted.empty
         if len(fitted):
@@ -78,7 +84,8 @@ def test_rolling_backtest(spark, data_dir):
             train, later = brute_force.divide(rows, month.start_time)
             test = later[later.timestamp_hour <= month.end_time]
             if len(train) and len(test):
-                yhat, naive = brute_force.ridge(train, features(test), 10), features(test)[:, WEEK_AGO]
+                yhat = brute_force.ridge(train, features(test), 10)
+                naive = features(test)[:, WEEK_AGO]
                 errors = (test.y - yhat).abs().mean(), rmse(test.y, yhat), rmse(test.y, naive)
                 expected[district, month.start_time.date()] = (len(train), len(test), *errors)
     assert sorted(row[:2] for row in found) == sorted(expected)
@@ -113,7 +120,8 @@ def test_recorded_runs_are_kept_and_can_be_scored_again(spark, awkward_dir, tmp_
         yhat = brute_force.ridge(train, features(test), run.alpha)
         assert_close(run[3:], (len(train), len(test), (test.y - yhat).abs().mean(), *[rmse(test.y, yhat)] * 2))
 
-    matrix, models = read_total_matrix(spark, awkward_dir, DAY_AHEAD_SPLIT).test, registry.models("ridge_10")
+    matrix = read_total_matrix(spark, awkward_dir, DAY_AHEAD_SPLIT).test
+    models = registry.models("ridge_10")
     rearranged = registry.inputs_for("ridge_10", matrix.with_features(sorted(matrix.feature_names)))
     assert_same_rows(ridge.predict_linear(rearranged, models), ridge.predict_linear(matrix, models))
     with pytest.raises(SchemaError, match="quarter"):
@@ -132,7 +140,8 @@ def test_incomplete_training_rows_keep_their_nulls_and_test_rows_get_zeros(spark
 def test_borough_forecast_from_raw_trips(spark, awkward_dir, tmp_path):
     sql = f"""SELECT borough, date_trunc('hour', event_time) AS hour FROM ({TRIPS})
               JOIN ({BOROUGH_ZONES}) ON locationid = pulocationid WHERE ride_type IN {SEVEN_RIDE_TYPES}"""
-    trips, hours = run_sql(sql, awkward_dir).to_pandas(), pd.date_range("2022-10-01", "2024-08-31 23:00", freq="h")
+    trips = run_sql(sql, awkward_dir).to_pandas()
+    hours = pd.date_range("2022-10-01", "2024-08-31 23:00", freq="h")
     counts = trips.query("borough == 'North End'").hour.value_counts().reindex(hours, fill_value=0)
     holidays = f"SELECT txn_date AS holiday_date FROM ({features_sql.STATUTORY_HOLIDAY_CALENDAR}) WHERE is_holiday = 1"
     as_district = samples.write_tables(
@@ -193,7 +202,8 @@ def test_additive_forecast_uses_saved_settings(spark, tmp_path):
 
 
 def test_week_ahead_autoregression(spark, data_dir):
-    found, expected = by_series(linear.arima_week_forecast(spark, data_dir).toPandas()), {}
+    found = by_series(linear.arima_week_forecast(spark, data_dir).toPandas())
+    expected = {}
     for key, y in brute_force.counts(TOTALS, data_dir, last="2024-07-31").items():
         changes = y.diff(168)["2023-01-01":].dropna().tolist()
         if len(changes) >= 168 and str(y.index[-1]) == "2024-07-31 23:00:00":

@@ -28,7 +28,8 @@ def test_error_metrics(spark, actuals, forecasts, expected):
 def test_mase_is_the_same_whether_its_scale_is_given_or_derived(spark):
     noisy = samples.seasonal_counts(900, 9, seed=1)
     series = samples.series_of(spark, "2024-01-30", line=range(900), flat=[3] * 900, noisy=noisy)
-    forecasts, keys = baseline_rows(series, Period.parse("2024-02-01..2024-02-29")), ["name", "model"]
+    forecasts = baseline_rows(series, Period.parse("2024-02-01..2024-02-29"))
+    keys = ["name", "model"]
     given = metrics.score(forecasts, keys, "mase")
     assert_same_rows(given, metrics.score(forecasts.drop("naive_error"), keys, "mase"))
     mase = {(name, model): value for name, model, value in given.collect()}

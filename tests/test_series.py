@@ -32,7 +32,8 @@ def test_gaps_of_hours_and_of_whole_days_are_filled(spark):
 
 @pytest.mark.parametrize("text", ["2024-03-23..2024-03-24", "2022-12-31..2024-08-01", "2024-08-15..2026-01-01"])
 def test_reading_only_a_period_equals_cutting_the_whole_series(spark, awkward_dir, text):
-    panel, period = read_panel(spark, awkward_dir), Period.parse(text)
+    panel = read_panel(spark, awkward_dir)
+    period = Period.parse(text)
     columns = (*DISTRICT, "timestamp_hour", "y", "is_filled")
     whole = demand_series(panel, DISTRICT).hours().where(period.contains("timestamp_hour"))
     assert_same_rows(demand_series(panel, DISTRICT, period=period).hours().select(*columns), whole.select(*columns))
@@ -41,7 +42,8 @@ def test_reading_only_a_period_equals_cutting_the_whole_series(spark, awkward_di
 @pytest.mark.parametrize("lags", [(168,), (1, 2, 3, 50, 51, 400), (-12, 0, 12)])
 def test_lags_equal_those_of_a_window(spark, lags):
     series = samples.series_of(spark, "2024-01-01 07:00", long=[1, None, *range(500)], short=[4, 2])
-    reader, period = LagReader(lags), Period.parse("2024-01-01..2024-01-19")
+    reader = LagReader(lags)
+    period = Period.parse("2024-01-01..2024-01-19")
     read = series.unroll(reader, stretch_of(period)).selectExpr("name", "timestamp_hour", *map(reader.lag, lags))
     window = in_time_order(["name"])
     by_window = series.hours().select("name", "timestamp_hour", *(F.lag("y", k).over(window) for k in lags))
@@ -68,7 +70,8 @@ def test_a_rerun_replaces_only_the_series_that_it_computes(spark, tmp_path):
 
 
 def test_merged_deliveries_equal_a_full_rebuild(spark, tmp_path):
-    features, holidays = FeatureSet((24, 48)), samples.holidays(spark)
+    features = FeatureSet((24, 48))
+    holidays = samples.holidays(spark)
     store = FeatureStore(str(tmp_path), ("name",), features, holidays)
     first = samples.hourly_rows(spark, "2024-01-20", growing=range(2000), ended=range(1900))
     second = samples.hourly_rows(spark, "2024-04-20", growing=range(400), new=range(50))

@@ -18,7 +18,9 @@ class Landing:
     """A folder in which files arrive, and the output folder of the jobs that watch it."""
 
     def __init__(self, spark, root):
-        self.spark, self.folder, self.output = spark, root / "landing", root / "output"
+        self.spark = spark
+        self.folder = root / "landing"
+        self.output = root / "output"
         for table in INPUT_TABLES:
             (self.folder / f"{table}.parquet").mkdir(parents=True)
 
