@@ -168,7 +168,7 @@ class CubeStore:
     def _begin_run(self) -> int:
         """Take the next run number, which is used up even if the run finishes no file."""
         path = f"{self.root}/runs"
-        run_number = 1 + len(stores.load(self.spark, path, {"run_number": "int"}).collect())
+        run_number = 1 + stores.load(self.spark, path, {"run_number": "int"}).count()
         stores.append(self.spark.sql(f"SELECT {run_number} AS run_number, now() AS started_at"), path)
         return run_number
 

@@ -81,7 +81,7 @@ def partial_autocorrelation(correlations: DataFrame, keys: Sequence[str]) -> Dat
 def significant_lags(series: Series, min_lag: int, max_lag: int = MAX_LAG) -> DataFrame:
     """The lags from `min_lag` on whose partial autocorrelation leaves its band, strongest first.
 
-    Series that are too short to judge every lag up to `max_lag` are left out.
+    Series that are too short to estimate every lag up to `max_lag` are left out.
     """
     correlations = correlogram(series.where(f"n_hours >= {2 * (max_lag + 1)}"), max_lag)
     lags = partial_autocorrelation(correlations, series.keys).where(f"lag_hours >= {min_lag} AND abs(pacf) > band")

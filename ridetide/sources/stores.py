@@ -8,8 +8,7 @@ import json
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ridetide.runtime import pin, run_together
@@ -43,15 +42,11 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: Schema) ->
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
-    """Read Parquet, or return None if nothing is there."""
-    try:
-        # The empty braces make the path a glob. For any other absent path, Spark logs a stack trace.
-        return reader.parquet(f"{path.rstrip('/')}{{}}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob, on any file system that Spark can reach."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    filesystem = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [match.getPath().toString() for match in filesystem.globStatus(glob) or ()]
 
 
 def load(spark: SparkSession, path: str, schema: Schema, folders: str | None = None) -> DataFrame:
@@ -59,9 +54,11 @@ def load(spark: SparkSession, path: str, schema: Schema, folders: str | None = N
 
     A table that has not been written yet is empty. Files that aren't Parquet are ignored.
     """
+    found = matching_paths(spark, f"{path}/{folders}" if folders else path)
+    if not found:
+        return empty_table(spark, schema)
     reader = spark.read.schema(ddl(schema)).options(basePath=path, pathGlobFilter=DATA_FILES)
-    stored = read_if_present(reader, f"{path}/{folders}" if folders else path)
-    return empty_table(spark, schema) if stored is None else stored.selectExpr(*(f"`{name}`" for name in schema))
+    return reader.parquet(*found).selectExpr(*(f"`{name}`" for name in schema))
 
 
 def any_of(column: str, values: Sequence) -> str:

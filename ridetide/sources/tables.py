@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.sources.schemas import INPUT_TABLES, conform, ddl
-from ridetide.sources.stores import DATA_FILES, read_if_present
+from ridetide.sources.stores import DATA_FILES, matching_paths
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,9 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """As `read_table`, but None if the table does not exist."""
-    path = table_path(data_dir, name)
-    stored = read_if_present(spark.read, path)
-    return None if stored is None else conform(stored, INPUT_TABLES[name], path)
+    return read_table(spark, data_dir, name) if matching_paths(spark, table_path(data_dir, name)) else None
 
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int) -> DataFrame:

@@ -1,11 +1,10 @@
 """Keep a stored table current from a stream, however late and in whatever order rows arrive.
 
 Trips come months late, so no watermark could ever let a state store forget a key. The state is kept
-in Parquet instead, split by time, and a batch only touches the folders that it has rows for.
+in Parquet instead, with a folder per month or year, and a batch only touches those that it has rows for.
 """
 
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,12 +21,6 @@ def drain(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], che
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _folders(column: str, values: Iterable) -> str | None:
-    """The glob of some folders, if there are any. They stand for months or years, so there are few."""
-    distinct = sorted(set(values))
-    return stores.any_of(column, distinct) if distinct else None
-
-
 @dataclass(frozen=True)
 class LiveTable:
     """A table of aggregates below `root`, with one folder per value of the column `folder`.
@@ -47,10 +40,10 @@ class LiveTable:
         partials = self.summarise(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         schema = dict(partials.dtypes)
         stores.write(partials, journal, [self.folder, "batch_id"], clustered=True)
-        written = stores.load(spark, journal, schema, f"{self.folder}=*/batch_id={batch_id}").inputFiles()
-        touched = _folders(self.folder, (re.search(r"=([^/]*)/batch_id=\d+/[^/]*$", file)[1] for file in written))
+        written = stores.matching_paths(spark, f"{journal}/{self.folder}=*/batch_id={batch_id}")
+        touched = [path.split("/")[-2].removeprefix(f"{self.folder}=") for path in written]
         if touched:
-            entries = stores.load(spark, journal, schema, touched).drop("batch_id")
+            entries = stores.load(spark, journal, schema, stores.any_of(self.folder, touched)).drop("batch_id")
             stores.write(self.combine(entries), f"{self.root}/table", [self.folder])
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -74,9 +67,9 @@ class DistinctTable:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.distinct().persist()
         try:
-            touched = _folders(self.folder, rows.agg(F.collect_set(self.folder)).first()[0])
+            touched = rows.agg(F.collect_set(self.folder)).first()[0]
             if touched:
-                earlier = self._stored(rows, touched).where(F.col("batch_id") < batch_id)
+                earlier = self._stored(rows, stores.any_of(self.folder, touched)).where(F.col("batch_id") < batch_id)
                 is_copy = [rows[name].eqNullSafe(earlier[name]) for name in rows.columns]
                 first_copies = rows.join(earlier, is_copy, "anti").withColumn("batch_id", F.lit(batch_id))
                 stores.write(first_copies, f"{self.root}/table", [self.folder, "batch_id"])
