@@ -31,14 +31,16 @@ STEM_LENGTHS = range(3, 9)
 class NoisyOr:
     """The fit sees at most `max_rows` documents, and of their stems the `max_stems` that go most with the label.
 
-    A stem needs `min_evidence`, a log-likelihood ratio, to be among them. `l1` is what a unit of weight costs
-    in log-likelihood, which drives the weights of stems that only keep bad company to 0.
+    A stem needs `min_evidence`, a log-likelihood ratio, to be among them. Each step blanks a `dropout` share of
+    the sentences of toxic documents, and the penalty `l2` spreads weight, so that a word is learned even if
+    another in the same documents would explain their labels.
     """
 
     max_rows: int = 20_000
     max_stems: int = 1_000
     min_evidence: float = 5.0
-    l1: float = 0.5
+    l2: float = 0.1
+    dropout: float = 0.2
     steps: int = 600
     learning_rate: float = 0.1
 
@@ -136,14 +138,15 @@ def _maximise_likelihood(bags: pa.Table, n_stems: int, settings: NoisyOr) -> tup
     n_plain = sizes - np.bincount(bag, minlength=len(sizes))
 
     values = np.append(np.zeros(n_stems), np.log((labels.sum() + 1e-6) / (sizes.sum() + 1)))
-    squares = np.zeros_like(values)
+    squares, random = np.zeros_like(values), np.random.default_rng(0)
     for step in range(settings.steps):
-        bias = values[-1]
-        logits = bias + np.bincount(instance, values[stem], len(bag))
+        bias, is_seen = values[-1], random.random(len(bag)) >= settings.dropout * labels[bag]
+        logits = bias + is_seen * np.bincount(instance, values[stem], len(bag))
         hazard = n_plain * np.logaddexp(0, bias) + np.bincount(bag, np.logaddexp(0, logits), len(sizes))
         pull = labels / -np.expm1(-hazard - 1e-9) - 1
         blame = pull[bag] * sigmoid(logits)
-        slope = np.append(np.bincount(stem, blame[instance], n_stems) - settings.l1, blame.sum() + pull @ n_plain * sigmoid(bias))
+        by_stem = np.bincount(stem, (is_seen * blame)[instance], n_stems) - settings.l2 * values[:-1]
+        slope = np.append(by_stem, blame.sum() + pull @ n_plain * sigmoid(bias))
         squares += (slope**2 - squares) / min(step + 1, 100)
         values += settings.learning_rate * (1 - step / settings.steps) * slope / (np.sqrt(squares) + 1e-9)
         values[:-1] = np.maximum(values[:-1], 0)
