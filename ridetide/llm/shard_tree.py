@@ -69,13 +69,13 @@ def _split(nodes: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFra
         hypergeometric("urn.population", "quota", "urn.draws", f"{seed}, low, high, size(urn.taken)"),
         "named_struct('population', urn.population - quota, 'draws', urn.draws - drawn, 'taken', urn.taken || array(drawn))",
     )
-    children = evaluated_once(nodes, taken=f"aggregate(quotas, {urn}, (urn, quota) -> {step}).taken").selectExpr(
-        f"""stack(2,
-            low, {middle}, firsts, taken,
-            {middle}, high, zip_with(firsts, taken, (a, b) -> a + b), zip_with(quotas, taken, (a, b) -> a - b)
-        ) AS (low, high, firsts, quotas)"""
+    left = f"struct(low, {middle} AS high, firsts, taken AS quotas)"
+    right = (
+        f"struct({middle} AS low, high, zip_with(firsts, taken, (a, b) -> a + b) AS firsts,"
+        " zip_with(quotas, taken, (a, b) -> a - b) AS quotas)"
     )
-    return children.where("low < high")
+    drawn = evaluated_once(nodes, taken=f"aggregate(quotas, {urn}, (urn, quota) -> {step}).taken")
+    return drawn.selectExpr(f"inline(array({left}, {right}))").where("low < high")
 
 
 def deal_blocks(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
