@@ -82,6 +82,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
 class Page:
     """A page's `elements`, parents first, and its `blocks` outside furniture, both in page order.
 
+    `headline` is the first `h1` element within an article, if there is one.
+
     Any text is a page: unclosed and stray tags are repaired much as browsers do, at any depth.
     """
 
@@ -158,7 +160,8 @@ class Page:
         in_article = {None: False}
         for element in self.elements.values():
             in_article[element] = in_article[element.parent] or element.tag in ("article", "main")
-        spared = next((element for element in self.elements.values() if element.tag == "h1" and in_article[element]), None)
+        headlines = (element for element in self.elements.values() if element.tag == "h1" and in_article[element])
+        self.headline = spared = next(headlines, None)
         while spared:
             spared.is_marked, spared = False, spared.parent
         for element in self.elements.values():

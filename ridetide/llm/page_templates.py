@@ -142,7 +142,7 @@ def _main_region(page: Page, slots: list[Block], template: Mapping[int, float |
 def main_text(source: str, template: Mapping[int, float | None]) -> str:
     """The slots of a page that lie in its main region, after the last headline before them if they have none."""
     page = Page(source)
-    slots = [block for block in page.blocks if block.token not in template]
+    slots = [block for block in page.blocks if block.token not in template or block.holder is page.headline]
     if not slots:
         return ""
     region, is_inside = _main_region(page, slots, template), {None: False}
