@@ -12,7 +12,7 @@ from ridetide.llm.corpus import read_corpus, spare_name
 from ridetide.llm.mixing import Mix
 from ridetide.llm.pii import redact_personal_data
 from ridetide.llm.quality_classifier import fit_quality_model, with_quality_score
-from ridetide.llm.queries import QUALITY_THRESHOLD, training_labels, with_round_trip
+from ridetide.llm.queries import QUALITY_THRESHOLD, round_trip, training_labels
 from ridetide.llm.simhash import drop_near_duplicates
 from ridetide.runtime import output_folder
 
@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row's `doc_id` and `token_ids`, with digests of the round trip. A null text has no tokens."""
-    return with_round_trip(docs)
+    return round_trip(docs, "token_ids")
 
 
 STAGES = [

@@ -24,11 +24,11 @@ def text_of(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or lists into runs of whole rows with about `SLICE_SIZE` bytes or elements each."""
+def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Cut texts or lists into runs of whole rows with about `size` bytes or elements each."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     sizes = measure(values).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_SIZE)) + 1
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]))
 
 
@@ -37,7 +37,9 @@ def lists_of(values: Any, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 
 
-def with_computed(df: DataFrame, compute: Callable[..., Mapping[str, Any]], columns: str, *inputs: Column) -> DataFrame:
+def with_computed(
+    df: DataFrame, compute: Callable[..., Mapping], columns: str, *inputs: Column, slice_size: int = SLICE_SIZE
+) -> DataFrame:
     """Add the `columns`, given as DDL, that `compute` returns by name for slices of the `inputs`.
 
     Only the inputs travel to Python, and the first decides where slices are cut. A column of `df`
@@ -49,12 +51,15 @@ def with_computed(df: DataFrame, compute: Callable[..., Mapping[str, Any]], colu
     def as_struct(result: Mapping[str, Any]) -> pa.StructArray:
         return pa.StructArray.from_arrays([pa.array(result[field.name], field.type) for field in fields], fields=fields)
 
-    def by_slice(*arrays: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_struct(compute(*(array[rows] for array in arrays))) for rows in slices(arrays[0])])
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for rows in slices(batch.field(0), slice_size):
+                yield as_struct(compute(*batch[rows].flatten()))
 
     # Behind a generator the call is made once, however many filters and projections read its result.
     result = spare_name("result")
-    computed = df.withColumn(result, F.explode(F.array(F.arrow_udf(by_slice, schema)(*inputs))))
+    arguments = F.struct(*(value.alias(f"input_{number}") for number, value in enumerate(inputs)))
+    computed = df.withColumn(result, F.explode(F.array(F.arrow_udf(by_slice, schema)(arguments))))
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 

@@ -5,23 +5,20 @@ and whole, however long. Other columns pass through, null or not, except that a
 one of its name. An empty table stays empty.
 """
 
-import struct
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetide.llm.batches import lists_of, share, slices, text_of, with_computed
+from ridetide.llm.batches import share, text_of, with_computed
+from ridetide.llm.prefix_tables import Encoder
 from ridetide.llm.vocabulary import Vocabulary
 
-# A worker remembers this many pieces of up to this many characters, which takes some 100 MB.
-REMEMBERED_PIECES = 600_000
-REMEMBERED_LENGTH = 32
+# Larger slices than usual, since the more text a slice has, the more of its prefixes are shared.
+ENCODED_AT_ONCE = 4 << 20
 
 # How many pieces before an edit the split pattern may cut differently afterwards, as in `'r` + `e`.
 LOOK_AHEAD_PIECES = 3
@@ -29,58 +26,10 @@ LOOK_AHEAD_PIECES = 3
 # A piece of text, and the last token of each prefix of its bytes.
 Piece = tuple[str, Sequence[int]]
 
-_LEAD_BYTES_OF_WIDE_SPACES = np.array([0xC2, 0xE1, 0xE2, 0xE3], np.uint8)
-
+_OUTPUTS = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
 _EDITABLE = "text string, token_ids array<int>, pieces array<struct<text: string, last_tokens: array<int>>>"
 
 
-def _chunks(texts: pa.Array) -> pa.ListArray:
-    """Cut texts at those places where the split pattern always cuts, so that most chunks are one piece.
-
-    They are the end of a run of ASCII letters before another ASCII character, and the place before a
-    space that is followed by something other than white space.
-    """
-    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
-    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    is_visible = (data > 0x20) & ~np.isin(data, _LEAD_BYTES_OF_WIDE_SPACES, kind="sort")
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[bounds - bounds[0]] = True
-    is_cut[:-2] |= (data[:-1] == 0x20) & is_visible[1:] & ~is_cut[1:-1]
-    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return lists_of(chunks, np.diff(np.searchsorted(cuts, bounds - bounds[0])))
-
-
-class _Encoder(dict):
-    """The ids of each chunk of text as little-endian 32-bit integers, worked out when first asked for."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-
-    def __missing__(self, chunk: str) -> bytes:
-        pieces = self.vocabulary.splitter.findall(chunk, concurrent=False)
-        if len(pieces) > 1:
-            return b"".join(map(self.__getitem__, pieces))
-        piece = chunk.encode()
-        ids = self.vocabulary.read_back(piece, self.vocabulary.last_tokens(piece))
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        if len(chunk) <= REMEMBERED_LENGTH:
-            self[chunk] = packed
-        return packed
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of texts, none of which is null. Each distinct chunk is looked up once."""
-        chunks = _chunks(texts.cast(pa.string()))
-        distinct = chunks.values.dictionary_encode()
-        packed = pa.array(list(map(self.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
-        by_text = pc.binary_join(pa.ListArray.from_arrays(chunks.offsets, packed.take(distinct.indices)), b"").to_pylist()
-        return lists_of(np.frombuffer(b"".join(by_text), "<i4"), [len(ids) // 4 for ids in by_text])
-
-
 def edit_pieces(vocabulary: Vocabulary, pieces: Sequence[Piece], start: int, end: int, inserted: str) -> list[Piece]:
     """The pieces after replacing the code points from `start` up to `end`, both clipped to the text.
 
@@ -113,44 +62,38 @@ def _editable_columns(vocabulary: Vocabulary, rows: list[list[Piece]]) -> dict[s
     }
 
 
-def packed_ids(ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the layout of a training file."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        packed = (row.values.to_numpy().astype("<u4").tobytes() if row.is_valid else None for row in lists)
-        return pa.array(packed, pa.binary())
-
-    return F.arrow_udf(pack, "binary")(ids)
-
-
 class BytePairCodec:
     """A vocabulary that the workers of a session share. No text is read as a special token."""
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
-        self._encoder = share(spark, _Encoder(vocabulary))
-        self._spellings = pa.array(map(vocabulary.tokens.get, range(max(vocabulary.tokens) + 1)), pa.binary())
+        self._encoder = share(spark, Encoder(vocabulary))
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Add `token_ids`, the encoding of `text`. A null or empty text has no tokens."""
-        encoder = self._encoder
-        return with_computed(
-            docs, lambda texts: {"token_ids": encoder.value.encode(texts)}, "token_ids array<int>", text_of()
-        )
+    def encode(self, docs: DataFrame, outputs: Sequence[str] = ("token_ids",)) -> DataFrame:
+        """Encode `text`, of which null and empty have no tokens, and add the `outputs`, all in one pass.
 
-    def decoded(self, ids: Column) -> Column:
-        """The bytes that token ids stand for; null if the list is null, or has a null or unknown id."""
-        spellings = self._spellings
+        - `token_ids`: the ids.
+        - `packed_ids`: the ids as little-endian unsigned 32-bit integers, the layout of a training file.
+        - `decoded`: the bytes that the ids decode to.
+        """
+        encoder = self._encoder
 
-        def spell(lists: pa.ListArray) -> pa.Array:
-            flat = lists.flatten().fill_null(-1).to_numpy()
-            tokens = spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(spellings))))
-            joined = pc.binary_join(lists_of(tokens, lists.value_lengths().fill_null(0).to_numpy()), b"")
-            return pc.if_else(lists.is_valid(), joined, None)
+        def encode(texts: pa.Array) -> dict:
+            ids = encoder.value.encode(texts)
+            return {
+                "token_ids": ids,
+                "packed_ids": "packed_ids" in outputs and [row.values.to_numpy().astype("<u4").tobytes() for row in ids],
+                "decoded": "decoded" in outputs and encoder.value.decode(ids),
+            }
 
-        def decode(lists: pa.Array) -> pa.Array:
-            return pa.concat_arrays([spell(lists[rows]) for rows in slices(lists)])
+        columns = ", ".join(f"{name} {_OUTPUTS[name]}" for name in outputs)
+        return with_computed(docs, encode, columns, text_of(), slice_size=ENCODED_AT_ONCE)
 
-        return F.arrow_udf(decode, "binary")(ids)
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Add `decoded`, the bytes that `token_ids` stand for; null if they are null, or one is null or unknown."""
+        encoder = self._encoder
+        return with_computed(
+            encoded, lambda ids: {"decoded": encoder.value.decode(ids)}, "decoded binary", F.col("token_ids")
+        )
 
     def encode_for_editing(self, docs: DataFrame) -> DataFrame:
         """As `encode`, but also add `pieces`, the prefix tables that `edit` needs. A null text becomes empty."""

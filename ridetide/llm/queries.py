@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetide.llm.byte_pairs import BytePairCodec, packed_ids
+from ridetide.llm.byte_pairs import BytePairCodec
 from ridetide.llm.corpus import read_corpus
 from ridetide.llm.licenses import with_licenses
 from ridetide.llm.mixing import Mix
@@ -54,21 +54,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance", "peer_group")
 
 
-def with_round_trip(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """Each row's `token_ids`, with their number and the digests of the ids and of what they decode to."""
-    codec, ids = BytePairCodec(docs.sparkSession, Vocabulary.load(rank_file)), F.col("token_ids")
-    return codec.encode(docs).select(
+def round_trip(docs: DataFrame, *kept: str, rank_file: str | None = None) -> DataFrame:
+    """Each row's number of tokens, digests of its ids and of what they decode to, and the `kept` outputs."""
+    codec = BytePairCodec(docs.sparkSession, Vocabulary.load(rank_file))
+    return codec.encode(docs, ("packed_ids", "decoded", *kept)).selectExpr(
         "doc_id",
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids(ids), 256).alias("ids_sha256"),
-        F.sha2(codec.decoded(ids), 256).alias("decoded_sha256"),
-        ids,
+        "length(packed_ids) div 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        *kept,
     )
 
 
 def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests by which its ids and their decoding can be verified."""
-    return with_round_trip(read_corpus(spark, data_dir, "documents"), rank_file).drop("token_ids")
+    return round_trip(read_corpus(spark, data_dir, "documents"), rank_file=rank_file)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

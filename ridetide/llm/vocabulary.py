@@ -9,7 +9,7 @@ backwards from any place to give the encoding up to there.
 import base64
 import math
 import os
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,11 +20,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-REMEMBERED_PAIRS = 300_000
-
-# Numbers a pair of tokens. It exceeds every rank, and is odd so that the numbers hash evenly.
-_PAIR_BASE = 2_654_435_761
-
 
 def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int] | None:
     """The two tokens from which merging by rank builds `token`, or None if it never does."""
@@ -39,18 +34,6 @@ def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int] | N
     return ranks[parts[0]], ranks[parts[1]]
 
 
-class Memo(dict):
-    """Remembers the results of a function, and starts afresh when it holds `limit` of them."""
-
-    def __init__(self, function: Callable, limit: int):
-        self.function, self.limit = function, limit
-
-    def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        return self.setdefault(key, self.function(key))
-
-
 class Vocabulary:
     """Tokens with their ranks, which are both their ids and the order of the merges."""
 
@@ -62,7 +45,6 @@ class Vocabulary:
         self.halves = {rank: _last_merge(token, ranks) for token, rank in ranks.items() if len(token) > 1}
         self.reachable = {token: rank for token, rank in ranks.items() if len(token) == 1 or self.halves.get(rank)}
         self.splitter = regex.compile(SPLIT_PATTERN)
-        self._verdicts = Memo(lambda pair: self.may_follow(*divmod(pair, _PAIR_BASE)), REMEMBERED_PAIRS)
 
     @classmethod
     def load(cls, rank_file: str | None = None) -> "Vocabulary":
@@ -88,19 +70,14 @@ class Vocabulary:
         return False
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
-        """The last token of each prefix of `piece`, going on from those of the first prefixes, if `known`.
-
-        A last token most often starts where the one before did or later, so those places are tried first.
-        """
-        table, reachable, verdicts, start = list(known), self.reachable, self._verdicts, len(known)
+        """The last token of each prefix of `piece`, going on from those of the first prefixes, if `known`."""
+        table = list(known)
         for end in range(len(table) + 1, len(piece) + 1):
-            likeliest = start
-            while True:
-                token = reachable.get(piece[start:end])
-                if token is not None and (not start or verdicts[table[start - 1] * _PAIR_BASE + token]):
+            for start in reversed(range(end)):
+                token = self.reachable.get(piece[start:end])
+                if token is not None and (not start or self.may_follow(table[start - 1], token)):
+                    table.append(token)
                     break
-                start = start + 1 if likeliest <= start < end - 1 else min(start, likeliest) - 1
-            table.append(token)
         return table
 
     def read_back(self, piece: bytes, table: Sequence[int]) -> list[int]:
