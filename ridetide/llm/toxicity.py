@@ -1,7 +1,8 @@
 """Score toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
 A sentence's chance is logistic in the stems of its words, and a document's is their noisy-or,
-`1 - prod(1 - chance)`. Only documents have labels; the fit works out which sentences are to blame.
+`1 - (1 - leak) * prod(1 - chance)`. Only documents have labels; the fit works out which sentences are to
+blame. The leak takes the labels that no word explains, which would otherwise make every long text suspect.
 
 Spark counts the stems of a bounded sample and keeps those that go with the label. The fit then needs
 only the sentences that have such a stem, and the number of the others. Scoring is one pass without a shuffle.
@@ -33,14 +34,16 @@ class NoisyOr:
 
     A stem needs `min_evidence`, a log-likelihood ratio, to be among them. Each step blanks a `dropout` share of
     the sentences of toxic documents, and the penalty `l2` spreads weight, so that a word is learned even if
-    another in the same documents would explain their labels.
+    another in the same documents would explain their labels. As a prior, `harmless_sentences` without any
+    suspect stem count as seen in clean documents, so that few labels leave no doubt on length alone.
     """
 
     max_rows: int = 20_000
     max_stems: int = 1_000
     min_evidence: float = 5.0
-    l2: float = 0.1
-    dropout: float = 0.2
+    l2: float = 0.05
+    harmless_sentences: int = 50_000
+    dropout: float = 0.3
     steps: int = 600
     learning_rate: float = 0.1
 
@@ -83,11 +86,17 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a sentence are `bias`, plus a stem's weight for each of its uses."""
+    """The log-odds of a sentence are `bias`, plus a stem's weight for each of its uses. `leak` is log-odds too."""
 
     stems: pa.Array
     weights: np.ndarray
     bias: float
+    leak: float
+
+
+def _hazard(logits: np.ndarray) -> np.ndarray:
+    """`-log(1 - chance)`, which adds up under noisy-or."""
+    return np.logaddexp(0, logits)
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +121,7 @@ def _suspect_stems(examples: DataFrame, settings: NoisyOr) -> pa.Array:
         F.when(seen > 0, seen * F.log(seen / F.col("docs") / share)).otherwise(0)
         for seen, share in ((toxic, usual), (clean, 1 - usual))
     )
-    suspects = totals.where((toxic > clean) & (toxic > usual * F.col("docs")) & (evidence >= settings.min_evidence))
+    suspects = totals.where((toxic > usual * F.col("docs")) & (evidence >= settings.min_evidence))
     return suspects.orderBy(evidence.desc(), "stem").limit(settings.max_stems).toArrow()["stem"].combine_chunks()
 
 
@@ -129,28 +138,30 @@ def _bags(stems: pa.Array, texts: pa.Array) -> dict:
     }
 
 
-def _maximise_likelihood(bags: pa.Table, n_stems: int, settings: NoisyOr) -> tuple[np.ndarray, float]:
-    """Climb the penalised likelihood of the labels in steps scaled as by RMSProp. No weight goes below 0."""
+def _maximise_likelihood(bags: pa.Table, n_stems: int, settings: NoisyOr) -> np.ndarray:
+    """The weights, none below 0, then the bias and the leak, from climbing the penalised likelihood by RMSProp."""
     labels, sizes = bags["label"].to_numpy(), bags["n_sentences"].to_numpy()
     stem, sentence = (pc.list_flatten(bags[name]).to_numpy() for name in ("stems", "sentences"))
     keys, instance = np.unique(pc.list_parent_indices(bags["stems"]).to_numpy() << 32 | sentence, return_inverse=True)
     bag = keys >> 32
     n_plain = sizes - np.bincount(bag, minlength=len(sizes))
 
-    values = np.append(np.zeros(n_stems), np.log((labels.sum() + 1e-6) / (sizes.sum() + 1)))
+    values = np.append(np.zeros(n_stems), np.log((labels.sum() + 1e-6) / np.add([sizes.sum(), len(sizes)], 1)))
     squares, random = np.zeros_like(values), np.random.default_rng(0)
     for step in range(settings.steps):
-        bias, is_seen = values[-1], random.random(len(bag)) >= settings.dropout * labels[bag]
-        logits = bias + is_seen * np.bincount(instance, values[stem], len(bag))
-        hazard = n_plain * np.logaddexp(0, bias) + np.bincount(bag, np.logaddexp(0, logits), len(sizes))
+        weights, (bias, leak) = values[:-2], values[-2:]
+        is_seen = random.random(len(bag)) >= settings.dropout * labels[bag]
+        logits = bias + is_seen * np.bincount(instance, weights[stem], len(bag))
+        hazard = _hazard(leak) + n_plain * _hazard(bias) + np.bincount(bag, _hazard(logits), len(sizes))
         pull = labels / -np.expm1(-hazard - 1e-9) - 1
         blame = pull[bag] * sigmoid(logits)
-        by_stem = np.bincount(stem, (is_seen * blame)[instance], n_stems) - settings.l2 * values[:-1]
-        slope = np.append(by_stem, blame.sum() + pull @ n_plain * sigmoid(bias))
+        by_stem = np.bincount(stem, (is_seen * blame)[instance], n_stems) - settings.l2 * weights
+        by_bias = blame.sum() + (pull @ n_plain - settings.harmless_sentences) * sigmoid(bias)
+        slope = np.append(by_stem, [by_bias, pull.sum() * sigmoid(leak)])
         squares += (slope**2 - squares) / min(step + 1, 100)
         values += settings.learning_rate * (1 - step / settings.steps) * slope / (np.sqrt(squares) + 1e-9)
-        values[:-1] = np.maximum(values[:-1], 0)
-    return values[:-1], float(values[-1])
+        np.maximum(weights, 0, out=weights)
+    return values
 
 
 def fit_toxicity_model(
@@ -166,15 +177,15 @@ def fit_toxicity_model(
     columns = "n_sentences bigint, sentences array<int>, stems array<int>"
     bags = with_computed(examples, partial(_bags, stems), columns, F.col("text"))
     drawn = bags.withColumn("text", F.xxhash64("text", "label")).orderBy("text").limit(settings.max_rows)
-    weights, bias = _maximise_likelihood(drawn.toArrow().combine_chunks(), len(stems), settings)
-    return ToxicityModel(stems.filter(weights > 0), weights[weights > 0], bias)
+    weights, (bias, leak) = np.split(_maximise_likelihood(drawn.toArrow().combine_chunks(), len(stems), settings), [-2])
+    return ToxicityModel(stems.filter(weights > 0), weights[weights > 0], bias, leak)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.1) -> DataFrame:
     """Add `score`, the chance that the whole `text` is toxic, and its `offending_sentences`.
 
     These are the `start`, exclusive `end` and `score` of each sentence that reaches `min_sentence_score`,
-    in code points. A null or blank text has no sentences and scores 0. Repeated rows score alike. Other
+    in code points. A null or blank text has no sentences and scores the leak. Repeated rows score alike. Other
     columns pass through, null or not, except that a new column replaces one of its name. An empty table
     stays empty.
     """
@@ -187,7 +198,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: flo
         offending = np.flatnonzero(chances >= min_sentence_score)
         findings = pa.StructArray.from_arrays([*sentences.spans(offending), chances[offending]], ["start", "end", "score"])
         return {
-            "score": 1 - np.exp(-np.bincount(sentences.owner, np.logaddexp(0, logits), len(texts))),
+            "score": -np.expm1(-_hazard(model.leak) - np.bincount(sentences.owner, _hazard(logits), len(texts))),
             "offending_sentences": lists_of(findings, np.bincount(sentences.owner[offending], minlength=len(texts))),
         }
 
