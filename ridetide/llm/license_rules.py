@@ -53,6 +53,9 @@ _NAMED = {
 
 _FREE_SOFTWARE = "You can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation"
 
+# Every wording, however it is phrased, contains one of these. Other sentences need no closer look.
+KEYWORDS = ("licen", "under", "subject", "right", "warrant", "public", "endorse")
+
 # The wordings of each known sentence, by its identifier. A semicolon ends a sentence too.
 SENTENCES: dict[str, list[str]] = {
     **{f"under:{spdx}": [f"Licensed under {name}" for name in (spdx, *names)] for spdx, (_, names) in _NAMED.items()},

@@ -1,9 +1,10 @@
 """Recognise licences by their sentences (German, Manabe and Inoue, 2010), in Spark SQL alone.
 
-A text is cut into sentences, each is normalised and looked up among the known ones, and the sequence
-of their identifiers is matched against ordered rules. It is a single projection, without a shuffle.
+A text is cut into sentences. Each one that has a legal keyword is normalised and looked up among the known
+ones, and the sequence of their identifiers is matched against ordered rules. It is one pass, without a shuffle.
 """
 
+import operator
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.llm.corpus import spare_name
-from ridetide.llm.license_rules import RULES, SENTENCES, Rule
+from ridetide.llm.license_rules import KEYWORDS, RULES, SENTENCES, Rule
 
 UNKNOWN = "?"
 
@@ -46,7 +47,7 @@ def _rewritten(text: Column, rewrites: Sequence[tuple[str, str]]) -> Column:
 
 
 def _sentences(text: Column) -> Column:
-    return F.split(_rewritten(F.lower(text), _NORMALISATION), _SENTENCE_END)
+    return F.split(_rewritten(text, _NORMALISATION), _SENTENCE_END)
 
 
 def _canonical(sentence: Column) -> Column:
@@ -56,20 +57,23 @@ def _canonical(sentence: Column) -> Column:
 def _dictionary(sentences: Mapping[str, Sequence[str]]) -> Column:
     """A map from each normalised wording to its identifier."""
     identifiers, wordings = zip(*((name, wording) for name, known in sentences.items() for wording in known))
-    keys = F.transform(_sentences(F.lit(_SENTENCE_END.join(wordings))), _canonical)
+    keys = F.transform(_sentences(F.lit(_SENTENCE_END.join(wordings).lower())), _canonical)
     return F.map_from_arrays(keys, F.split(F.lit(" ".join(identifiers)), " "))
 
 
-def _identifiers(text: Column, dictionary: Column) -> Column:
+def _identifiers(text: Column, dictionary: Column, keywords: Sequence[str]) -> Column:
     """The identifier of each sentence in turn. A line feed may wrap a sentence or end one, so both are tried."""
 
+    def has_keyword(part: Column) -> Column:
+        return reduce(operator.or_, map(part.contains, keywords))
+
     def identify(sentence: Column) -> Column:
-        by_line = F.transform(F.split(sentence, "\n"), lambda line: dictionary[_canonical(line)])
-        is_wrapped = F.btrim(sentence, F.lit(" \n")).contains("\n")
-        return F.coalesce(dictionary[_canonical(sentence)], F.when(is_wrapped, F.array_join(by_line, " ")), F.lit(""))
+        by_line = F.array_join(F.transform(F.split(sentence, "\n"), lambda line: dictionary[_canonical(line)]), " ")
+        return F.when(has_keyword(sentence), F.coalesce(dictionary[_canonical(sentence)], by_line)).otherwise("")
 
     found = F.transform(F.filter(_sentences(text), lambda sentence: sentence.rlike(r"\p{L}")), identify)
-    return F.array_join(F.transform(found, lambda name: F.when(name == "", UNKNOWN).otherwise(name)), " ")
+    named = F.transform(found, lambda name: F.when(name == "", UNKNOWN).otherwise(name))
+    return F.when(has_keyword(text), F.array_join(named, " ")).otherwise("")
 
 
 def _pattern(rule: Rule, max_gap: int) -> str:
@@ -78,7 +82,11 @@ def _pattern(rule: Rule, max_gap: int) -> str:
 
 
 def with_licenses(
-    docs: DataFrame, sentences: Mapping[str, Sequence[str]] = SENTENCES, rules: Sequence[Rule] = RULES, max_gap: int = 1
+    docs: DataFrame,
+    sentences: Mapping[str, Sequence[str]] = SENTENCES,
+    keywords: Sequence[str] = KEYWORDS,
+    rules: Sequence[Rule] = RULES,
+    max_gap: int = 1,
 ) -> DataFrame:
     """Add what each whole `text` says about its licence.
 
@@ -89,20 +97,26 @@ def with_licenses(
     A null or empty text has empty lists. Rows are scanned one by one, repeated or not. Other columns pass
     through, null or not, except that a new column replaces one of its name. An empty table stays empty.
     """
+    for name, wordings in sentences.items():
+        if not all(any(word in wording.lower() for word in keywords) for wording in wordings):
+            raise ValueError(f"A wording of {name} has none of the keywords, and would never be found")
     known = docs.sparkSession.range(1).select(_dictionary(sentences)).first()[0]
     dictionary = F.str_to_map(F.lit(",".join(map("=".join, known.items()))), F.lit(","), F.lit("="))
-    sequence, matched = spare_name("sequence"), spare_name("matched")
+    lowered, sequence, matched = map(spare_name, ("lowered", "sequence", "matched"))
     verdicts = (
         F.when(F.col(sequence).rlike(_pattern(rule, max_gap)), F.lit([rule.license, rule.category])) for rule in rules
     )
-    identifiers = F.concat(F.lit(" "), _identifiers(F.coalesce("text", F.lit("")), dictionary), F.lit(" "))
-    # Behind a generator the sequence is built once, instead of being copied into each rule.
-    scanned = docs.withColumn(sequence, F.explode(F.array(identifiers)))
-    scanned = scanned.withColumn(matched, F.explode(F.array(F.array_compact(F.array(*verdicts)))))
+    steps = {
+        lowered: F.lower(F.coalesce("text", F.lit(""))),
+        sequence: F.concat(F.lit(" "), _identifiers(F.col(lowered), dictionary, keywords), F.lit(" ")),
+        matched: F.array_compact(F.array(*verdicts)),
+    }
+    # Behind a generator a step is computed once, instead of being copied into each expression that reads it.
+    scanned = reduce(lambda rows, name: rows.withColumn(name, F.explode(F.array(steps[name]))), steps, docs)
     findings = {
         "license": F.get(matched, 0)[0],
         "license_category": F.get(matched, 0)[1],
         "licenses": F.array_distinct(F.transform(matched, lambda verdict: verdict[0])),
         "license_sentences": F.regexp_extract_all(sequence, F.lit(rf"[^ {re.escape(UNKNOWN)}]+"), 0),
     }
-    return scanned.withColumns(findings).drop(sequence, matched)
+    return scanned.withColumns(findings).drop(*steps)
