@@ -5,8 +5,6 @@ the pickup shares, the answer is proportional to the visits `v = s + follow * v
 pickups need no rule of their own: what they swallow returns by pickup share when `v` is rescaled.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,66 +12,41 @@ from ridetide.runtime import pin
 from ridetide.sources.schemas import ROUTE
 from ridetide.sources.zones import Zones
 
-# Up to this many zones the route totals make a matrix of 32 MB at most, which is solved outright.
-DIRECT_SOLVE_ZONES = 2_000
+MOVES_PER_CHECKPOINT = 6
 
-MOVES_PER_CHECKPOINT = 8
 
+def _move(state: DataFrame, moves: DataFrame, zones: Zones) -> DataFrame:
+    """The visits after one more trip. A row of `moves` without an origin is a zone's restarts."""
+    origins = zones.hinted(state.selectExpr("locationid AS pulocationid", "visits"))
+    arrivals = moves.join(origins, "pulocationid", "left").groupBy(F.col("dolocationid").alias("locationid"))
+    return arrivals.agg(F.expr("sum(weight * coalesce(visits, 1)) AS visits"))
 
-def _solve_directly(moves: DataFrame, follow: float) -> DataFrame:
-    def solve(moves: pd.DataFrame) -> pd.DataFrame:
-        zones, (origin, destination) = np.unique(moves[list(ROUTE)].to_numpy().T, return_inverse=True)
-        system, share = np.eye(len(zones)), np.zeros(len(zones))
-        system[destination, origin] -= follow * moves.probability.to_numpy()
-        share[origin] = moves.pickup_share
-        return pd.DataFrame({"locationid": zones, "visits": np.linalg.solve(system, share)})
 
-    return moves.groupBy().applyInPandas(solve, "locationid bigint, visits double")
-
-
-def _solve_by_moving(moves: DataFrame, shares: DataFrame, follow: float, tolerance: float) -> DataFrame:
-    """Move the vehicles still on their way one trip at a time, until next to none are left."""
-    state = shares.selectExpr("locationid", "pickup_share AS visits", "pickup_share AS moving")
-    while (state.agg(F.sum("moving")).first()[0] or 0.0) > tolerance:
-        visits = state.select("locationid", "visits", F.lit(0.0).alias("moving"))
-        moving = state
-        for move in range(1, MOVES_PER_CHECKPOINT + 1):
-            moving = (
-                moves.join(moving.selectExpr("locationid AS pulocationid", "moving"), "pulocationid")
-                .groupBy(F.col("dolocationid").alias("locationid"))
-                .agg(F.sum(follow * F.col("moving") * F.col("probability")).alias("moving"))
-            )
-            still_moving = "moving" if move == MOVES_PER_CHECKPOINT else "0D AS moving"
-            visits = visits.unionByName(moving.selectExpr("locationid", "moving AS visits", still_moving))
-        state = pin(visits.groupBy("locationid").agg(F.sum("visits").alias("visits"), F.sum("moving").alias("moving")))
-    return state.drop("moving")
-
-
-def steady_shares(
-    trips: DataFrame,
-    zones: Zones,
-    follow: float = 0.85,
-    tolerance: float = 1e-12,
-    direct_solve_zones: int = DIRECT_SOLVE_ZONES,
-) -> DataFrame:
+def steady_shares(trips: DataFrame, zones: Zones, follow: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """Each zone's share of pickups and its stationary share of vehicles.
 
     A vehicle follows a random trip from its zone with probability `follow`, and otherwise starts
-    afresh in a zone drawn by pickup share. Only trips between `zones` count.
+    afresh in a zone drawn by pickup share. Only trips between `zones` count. Moves are joins and sums, repeated
+    until the shares together change by less than `tolerance` from one checkpoint to the next.
     """
     if not 0 <= follow < 1:
         raise ValueError(f"follow must be at least 0 and below 1, not {follow}")
     routes = pin(zones.keep_routes(trips.groupBy(*ROUTE).agg(F.count("*").alias("trips"))))
     ends = routes.selectExpr("stack(2, pulocationid, trips, dolocationid, 0L) AS (locationid, pickups)")
     pickups = ends.groupBy("locationid").agg(F.sum("pickups").alias("pickups"))
-    n_zones, n_trips = pickups.agg(F.count("*"), F.sum("pickups")).first()
-    shares = pickups.withColumn("pickup_share", F.col("pickups") / (n_trips or 1))
-    moves = routes.join(shares.withColumnRenamed("locationid", "pulocationid"), "pulocationid").selectExpr(
-        *ROUTE, "trips / pickups AS probability", "pickup_share"
-    )
-    if n_zones <= direct_solve_zones:
-        visits = pin(_solve_directly(moves, follow))
-    else:
-        visits = _solve_by_moving(pin(moves), shares, follow, tolerance)
-    steady_share = F.col("visits") / visits.agg(F.sum("visits")).scalar()
-    return shares.join(visits, "locationid").select("locationid", "pickup_share", steady_share.alias("steady_share"))
+    shares = pin(pickups.withColumn("pickup_share", F.col("pickups") / pickups.agg(F.sum("pickups")).scalar()))
+    followed = routes.join(shares.withColumnRenamed("locationid", "pulocationid"), "pulocationid")
+    followed = followed.select(*ROUTE, (follow * F.col("trips") / F.col("pickups")).alias("weight"))
+    moves = pin(followed.union(shares.selectExpr("NULL", "locationid", "pickup_share")))
+
+    # Scaled so that as many vehicles stop as restart, the visits need only find their shape and not their level.
+    stopping = F.sum(F.col("visits") * F.when(F.col("pickup_share") > 0, 1 - follow).otherwise(1))
+    state = shares.selectExpr("locationid", "pickup_share", "pickup_share AS visits", "0D AS before")
+    while True:
+        total, stops, change = state.agg(F.sum("visits"), stopping, F.expr("sum(abs(visits - before))")).first()
+        if not total or change < tolerance * total:
+            return state.select("locationid", "pickup_share", (F.col("visits") / (total or 1)).alias("steady_share"))
+        moved = state = state.select("locationid", "pickup_share", (F.col("visits") / stops).alias("visits"))
+        for _ in range(MOVES_PER_CHECKPOINT):
+            moved = _move(moved, moves, zones)
+        state = pin(moved.join(zones.hinted(state.withColumnRenamed("visits", "before")), "locationid"))

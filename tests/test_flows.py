@@ -30,11 +30,10 @@ def test_equilibrium(spark, data_dir):
     assert_close(values(flows.zone_flow_equilibrium(spark, data_dir)), long_run_shares(routes, 0.85), 1e-10)
 
 
-@pytest.mark.parametrize("direct_solve_zones", [0, 10])
-def test_equilibrium_with_a_dead_end_by_either_method(spark, awkward_dir, direct_solve_zones):
+def test_equilibrium_with_a_dead_end(spark, awkward_dir):
     routes = [(1, 2), (1, 2), (1, 1), (2, 1), (2, 3), (4, 1)]
     trips = spark.createDataFrame([*routes, (1, 77), (None, 1)], "pulocationid bigint, dolocationid bigint")
-    shares = steady_shares(trips, read_zones(spark, awkward_dir), 0.5, 1e-10, direct_solve_zones)
+    shares = steady_shares(trips, read_zones(spark, awkward_dir), 0.5, 1e-10)
     assert_close(values(shares), long_run_shares(routes, 0.5), 1e-9)
 
 
