@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import date_and_hour, each_hour, hour_bucket
+from ridetide.functions.numeric import snap_to_zero
 from ridetide.operators.series import Series
 from ridetide.operators.trips import FILE_KEY
 from ridetide.periods import PANEL_YEARS, Period
@@ -100,6 +101,23 @@ def service_panel(series: DataFrame, period: Period = PANEL_YEARS) -> DataFrame:
     )
 
 
+def panel_changes(old: DataFrame, new: DataFrame, service: str, tolerance: float = 1e-6) -> DataFrame:
+    """The hours that only one of two `service_panel`s has, or in which a service's count or amount differs."""
+    key = ["puborough", "timestamp_hour"]
+    before, after = (
+        panel.select(
+            *key,
+            F.col(f"num_txns_{service}").alias(f"{age}_num_txns"),
+            snap_to_zero(F.col(f"total_amount_{service}")).alias(f"{age}_total_amount"),
+        )
+        for age, panel in (("old", old), ("new", new))
+    )
+    differs = F.expr(f"old_num_txns != new_num_txns OR abs(old_total_amount - new_total_amount) > {tolerance}")
+    change = F.when(F.isnull("old_num_txns"), "added").when(F.isnull("new_num_txns"), "removed").when(differs, "changed")
+    figures = "old_num_txns", "new_num_txns", "old_total_amount", "new_total_amount"
+    return before.join(after, key, "full").select(*key, change.alias("change_type"), *figures).dropna(subset="change_type")
+
+
 def as_district_hours(panel: DataFrame, zones: Zones) -> DataFrame:
     """A `service_panel` with the columns of `district_hours`. A borough's id is that of its first zone."""
     ids = zones.rows.groupBy(F.col("borough").alias("puborough")).agg(F.min("locationid").alias("district_id"))

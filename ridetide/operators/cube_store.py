@@ -6,11 +6,14 @@ therefore never overwrite another month.
 
 import logging
 import operator
+import re
 import time
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -18,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetide.operators.cube import od_cube
-from ridetide.operators.trips import FILE_KEY, accepted_trips, landed_files
-from ridetide.runtime import pin, run_together
+from ridetide.operators.trips import FILE_KEY, accepted_trips, all_rows
+from ridetide.runtime import pin
 from ridetide.sources import stores
 from ridetide.sources.feeds import RawFeeds
 from ridetide.sources.schemas import FILE_MONTH, OD_CUBE
@@ -33,6 +36,10 @@ ISSUES = {**FILE_MONTH, "feed": "string", "issued_at": "timestamp_ntz", "is_appl
 # A list of up to this many files takes a few megabytes at most, and is broadcast.
 BROADCAST_FILES = 100_000
 
+# How Spark names the physical file that a scan failed on, and how its path may name the month.
+_UNREADABLE = re.compile(r"\[FAILED_READ_FILE[\w.]*\] Encountered error while reading file (\S+?)\.\s")
+_MONTH_FOLDER = re.compile(r"/file_year=(\d+)/file_month=(\d+)/")
+
 
 class IngestError(RuntimeError):
     """A source file could not be ingested, however often it was tried."""
@@ -66,14 +73,13 @@ class SourceFile(NamedTuple):
     file_month: int
     feed: str
     raw_rows: int
-    kept_trips: int
 
     def __str__(self) -> str:
         return f"{self.feed} {self.file_year}-{self.file_month:02d}"
 
 
-def rows_of(feeds: RawFeeds, files: Sequence) -> RawFeeds:
-    """Narrow the feeds to some monthly files, by a filter that reaches the scans."""
+def rows_of(feeds: RawFeeds, files: Sequence, *, others: bool = False) -> RawFeeds:
+    """Narrow the feeds to some monthly files, or to all `others`, by a filter that reaches the scans."""
 
     def narrowed(name: str) -> DataFrame:
         months: dict[int, list[int]] = {}
@@ -81,11 +87,24 @@ def rows_of(feeds: RawFeeds, files: Sequence) -> RawFeeds:
             if file.feed == name:
                 months.setdefault(file.file_year, []).append(file.file_month)
         years = ((F.col("file_year") == year) & F.col("file_month").isin(wanted) for year, wanted in months.items())
-        return feeds[name].where(reduce(operator.or_, years, F.lit(False)))
+        is_listed = reduce(operator.or_, years, F.lit(False))
+        return feeds[name].where(~is_listed if others else is_listed)
 
     return {name: narrowed(name) for name in feeds}
 
 
+def _list_files(feeds: RawFeeds) -> list[SourceFile]:
+    """The monthly files with rows. Of a table that is partitioned by month, this reads only the footers."""
+    return sorted(SourceFile(*row) for row in all_rows(feeds).groupBy(*FILE_KEY).count().collect())
+
+
+def _without(feeds: RawFeeds, path: str) -> RawFeeds:
+    """Leave out the month that a physical file belongs to or, if its path names none, its whole feed."""
+    month = _MONTH_FOLDER.search(path)
+    is_healthy = f"NOT (file_year = {month[1]} AND file_month = {month[2]})" if month else "false"
+    return {name: rows.where(is_healthy) if path in rows.inputFiles() else rows for name, rows in feeds.items()}
+
+
 @dataclass(frozen=True)
 class CubeStore:
     """The monthly and yearly cubes below `root`, and the records of what they hold.
@@ -106,6 +125,11 @@ class CubeStore:
         """The yearly tables; `file_year` comes from the folder name."""
         return stores.load(self.spark, f"{self.root}/yearly_cubes", OD_CUBE, "file_year=*")
 
+    def years(self, table: str) -> list[int]:
+        """The years that have a folder in `monthly_cubes` or `yearly_cubes`, with rows or without."""
+        folders = stores.matching_paths(self.spark, f"{self.root}/{table}/file_year=*")
+        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+
     def finished_files(self) -> DataFrame:
         return stores.load(self.spark, f"{self.root}/finished_files", FINISHED_FILES)
 
@@ -123,26 +147,35 @@ class CubeStore:
         return entries.groupBy(*FILE_KEY).agg(F.max(applied).alias("holds"), F.max("issued_at").alias("claimed"))
 
     def ingest(self, feeds: RawFeeds, zones: Zones) -> None:
-        """Replace the folder of every file in `feeds`, and leave the others as they are."""
-        self._write_files(feeds, zones, partial(self._list, landed_files(feeds)))
+        """Replace the folder of every file in `feeds`, and leave the others as they are.
+
+        An unreadable file is tried again alone. If that never helps, the healthy months are written, and then
+        an `IngestError` names it.
+        """
+        self._around_unreadable(feeds, lambda healthy: self._write_files(healthy, zones, _list_files(healthy)))
 
-    def write_yearly(self, cube: DataFrame) -> None:
-        """Replace the yearly table of each file year in `cube`, without merging or dropping a row."""
-        stores.write(cube, f"{self.root}/yearly_cubes", ["file_year"], ["timestamp_hour"])
+    def write_yearly(self, cube: DataFrame, years: Sequence[int]) -> None:
+        """Replace the yearly table of each of `years` by its rows in `cube`, even if it has none."""
+        path = f"{self.root}/yearly_cubes"
+        stores.rebuild(cube, path, ["file_year"], ["timestamp_hour"], lambda folder: int(folder["file_year"]) in years)
 
     def resume(self, feeds: RawFeeds, zones: Zones) -> None:
         """Ingest the files that no earlier run finished, a year at a time.
 
         A file is recorded only once its folder is committed, so whatever an interrupted run left
-        of it is replaced, and an interruption costs at most one year's work.
+        of it is replaced, and an interruption costs at most one year's work. The scans skip finished months.
         """
-        unfinished = landed_files(feeds).join(self.finished_files(), list(FILE_KEY), "anti")
-        run_number, due = run_together(self.spark, self._begin_run, partial(self._list, unfinished))
-        for year in sorted({file.file_year for file in due}):
-            files = [file for file in due if file.file_year == year]
-            self._write_files(rows_of(feeds, files), zones, files.copy)
-            record = [{**file._asdict(), "run_number": run_number} for file in files]
-            stores.append(stores.small_table(self.spark, record, FINISHED_FILES), f"{self.root}/finished_files")
+        run_number = self._begin_run()
+
+        def finish(healthy: RawFeeds) -> None:
+            due = _list_files(rows_of(healthy, self.finished_files().collect(), others=True))
+            for year in sorted({file.file_year for file in due}):
+                files = [file for file in due if file.file_year == year]
+                self._write_files(rows_of(healthy, files), zones, files)
+                record = [{**file._asdict(), "run_number": run_number} for file in files]
+                stores.append(stores.small_table(self.spark, record, FINISHED_FILES), f"{self.root}/finished_files")
+
+        self._around_unreadable(feeds, finish)
 
     def apply_issues(self, feed: str, issued_rows: DataFrame, zones: Zones) -> None:
         """Replace each file by its latest issue in `issued_rows`, unless a newer one came before.
@@ -172,29 +205,54 @@ class CubeStore:
         stores.append(self.spark.sql(f"SELECT {run_number} AS run_number, now() AS started_at"), path)
         return run_number
 
-    def _list(self, files: DataFrame) -> list[SourceFile]:
-        rows = self.retry.run(files.select(*SourceFile._fields).collect, "the list of files")
-        return sorted(SourceFile(*row) for row in rows)
-
-    def _write_files(self, feeds: RawFeeds, zones: Zones, list_files: Callable[[], list[SourceFile]]) -> None:
-        """Write all files in one job while they are listed. Only if that fails, go file by file."""
-        path = f"{self.root}/monthly_cubes"
-
-        def write(rows: RawFeeds) -> None:
-            stores.write(od_cube(accepted_trips(rows), zones), path, FILE_KEY, ["timestamp_hour"])
-
-        def write_all() -> IngestError | None:
+    def _around_unreadable(self, feeds: RawFeeds, work: Callable[[RawFeeds], None]) -> None:
+        """Do `work`. Whenever a physical file fails it, retry that file alone, and go on with or without it."""
+        failures, given_up = Counter(), []
+        while True:
             try:
-                return Retry(attempts=1).run(partial(write, feeds), "all files together")
-            except IngestError as error:
-                return error
-
-        failure, files = run_together(self.spark, write_all, list_files)
-        if failure and self.retry.attempts < 2:
-            raise failure
-        for file in files:
-            if failure:
-                self.retry.run(partial(write, rows_of(feeds, [file])), f"file {file}", first_attempt=2)
-            if not file.kept_trips:
-                stores.write_empty_folder(self.spark, path, OD_CUBE, dict(zip(FILE_KEY, file)))
-            log.info("Finished %s: kept %d of %d rows", file, file.kept_trips, file.raw_rows)
+                work(feeds)
+                break
+            except (Py4JJavaError, PySparkException) as error:
+                if not (unreadable := _UNREADABLE.search(str(error))):
+                    raise
+                path = unreadable[1]
+                failures[path] += 1
+                if failures[path] > self.retry.attempts:
+                    raise
+                if failures[path] == self.retry.attempts or not self._recovers(path, failures[path] + 1):
+                    feeds = _without(feeds, path)
+                    given_up.append((unquote(path), error))
+        if given_up:
+            paths, errors = zip(*given_up)
+            raise IngestError(f"Gave up on file {', '.join(paths)} after {self.retry.attempts} attempt(s)") from errors[0]
+
+    def _recovers(self, path: str, first_attempt: int) -> bool:
+        def read() -> None:
+            self.spark.read.parquet(unquote(path)).write.format("noop").mode("append").save()
+
+        try:
+            self.retry.run(read, f"file {unquote(path)}", first_attempt)
+        except (IngestError, AnalysisException):
+            return False
+        return True
+
+    def _write_files(self, feeds: RawFeeds, zones: Zones, files: Sequence[SourceFile]) -> None:
+        """Write all files in one job. Only if that fails, and no physical file is to blame, go month by month."""
+
+        def write(rows: RawFeeds, covered: Sequence[SourceFile]) -> None:
+            folders = [dict(zip(FILE_KEY, map(str, file))) for file in covered]
+            cube = od_cube(accepted_trips(rows), zones)
+            stores.rebuild(cube, f"{self.root}/monthly_cubes", FILE_KEY, ["timestamp_hour"], folders.__contains__)
+
+        try:
+            write(feeds, files)
+        except (Py4JJavaError, PySparkException) as error:
+            if isinstance(error, AnalysisException) or _UNREADABLE.search(str(error)):
+                raise
+            for file in files:
+                self.retry.run(partial(write, rows_of(feeds, [file]), [file]), f"file {file}", first_attempt=2)
+        if files and log.isEnabledFor(logging.INFO):
+            written = self.monthly(sorted({file.file_year for file in files})).groupBy(*FILE_KEY).sum("num_txns")
+            kept = {row[:-1]: row[-1] for row in written.collect()}
+            for file in files:
+                log.info("Finished %s: kept %d of %d rows", file, kept.get(file[:-1], 0), file.raw_rows)

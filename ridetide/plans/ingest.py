@@ -1,8 +1,9 @@
 """Jobs from raw trips to the cube, and on to the borough and zone tables built from it."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,12 @@ from ridetide.operators import catalog, cube
 from ridetide.operators.cube_store import CubeStore, Retry, rows_of
 from ridetide.operators.holidays import statutory_dates
 from ridetide.operators.quality import incomplete_days
-from ridetide.operators.trips import accepted_trips, rejected_trips
+from ridetide.operators.trips import accepted_trips, all_rows, rejected_trips
 from ridetide.periods import DAY, PANEL_YEARS, Period
 from ridetide.plans.inputs import read_feeds_and_zones, read_trips, read_trips_and_zones
 from ridetide.runtime import output_folder, run_together
 from ridetide.sources import stores
-from ridetide.sources.feeds import read_feeds
+from ridetide.sources.feeds import RawFeeds, read_feeds
 from ridetide.sources.schemas import BOROUGH_SERIES
 from ridetide.sources.tables import read_table, table_path
 from ridetide.sources.zones import read_zones
@@ -97,7 +98,7 @@ def ingest_year(
 
     store = CubeStore(spark, output_folder(spark, output_dir))
     store.ingest(rows_of(feeds, files), zones)
-    store.write_yearly(store.monthly([year]))
+    store.write_yearly(store.monthly([year]), [year])
     return store.yearly().where(F.col("file_year") == year)
 
 
@@ -124,10 +125,14 @@ def od_cube_compact_years(
     store = CubeStore(spark, output_folder(spark, output_dir))
     if not from_stored:
         store.ingest(*read_feeds_and_zones(spark, data_dir))
-    store.write_yearly(_found(store.monthly(years), "monthly cubes", from_stored))
+    store.write_yearly(_found(store.monthly(years), "monthly cubes", from_stored), years or store.years("monthly_cubes"))
     return cube.cube_summary(store.yearly())
 
 
+def _as_first_issue(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("issued_at", F.lit(FIRST_ISSUE.isoformat()).cast("timestamp_ntz"))
+
+
 def od_cube_reissue_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the yellow cube, then replace exactly the months that were published again.
 
@@ -135,9 +140,7 @@ def od_cube_reissue_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     """
     store = CubeStore(spark, output_folder(spark, output_dir))
     zones = read_zones(spark, data_dir)
-    first_issue = F.lit(FIRST_ISSUE.isoformat()).cast("timestamp_ntz")
-    originals = read_table(spark, data_dir, "yellow_trips").withColumn("issued_at", first_issue)
-    store.apply_issues("yellow", originals, zones)
+    store.apply_issues("yellow", _as_first_issue(read_table(spark, data_dir, "yellow_trips")), zones)
     store.apply_issues("yellow", read_table(spark, data_dir, "yellow_reissues"), zones)
     return store.monthly().where(F.col("feed") == "yellow")
 
@@ -147,9 +150,22 @@ def _with_borough_folder(df: DataFrame) -> DataFrame:
     return df.withColumn("borough", F.url_encode("puborough"))
 
 
-def _store_series(cells: DataFrame, root: str) -> None:
-    series = _with_borough_folder(cube.borough_series(cells))
-    stores.write(series, f"{root}/borough_series", ["borough", "file_year"], ["timestamp_hour"])
+def _landed_years(feeds: RawFeeds) -> list[int]:
+    return [row.file_year for row in all_rows(feeds).select("file_year").distinct().collect()]
+
+
+def _store_series(cells: DataFrame, root: str, years: Callable[[], Sequence[int]]) -> None:
+    """Replace the series of the `years` that `cells` stands for, which are asked for only if a folder may be stale."""
+    series, known = _with_borough_folder(cube.borough_series(cells)), cache(years)
+    folders = ["borough", "file_year"]
+    stores.rebuild(series, f"{root}/borough_series", folders, ["timestamp_hour"], lambda at: int(at["file_year"]) in known())
+
+
+def _store_panels(series: DataFrame, root: str, period: Period) -> DataFrame:
+    panel = _with_borough_folder(cube.service_panel(series, period))
+    panel = stores.save(panel, f"{root}/borough_panels", ["borough"], ["timestamp_hour"], whole=True).drop("borough")
+    stores.write(incomplete_days(panel, ["puborough"]), f"{root}/borough_incomplete_days")
+    return panel
 
 
 def _stored_series(spark: SparkSession, root: str) -> DataFrame:
@@ -166,13 +182,19 @@ def borough_series_build(
     """
     store = CubeStore(spark, output_folder(spark, output_dir))
     if not from_stored:
-        store.write_yearly(cube.od_cube(*read_trips_and_zones(spark, data_dir)))
-    _store_series(_found(store.yearly(), "yearly cubes", from_stored), store.root)
+        feeds, zones = read_feeds_and_zones(spark, data_dir)
+        store.write_yearly(cube.od_cube(accepted_trips(feeds), zones), _landed_years(feeds))
+    _store_series(_found(store.yearly(), "yearly cubes", from_stored), store.root, partial(store.years, "yearly_cubes"))
     return _stored_series(spark, store.root)
 
 
 def borough_panel_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, from_stored: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    from_stored: bool = False,
+    period: Period = PANEL_YEARS,
 ) -> DataFrame:
     """Stack each borough's yearly series into a wide hourly panel, with two columns per service.
 
@@ -181,15 +203,48 @@ def borough_panel_build(
     """
     root = output_folder(spark, output_dir)
     if not from_stored:
-        _store_series(cube.od_cube(*read_trips_and_zones(spark, data_dir)), root)
-    panel = _with_borough_folder(cube.service_panel(_found(_stored_series(spark, root), "borough series", from_stored)))
-    panel = stores.save(panel, f"{root}/borough_panels", ["borough"], ["timestamp_hour"]).drop("borough")
-    stores.write(incomplete_days(panel, ["puborough"]), f"{root}/borough_incomplete_days")
-    return panel
+        feeds, zones = read_feeds_and_zones(spark, data_dir)
+        _store_series(cube.od_cube(accepted_trips(feeds), zones), root, partial(_landed_years, feeds))
+    return _store_panels(_found(_stored_series(spark, root), "borough series", from_stored), root, period)
+
+
+def panel_reissue_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: Period = PANEL_YEARS
+) -> DataFrame:
+    """Carry republished yellow files through the stored cubes, series and panels, and log the revised hours.
+
+    The first run into a folder builds every stage from the feeds, and keeps its yellow figures in `first_panels`.
+    Each run then applies the newest issues, and rebuilds only their years, from the stored monthly cubes. It writes
+    and returns `panel_changes`: each borough's hours that were added, removed or changed since the first panels.
+    """
+    store = CubeStore(spark, output_folder(spark, output_dir))
+    zones, first_path = read_zones(spark, data_dir), f"{store.root}/first_panels"
+
+    def refresh(years: Sequence[int]) -> DataFrame:
+        if years:
+            store.write_yearly(store.monthly(years), years)
+            _store_series(store.yearly().where(F.col("file_year").isin(years)), store.root, lambda: years)
+        return _store_panels(_stored_series(spark, store.root), store.root, period)
+
+    if not stores.matching_paths(spark, f"{first_path}/_SUCCESS"):
+        feeds = read_feeds(spark, data_dir)
+        store.apply_issues("yellow", _as_first_issue(feeds.pop("yellow")), zones)
+        store.ingest(feeds, zones)
+        first = refresh(store.years("monthly_cubes"))
+        stores.write(first.select("puborough", "timestamp_hour", "num_txns_yellow", "total_amount_yellow"), first_path)
+    reissues = read_table(spark, data_dir, "yellow_reissues")
+    store.apply_issues("yellow", reissues, zones)
+    final = refresh(_landed_years({"yellow": reissues}))
+    return stores.save(cube.panel_changes(spark.read.parquet(first_path), final, "yellow"), f"{store.root}/panel_changes")
 
 
 def boroughs_as_districts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, from_stored: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    from_stored: bool = False,
+    period: Period = PANEL_YEARS,
 ) -> DataFrame:
     """Turn the city's own boroughs into input for the exploration, feature and forecast jobs.
 
@@ -204,8 +259,8 @@ def boroughs_as_districts(
     else:
         series = cube.borough_series(cube.od_cube(read_trips(spark, data_dir), zones))
     inputs = f"{root}/borough_inputs"
-    hours = cube.as_district_hours(cube.service_panel(series), zones)
-    stores.write(statutory_dates(spark, PANEL_YEARS.with_look_ahead(DAY)), table_path(inputs, "holiday_dates"))
+    hours = cube.as_district_hours(cube.service_panel(series, period), zones)
+    stores.write(statutory_dates(spark, period.with_look_ahead(DAY)), table_path(inputs, "holiday_dates"))
     return stores.save(hours, table_path(inputs, "district_hours"), order=["district_id", "timestamp_hour"])
 
 

@@ -63,6 +63,18 @@ BOROUGH_PANEL_BUILD = f"""
 SELECT puborough, txn_date, txn_hour, timestamp_hour, {_PANEL_COLUMNS}
 FROM ({BOROUGH_SERIES_BUILD}) WHERE year(txn_date) BETWEEN 2019 AND 2024 GROUP BY ALL"""
 
+_CURRENT_CUBE = f"FROM ({OD_CUBE_BUILD}) WHERE feed <> 'yellow' UNION ALL FROM ({OD_CUBE_REISSUE_UPSERT})"
+
+PANEL_REISSUE_REFRESH = f"""
+SELECT puborough, timestamp_hour,
+       CASE WHEN was.txn_date IS NULL THEN 'added' WHEN now.txn_date IS NULL THEN 'removed' ELSE 'changed' END
+           AS change_type,
+       was.num_txns_yellow AS old_num_txns, now.num_txns_yellow AS new_num_txns,
+       was.total_amount_yellow AS old_total_amount, now.total_amount_yellow AS new_total_amount
+FROM ({BOROUGH_PANEL_BUILD}) was
+FULL JOIN ({BOROUGH_PANEL_BUILD.replace(OD_CUBE_BUILD, _CURRENT_CUBE)}) now USING (puborough, timestamp_hour)
+WHERE old_num_txns IS DISTINCT FROM new_num_txns OR abs(old_total_amount - new_total_amount) > 0.000001"""
+
 BOROUGHS_AS_DISTRICTS = f"""
 SELECT (SELECT min(locationid) FROM taxi_zones WHERE borough = puborough) AS district_id,
        txn_date, txn_hour, timestamp_hour,

@@ -5,7 +5,7 @@ and every one can be repeated without doubling rows.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -117,6 +117,23 @@ def write_empty_folder(spark: SparkSession, path: str, schema: Schema, folder: M
     write(empty_table(spark, columns), "/".join([path, *(f"{name}={value}" for name, value in folder.items())]))
 
 
+def rebuild(
+    df: DataFrame, path: str, folders: Sequence[str], order: Sequence[str], covers: Callable[[Mapping[str, str]], bool]
+) -> None:
+    """`write`, and also empty each folder that has no rows any more, if the rebuild `covers` it.
+
+    Every write gives its files new names, so a folder whose files are still there got no rows.
+    """
+    spark, files = df.sparkSession, "/".join([path, *(f"{name}=*" for name in folders), DATA_FILES])
+    before = set(matching_paths(spark, files))
+    write(df, path, folders, order)
+    stale = before and before.intersection(matching_paths(spark, files))
+    for names in {tuple(file.split("/")[-len(folders) - 1 : -1]) for file in stale}:
+        folder = dict(name.split("=", 1) for name in names)
+        if covers(folder):
+            write_empty_folder(spark, path, dict(df.dtypes), folder)
+
+
 def append(df: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     _writer(df, folders, (), clustered=False).mode("append").parquet(path)
 

@@ -1,9 +1,11 @@
 """Read the input tables. A table is the file or folder `<data_dir>/<name>.parquet`."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.sources.schemas import INPUT_TABLES, conform, ddl
-from ridetide.sources.stores import DATA_FILES, matching_paths
+from ridetide.sources.stores import DATA_FILES, empty_table, matching_paths
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,6 +14,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def _scan(spark: SparkSession, path: str, declared: str) -> DataFrame:
+    """If the file from which Spark takes the schema is unreadable, leave it to the scan to fail on that file."""
+    try:
+        return spark.read.parquet(path)
+    except Py4JJavaError:
+        try:
+            stored = spark.read.options(mergeSchema=True, ignoreCorruptFiles=True).parquet(path).schema
+        except AnalysisException:
+            stored = declared
+    return spark.read.schema(stored).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema.
 
@@ -19,12 +33,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     absent column with nulls.
     """
     path = table_path(data_dir, name)
-    return conform(spark.read.parquet(path), INPUT_TABLES[name], path)
+    return conform(_scan(spark, path, ddl(INPUT_TABLES[name])), INPUT_TABLES[name], path)
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    """As `read_table`, but None if the table does not exist."""
-    return read_table(spark, data_dir, name) if matching_paths(spark, table_path(data_dir, name)) else None
+    """As `read_table`, but None if the table does not exist, and with nulls for the columns that it lacks."""
+    path, schema = table_path(data_dir, name), INPUT_TABLES[name]
+    if not matching_paths(spark, path):
+        return None
+    return conform(spark.read.parquet(path).unionByName(empty_table(spark, schema), True), schema, path)
 
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import logging
 from datetime import datetime
+from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ridetide.operators import quality
+from ridetide.operators import cube_store, quality
 from ridetide.operators.cube import od_cube
 from ridetide.operators.cube_store import CubeStore, IngestError, Retry
 from ridetide.operators.trips import accepted_trips
@@ -59,6 +61,24 @@ def failing_in_february(feeds: dict) -> dict:
     return {**feeds, "yellow": feeds["yellow"].withColumn("total_amount", fare)}
 
 
+def in_month_folders(folder: Path, months: range) -> tuple[str, dict[int, Path]]:
+    """Tables with one for-hire trip and a yellow file per month, and the paths of those files."""
+    data_dir = samples.write_tables(folder, fhv_trips=[trip("fhv", "2024-01-05 08:00")])
+    table = folder / "yellow_trips.parquet"
+    table.unlink()
+    files = {month: table / f"file_year=2024/file_month={month}/trips {month}.parquet" for month in months}
+    for month, file in files.items():
+        file.parent.mkdir(parents=True)
+        rows = samples.arrow_table("yellow_trips", [trip("yellow", f"2024-{month:02d}-05 08:00")])
+        pq.write_table(rows.drop_columns(["file_year", "file_month"]), file)
+    return data_dir, files
+
+
+def corrupt(file: Path) -> None:
+    """Replace a file by text that is made up for the test."""
+    file.write_text("This is no Parquet file.")
+
+
 def test_cube_cells(spark, trips_dir):
     cube = ingest.od_cube_build(spark, trips_dir).where("file_month = 1")
     columns = ("ride_type", "txn_hour", "pulocationid", "puborough", "doborough", "num_txns", "total_amount")
@@ -137,6 +157,55 @@ def test_a_failing_file_is_tried_again_and_then_named(spark, trips_dir, tmp_path
         store.ingest(failing_in_february(feeds), zones)
 
 
+@pytest.mark.parametrize("month", [1, 3])
+def test_a_corrupt_file_is_retried_alone_and_named_and_the_rest_is_written(spark, tmp_path, caplog, month):
+    data_dir, files = in_month_folders(tmp_path / "data", range(1, 4))
+    corrupt(files[month])
+    with pytest.raises(IngestError, match=rf"trips {month}\.parquet after 4 attempt\(s\)"):
+        ingest.od_cube_build(spark, data_dir, tmp_path, attempts=4, delay_seconds=0)
+    retries = [message for message in caplog.messages if message.startswith("Attempt")]
+    assert retries == [f"Attempt {attempt} at file file://{files[month]} failed" for attempt in (2, 3)]
+    written = values(CubeStore(spark, str(tmp_path)).monthly(), "feed", "file_month")
+    assert written == [("fhv", 1), *(("yellow", other) for other in files if other != month)]
+
+
+def test_a_file_that_becomes_readable_is_ingested_and_never_read_again(spark, tmp_path, monkeypatch):
+    data_dir, files = in_month_folders(tmp_path / "data", range(1, 3))
+    store, content = CubeStore(spark, str(tmp_path)), files[2].read_bytes()
+    files[2].write_bytes(bytes(len(content)))
+    monkeypatch.setattr(cube_store, "time", SimpleNamespace(sleep=lambda seconds: files[2].write_bytes(content)))
+    store.resume(*read_feeds_and_zones(spark, data_dir))
+    corrupt(files[1])
+    store.resume(*read_feeds_and_zones(spark, data_dir))
+    finished = values(store.progress(), "feed", "file_month", "num_txns")
+    assert finished == [("fhv", 1, 1), ("yellow", 1, 1), ("yellow", 2, 1)]
+
+
+@pytest.mark.parametrize(
+    "job", [ingest.ingest_year, ingest.od_cube_compact_years, ingest.borough_series_build, ingest.borough_panel_build]
+)
+def test_a_year_or_borough_that_becomes_empty_is_cleared(spark, tmp_path, job):
+    page = {"page_id": 1, "fetched_at": datetime(2024, 5, 1), "html": samples.index_page({2024: {"May": ["yellow"]}})}
+    for payment_type, rows in ((1, 1), (6, 0)):
+        trips = [trip("yellow", "2024-05-05 08:10", payment_type=payment_type)]
+        data_dir = samples.write_tables(tmp_path / str(payment_type), yellow_trips=trips, index_pages=[page])
+        assert job(spark, data_dir, tmp_path / "output").count() == rows
+
+
+def test_reissues_reach_the_panels_and_leave_other_years_alone(spark, trips_dir, tmp_path):
+    stored = []
+    for _ in range(2):
+        changes = values(ingest.panel_reissue_refresh(spark, trips_dir, tmp_path).drop("puborough"))
+        assert changes == [
+            (datetime(2024, 1, 5, 8), "changed", 3, 0, 45, 0),
+            (datetime(2024, 1, 8, 7), "added", None, 1, None, 2),
+            (datetime(2024, 2, 1, 10), "removed", 1, None, 10, None),
+        ]
+        stored.append({file for file in data_files(tmp_path) if "file_year=2023" in file.parts})
+    assert stored[0] == stored[1]
+    assert {file.parts[0] for file in stored[0]} == {"monthly_cubes", "yearly_cubes", "borough_series"}
+
+
 def test_an_interrupted_ingest_resumes_where_it_stopped(spark, trips_dir, tmp_path):
     feeds, zones = read_feeds_and_zones(spark, trips_dir)
     store = CubeStore(spark, str(tmp_path), Retry(attempts=2, delay_seconds=0))

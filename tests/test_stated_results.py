@@ -16,7 +16,7 @@ STATED = {
 
 
 def test_no_statement_is_overlooked():
-    assert len(STATED) == 51
+    assert len(STATED) == 52
 
 
 @pytest.fixture(scope="module")
