@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from ridetide.functions.numeric import NOISE_FLOOR, unfused
 from ridetide.models.moments import Moments, partial_moments
-from ridetide.operators.features import FeatureSet, feature_table
+from ridetide.operators.features import STATISTIC_FEATURES, FeatureSet, feature_table
 from ridetide.operators.lags import LagReader
 from ridetide.operators.per_series import Columns, one_row, per_series
 from ridetide.operators.series import Series, in_time_order, stretch_of
 from ridetide.periods import DAY, WEEK, Period, Split
+from ridetide.runtime import pin
 from ridetide.sources.schemas import require_columns
 
 # What a forecaster returns for each row of a matrix, besides the keys.
@@ -91,7 +92,8 @@ class Matrix:
         return self.forecast(F.col("week_ago"))
 
 
-def _feature_matrix(datasets: Series, holidays: DataFrame, features: FeatureSet, period: Period) -> Matrix:
+def feature_matrix(datasets: Series, holidays: DataFrame, features: FeatureSet, period: Period) -> Matrix:
+    """The rows of series that were `divided` into datasets within `period`."""
     table = feature_table(datasets, holidays, features, period, ("start", "stop"))
     return Matrix.assemble(table.hours, table.keys, features.reader, table.vector(), features.names)
 
@@ -107,13 +109,26 @@ def design_matrix(
     warm_up = 0 if keep_incomplete else features.warm_up
     usable = series.running_at(split.test.first, older_than=warm_up)
     datasets = usable.divided(train=stretch_of(split.train, warm_up), test=stretch_of(split.test))
-    matrix = _feature_matrix(datasets, holidays, features, split.whole)
+    matrix = feature_matrix(datasets, holidays, features, split.whole)
     if keep_incomplete:
         filled = F.expr("if(dataset = 'test', transform(features, value -> coalesce(value, 0)), features)")
         return matrix.with_vector(filled, features.names)
     return matrix
 
 
+def stored_matrix(table: DataFrame, keys: Sequence[str], features: FeatureSet, split: Split) -> Matrix:
+    """As `design_matrix`, from a stored table with one column per feature. No feature is derived again.
+
+    Only the keys and the longest lags are read to tell which series have both parts.
+    """
+    is_complete = F.isnotnull(f"lag_{max(features.lags)}") & F.isnotnull(STATISTIC_FEATURES[-1])
+    dataset = F.when(split.test.contains("timestamp_hour"), "test").otherwise("train")
+    rows = table.where(split.whole.contains("timestamp_hour") & is_complete).withColumn("dataset", dataset)
+    usable = pin(rows.groupBy(*keys).agg(F.count_distinct("dataset").alias("parts")).where("parts = 2"))
+    labelled = Matrix(rows.withColumn("week_ago", F.expr(f"double(lag_{WEEK})")), tuple(keys), ()).joined(usable)
+    return labelled.with_vector(F.expr(f"array({', '.join(features.names)})"), features.names)
+
+
 def horizon_matrix(series: Series, holidays: DataFrame, features: FeatureSet, period: Period) -> Matrix:
     """Train on every complete row of `period`; the test rows are the hours after each series ends.
 
@@ -124,7 +139,7 @@ def horizon_matrix(series: Series, holidays: DataFrame, features: FeatureSet, pe
     observed = series.within(period.with_look_back(features.reach)).where(f"{start} < n_hours")
     end = f"n_hours - {horizon}"
     datasets = observed.extended(horizon).divided(train=(start, end), test=(end, "n_hours"))
-    return _feature_matrix(datasets, holidays, features, period.with_look_ahead(horizon))
+    return feature_matrix(datasets, holidays, features, period.with_look_ahead(horizon))
 
 
 def feature_scales(matrix: Matrix) -> DataFrame:

@@ -49,6 +49,12 @@ class FeatureSet:
     def names(self) -> tuple[str, ...]:
         return (*CALENDAR_FEATURES, *lag_names(self.lags), *STATISTIC_FEATURES)
 
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """The types under which a stored table holds the hour, the target and the features."""
+        types = {name: "double" if name in ("sin_hour", "cos_hour", *STATISTIC_FEATURES) else "int" for name in self.names}
+        return {"timestamp_hour": "timestamp_ntz", "y": "bigint", **types, **dict.fromkeys(lag_names(self.lags), "bigint")}
+
     @property
     def reach(self) -> int:
         """How many hours the features look back."""

@@ -49,6 +49,13 @@ def stretch_of(period: Period | None, skip: int = 0) -> Stretch:
     return f"greatest({position_of(period.first)}, {skip})", f"least({position_of(period.end)}, n_hours)"
 
 
+def _days(hours: DataFrame, keys: Sequence[str], period: Period, value: str) -> DataFrame:
+    """One `day` per key and date: the hours at which it `opens` and `closes`, and in `y` each hour's SQL `value`."""
+    by_hour = ", ".join(f"max(if(txn_hour = {hour}, {value}, NULL))" for hour in range(DAY))
+    day = f"struct(txn_date, min(txn_hour) AS opens, max(txn_hour) AS closes, array({by_hour}) AS y) AS day"
+    return hours.where(period.contains("txn_date")).groupBy(*keys, "txn_date").agg(F.expr(day))
+
+
 @dataclass(frozen=True)
 class Series:
     """One row per series: its `keys`, `first_hour`, `n_hours`, and one of `counts` for each hour.
@@ -67,10 +74,10 @@ class Series:
         """
         if "txn_date" not in hours.columns:
             hours = hours.withColumns(date_and_hour())
-        by_hour = ", ".join(f"max(if(txn_hour = {hour}, bigint(y), NULL))" for hour in range(DAY))
-        day = f"struct(txn_date, min(txn_hour) AS opens, max(txn_hour) AS closes, array({by_hour}) AS y) AS day"
-        days = hours.where(period.contains("txn_date")).groupBy(*keys, "txn_date").agg(F.expr(day))
+        return cls._of_days(_days(hours, keys, period, "bigint(y)"), keys)
 
+    @classmethod
+    def _of_days(cls, days: DataFrame, keys: Sequence[str]) -> "Series":
         absent_days = "coalesce(datediff(day.txn_date, get(days, i - 1).txn_date) - 1, 0)"
         whole_days = f"transform(days, (day, i) -> concat(array_repeat(bigint(NULL), {DAY} * {absent_days}), day.y))"
         rows = (
@@ -204,10 +211,12 @@ def demand_series(
 ) -> Series:
     """One series per key of a panel, of one service or of the total.
 
-    It runs from the key's first row in `history` to its last, and is then cut down to `period`.
+    It runs from the key's first row in `history` to its last, and is then cut down to `period`. The history
+    keeps stray dates out, and is widened as far as the period asks.
     """
+    history = history.including(period)
     series = Series.of(_rows_for(panel, keys, period, history).withColumn("y", service_demand(service)), keys, history)
-    return series.within(period) if period else series
+    return series if period in (None, history) else series.within(period)
 
 
 def service_series(
@@ -217,8 +226,10 @@ def service_series(
     period: Period | None = None,
     history: Period = HISTORY,
 ) -> Series:
-    """As `demand_series`, but with one series per key and `service`."""
-    counts = {name: service_demand(name) for name in services}
-    hours = to_long(_rows_for(panel, keys, period, history), [*keys, "txn_date", "txn_hour"], counts, "service", "y")
-    series = Series.of(hours, [*keys, "service"], history)
-    return series.within(period) if period else series
+    """As `demand_series`, but with one series per key and `service`. The services part only once reduced to days."""
+    history = history.including(period)
+    hours = _rows_for(panel, keys, period, history).withColumn("y", F.array(*map(service_demand, services)))
+    own_day = "struct(day.txn_date, day.opens, day.closes, transform(day.y, counts -> counts[{}]) AS y)"
+    by_service = {name: F.expr(own_day.format(place)) for place, name in enumerate(services)}
+    series = Series._of_days(to_long(_days(hours, keys, history, "y"), keys, by_service, "service", "day"), [*keys, "service"])
+    return series if period in (None, history) else series.within(period)

@@ -61,6 +61,10 @@ class Period:
     def covers(self, other: "Period") -> bool:
         return self.first <= other.first and other.last <= self.last
 
+    def including(self, other: "Period | None") -> "Period":
+        """The shortest period that covers both."""
+        return Period(min(self.first, other.first), max(self.last, other.last)) if other else self
+
     def with_look_back(self, hours: int) -> "Period":
         """Start early enough that the first hour has `hours` hours of history."""
         return Period(self.first - timedelta(days=math.ceil(hours / DAY)), self.last)

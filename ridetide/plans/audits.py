@@ -7,7 +7,7 @@ from ridetide.operators import quality
 from ridetide.operators.cube import od_cube
 from ridetide.operators.series import Series
 from ridetide.operators.trips import accepted_trips
-from ridetide.periods import DAY, HISTORY
+from ridetide.periods import DAY, HISTORY, Period
 from ridetide.plans.inputs import DISTRICT, read_feeds_and_zones, read_panel, read_trips
 from ridetide.runtime import pin
 
@@ -40,12 +40,12 @@ def earliest_cube_dates(spark: SparkSession, data_dir: str, *, count: int = 20)
     return quality.earliest_dates(read_trips(spark, data_dir), count)
 
 
-def district_incomplete_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_incomplete_days(spark: SparkSession, data_dir: str, *, period: Period = HISTORY) -> DataFrame:
     """List each district's dates with fewer than 24 reported hours, wholly absent ones included."""
-    panel = read_panel(spark, data_dir).where(HISTORY.contains("txn_date"))
+    panel = read_panel(spark, data_dir).where(period.contains("txn_date"))
     return quality.incomplete_days(panel, DISTRICT, with_absent=True)
 
 
-def district_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_gap_runs(spark: SparkSession, data_dir: str, *, period: Period = HISTORY) -> DataFrame:
     """Find every unbroken run of missing hours in each district's series, since gaps distort lags."""
-    return quality.gap_runs(Series.of(read_panel(spark, data_dir).withColumn("y", F.lit(0)), DISTRICT))
+    return quality.gap_runs(Series.of(read_panel(spark, data_dir).withColumn("y", F.lit(0)), DISTRICT, period))

@@ -61,10 +61,13 @@ def recent_forecast_comparison(
     return metrics.latest_hours(forecasts, DISTRICT_SERVICE, hours)
 
 
-def forecast_error_profile(spark: SparkSession, data_dir: str, *, period: Period = HISTORY) -> DataFrame:
-    """Show when the week-ago forecast fails: by hour of day on holidays, weekends and workdays."""
-    errors = baselines.week_ago_errors(read_totals(spark, data_dir, period.with_look_back(WEEK)), period)
-    return metrics.error_profile(errors, read_holidays(spark, data_dir), DISTRICT, period)
+def forecast_error_profile(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
+    """Show when the week-ago forecast fails: by hour of day on holidays, weekends and workdays.
+
+    Without a `period`, it covers the usual history after each series' first week.
+    """
+    series, scored = read_totals(spark, data_dir, period and period.with_look_back(WEEK)), period or HISTORY
+    return metrics.error_profile(baselines.week_ago_errors(series, scored), read_holidays(spark, data_dir), DISTRICT, scored)
 
 
 def forecast_interval_coverage(

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetide.functions.clock import date_and_hour
 from ridetide.operators import diagnostics, profiles
 from ridetide.operators.quality import incomplete_days
-from ridetide.operators.series import service_series
+from ridetide.operators.series import reported_hours, service_demand, service_series
 from ridetide.operators.stationarity import unit_root_test
 from ridetide.periods import DAY, DAY_AHEAD_SPLIT, HISTORY, WEEK, Period
 from ridetide.plans.inputs import DISTRICT, DISTRICT_SERVICE, read_holidays, read_panel, read_services, read_totals
@@ -24,9 +26,9 @@ STATIONARITY_PERIOD = Period(date(2023, 1, 1), date(2024, 12, 1))
 DOMINANT_CYCLES = 40
 
 
-def dense_total_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_total_series(spark: SparkSession, data_dir: str, *, period: Period = HISTORY) -> DataFrame:
     """Turn each district's panel into a gap-free hourly series of total demand, marking filled hours."""
-    return read_totals(spark, data_dir).hours().select(*DISTRICT, "timestamp_hour", "y", "is_filled")
+    return read_totals(spark, data_dir, period).hours().select(*DISTRICT, "timestamp_hour", "y", "is_filled")
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str, *, period: Period = RECENT_MONTHS) -> DataFrame:
@@ -49,14 +51,16 @@ def monthly_service_totals(spark: SparkSession, data_dir: str, *, period: Period
     return profiles.monthly_totals(read_panel(spark, data_dir), DISTRICT, period)
 
 
-def holiday_demand_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_demand_effect(spark: SparkSession, data_dir: str, *, period: Period = HISTORY) -> DataFrame:
     """Measure each holiday's demand against the same weekday in the four weeks before."""
-    return profiles.holiday_effect(read_totals(spark, data_dir), read_holidays(spark, data_dir))
+    return profiles.holiday_effect(read_totals(spark, data_dir, period), read_holidays(spark, data_dir), period)
 
 
-def demand_anomalies(spark: SparkSession, data_dir: str, *, threshold: float = 4.0) -> DataFrame:
+def demand_anomalies(
+    spark: SparkSession, data_dir: str, *, threshold: float = 4.0, period: Period = HISTORY
+) -> DataFrame:
     """Flag hours far from the same hour in the four weeks before, such as outages, storms and events."""
-    return profiles.anomalies(read_totals(spark, data_dir), threshold)
+    return profiles.anomalies(read_totals(spark, data_dir, period), threshold)
 
 
 def series_acf(
@@ -114,25 +118,37 @@ def seasonal_decomposition(
     return diagnostics.decompose(read_services(spark, data_dir, period), season)
 
 
-def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def exploration_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    period: Period = HISTORY,
+    recent_months: Period = RECENT_MONTHS,
+    sample_week: Period = SAMPLE_WEEK,
+    sample_year: Period = SAMPLE_YEAR,
+    stationarity_period: Period = STATIONARITY_PERIOD,
+) -> DataFrame:
     """Explore every district and service in one run, and return one summary row for each.
 
-    Writes each profile and diagnostic as a table of its own below `exploration`.
+    Writes each profile and diagnostic as a table of its own below `exploration`. The summary, the correlations,
+    the monthly totals and the incomplete days cover `period`. The panel is read once, and its copies dropped.
     """
     root = f"{output_folder(spark, output_dir)}/exploration"
     keys = DISTRICT_SERVICE
-    panel = read_panel(spark, data_dir)
-    series = service_series(panel, DISTRICT).pinned()
-    year = series.within(SAMPLE_YEAR)
-    short_days = incomplete_days(panel.where(HISTORY.contains("txn_date")), DISTRICT)
+    history = reduce(Period.including, (recent_months, sample_week, sample_year, stationarity_period), period)
+    counts = {f"num_txns_{name}": service_demand(name) for name in MAIN_SERVICES}
+    panel = pin(reported_hours(read_panel(spark, data_dir), DISTRICT, counts, history)).withColumns(date_and_hour())
+    whole = service_series(panel, DISTRICT, history=history).pinned()
+    series, year = whole.within(period), whole.within(sample_year)
+    incomplete = incomplete_days(panel.where(period.contains("txn_date")), DISTRICT)
     summaries = {
-        "stationarity": unit_root_test(series.within(STATIONARITY_PERIOD)),
+        "stationarity": unit_root_test(whole.within(stationarity_period)),
         "dominant_periods": diagnostics.strongest_cycles(year, DOMINANT_CYCLES),
-        "incomplete_days": short_days,
-        "hour_of_day": profiles.hour_profile(panel, DISTRICT, RECENT_MONTHS),
-        "daily_shares": profiles.daily_shares(panel, DISTRICT, RECENT_MONTHS),
-        "one_week": profiles.hourly_trend(panel, DISTRICT, SAMPLE_WEEK, "all_districts_txns"),
-        "monthly_totals": profiles.monthly_totals(panel, DISTRICT),
+        "hour_of_day": profiles.hour_profile(panel, DISTRICT, recent_months),
+        "daily_shares": profiles.daily_shares(panel, DISTRICT, recent_months),
+        "one_week": profiles.hourly_trend(panel, DISTRICT, sample_week, "all_districts_txns"),
+        "monthly_totals": profiles.monthly_totals(panel, DISTRICT, period),
     }
 
     def correlate() -> DataFrame:
@@ -144,9 +160,10 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
         stores.write_each(tables, root)
         return correlogram
 
-    correlations, *_ = run_together(
+    correlations, short_days, *_ = run_together(
         spark,
         correlate,
+        lambda: stores.save(incomplete, f"{root}/incomplete_days"),
         lambda: stores.write(diagnostics.decompose(year), f"{root}/decomposition", clustered=True),
         lambda: stores.write_each(summaries, root),
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from ridetide.operators.holidays import statutory_dates
 from ridetide.operators.metrics import score
 from ridetide.operators.relational import union_all
 from ridetide.operators.series import in_time_order
-from ridetide.periods import DAY, DAY_AHEAD_SPLIT, HOLDOUT_MONTH, HOLDOUT_SPLIT, WEEK, Period, Split
+from ridetide.periods import DAY, DAY_AHEAD_SPLIT, HISTORY, HOLDOUT_MONTH, HOLDOUT_SPLIT, WEEK, Period, Split
+from ridetide.plans.features import service_features_build, total_features_build
 from ridetide.plans.inputs import (
     DISTRICT,
     read_additive_settings,
@@ -31,8 +33,10 @@ from ridetide.plans.inputs import (
     read_totals,
     read_trips_and_zones,
 )
-from ridetide.runtime import HEAVY_WORK, output_folder, pin, spread
+from ridetide.plans.upkeep import train_from_stored_features
+from ridetide.runtime import HEAVY_WORK, output_folder, pin, run_together, spread
 from ridetide.sources import stores
+from ridetide.sources.tables import read_table, table_path
 
 BACKTEST_MONTHS = Period(date(2024, 1, 1), HOLDOUT_MONTH.last)
 
@@ -59,6 +63,19 @@ def ridge_alpha_search(
     return trials
 
 
+def stored_features_training(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, split: Split = DAY_AHEAD_SPLIT
+) -> DataFrame:
+    """Store the features of every service and total, then fit and score ridge forecasters from those tables alone.
+
+    `train_from_stored_features` is the second step by itself, for chosen districts and services.
+    """
+    root, history = output_folder(spark, output_dir), HISTORY.including(split.whole)
+    builds = service_features_build, total_features_build
+    run_together(spark, *(partial(build, spark, data_dir, root, period=history) for build in builds))
+    return train_from_stored_features(spark, root, split=split)
+
+
 def _horizon_matrix(spark: SparkSession, data_dir: str, period: Period) -> Matrix:
     series = read_totals(spark, data_dir, period.with_look_back(DAY_AHEAD_LONG.reach)).pinned()
     return horizon_matrix(series, read_holidays(spark, data_dir), DAY_AHEAD_LONG, period)
@@ -148,15 +165,41 @@ def additive_forecast(spark: SparkSession, data_dir: str, *, split: Split = DAY_
     """Forecast each district's test hours as trend plus seasonal waves plus a share of the four-week average.
 
     The model learns from all earlier history. A district that has a row in the optional table
-    `additive_settings` is fitted with the penalties saved there.
+    `additive_settings` is fitted with the seasons and penalties saved there.
     """
-    series = read_totals(spark, data_dir)
+    series = read_totals(spark, data_dir, HISTORY.including(split.whole))
     saved = read_additive_settings(spark, data_dir)
     return additive.forecast_additive(series, split.test, saved).drop("dataset")
 
 
+def additive_saved_settings_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    from_stored: bool = False,
+    settings: additive.AdditiveSettings = additive.AdditiveSettings(),
+    split: Split = DAY_AHEAD_SPLIT,
+) -> DataFrame:
+    """Choose and save which seasons each district's additive model has, then refit from that and forecast.
+
+    All combinations are tried on the last month of training and written to `additive_trials`. The winners go
+    to the table `additive_settings`. With `from_stored`, it skips the search and uses that table as it is.
+    """
+    root = output_folder(spark, output_dir)
+    series = read_totals(spark, data_dir, HISTORY.including(split.whole)).running_at(split.test.first, WEEK).pinned()
+    if not from_stored:
+        trials = stores.save(additive.try_switches(series, split.validation, settings), f"{root}/additive_trials")
+        stores.write(additive.best_switches(series, trials, settings), table_path(root, "additive_settings"))
+    saved = read_table(spark, root, "additive_settings")
+    matrix = additive.additive_matrix(series, split.test, saved)
+    forecasts = additive.predict_additive(matrix.test, additive.fit_additive(matrix, saved=saved), by_season=True)
+    parts = "trend", *additive.SEASONALITIES, "regressor_effect"
+    return forecasts.join(saved, list(DISTRICT)).select(*DISTRICT, "timestamp_hour", *additive.SWITCHES, "y", "yhat", *parts)
+
+
 def _recent_additive(spark: SparkSession, data_dir: str, split: Split) -> DataFrame:
-    series = read_totals(spark, data_dir)
+    series = read_totals(spark, data_dir, HISTORY.including(split.whole))
     saved = read_additive_settings(spark, data_dir)
     return additive.forecast_additive(series, split.test, saved, since=split.validation.first)
 

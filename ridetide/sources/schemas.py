@@ -68,7 +68,11 @@ INPUT_TABLES: Mapping[str, Schema] = {
     "index_pages": {"page_id": "bigint", "fetched_at": "timestamp_ntz", "html": "string"},
     "district_hours": {"district_id": "bigint", **HOUR_STAMP, **{f"num_txns_{name}": "int" for name in SERVICES}},
     "holiday_dates": {"holiday_date": "date", "holiday_name": "string"},
-    "additive_settings": {"district_id": "bigint", "trend_penalty": "double", "seasonal_penalty": "double"},
+    "additive_settings": {
+        "district_id": "bigint",
+        **dict.fromkeys(("use_daily", "use_weekly", "use_yearly"), "boolean"),
+        **dict.fromkeys(("trend_penalty", "seasonal_penalty"), "double"),
+    },
 }
 
 OD_CUBE: Schema = {

@@ -15,6 +15,7 @@ from ridetide.sources.feeds import FEEDS
 from ridetide.sources.schemas import FARE_PARTS, INPUT_TABLES, SERVICES
 
 ARROW_TYPES = {
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),

@@ -15,7 +15,7 @@ from ridetide.models.zone_rates import forecast_zones
 from ridetide.operators.cube import zone_demand
 from ridetide.operators.features import DAY_AHEAD_LONG, FeatureSet
 from ridetide.periods import DAY_AHEAD_SPLIT, HOLDOUT_SPLIT
-from ridetide.plans import features_sql, linear
+from ridetide.plans import features_sql, linear, upkeep
 from ridetide.plans.inputs import read_total_matrix, read_trips_and_zones
 from ridetide.plans.inputs_sql import BOROUGH_ZONES, FOUR_WEEK_ERRORS, SEVEN_RIDE_TYPES, TRIPS
 from ridetide.sources.schemas import SchemaError
@@ -201,6 +201,46 @@ def test_additive_forecast_uses_saved_settings(spark, tmp_path):
     assert waves[1] < 1e-6 < 1 < waves[5]
 
 
+def test_saved_switches_are_the_best_trials_and_decide_the_refit(spark, medium_dir, tmp_path):
+    forecasts = linear.additive_saved_settings_run(spark, medium_dir, tmp_path).toPandas()
+    trials, switches = by_series(pd.read_parquet(tmp_path / "additive_trials")), list(additive.SWITCHES)
+    assert brute_force.median_skill(forecasts, medium_dir) < 1
+    assert_close(forecasts.yhat, forecasts[["trend", *additive.SEASONALITIES, "regressor_effect"]].sum(axis=1))
+    for key, rows in by_series(forecasts).items():
+        best = [True, True, False]
+        if key in trials:
+            assert len(trials[key].drop_duplicates(switches)) == 8
+            best = trials[key].sort_values(["validation_rmse", "trial"])[switches].values[0].tolist()
+        assert rows[switches].drop_duplicates().values.tolist() == [best]
+
+    by_hand = [{"district_id": key, "use_daily": False, "use_yearly": True} for key in set(forecasts.district_id)]
+    edited = samples.write_tables(tmp_path / "edited", additive_settings=by_hand)
+    refitted = linear.additive_saved_settings_run(spark, medium_dir, edited, from_stored=True).toPandas()
+    assert not refitted.daily.any() and refitted.weekly.any() and refitted.yearly.any()
+
+
+def test_training_from_stored_features_equals_training_directly(spark, awkward_dir, tmp_path):
+    found = by_series(linear.stored_features_training(spark, awkward_dir, tmp_path).toPandas())
+    best = linear.ridge_alpha_search(spark, awkward_dir).where("is_best")
+    alphas = dict(best.select("district_id", "alpha").collect())
+    expected = {(*key, "all"): parts for key, parts in brute_force.train_and_test(awkward_dir).items()}
+    expected |= brute_force.train_and_test(awkward_dir, features_sql.SERVICE_FEATURES_BUILD)
+    assert found.keys() == expected.keys()
+    for (district, service), (train, test) in expected.items():
+        alpha = alphas[district] if service == "all" else 10
+        for dataset, rows in {"train": train, "test": test}.items():
+            errors = (rows.y - brute_force.ridge(train, features(rows), alpha)).abs()
+            naive = rows.y.diff(168).abs().mean()
+            mase = errors[168:].mean() / naive if naive > 0 else None
+            scores = found[district, service].set_index("dataset").loc[dataset, ["alpha", "n_hours", "mae", "mase"]]
+            assert_close(scores, [alpha, len(rows), errors.mean(), mase], 1e-6)
+
+    for other in tmp_path.glob("*_features/district_id=[!1]/*.parquet"):
+        other.write_text("Made up for the test: this file must not be read.")
+    alone = upkeep.train_from_stored_features(spark, tmp_path, districts=[1], services=["lyft"]).toPandas()
+    assert_close(alone.sort_values("dataset").rmse, found[1, "lyft"].sort_values("dataset").rmse)
+
+
 def test_week_ahead_autoregression(spark, data_dir):
     found = by_series(linear.arima_week_forecast(spark, data_dir).toPandas())
     expected = {}

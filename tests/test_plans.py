@@ -74,7 +74,7 @@ def test_features_shuffle_days_and_never_sort(spark, small_dir, plan_of):
 
 def test_scoring_the_baselines_adds_no_shuffle(spark, small_dir, plan_of):
     keys = shuffle_keys(plan_of(evaluation.best_model_per_metric(spark, small_dir)))
-    assert keys[:2] == [["district_id", "service"], ["district_id", "service", "txn_date"]]
+    assert keys[:2] == [["district_id", "service"], ["district_id", "txn_date"]]
 
 
 def test_periods_reach_the_scans(spark, small_dir, plan_of):

@@ -64,8 +64,9 @@ def test_a_rerun_replaces_only_the_series_that_it_computes(spark, tmp_path):
     for name, rows in {"both": both, "one": samples.district_rows(2, "2024-02-01", range(26))}.items():
         stored = service_features_build(spark, samples.write_tables(tmp_path / name, district_hours=rows), tmp_path)
     assert values(stored.groupBy("district_id").count()) == [(1, 5 * 30), (2, 5 * 26)]
-    alone = load_series(spark, str(tmp_path / "service_features"), district_id=2, service="uber")
-    assert set(DAY_AHEAD.names) < set(alone.columns)
+    path, columns = str(tmp_path / "service_features"), {"district_id": "bigint", "service": "string"}
+    alone = load_series(spark, path, columns | DAY_AHEAD.stored_columns, district_id=[2], service=["uber"])
+    assert DAY_AHEAD.stored_columns.items() < set(spark.read.parquet(path).dtypes)
     assert values(alone.where("y > 22"), "y", "lag_24") == [(23, None), (24, 0), (25, 1)]
 
 
