@@ -2,26 +2,41 @@
 
 Each call takes in what has arrived since the last call with the same `output_dir`, and returns the
 stored table. Its content never depends on the order of arrival, the batch size or restarts.
+
+A batch rewrites the months that it has rows for, which suits monthly files. For smaller deliveries, `daily`
+keeps a table of its own, named with `_by_day`, in which a batch rewrites only its days.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import add_hours, date_of, month_start
+from ridetide.models.registry import RunRegistry
 from ridetide.operators import catalog, cube, trips
 from ridetide.operators.series import reported_hours, total_demand
-from ridetide.periods import DAY, HISTORY, PANEL_YEARS, WEEK
+from ridetide.periods import AFTER_TRAINING, DAY, HISTORY, PANEL_YEARS, WEEK, Period
 from ridetide.sources.feeds import FEEDS, feed_table
-from ridetide.sources.tables import stream_table
+from ridetide.sources.tables import read_table, stream_table
 from ridetide.sources.zones import read_zones
+from ridetide.streaming.live_forecasts import LiveForecasts
 from ridetide.streaming.live_table import DistinctTable, LiveTable
 
 FILES_PER_BATCH = 1000
 
 
-def _file_period() -> Column:
-    """The source file's year and month as one number, such as 202408."""
-    return F.col("file_year").cast("bigint") * 100 + F.col("file_month")
+def _table(output_dir: str, name: str, daily: bool) -> str:
+    return f"{output_dir}/{name}{'_by_day' * daily}"
+
+
+def _file_period(time: str, daily: bool) -> Column:
+    """The source file's year and month as one number, such as 202408, and if `daily` the day of `time` after it."""
+    month = F.col("file_year").cast("bigint") * 100 + F.col("file_month")
+    return month * 100 + F.dayofmonth(time) if daily else month
+
+
+def _first_day(time: Column | str, daily: bool) -> Column:
+    """The first day of the folder that holds `time`."""
+    return date_of(time) if daily else month_start(time)
 
 
 def keep_od_cube(
@@ -31,23 +46,23 @@ def keep_od_cube(
     *,
     zones_dir: str | None = None,
     feed: str = "hvfhv",
+    daily: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep one feed's hourly origin-destination cube current in `live_cube`.
 
-    Fares are journalled as sums and counts, so a mean is right even if its trips arrive apart.
+    Fares are kept as sums and counts, so a mean is right even if its trips arrive apart.
     """
     zones = read_zones(spark, zones_dir or landing_dir)
-
-    def summarise(batch: DataFrame) -> DataFrame:
-        return cube.cube_cells(batch).withColumn("file_period", _file_period())
-
-    def combine(cells: DataFrame) -> DataFrame:
-        merged = cells.groupBy(*cube.CELL_KEY).agg(*cube.summed_totals())
-        return cube.finish_cube(merged, zones).withColumn("file_period", _file_period())
-
+    folder = _file_period("timestamp_hour", daily)
+    table = LiveTable(
+        f"{_table(output_dir, 'live_cube', daily)}/{feed}",
+        "file_period",
+        summarise=lambda batch: cube.cube_cells(batch).withColumn("file_period", folder),
+        combine=lambda cells: cells.groupBy(*cube.CELL_KEY, "file_period").agg(*cube.summed_totals()),
+        finish=lambda cells: cube.finish_cube(cells, zones).withColumn("file_period", folder),
+    )
     arriving = trips.accepted_trips({feed: stream_table(spark, landing_dir, feed_table(feed), files_per_batch)})
-    table = LiveTable(f"{output_dir}/live_cube/{feed}", "file_period", summarise, combine)
     return table.catch_up(arriving).drop("file_period")
 
 
@@ -57,11 +72,14 @@ def keep_borough_hours(
     output_dir: str,
     *,
     zones_dir: str | None = None,
+    period: Period = PANEL_YEARS,
+    daily: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Merge all four feeds into hourly demand per borough, in `live_borough_hours`.
 
-    A late record is credited to the hour it belongs to, and also counted in `late_txns`.
+    A late record is credited to the hour it belongs to, and also counted in `late_txns`. Trips outside `period`
+    count as stray.
     """
     zones = read_zones(spark, zones_dir or landing_dir).in_boroughs()
 
@@ -69,18 +87,18 @@ def keep_borough_hours(
         return (
             rows.groupBy("puborough", "feed", "timestamp_hour")
             .agg(F.sum("num_txns").alias("num_txns"), F.sum("late_txns").alias("late_txns"))
-            .withColumn("txn_month", month_start("timestamp_hour"))
+            .withColumn("first_day", _first_day("timestamp_hour", daily))
         )
 
     def summarise(batch: DataFrame) -> DataFrame:
         return add_up(zones.attach(batch, "pulocationid", "inner", puborough="borough"))
 
     feeds = {name: stream_table(spark, landing_dir, feed_table(name), files_per_batch) for name in FEEDS}
-    paid = trips.all_rows(feeds).where(F.col("is_paid") & PANEL_YEARS.contains("event_time"))
+    paid = trips.all_rows(feeds).where(F.col("is_paid") & period.contains("event_time"))
     counts = {"num_txns": F.lit(1), "late_txns": trips.is_late().cast("int")}
     arriving = cube.with_hour(paid).withColumns(counts).select("pulocationid", "feed", "timestamp_hour", *counts)
-    table = LiveTable(f"{output_dir}/live_borough_hours", "txn_month", summarise, add_up)
-    return table.catch_up(arriving).drop("txn_month")
+    table = LiveTable(_table(output_dir, "live_borough_hours", daily), "first_day", summarise, add_up)
+    return table.catch_up(arriving).drop("first_day")
 
 
 def keep_distinct_trips(
@@ -89,12 +107,14 @@ def keep_distinct_trips(
     output_dir: str,
     *,
     feed: str = "yellow",
+    daily: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Pass each accepted trip of a feed on once and unchanged, to `distinct_trips`, however often it is sent."""
     arriving = trips.accepted_rows(stream_table(spark, landing_dir, feed_table(feed), files_per_batch), feed)
-    table = DistinctTable(f"{output_dir}/distinct_trips/{feed}", "file_period")
-    return table.catch_up(arriving.withColumn("file_period", _file_period())).drop("file_period")
+    table = DistinctTable(f"{_table(output_dir, 'distinct_trips', daily)}/{feed}", "file_period")
+    folder = _file_period(FEEDS[feed].time_column, daily)
+    return table.catch_up(arriving.withColumn("file_period", folder)).drop("file_period")
 
 
 def keep_sliding_zone_demand(
@@ -104,11 +124,12 @@ def keep_sliding_zone_demand(
     *,
     slide_minutes: int = 15,
     slides_per_window: int = 4,
+    daily: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Count ride requests per zone in sliding wall-clock windows, in `live_zone_windows`.
 
-    Requests are journalled as counts per slide, under each month in which one of their windows
+    Requests are kept as counts per slide, under each folder in which one of their windows
     starts. Only those counts are copied into the overlapping windows.
     """
     if not 0 < slide_minutes * slides_per_window <= 60 * DAY:
@@ -118,46 +139,56 @@ def keep_sliding_zone_demand(
 
     def summarise(batch: DataFrame) -> DataFrame:
         earliest_start = F.expr(f"slide + INTERVAL {slide} - INTERVAL {length}")
-        months = F.array_distinct(F.array(month_start(earliest_start), month_start("slide")))
+        folders = F.array_distinct(F.array(_first_day(earliest_start, daily), _first_day("slide", daily)))
         slides = batch.groupBy("pulocationid", F.window("event_time", slide)["start"].alias("slide"))
-        return slides.agg(F.count("*").alias("num_requests")).withColumn("txn_month", F.explode(months))
+        return slides.agg(F.count("*").alias("num_requests")).withColumn("first_day", F.explode(folders))
 
     def combine(slides: DataFrame) -> DataFrame:
+        return slides.groupBy("pulocationid", "slide", "first_day").agg(F.sum("num_requests").alias("num_requests"))
+
+    def finish(slides: DataFrame) -> DataFrame:
         return (
             slides.withColumn("window_start", F.window("slide", length, slide)["start"])
-            .where(month_start("window_start") == F.col("txn_month"))
-            .groupBy("txn_month", "pulocationid", "window_start")
+            .where(_first_day("window_start", daily) == F.col("first_day"))
+            .groupBy("first_day", "pulocationid", "window_start")
             .agg(F.expr(f"window_start + INTERVAL {length} AS window_end"), F.sum("num_requests").alias("num_requests"))
         )
 
     arriving = stream_table(spark, landing_dir, "hvfhv_trips", files_per_batch)
     requests = trips.accepted_trips({"hvfhv": arriving}, match_year=True).select("pulocationid", "event_time").dropna()
-    table = LiveTable(f"{output_dir}/live_zone_windows", "txn_month", summarise, combine)
-    return table.catch_up(requests).drop("txn_month")
+    table = LiveTable(_table(output_dir, "live_zone_windows", daily), "first_day", summarise, combine, finish)
+    return table.catch_up(requests).drop("first_day")
 
 
 def keep_forecast_monitor(
-    spark: SparkSession, landing_dir: str, output_dir: str, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    *,
+    period: Period = HISTORY,
+    daily: bool = False,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each district's daily completeness and week-ago forecast error current, in `live_monitor`.
 
-    Each hour is journalled twice: as its own actual, and as the forecast of the hour a week later.
+    Each hour of `period` is kept twice: as its own actual, and as the forecast of the hour a week later.
     The two then meet in one folder whichever arrives first.
     """
 
     def summarise(batch: DataFrame) -> DataFrame:
         return (
-            reported_hours(batch, ["district_id"], {"y": total_demand()}, HISTORY)
+            reported_hours(batch, ["district_id"], {"y": total_demand()}, period)
             .withColumn("week_later", add_hours("timestamp_hour", WEEK))
             .selectExpr("district_id", "stack(2, timestamp_hour, y, NULL, week_later, NULL, y) AS (hour, y, yhat)")
-            .withColumn("txn_month", month_start("hour"))
+            .withColumn("first_day", _first_day("hour", daily))
         )
 
     def combine(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("district_id", "hour", "first_day").agg(F.max("y").alias("y"), F.max("yhat").alias("yhat"))
+
+    def finish(hours: DataFrame) -> DataFrame:
         return (
-            entries.groupBy("district_id", "hour")
-            .agg(F.max("y").alias("y"), F.max("yhat").alias("yhat"))
-            .where("y IS NOT NULL")
+            hours.where("y IS NOT NULL")
             .groupBy("district_id", date_of("hour").alias("txn_date"))
             .agg(
                 F.count("*").cast("int").alias("num_hours"),
@@ -165,11 +196,32 @@ def keep_forecast_monitor(
                 F.count("yhat").cast("int").alias("scored_hours"),
                 F.expr("avg(abs(y - yhat)) AS mae"),
             )
-            .withColumn("txn_month", month_start("txn_date"))
+            .withColumn("first_day", _first_day("txn_date", daily))
         )
 
-    table = LiveTable(f"{output_dir}/live_monitor", "txn_month", summarise, combine)
-    return table.catch_up(stream_table(spark, landing_dir, "district_hours", files_per_batch)).drop("txn_month")
+    table = LiveTable(_table(output_dir, "live_monitor", daily), "first_day", summarise, combine, finish)
+    return table.catch_up(stream_table(spark, landing_dir, "district_hours", files_per_batch)).drop("first_day")
+
+
+def keep_day_ahead_forecasts(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    registry_dir: str,
+    run_name: str,
+    *,
+    holidays_dir: str | None = None,
+    period: Period = AFTER_TRAINING,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep each district's forecasts a day ahead of its last report, in `live_forecasts`, with a saved ridge run.
+
+    Forecasts start with `period`, and reports after it count as stray. `y` is null in the day ahead. A late hour
+    revises every forecast that looks back on it. The models are never refitted.
+    """
+    holidays = read_table(spark, holidays_dir or landing_dir, "holiday_dates")
+    table = LiveForecasts(f"{output_dir}/live_forecasts", RunRegistry(spark, str(registry_dir)), run_name, holidays, period)
+    return table.catch_up(stream_table(spark, landing_dir, "district_hours", files_per_batch))
 
 
 def keep_new_file_queue(

@@ -1,15 +1,16 @@
 """Keep a stored table current from a stream, however late and in whatever order rows arrive.
 
 Trips come months late, so no watermark could ever let a state store forget a key. The state is kept
-in Parquet instead, with a folder per month or year, and a batch only touches those that it has rows for.
+in Parquet instead, with a folder per day, month or year, and a batch only touches those that it has rows for.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetide.runtime import run_together
 from ridetide.sources import stores
 
 Step = Callable[[DataFrame], DataFrame]
@@ -25,33 +26,58 @@ def drain(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], che
 class LiveTable:
     """A table of aggregates below `root`, with one folder per value of the column `folder`.
 
-    `summarise` reduces a batch to partial results, which go to a journal under the batch's number.
-    `combine` then rebuilds the touched folders of the table from their journal entries. Both writes
-    replace their own earlier output, so a batch that is replayed after a failure counts once.
+    `summarise` reduces a batch to partial results, `combine` reduces partial results to fewer of the same kind,
+    and `finish` turns those into the table's rows.
+
+    A folder's combined results are kept as a snapshot, in one of two slots, under the number of the batch that
+    wrote it. A batch merges into the newest snapshot from before it and writes the other slot. So it reads the same
+    few files however many batches came before, and when it is replayed after a failure it counts once.
     """
 
     root: str
     folder: str
     summarise: Step
     combine: Step
+    finish: Step | None = None
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        spark, journal = batch.sparkSession, f"{self.root}/journal"
-        partials = self.summarise(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        schema = dict(partials.dtypes)
-        stores.write(partials, journal, [self.folder, "batch_id"], clustered=True)
-        written = stores.matching_paths(spark, f"{journal}/{self.folder}=*/batch_id={batch_id}")
-        touched = [path.split("/")[-2].removeprefix(f"{self.folder}=") for path in written]
-        if touched:
-            entries = stores.load(spark, journal, schema, stores.any_of(self.folder, touched)).drop("batch_id")
-            stores.write(self.combine(entries), f"{self.root}/table", [self.folder])
+        spark, path = batch.sparkSession, f"{self.root}/snapshots"
+        partials = self.summarise(batch).persist()
+        try:
+            touched = [str(value) for value in partials.agg(F.collect_set(self.folder)).first()[0]]
+            if not touched:
+                return
+            schema = dict(partials.dtypes)
+            slots = self._committed_slots(spark, schema[self.folder], touched, batch_id)
+            folders = ",".join(f"{self.folder}={value}/slot={slot}" for value, slot in slots.items())
+            earlier = stores.load(spark, path, schema, f"{{{folders}}}") if slots else partials.limit(0)
+            combined = self.combine(partials.unionByName(earlier))
+            other_slot = F.col(self.folder).cast("string").isin([value for value, slot in slots.items() if not slot])
+            snapshot = combined.withColumns({"slot": other_slot.cast("int"), "batch_id": F.lit(batch_id).cast("bigint")})
+            run_together(
+                spark,
+                lambda: stores.write(snapshot, path, [self.folder, "slot"]),
+                lambda: stores.write(self._finished(combined), f"{self.root}/table", [self.folder]),
+            )
+        finally:
+            partials.unpersist()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Merge everything that has arrived, and return the stored table."""
         drain(stream, self.merge, f"{self.root}/checkpoint")
-        shape = self.combine(self.summarise(stores.empty_table(stream.sparkSession, dict(stream.dtypes))))
+        shape = self._finished(self.combine(self.summarise(stores.empty_table(stream.sparkSession, dict(stream.dtypes)))))
         return stores.load(stream.sparkSession, f"{self.root}/table", dict(shape.dtypes))
 
+    def _finished(self, combined: DataFrame) -> DataFrame:
+        return self.finish(combined) if self.finish else combined
+
+    def _committed_slots(self, spark: SparkSession, kind: str, touched: list[str], batch_id: int) -> dict[str, int]:
+        """For each of the `touched` folders that an earlier batch wrote, the slot of the last one that did."""
+        labels = {self.folder: kind, "slot": "int", "batch_id": "bigint"}
+        snapshots = stores.load(spark, f"{self.root}/snapshots", labels, stores.any_of(self.folder, touched))
+        newest = snapshots.where(F.col("batch_id") < batch_id).groupBy(self.folder).agg(F.max_by("slot", "batch_id"))
+        return {str(value): slot for value, slot in newest.collect()}
+
 
 @dataclass(frozen=True)
 class DistinctTable:

@@ -5,12 +5,16 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from ridetide.periods import Period
+from ridetide.plans import linear
 from ridetide.plans.ingest_sql import OD_CUBE_BUILD
 from ridetide.sources.schemas import INPUT_TABLES
 from ridetide.streaming import jobs
-from tests import samples
-from tests.comparing import assert_same_rows, data_files, run_sql, values
+from ridetide.streaming.live_table import LiveTable
+from tests import brute_force, samples
+from tests.comparing import assert_close, assert_same_rows, data_files, run_sql, values
 from tests.samples import trip
 
 
@@ -54,12 +58,60 @@ def test_the_live_cube_equals_the_batch_cube(landing, awkward_dir):
     assert_same_rows(cube, run_sql(f"FROM ({OD_CUBE_BUILD}) WHERE feed = 'hvfhv'", awkward_dir))
 
 
+def test_the_thirtieth_batch_reads_no_more_files_than_the_third_and_replays_count_once(spark, tmp_path):
+    files_read = []
+
+    def add_up(rows):
+        files_read.append(len(rows.inputFiles()))
+        return rows.groupBy("month").agg(F.sum("trips").alias("trips"))
+
+    table = LiveTable(str(tmp_path), "month", lambda batch: batch, add_up)
+    for batch_id in sorted([*range(30), 0, 7, 7, 29]):
+        table.merge(spark.sql("SELECT 5 AS month, 1L AS trips"), batch_id)
+    assert files_read[3] == files_read[-1] == 1
+    assert len(data_files(tmp_path)) == 3
+    assert values(spark.read.parquet(f"{tmp_path}/table")) == [(30, 5)]
+
+
+def test_streams_take_in_the_period_asked_for_and_a_late_row_rewrites_only_its_day(landing, awkward_dir):
+    options = {"period": Period.parse("2025-01-01..2025-12-31"), "daily": True}
+    table = landing.output / "live_monitor_by_day/table"
+    landing.deliver("district_hours", samples.district_rows(1, "2025-02-03 23:00", [10, 20]))
+    landing.run(jobs.keep_forecast_monitor, **options)
+    before = data_files(table)
+    landing.deliver("district_hours", samples.district_rows(1, "2025-02-03", [5]))
+    assert values(landing.run(jobs.keep_forecast_monitor, **options), "num_txns") == [(15,), (20,)]
+    assert [file.parts[0] for file in before - data_files(table)] == ["first_day=2025-02-03"]
+    landing.deliver("fhv_trips", [trip("fhv", "2025-02-03 10:00")])
+    assert landing.run(jobs.keep_borough_hours, zones_dir=awkward_dir, **options).count() == 1
+
+
+def test_served_forecasts_equal_those_from_all_hours_at_once(landing, tmp_path):
+    counts = samples.seasonal_counts(97 * 24, 40, seed=1)
+    counts[-80:-40] = [None] * 40
+    rows, day_ahead = samples.district_rows(1, "2024-05-01", counts), samples.district_rows(1, "2024-08-06", [0] * 24)
+    data_dir = samples.write_tables(tmp_path / "data", district_hours=rows + day_ahead)
+    linear.model_registry_rescore(landing.spark, data_dir, tmp_path, alphas=[10])
+    serving = {"registry_dir": tmp_path / "ridge_runs", "run_name": "ridge_10", "holidays_dir": data_dir}
+
+    without_model = samples.district_rows(2, "2024-08-02", [5])
+    landing.deliver("district_hours", rows[:-40:2] + without_model, rows[1:-40:2] + rows[-50:-40])
+    landing.run(jobs.keep_day_ahead_forecasts, **serving)
+    landing.crash_before_last_commit()
+    landing.deliver("district_hours", rows[-40:])
+    served = values(landing.run(jobs.keep_day_ahead_forecasts, **serving))
+    train, test = brute_force.train_and_test(data_dir)[1,]
+    actuals = [*test.y[:-24], *[None] * 24]
+    assert [row[:3] for row in served] == list(zip(test.district_id, test.timestamp_hour, actuals))
+    assert_close([row[3] for row in served], brute_force.ridge(train, brute_force.features(test), 10))
+
+
 def test_late_trips_are_credited_to_their_own_hour(landing, awkward_dir):
     ignored = [trip("yellow", "2024-01-31 23:20", payment_type=6), trip("yellow", "2031-06-01 10:00")]
     landing.deliver("yellow_trips", [trip("yellow", "2024-01-31 23:10"), *ignored])
     landing.deliver("fhv_trips", [trip("fhv", "2024-03-10 02:30", (3, 1)), trip("fhv", "2024-03-10 02:30", (9, 1))])
     landing.run(jobs.keep_borough_hours, zones_dir=awkward_dir)
-    march = landing.output / "live_borough_hours/table/txn_month=2024-03-01"
+    march = landing.output / "live_borough_hours/table/first_day=2024-03-01"
     untouched = data_files(march)
 
     landing.deliver("yellow_trips", [trip("yellow", "2024-01-31 23:50", file_month=6)])
@@ -80,11 +132,13 @@ def test_copies_are_dropped_across_batches_and_restarts(landing):
     assert_same_rows(landing.run(jobs.keep_distinct_trips), expected)
 
 
-def test_sliding_windows_reach_across_the_end_of_a_month(landing):
+@pytest.mark.parametrize("daily", [False, True])
+def test_sliding_windows_reach_across_the_end_of_a_month(landing, daily):
     ignored = [trip("hvfhv", "2024-02-01 00:20", (None, 1)), trip("hvfhv", "2001-02-01 00:20", file_year=2024)]
     landing.deliver("hvfhv_trips", [trip("hvfhv", "2024-02-01 00:15"), *ignored])
     landing.deliver("hvfhv_trips", [trip("hvfhv", "2024-01-31 23:59:59")])
-    windows = values(landing.run(jobs.keep_sliding_zone_demand), "window_start", "window_end", "num_requests")
+    stored = landing.run(jobs.keep_sliding_zone_demand, daily=daily)
+    windows = values(stored, "window_start", "window_end", "num_requests")
     assert [(f"{start:%H:%M}-{end:%H:%M}", requests) for start, end, requests in windows] == [
         ("23:00-00:00", 1),
         ("23:15-00:15", 1),
