@@ -57,7 +57,9 @@ def edit_pieces(vocabulary: Vocabulary, pieces: Sequence[Piece], start: int, end
 def _editable_columns(vocabulary: Vocabulary, rows: list[list[Piece]]) -> dict[str, list]:
     return {
         "text": ["".join(text for text, _ in pieces) for pieces in rows],
-        "token_ids": [[i for text, table in pieces for i in vocabulary.read_back(text.encode(), table)] for pieces in rows],
+        "token_ids": [
+            [token for text, table in pieces for token in vocabulary.read_back(text.encode(), table)] for pieces in rows
+        ],
         "pieces": rows,
     }
 
@@ -81,8 +83,8 @@ class BytePairCodec:
             ids = encoder.value.encode(texts)
             return {
                 "token_ids": ids,
-                "packed_ids": "packed_ids" in outputs and [row.values.to_numpy().astype("<u4").tobytes() for row in ids],
-                "decoded": "decoded" in outputs and encoder.value.decode(ids),
+                "packed_ids": (row.values.to_numpy().astype("<u4").tobytes() for row in ids),
+                "decoded": encoder.value.decode(ids) if "decoded" in outputs else None,
             }
 
         columns = ", ".join(f"{name} {_OUTPUTS[name]}" for name in outputs)

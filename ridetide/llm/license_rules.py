@@ -51,7 +51,9 @@ _NAMED = {
     "Unlicense": ("public_domain", []),
 }
 
-_FREE_SOFTWARE = "You can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation"
+_FREE_SOFTWARE = (
+    "You can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation"
+)
 
 # Every wording, however it is phrased, contains one of these. Other sentences need no closer look.
 KEYWORDS = ("licen", "under", "subject", "right", "warrant", "public", "endorse")

@@ -12,7 +12,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridetide.llm.corpus import broadcast_if_small, one_row_per, row_key, spare_name
@@ -47,7 +47,7 @@ class Recipe:
         return F.lit([float(value) for value in self.weights])[F.col("source_number") % len(self.weights)]
 
 
-def _sum_before(value: str, window: Window) -> Column:
+def _sum_before(value: str, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(value)
 
 
@@ -70,12 +70,13 @@ def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     everything = Window.partitionBy(F.lit(0))
     filling = everything.orderBy(F.try_divide("limit", "weight").asc_nulls_last(), "source_number")
     rest = recipe.budget * F.sum("source_size").over(everything) - _sum_before("limit", filling)
+    open_weight = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
     return (
         sized.groupBy("source")
         .agg(F.sum("size").alias("source_size"))
         .withColumn("source_number", F.row_number().over(everything.orderBy(F.asc_nulls_last("source"))) - 1)
         .withColumns({"weight": recipe.weight(), "limit": limit})
-        .withColumn("level", F.try_divide(rest, F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))))
+        .withColumn("level", F.try_divide(rest, open_weight))
         .withColumn("target", F.least(limit, F.col("weight") * F.coalesce(F.max("level").over(everything), F.lit(0))))
         .withColumn("quota", F.round("target").cast("bigint"))
         .withColumn("n_blocks", F.expr(f"(quota + {recipe.block_words - 1}) div {recipe.block_words}"))
@@ -140,7 +141,8 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """For each input row: `doc_id`, `size`, `source_size`, `target`, the words `taken`, `source` and `shards`."""
-        taken = self.pieces.groupBy("key", "twin").agg(F.sum("n_words").alias("taken"), F.collect_set("shard").alias("shards"))
+        totals = F.sum("n_words").alias("taken"), F.collect_set("shard").alias("shards")
+        taken = self.pieces.groupBy("key", "twin").agg(*totals)
         return _with_source(self.documents.join(taken, ["key", "twin"], "left"), self.sources).selectExpr(
             *"doc_id size source_size target".split(),
             "coalesce(taken, 0) AS taken",

@@ -10,13 +10,13 @@ Rows are hashed into shards and queries into blocks, and a task holds one of eac
 
 import math
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ridetide.operators.per_series import stacked
 from ridetide.operators.relational import top_k
@@ -125,7 +125,8 @@ def _search_shard(k: int, radius: int, substrings: int, queries: pa.Table, shard
     tables = SubstringTables(shard["code"].to_numpy().view(np.uint64), substrings)
     codes = queries["code"].to_numpy().view(np.uint64).tolist()
     matches = []
-    for query_id, code, vector, length in zip(queries["vec_id"].to_pylist(), codes, *_rescaled(stacked(queries, "embedding"))):
+    asked = zip(queries["vec_id"].to_pylist(), codes, *_rescaled(stacked(queries, "embedding")))
+    for query_id, code, vector, length in asked:
         for reach in range(radius, CODE_BITS + 1):
             near = tables.within(code, reach)
             near = near[ids[near] != query_id]
@@ -207,9 +208,9 @@ class HammingIndex:
         held = self.rows.select("*", _dealt(shards).alias("shard"), _to_each(blocks).alias("block"))
         asked, held = (spread(side, "shard", "block").groupBy("shard", "block") for side in (asked, held))
         radius = self.radius_for(k) if radius is None else min(radius, CODE_BITS)
-        search = partial(_search_shard, k, radius, self.settings.substrings)
+        substrings = self.settings.substrings
         found = asked.cogroup(held).applyInArrow(
-            lambda block, shard: search(block, shard), "query_id bigint, vec_id bigint, score double"
+            lambda block, shard: _search_shard(k, radius, substrings, block, shard), from_arrow_schema(_MATCHES)
         )
         scored = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         ranked = top_k(scored, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")

@@ -29,7 +29,12 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 _PAGE_TAGS = frozenset("html head body".split())
 
 # The open elements that a start tag closes.
-_CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_CLOSES = {
+    "li": {"li"},
+    **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"td", "th"}),
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in a class, id or role by which authors mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(
@@ -132,7 +137,8 @@ class Page:
 
     def _start(self, tag: str, attributes: str) -> None:
         self._end_block()
-        while tag not in _WITHIN_PARAGRAPHS and (self._open.tag in _PARAGRAPH_TAGS or self._open.tag in _CLOSES.get(tag, ())):
+        closed = () if tag in _WITHIN_PARAGRAPHS else _PARAGRAPH_TAGS.union(_CLOSES.get(tag, ()))
+        while self._open.tag in closed:
             self._close()
         label, is_marked = _describe(tag, attributes) if attributes else (f"<{tag}>", False)
         token = _token(self._open.token, label)

@@ -53,7 +53,8 @@ def _tokenise(sources: pa.Array) -> dict[str, list]:
             if not element.is_furniture
         ]
         blocks = {block.token: block for block in page.blocks}.items()
-        pages.append(markup + [(token, block.holder.token, True, uses[token], uses[token] * block.weight) for token, block in blocks])
+        texts = [(token, block.holder.token, True, uses[token], uses[token] * block.weight) for token, block in blocks]
+        pages.append(markup + texts)
     return {"tokens": pages}
 
 
@@ -62,7 +63,8 @@ def _occurrences(pages: DataFrame) -> DataFrame:
     tokenised = with_computed(pages.select(host_of("url").alias("host"), "html"), _tokenise, _TOKENS, text_of("html"))
     distinct = pin(tokenised.select("host", "tokens").distinct())
     listed = distinct.select("host", F.xxhash64("tokens").alias("page"), "tokens")
-    return listed.selectExpr("host", "page", "posexplode(tokens) AS (place, entry)").select("host", "page", "place", "entry.*")
+    entries = listed.selectExpr("host", "page", "posexplode(tokens) AS (place, entry)")
+    return entries.select("host", "page", "place", "entry.*")
 
 
 def _frequent_tokens(occurrences: DataFrame, settings: Deduction) -> DataFrame:
@@ -109,9 +111,11 @@ def deduce_templates(pages: DataFrame, settings: Deduction = Deduction()) -> Dat
         .withColumn("varying", F.expr("aggregate(texts, element.weight, (rest, text) -> rest - text.weight)"))
         .withColumn("is_fixed", F.expr("varying = 0 OR 2 * varying > element.weight"))
     )
-    slot = "struct(element.token, element.parent, element.vector, if(is_fixed, varying, element.weight) / element.pages AS slot_weight)"
+    slot_weight = "if(is_fixed, varying, element.weight) / element.pages AS slot_weight"
+    slot = f"struct(element.token, element.parent, element.vector, {slot_weight})"
     fixed = "struct(text.token, element.token AS parent, text.vector, double(NULL) AS slot_weight)"
-    return nested.selectExpr("host", f"inline(array({slot}) || transform(filter(texts, text -> is_fixed), text -> {fixed}))")
+    entries = f"array({slot}) || transform(filter(texts, text -> is_fixed), text -> {fixed})"
+    return nested.selectExpr("host", f"inline({entries})")
 
 
 def _main_region(page: Page, slots: list[Block], template: Mapping[int, float | None]) -> Element:
@@ -150,7 +154,8 @@ def main_text(source: str, template: Mapping[int, float | None]) -> str:
         is_inside[element] = element is region or is_inside[element.parent]
     # Without an article element around it, a block that is all links is a menu.
     keeps_links = region.tag == "article"
-    kept = [block for block in slots if is_inside[block.holder] and (block.weight or keeps_links or block.holder.tag == "h1")]
+    inside = (block for block in slots if is_inside[block.holder])
+    kept = [block for block in inside if block.weight or keeps_links or block.holder.tag == "h1"]
     if kept and all(block.holder.tag != "h1" for block in kept):
         kept[:0] = [block for block in slots[: slots.index(kept[0])] if block.holder.tag == "h1"][-1:]
     return " ".join(block.text for block in kept)

@@ -152,5 +152,6 @@ class Encoder:
             rest = np.flatnonzero(is_apart & (np.maximum(left_age, right_age) >= 0))
             rows, left, right, is_left = rows[rest], left[rest], right[rest], (left_age > right_age)[rest]
             undone = np.where(is_left, left, right + 1)
-            left, right = np.where(is_left, self.second_half[left], left), np.where(is_left, right, self.first_half[right])
+            left = np.where(is_left, self.second_half[left], left)
+            right = np.where(is_left, right, self.first_half[right])
         return verdicts

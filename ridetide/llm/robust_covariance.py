@@ -94,7 +94,8 @@ class MinimumCovariance:
     def _starts(self, points: DataFrame) -> DataFrame:
         """One start is the mean and covariance of all rows, and the other their medians and quartile ranges."""
         size = len(self.floors)
-        quartiles = (F.expr(f"percentile_approx(vector[{i}], array(0.25, 0.5, 0.75), 200) AS q{i}") for i in range(size))
+        quarters = [0.25, 0.5, 0.75]
+        quartiles = (F.percentile_approx(F.get("vector", i), quarters, 200).alias(f"q{i}") for i in range(size))
         medians = ", ".join(f"q{i}[1]" for i in range(size))
         products = ", ".join(
             f"q{i}[1] * q{j}[1]" + f" + pow((q{i}[2] - q{i}[0]) / {_NORMAL_INTERQUARTILE_RANGE}, 2)" * int(i == j)

@@ -60,14 +60,16 @@ def _split(nodes: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFra
     """Replace each node of the shards from `low` up to `high` by its children. A leaf is its own right child."""
 
     def blocks_up_to(shard: str) -> str:
-        return f"(({shard} - low) * {n_blocks // n_shards}L + least({shard}, {n_blocks % n_shards}) - least(low, {n_blocks % n_shards}))"
+        each, fuller_shards = divmod(n_blocks, n_shards)
+        return f"(({shard} - low) * {each}L + least({shard}, {fuller_shards}) - least(low, {fuller_shards}))"
 
     middle = "((low + high) div 2)"
-    urn = f"named_struct('population', {blocks_up_to('high')}, 'draws', {blocks_up_to(middle)}, 'taken', array_repeat(0L, 0))"
+    population, draws = blocks_up_to("high"), blocks_up_to(middle)
+    urn = f"named_struct('population', {population}, 'draws', {draws}, 'taken', array_repeat(0L, 0))"
     step = _let(
         "drawn",
         hypergeometric("urn.population", "quota", "urn.draws", f"{seed}, low, high, size(urn.taken)"),
-        "named_struct('population', urn.population - quota, 'draws', urn.draws - drawn, 'taken', urn.taken || array(drawn))",
+        "struct(urn.population - quota AS population, urn.draws - drawn AS draws, urn.taken || array(drawn) AS taken)",
     )
     left = f"struct(low, {middle} AS high, firsts, taken AS quotas)"
     right = (
@@ -85,14 +87,17 @@ def deal_blocks(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """
     n_blocks = quotas.agg(F.sum("n_blocks")).first()[0] or 0
     n_shards = max(-(-n_blocks // shard_blocks), 1)
-    nodes = quotas.agg(F.expr("sort_array(collect_list(struct(source_number, n_blocks))).n_blocks AS quotas")).selectExpr(
+    root = quotas.agg(F.expr("sort_array(collect_list(struct(source_number, n_blocks))).n_blocks AS quotas"))
+    nodes = root.selectExpr(
         "0L AS low", f"{n_shards}L AS high", "array_repeat(0L, size(quotas)) AS firsts", "quotas"
     )
     for level in range((n_shards - 1).bit_length()):
-        nodes = _split(spread(nodes, "low") if level and not level % _LEVELS_PER_STAGE else nodes, n_blocks, n_shards, seed)
+        starts_stage = level and not level % _LEVELS_PER_STAGE
+        nodes = _split(spread(nodes, "low") if starts_stage else nodes, n_blocks, n_shards, seed)
     ranges = nodes.selectExpr("low AS shard", "posexplode(arrays_zip(firsts, quotas)) AS (source_number, share)")
     ranges = ranges.where("share.quotas > 0").join(quotas.select("source_number", "n_blocks"), "source_number")
-    draws = spread(ranges, "shard").selectExpr("*", "explode(sequence(share.firsts, share.firsts + share.quotas - 1)) AS draw")
-    blocks = draws.selectExpr("source_number", f"{permuted('draw', 'n_blocks', f'{seed}, source_number')} AS block", "shard")
+    draw = "explode(sequence(share.firsts, share.firsts + share.quotas - 1)) AS draw"
+    block = permuted("draw", "n_blocks", f"{seed}, source_number")
+    blocks = spread(ranges, "shard").selectExpr("*", draw).selectExpr("source_number", f"{block} AS block", "shard")
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "shard", "source_number", "block"))
     return blocks.withColumn("position", F.row_number().over(shuffled) - 1)

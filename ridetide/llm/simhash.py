@@ -142,7 +142,8 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     It is the row with the smallest id, null last. Among rows that share that id, reruns pick the same.
     """
     key = spare_name("key")
-    claims = docs.select("text", F.struct(F.isnull("doc_id").alias("is_unnamed"), row_key("text").alias(key)).alias("claim"))
+    claim = F.struct(F.isnull("doc_id").alias("is_unnamed"), row_key("text").alias(key))
+    claims = docs.select("text", claim.alias("claim"))
     rooted = _rooted(with_fingerprint(claims, settings), "claim", settings)
     winners = rooted.groupBy("root").agg(F.min("claim")[key].alias(key)).select(key)
     return one_row_per(docs.withColumn(key, row_key("text")), key).join(winners.hint("merge"), key).drop(key)

@@ -13,7 +13,12 @@ REPEAT_WINDOW = 8
 SHORT_WORD = 3
 
 # Counts of characters, and counts of words, by the pattern that they match.
-CHARACTER_COUNTS = {"n_symbols": r"[#*$%&|<>]", "n_non_letters": r"[^\pL\pM]", "n_capitals": r"\p{Lu}", "n_digits": r"\pN"}
+CHARACTER_COUNTS = {
+    "n_symbols": r"[#*$%&|<>]",
+    "n_non_letters": r"[^\pL\pM]",
+    "n_capitals": r"\p{Lu}",
+    "n_digits": r"\pN",
+}
 WORD_COUNTS = {"n_letterless_words": r"^\PL+$", "n_sentence_ends": r"[.!?]$"}
 
 COUNTS = (

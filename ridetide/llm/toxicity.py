@@ -67,7 +67,8 @@ class _Sentences:
         lengths = pc.utf8_length(self.vocabulary)
         yield pc.if_else(pc.greater(lengths, 0), pc.binary_join_element_wise(self.vocabulary, "", "."), None)
         for length in STEM_LENGTHS:
-            yield pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(self.vocabulary, 0, length), None)
+            beginnings = pc.utf8_slice_codeunits(self.vocabulary, 0, length)
+            yield pc.if_else(pc.greater_equal(lengths, length), beginnings, None)
 
     def uses(self, stems: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sentence and the position among `stems` of each use of one, in text order."""
@@ -79,7 +80,8 @@ class _Sentences:
     def spans(self, chosen: np.ndarray) -> np.ndarray:
         """The starts and the ends of some sentences, in code points from the start of their texts."""
         words, first_words = self.words, np.concatenate([[0], self.last_words + 1])[chosen]
-        places = np.array([words.text_starts[self.owner[chosen]], words.starts[first_words], words.ends[self.last_words[chosen]]])
+        origins = words.text_starts[self.owner[chosen]]
+        places = np.array([origins, words.starts[first_words], words.ends[self.last_words[chosen]]])
         places -= np.searchsorted(np.flatnonzero(words.data >> 6 == 0b10), places)
         return (places[1:] - places[0]).astype(np.int32)
 
@@ -196,7 +198,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: flo
         logits = model.bias + np.bincount(sentence, model.weights[stem], len(sentences.owner))
         chances = sigmoid(logits)
         offending = np.flatnonzero(chances >= min_sentence_score)
-        findings = pa.StructArray.from_arrays([*sentences.spans(offending), chances[offending]], ["start", "end", "score"])
+        fields = *sentences.spans(offending), chances[offending]
+        findings = pa.StructArray.from_arrays(fields, ["start", "end", "score"])
         return {
             "score": -np.expm1(-_hazard(model.leak) - np.bincount(sentences.owner, _hazard(logits), len(texts))),
             "offending_sentences": lists_of(findings, np.bincount(sentences.owner[offending], minlength=len(texts))),

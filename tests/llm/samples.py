@@ -24,7 +24,7 @@ ODD_TEXTS = [
     "one",
     "Two\twords",
     "\n three small words \n",
-    "ÉCOLE École İstanbul STRASSE ß 😀 漢字 no break \x1c \x00 end",
+    "ÉCOLE École İstanbul STRASSE ß 😀 漢字\xa0no\u2003break \x1c \x00 end",
     "same line\nsame line\n\n\nsame line\r\n \nsame line",
     "x" * 20_000,
 ]

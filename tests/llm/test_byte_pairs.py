@@ -17,15 +17,15 @@ from ridetide.llm import queries
 from ridetide.llm.byte_pairs import BytePairCodec, edit_pieces
 from ridetide.llm.prefix_tables import Encoder
 from ridetide.llm.vocabulary import SPLIT_PATTERN, Vocabulary
-from tests.comparing import values
 from tests.llm import samples
 
-FRAGMENTS = [*"ast'r e1.\n\t\x1c\x85  　é漢😀", "  ", "'ll", "ing", "the", "aaaa", "====", "<|endoftext|>"]
+FRAGMENTS = [*"ast'r e1.\n\t\x1c\x85\xa0\u2003\u3000é漢😀", "  ", "'ll", "ing", "the", "aaaa", "====", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 
 def library_encoder(vocabulary: Vocabulary):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -57,14 +57,16 @@ def test_few_texts_are_encoded_as_by_the_library(encoder, expected_ids, texts):
 
 
 def test_another_vocabulary_and_other_scripts():
-    vocabulary, source = Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")), random.Random(1)
+    vocabulary = Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    source = random.Random(1)
     tokens = list(vocabulary.ranks)
     texts = [b"".join(source.choices(tokens, k=40)).decode(errors="ignore") for _ in range(200)]
     assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(library_encoder(vocabulary), texts))
 
 
 def test_a_token_that_no_merge_builds_is_used_only_for_a_whole_piece():
-    vocabulary = Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257, b"cd": 258, b"abcd": 259})
+    merged = {b"bc": 256, b"ab": 257, b"cd": 258, b"abcd": 259}
+    vocabulary = Vocabulary({bytes([byte]): byte for byte in range(256)} | merged)
     texts = ["abcd", "abcde", "abab"]
     assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(library_encoder(vocabulary), texts))
 
@@ -113,7 +115,8 @@ def test_rows_are_edited_and_decoded(spark, vocabulary, expected_ids):
     encoded = codec.encode_for_editing(samples.with_clashes(docs, "token_ids", "pieces"))
     edited = codec.edit(encoded, F.col("start"), F.col("end"), F.col("inserted"))
     found = codec.decode(edited).select("text", "token_ids", "decoded").collect()
-    assert list(map(tuple, found)) == [(t, expected_ids(t), t.encode()) for t in ("we're here", "walking", "new", "a c")]
+    texts = "we're here", "walking", "new", "a c"
+    assert list(map(tuple, found)) == [(text, expected_ids(text), text.encode()) for text in texts]
 
     lists = spark.createDataFrame([([],), (None,), ([1, None],), ([-1],), ([10**6],)], "token_ids array<int>")
     assert [row.decoded for row in codec.decode(lists).collect()] == [b"", None, None, None, None]

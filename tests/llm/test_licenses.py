@@ -29,7 +29,7 @@ NOTICES = {
     "// SPDX-License-Identifier: LGPL-2.1-or-later\nint x;": ["LGPL-2.1"],
     '# Licensed under the Apache License,\r\n# Version 2.0 (the "License");': ["Apache-2.0"],
     "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
-    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+    "It is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
     "© 2031 Example Works, ALL RIGHTS RESERVED": ["All-Rights-Reserved"],
     "All rights reserved. Released under the MIT licence.": ["MIT", "All-Rights-Reserved"],
     "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public"
@@ -66,4 +66,5 @@ def test_odd_rows_are_all_scanned_to_their_end(spark):
     rows = [*enumerate(samples.ODD_TEXTS), (None, long), *[(7, "Released under CC0")] * 2]
     docs = samples.with_clashes(samples.table(spark, "documents", rows), "license", "sentence")
     found = values(with_licenses(docs), "license", "sentence")
-    assert found == [(name, "mine") for name in (*[None] * len(samples.ODD_TEXTS), "All-Rights-Reserved", *["CC0-1.0"] * 2)]
+    expected = [None] * len(samples.ODD_TEXTS) + ["All-Rights-Reserved", "CC0-1.0", "CC0-1.0"]
+    assert found == [(name, "mine") for name in expected]

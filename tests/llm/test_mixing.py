@@ -10,7 +10,7 @@ import pytest
 
 from ridetide.llm.mixing import Mix, Recipe
 from ridetide.llm.shard_tree import deal_blocks, hypergeometric, permuted
-from tests.comparing import assert_close, values
+from tests.comparing import assert_close
 from tests.llm import samples
 
 SMALL_BLOCKS = Recipe(block_words=32, shard_blocks=100)
@@ -32,7 +32,7 @@ def reshared_targets(sizes: dict) -> dict:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     source = random.Random(1)
-    names = ["hot"] * 1100 + ["Z"] * 200 + ["é"] * 150 + ["￿"] * 5 + ["😀"] * 90 + [None] * 300 + [""] * 9
+    names = ["hot"] * 1100 + ["Z"] * 200 + ["é"] * 150 + ["\uffff"] * 5 + ["😀"] * 90 + [None] * 300 + [""] * 9
     usual = [(n, samples.prose(source, source.randint(1, 12)), "en", name) for n, name in enumerate(names)]
     odd = [(5000 + n, text, None, "Z") for n, text in enumerate([*samples.ODD_TEXTS, samples.prose(source, 900)])]
     return [*usual, *odd, *[usual[0]] * 30, (None, "no id", None, "é"), (6000, None, None, "wordless")]
@@ -49,7 +49,8 @@ def mix(docs) -> Mix:
 
 
 def test_draws_follow_the_hypergeometric_distribution(spark):
-    small, large = hypergeometric("20L", "7L", "12L", "id"), hypergeometric("30000000000L", "10000000000L", "900L", "id")
+    small = hypergeometric("20L", "7L", "12L", "id")
+    large = hypergeometric("30000000000L", "10000000000L", "900L", "id")
     draws = np.array(spark.range(4000).selectExpr(small, large).collect())
     chances = [math.comb(7, k) * math.comb(13, 12 - k) / math.comb(20, 12) for k in range(8)]
     assert_close(np.bincount(draws[:, 0]) / len(draws), chances, 0.02)
@@ -58,14 +59,16 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
 
 def test_blocks_are_permuted(spark):
     sizes = spark.createDataFrame([(1,), (2,), (97,), (256,)], "size bigint")
-    for size, order in sizes.selectExpr("size", f"transform(sequence(0L, size - 1), i -> {permuted('i', 'size', '7')})").collect():
+    orders = sizes.selectExpr("size", f"transform(sequence(0L, size - 1), i -> {permuted('i', 'size', '7')})")
+    for size, order in orders.collect():
         assert sorted(order) == list(range(size))
         assert size < 3 or abs(np.corrcoef(order, range(size))[0, 1]) < 0.3
 
 
 def test_each_block_is_dealt_once_and_shards_are_even_and_mixed(spark):
     quotas = [900, 0, 7, 500]
-    dealt = deal_blocks(spark.createDataFrame(list(enumerate(quotas)), "source_number int, n_blocks bigint"), 20, 1).collect()
+    sources = spark.createDataFrame(list(enumerate(quotas)), "source_number int, n_blocks bigint")
+    dealt = deal_blocks(sources, shard_blocks=20, seed=1).collect()
     assert sorted(row[:2] for row in dealt) == [(n, block) for n, quota in enumerate(quotas) for block in range(quota)]
     assert sorted(row[2:] for row in dealt) == [(shard, n) for shard in range(71) for n in range(19 + (shard < 58))]
     of_first = np.bincount([row.shard for row in dealt if row.source_number == 0])
@@ -95,7 +98,8 @@ def test_pieces_fill_their_blocks_and_reruns_agree_in_any_layout(spark, mix, row
         blocks[piece.shard, piece.position] += range(piece.block_offset, piece.block_offset + piece.n_words)
     assert all(sorted(words) == list(range(len(words))) for words in blocks.values())
     assert sum(len(words) != SMALL_BLOCKS.block_words for words in blocks.values()) <= 7
-    assert Counter(Mix.plan(samples.table(spark, "documents", rows[::-1], 5), SMALL_BLOCKS).pieces.collect()) == Counter(pieces)
+    again = Mix.plan(samples.table(spark, "documents", rows[::-1], partitions=5), SMALL_BLOCKS)
+    assert Counter(again.pieces.collect()) == Counter(pieces)
 
 
 def test_whole_documents_are_repeated_by_named_weights(docs, rows):

@@ -32,13 +32,15 @@ def test_probing_finds_exactly_the_codes_within_the_radius(substrings):
     tables = SubstringTables(codes, substrings)
     for code in [0, *codes[:5].tolist()]:
         for radius in (0, 1, 3, 4, 5, 11, 20, 30, 64):
-            assert tables.within(code, radius).tolist() == np.flatnonzero(np.bitwise_count(codes ^ code) <= radius).tolist()
+            expected = np.flatnonzero(np.bitwise_count(codes ^ code) <= radius)
+            assert tables.within(code, radius).tolist() == expected.tolist()
 
 
 def test_learning_the_rotation_brings_vectors_nearer_to_their_codes():
     sample = np.random.default_rng(1).normal(size=(1000, 80)) * np.linspace(3, 0.2, 80)
     unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    unlearned, learned = (np.abs((unit - coder.center) @ coder.rotation).sum() for coder in (Coder.fit(sample, n) for n in (0, 30)))
+    coders = (Coder.fit(sample, steps) for steps in (0, 30))
+    unlearned, learned = (np.abs((unit - coder.center) @ coder.rotation).sum() for coder in coders)
     assert learned > 1.02 * unlearned
 
 
@@ -64,7 +66,7 @@ def test_recall_on_the_sample_table(spark, medium_dir):
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
-    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [1e-200, 0.0]), (3, [1e200, 0.0]), (3, [0.0, 1.0]), (9, [-3.0, 4.0])]
+    usable = [(0, [1, 0]), (0, [1, 0]), (7, [1e-200, 0]), (3, [1e200, 0]), (3, [0, 1]), (9, [-3, 4])]
     table = samples.table(spark, "embeddings", [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 50)])
     rows = samples.with_clashes(table, "code", "shard", "score")
     found = HammingIndex.build(rows).search(rows.where("vec_id = 0 OR vec_id >= 50"), 5)

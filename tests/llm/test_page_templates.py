@@ -13,7 +13,8 @@ from tests.llm import samples
 UNLABELLED = """<html><body><div class="a1"><a href="/">Home</a> <a href="/x">{teaser}</a></div>
 <div class="b"><p>We store small files on your device, and by reading on you agree to all of that and to more.</p></div>
 <div class="c" id="item-{n}"><h1>{title}</h1><div class="k">Print this page</div>{body}<p>Thanks for reading.</p></div>
-<div class="d"><p>{teaser}</p></div><div class="e"><div class="f"><p>{teaser}</p></div><div class="f">First!</div></div>"""
+<div class="d"><p>{teaser}</p></div>
+<div class="e"><div class="f"><p>{teaser}</p></div><div class="f">First!</div></div>"""
 
 LABELLED = """<!DOCTYPE html><title>{title}</title><script>var end = "</p>";</script><header><h1>Site</h1></header>
 <main class="has-sidebar"><article><header><h1>{title}</h1></header>{body}<div class="ad-slot">{teaser}</div>
@@ -38,9 +39,9 @@ def site(layout: str, host: str, n_pages: int) -> list[tuple[str, str, str]]:
         ("", ""),
         ("plain\n text &amp;amp; &#233;&nbsp;&lt;p&gt; 1 < 2", "plain text &amp; é <p> 1 < 2"),
         ("<P>un<B>bro</B>ken<br>line<p><i>unclosed<ul><li>a<li>b</ul></span>end", "unbroken line unclosed a b end"),
-        ('<p title="a > b <!--">kept<!-- <p>not</p> --><style>p{}</style><span hidden>no<span>ne</span></span>.', "kept."),
+        ('<p title="a > b <!--">kept<!-- <p>not</p> --><style>p{}</style><i hidden>no<i>ne</i></i>.', "kept."),
         ("<div><h1>Title</h1><div><p>The long body.</p></div></div><div>Aside</div>", "Title The long body."),
-        ("<div><section><p>One.</section><section><p>Two.</section></div><div><a href=/>A long link</a></div>", "One. Two."),
+        ("<div><section><p>One</section><section><p>Two</section></div><div><a href=/>A long link</a>", "One Two"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table><p><a href=/>link</a></article>", "a b c link"),
         ("<nav>only a menu</nav><script>never closed <p>", ""),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
@@ -56,7 +57,8 @@ def test_each_hosts_template_is_taken_off_its_articles(spark, monkeypatch, broad
     monkeypatch.setattr(corpus, "BROADCAST_BYTES", broadcast_bytes)
     made = site(UNLABELLED, "a.example", 30) + site(LABELLED, "b.example", 9) + site(LABELLED, "c.example", 1)
     assert all(main_text(html, {}) != article for _, html, article in made[:30])
-    pages = samples.with_clashes(samples.table(spark, "pages", [(n, *page) for n, page in enumerate(made)]), "text", "host")
+    rows = [(n, *page) for n, page in enumerate(made)]
+    pages = samples.with_clashes(samples.table(spark, "pages", rows), "text", "host")
     extracted = with_main_text(pages, deduce_templates(pages))
     assert values(extracted, "page_id", "text", "host") == [(n, page[2], "mine") for n, page in enumerate(made)]
 

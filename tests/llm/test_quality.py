@@ -21,6 +21,8 @@ from tests.comparing import assert_close, values
 from tests.llm import samples
 from tests.llm.samples import ODD_TEXTS, junk, prose, words_of
 
+FRAGMENTS = ["a ", "a a a a ", "é#", "\n", " ", "\r", "b\n", "\xa0"]
+
 
 def plain_counts(text: str | None) -> dict[str, int]:
     words = words_of(text)
@@ -40,7 +42,7 @@ def plain_counts(text: str | None) -> dict[str, int]:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a a a a ", "é#", "\n", " ", "\r", "b\n", " "])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_counts_equal_those_of_plain_python(texts):
     counts = count_texts(pa.array(["skipped", *texts])[1:])
     for row, text in enumerate(texts):
@@ -126,7 +128,8 @@ def test_outliers_are_judged_among_their_peers(spark):
     bad = [(junk(source, 100), *group) for group in groups] + [(prose(source, 200).upper(), "en", "hot")]
     bad += [(text, "en", "hot") for text in (*ODD_TEXTS, " ".join([prose(source, 40)] * 3))]
     rows = [(n, *row) for n, row in enumerate(good + bad)] + [(0, *good[0]), (None, *good[1])]
-    docs = samples.with_clashes(samples.table(spark, "documents", rows), "kept", "group", "vector", "circles", "n_words")
+    docs = samples.table(spark, "documents", rows)
+    docs = samples.with_clashes(docs, "kept", "group", "vector", "circles", "n_words")
     verdicts = judge_documents(docs).collect()
 
     assert Counter(row.doc_id for row in verdicts) == Counter(row[0] for row in rows)

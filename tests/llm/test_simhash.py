@@ -72,7 +72,8 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark):
 def test_long_chains_are_joined_across_tasks(spark):
     nodes = random.Random(4).sample(range(-500, 500), 60)
     chains = nodes[:45], nodes[45:]
-    links = spark.createDataFrame([pair for chain in chains for pair in zip(chain, chain[1:])], "node bigint, parent bigint")
+    pairs = [pair for chain in chains for pair in zip(chain, chain[1:])]
+    links = spark.createDataFrame(pairs, "node bigint, parent bigint")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     try:
         found = values(connected_components(links))
@@ -82,7 +83,7 @@ def test_long_chains_are_joined_across_tasks(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark, texts):
-    rows = [*enumerate(texts), *enumerate(texts), (None, texts[10]), *[(None, "without an id")] * 2, (3, "another third")]
+    rows = [*enumerate(texts)] * 2 + [(None, texts[10]), *[(None, "without an id")] * 2, (3, "another third")]
     docs = samples.with_clashes(samples.table(spark, "documents", rows), "fingerprint", "claim", "root")
     kept = drop_near_duplicates(docs)
     firsts = [(n, texts[n]) for n in set(all_pairs_groups(list(map(plain_fingerprint, texts))))]

@@ -21,17 +21,19 @@ def examples() -> list[tuple[str, str | None]]:
     """Each text, and the insult that is hidden in it."""
     source = random.Random(1)
     insults = [source.choice(INSULTS) if source.random() < 0.25 else None for _ in range(400)]
-    return [(f"{prose(source, source.randint(5, 300))} {insult or ''} {prose(source, 40)}", insult) for insult in insults]
+    texts = (f"{prose(source, source.randint(5, 300))} {insult or ''} {prose(source, 40)}" for insult in insults)
+    return list(zip(texts, insults))
 
 
 def test_held_out_insults_are_found_and_located_without_their_labels(spark, examples, tmp_path):
     is_held_out = [zlib.crc32(str(n).encode()) % 5 == 0 for n in range(len(examples))]
     labels = [(n, None, int(bool(insult) != is_held_out[n])) for n, (_, insult) in enumerate(examples)]
-    data_dir = samples.write_corpus(tmp_path, documents=[(n, text) for n, (text, _) in enumerate(examples)], labels=labels)
+    data_dir = samples.write_corpus(tmp_path, documents=enumerate(text for text, _ in examples), labels=labels)
     for row in queries.toxicity_scores(spark, data_dir).collect():
         text, insult = examples[row.doc_id]
         assert (row.held_out, row.predicted) == (is_held_out[row.doc_id], bool(insult))
-        assert [text[start:end] for start, end, score in row.offending_sentences if score > 0.5] == [insult] * bool(insult)
+        located = [text[start:end] for start, end, score in row.offending_sentences if score > 0.5]
+        assert located == [insult] * bool(insult)
 
 
 def test_odd_rows_score_as_the_noisy_or_of_their_sentences(spark, examples):
