@@ -113,9 +113,10 @@ def panel_changes(old: DataFrame, new: DataFrame, service: str, tolerance: float
         for age, panel in (("old", old), ("new", new))
     )
     differs = F.expr(f"old_num_txns != new_num_txns OR abs(old_total_amount - new_total_amount) > {tolerance}")
-    change = F.when(F.isnull("old_num_txns"), "added").when(F.isnull("new_num_txns"), "removed").when(differs, "changed")
+    is_added, is_removed = F.isnull("old_num_txns"), F.isnull("new_num_txns")
+    change = F.when(is_added, "added").when(is_removed, "removed").when(differs, "changed").alias("change_type")
     figures = "old_num_txns", "new_num_txns", "old_total_amount", "new_total_amount"
-    return before.join(after, key, "full").select(*key, change.alias("change_type"), *figures).dropna(subset="change_type")
+    return before.join(after, key, "full").select(*key, change, *figures).dropna(subset="change_type")
 
 
 def as_district_hours(panel: DataFrame, zones: Zones) -> DataFrame:

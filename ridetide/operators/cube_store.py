@@ -224,7 +224,8 @@ class CubeStore:
                     given_up.append((unquote(path), error))
         if given_up:
             paths, errors = zip(*given_up)
-            raise IngestError(f"Gave up on file {', '.join(paths)} after {self.retry.attempts} attempt(s)") from errors[0]
+            message = f"Gave up on file {', '.join(paths)} after {self.retry.attempts} attempt(s)"
+            raise IngestError(message) from errors[0]
 
     def _recovers(self, path: str, first_attempt: int) -> bool:
         def read() -> None:

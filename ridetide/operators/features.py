@@ -52,8 +52,9 @@ class FeatureSet:
     @property
     def stored_columns(self) -> dict[str, str]:
         """The types under which a stored table holds the hour, the target and the features."""
-        types = {name: "double" if name in ("sin_hour", "cos_hour", *STATISTIC_FEATURES) else "int" for name in self.names}
-        return {"timestamp_hour": "timestamp_ntz", "y": "bigint", **types, **dict.fromkeys(lag_names(self.lags), "bigint")}
+        whole = dict.fromkeys(CALENDAR_FEATURES, "int") | dict.fromkeys(("y", *lag_names(self.lags)), "bigint")
+        fractional = dict.fromkeys(("sin_hour", "cos_hour", *STATISTIC_FEATURES), "double")
+        return {"timestamp_hour": "timestamp_ntz", **whole, **fractional}
 
     @property
     def reach(self) -> int:

@@ -74,10 +74,11 @@ class Series:
         """
         if "txn_date" not in hours.columns:
             hours = hours.withColumns(date_and_hour())
-        return cls._of_days(_days(hours, keys, period, "bigint(y)"), keys)
+        return cls.of_days(_days(hours, keys, period, "bigint(y)"), keys)
 
     @classmethod
-    def _of_days(cls, days: DataFrame, keys: Sequence[str]) -> "Series":
+    def of_days(cls, days: DataFrame, keys: Sequence[str]) -> "Series":
+        """Gather rows that hold one `day` each."""
         absent_days = "coalesce(datediff(day.txn_date, get(days, i - 1).txn_date) - 1, 0)"
         whole_days = f"transform(days, (day, i) -> concat(array_repeat(bigint(NULL), {DAY} * {absent_days}), day.y))"
         rows = (
@@ -231,5 +232,6 @@ def service_series(
     hours = _rows_for(panel, keys, period, history).withColumn("y", F.array(*map(service_demand, services)))
     own_day = "struct(day.txn_date, day.opens, day.closes, transform(day.y, counts -> counts[{}]) AS y)"
     by_service = {name: F.expr(own_day.format(place)) for place, name in enumerate(services)}
-    series = Series._of_days(to_long(_days(hours, keys, history, "y"), keys, by_service, "service", "day"), [*keys, "service"])
+    days = to_long(_days(hours, keys, history, "y"), keys, by_service, "service", "day")
+    series = Series.of_days(days, [*keys, "service"])
     return series if period in (None, history) else series.within(period)

@@ -67,7 +67,8 @@ def forecast_error_profile(spark: SparkSession, data_dir: str, *, period: Period
     Without a `period`, it covers the usual history after each series' first week.
     """
     series, scored = read_totals(spark, data_dir, period and period.with_look_back(WEEK)), period or HISTORY
-    return metrics.error_profile(baselines.week_ago_errors(series, scored), read_holidays(spark, data_dir), DISTRICT, scored)
+    errors = baselines.week_ago_errors(series, scored)
+    return metrics.error_profile(errors, read_holidays(spark, data_dir), DISTRICT, scored)
 
 
 def forecast_interval_coverage(

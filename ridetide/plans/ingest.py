@@ -15,7 +15,7 @@ from ridetide.operators.holidays import statutory_dates
 from ridetide.operators.quality import incomplete_days
 from ridetide.operators.trips import accepted_trips, all_rows, rejected_trips
 from ridetide.periods import DAY, PANEL_YEARS, Period
-from ridetide.plans.inputs import read_feeds_and_zones, read_trips, read_trips_and_zones
+from ridetide.plans.inputs import read_feeds_and_zones, read_trips
 from ridetide.runtime import output_folder, run_together
 from ridetide.sources import stores
 from ridetide.sources.feeds import RawFeeds, read_feeds
@@ -125,7 +125,8 @@ def od_cube_compact_years(
     store = CubeStore(spark, output_folder(spark, output_dir))
     if not from_stored:
         store.ingest(*read_feeds_and_zones(spark, data_dir))
-    store.write_yearly(_found(store.monthly(years), "monthly cubes", from_stored), years or store.years("monthly_cubes"))
+    monthly = _found(store.monthly(years), "monthly cubes", from_stored)
+    store.write_yearly(monthly, years or store.years("monthly_cubes"))
     return cube.cube_summary(store.yearly())
 
 
@@ -158,7 +159,8 @@ def _store_series(cells: DataFrame, root: str, years: Callable[[], Sequence[int]
     """Replace the series of the `years` that `cells` stands for, which are asked for only if a folder may be stale."""
     series, known = _with_borough_folder(cube.borough_series(cells)), cache(years)
     folders = ["borough", "file_year"]
-    stores.rebuild(series, f"{root}/borough_series", folders, ["timestamp_hour"], lambda at: int(at["file_year"]) in known())
+    path = f"{root}/borough_series"
+    stores.rebuild(series, path, folders, ["timestamp_hour"], lambda folder: int(folder["file_year"]) in known())
 
 
 def _store_panels(series: DataFrame, root: str, period: Period) -> DataFrame:
@@ -235,7 +237,8 @@ def panel_reissue_refresh(
     reissues = read_table(spark, data_dir, "yellow_reissues")
     store.apply_issues("yellow", reissues, zones)
     final = refresh(_landed_years({"yellow": reissues}))
-    return stores.save(cube.panel_changes(spark.read.parquet(first_path), final, "yellow"), f"{store.root}/panel_changes")
+    changes = cube.panel_changes(spark.read.parquet(first_path), final, "yellow")
+    return stores.save(changes, f"{store.root}/panel_changes")
 
 
 def boroughs_as_districts(

@@ -195,7 +195,8 @@ def additive_saved_settings_run(
     matrix = additive.additive_matrix(series, split.test, saved)
     forecasts = additive.predict_additive(matrix.test, additive.fit_additive(matrix, saved=saved), by_season=True)
     parts = "trend", *additive.SEASONALITIES, "regressor_effect"
-    return forecasts.join(saved, list(DISTRICT)).select(*DISTRICT, "timestamp_hour", *additive.SWITCHES, "y", "yhat", *parts)
+    switched = forecasts.join(saved, list(DISTRICT), "left")
+    return switched.select(*DISTRICT, "timestamp_hour", *additive.SWITCHES, "y", "yhat", *parts)
 
 
 def _recent_additive(spark: SparkSession, data_dir: str, split: Split) -> DataFrame:

@@ -184,7 +184,8 @@ def keep_forecast_monitor(
         )
 
     def combine(entries: DataFrame) -> DataFrame:
-        return entries.groupBy("district_id", "hour", "first_day").agg(F.max("y").alias("y"), F.max("yhat").alias("yhat"))
+        hours = entries.groupBy("district_id", "hour", "first_day")
+        return hours.agg(F.max("y").alias("y"), F.max("yhat").alias("yhat"))
 
     def finish(hours: DataFrame) -> DataFrame:
         return (
@@ -220,7 +221,8 @@ def keep_day_ahead_forecasts(
     revises every forecast that looks back on it. The models are never refitted.
     """
     holidays = read_table(spark, holidays_dir or landing_dir, "holiday_dates")
-    table = LiveForecasts(f"{output_dir}/live_forecasts", RunRegistry(spark, str(registry_dir)), run_name, holidays, period)
+    registry = RunRegistry(spark, str(registry_dir))
+    table = LiveForecasts(f"{output_dir}/live_forecasts", registry, run_name, holidays, period)
     return table.catch_up(stream_table(spark, landing_dir, "district_hours", files_per_batch))
 
 

@@ -53,7 +53,8 @@ class LiveTable:
             earlier = stores.load(spark, path, schema, f"{{{folders}}}") if slots else partials.limit(0)
             combined = self.combine(partials.unionByName(earlier))
             other_slot = F.col(self.folder).cast("string").isin([value for value, slot in slots.items() if not slot])
-            snapshot = combined.withColumns({"slot": other_slot.cast("int"), "batch_id": F.lit(batch_id).cast("bigint")})
+            labels = {"slot": other_slot.cast("int"), "batch_id": F.lit(batch_id).cast("bigint")}
+            snapshot = combined.withColumns(labels)
             run_together(
                 spark,
                 lambda: stores.write(snapshot, path, [self.folder, "slot"]),
@@ -65,7 +66,8 @@ class LiveTable:
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Merge everything that has arrived, and return the stored table."""
         drain(stream, self.merge, f"{self.root}/checkpoint")
-        shape = self._finished(self.combine(self.summarise(stores.empty_table(stream.sparkSession, dict(stream.dtypes)))))
+        nothing = stores.empty_table(stream.sparkSession, dict(stream.dtypes))
+        shape = self._finished(self.combine(self.summarise(nothing)))
         return stores.load(stream.sparkSession, f"{self.root}/table", dict(shape.dtypes))
 
     def _finished(self, combined: DataFrame) -> DataFrame:
