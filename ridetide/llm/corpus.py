@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridetide.runtime import pin
 from ridetide.sources.schemas import conform
 
 TABLES = {
@@ -51,6 +52,15 @@ def one_row_per(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).drop(rank)
 
 
+def lowest_hashes(df: DataFrame, digest: Column, n_rows: int, max_rows: int) -> DataFrame:
+    """A sample: of the `n_rows` of `df`, at most `max_rows` with the lowest 64-bit `digest`, in its order.
+
+    Each task first drops the rows that stand no real chance, so that about twice the sample is ever gathered.
+    """
+    share = (2 * max_rows + 100) / max(n_rows, 1)
+    return df.where(digest / 2.0**64 + 0.5 <= share).orderBy(digest).limit(max_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_ids: int) -> DataFrame:
     """The `text` and the `label`, as a double, of the documents with one of at most `max_ids` labelled ids.
 
@@ -58,6 +68,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_ids: int
     repeated id are averaged. The texts stay where they are, and `max_ids` bounds the broadcast.
     """
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.avg(F.col(label).cast("int")).alias("label"))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id", "semi")
-    drawn = present.orderBy(F.xxhash64("doc_id")).limit(max_ids)
+    present = pin(known.join(docs.select("doc_id").distinct(), "doc_id", "semi"))
+    drawn = lowest_hashes(present, F.xxhash64("doc_id"), present.count(), max_ids)
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")
