@@ -8,7 +8,6 @@ total is taken over ranges of the hash, so a hot source fills many tasks. Only t
 row each, is ordered in one place.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,9 +19,6 @@ from ridetide.llm.shard_tree import deal_blocks
 from ridetide.llm.words import WORD_PATTERN
 from ridetide.runtime import pin
 
-# About how many documents one range of the hashed order holds.
-_RANGE_ROWS = 1024
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -85,14 +81,17 @@ def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _laid_out(sized: DataFrame, seed: int) -> DataFrame:
-    """Add `offset`: the words of the same source that come earlier in the hashed order."""
-    range_bits = max(math.ceil(sized.count() / _RANGE_ROWS), 1).bit_length()
+    """Add `offset`: the words of the same source that come earlier in the hashed order.
+
+    There are about as many ranges as documents in one, so no window exceeds the square root of the corpus by much.
+    """
+    range_bits = sized.count().bit_length() // 2 + 1
     ordered = sized.withColumn("order", F.xxhash64(F.lit(seed), "key", "twin"))
     ordered = ordered.withColumn("range", F.shiftright("order", 64 - range_bits))
     ranges = ordered.groupBy("source", "range").agg(F.sum("size").alias("words"))
     before = _sum_before("words", Window.partitionBy("source").orderBy("range"))
     ranges = ranges.select(F.struct("source", "range").alias("stretch"), before.alias("before"))
-    joined = ordered.withColumn("stretch", F.struct("source", "range")).join(ranges, "stretch")
+    joined = ordered.withColumn("stretch", F.struct("source", "range")).join(ranges.hint("merge"), "stretch")
     within = _sum_before("size", Window.partitionBy("stretch").orderBy("order", "key", "twin"))
     return joined.select(*sized.columns, (F.col("before") + within).alias("offset"))
 
