@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ridetide.llm.corpus import lowest_hashes
 from ridetide.operators.per_series import stacked
 from ridetide.operators.relational import top_k
 from ridetide.runtime import pin, spread
@@ -177,9 +178,9 @@ class HammingIndex:
         or non-finite component, or isn't of the most common length. Repeated rows count once.
         """
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-        length = (lengths.orderBy(F.desc("count"), "length").first() or [1])[0]
-        comparable = _usable(vectors).where(F.size("embedding") == length)
-        drawn = comparable.orderBy(F.xxhash64("vec_id", "embedding")).limit(settings.sample_rows).toArrow()
+        length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+        comparable = _usable(vectors).where(F.size("embedding") == length).distinct()
+        drawn = lowest_hashes(comparable, F.xxhash64("vec_id", "embedding"), n_rows, settings.sample_rows).toArrow()
         sample = stacked(drawn, "embedding") if drawn.num_rows else np.ones((1, length))
         coder = Coder.fit(sample, settings.rotation_steps)
         return cls(_coded(vectors, coder), coder, sample, settings)
