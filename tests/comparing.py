@@ -1,9 +1,10 @@
 """Compare a job's result with the same result stated another way."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import numpy as np
@@ -16,13 +17,18 @@ from ridetide.sources.schemas import INPUT_TABLES
 
 
 @contextmanager
-def running_jobs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Iterator[dict[str, Future]]:
-    """The future rows of some jobs. On small tables a job mostly waits, so a few run side by side."""
+def running(calls: Mapping[Hashable, Callable[[], Any]]) -> Iterator[dict[Hashable, Future]]:
+    """The future results of some calls. On small tables a job mostly waits, so a few run side by side."""
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), all_jobs()[name]) for name in names}
+        yield {name: pool.submit(call) for name, call in calls.items()}
         pool.shutdown(cancel_futures=True)
 
 
+def running_jobs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> AbstractContextManager:
+    """The future rows of some jobs, by name."""
+    return running({name: lambda job=all_jobs()[name]: job(spark, data_dir).toArrow() for name in names})
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:
