@@ -19,7 +19,8 @@ from ridetide.llm.prefix_tables import Encoder
 from ridetide.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 from tests.llm import samples
 
-FRAGMENTS = [*"ast'r e1.\n\t\x1c\x85\xa0\u2003\u3000é漢😀", "  ", "'ll", "ing", "the", "aaaa", "====", "<|endoftext|>"]
+FRAGMENTS = [*"ast'r e1.\n\t\x1c\x85\xa0\u2003\u3000é漢😀"]
+FRAGMENTS += ["  ", "'ll", "ing", "the", "aaaa", "====", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,9 +11,24 @@ import corpus_pipeline
 from ridetide.llm import queries
 from ridetide.llm.corpus import TABLES
 from ridetide.llm.vocabulary import Vocabulary
+from tests.comparing import running
 from tests.llm import samples
 from tests.llm.samples import junk, prose
 
+COLUMNS = {
+    queries.quality_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
+    queries.license_findings: "doc_id:bigint,license:string",
+    queries.quality_verdicts: "n_dup_lines:bigint,n_repeat_words:bigint,base_failed:boolean,kept:boolean",
+    queries.token_digests: "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
+    queries.simhash_groups: "doc_id:bigint,fingerprint:string,component_id:bigint",
+    queries.personal_data_spans: "n_card:bigint,n_phone:bigint,base_sha256:string,spans:string",
+    queries.nearest_neighbours: "query_id:bigint,rank:int,vec_id:bigint,score:double",
+    queries.page_articles: "page_id:bigint,url:string,text:string,n_chars:bigint",
+    queries.toxicity_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
+    queries.source_mix: "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint",
+    corpus_pipeline.run: "token_ids:array<int>",
+}
+
 
 @pytest.fixture(scope="module")
 def corpus_dir(tmp_path_factory) -> str:
@@ -45,32 +61,32 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path
     assert decoded == Counter((row["doc_id"], row["text"]) for row in stored[-1].to_pylist())
 
 
-@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
-def test_a_stage_leaves_extra_columns_alone(spark, corpus_dir, stage):
+def test_the_stages_leave_extra_columns_alone(spark, corpus_dir):
     names = "score", "label", "fingerprint", "component_id", "spans", "length", "size", "taken", "rank"
     docs = samples.with_clashes(spark.read.parquet(f"{corpus_dir}/documents.parquet"), *names)
-    result = stage(spark, docs, corpus_dir)
-    assert result.dtypes == docs.dtypes
-    assert {value for row in result.select(*names).collect() for value in row} == {"mine"}
-
-
-@pytest.mark.parametrize(
-    ("query", "columns"),
-    [
-        (queries.quality_scores, "doc_id:bigint,held_out:boolean,score:double,predicted:int"),
-        (queries.license_findings, "doc_id:bigint,license:string"),
-        (queries.quality_verdicts, "n_dup_lines:bigint,n_repeat_words:bigint,base_failed:boolean,kept:boolean"),
-        (queries.token_digests, "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string"),
-        (queries.simhash_groups, "doc_id:bigint,fingerprint:string,component_id:bigint"),
-        (queries.personal_data_spans, "n_card:bigint,n_phone:bigint,base_sha256:string,spans:string"),
-        (queries.nearest_neighbours, "query_id:bigint,rank:int,vec_id:bigint,score:double"),
-        (queries.page_articles, "page_id:bigint,url:string,text:string,n_chars:bigint"),
-        (queries.toxicity_scores, "doc_id:bigint,held_out:boolean,score:double,predicted:int"),
-        (queries.source_mix, "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint"),
-        (corpus_pipeline.run, "token_ids:array<int>"),
-    ],
-)
-def test_empty_tables_give_the_columns_and_no_rows(spark, tmp_path, query, columns):
-    result = query(spark, samples.write_corpus(tmp_path))
-    assert columns in result.schema.simpleString()
-    assert result.collect() == []
+    calls = {name: lambda run=stage: run(spark, docs, corpus_dir).toArrow() for name, stage in corpus_pipeline.STAGES}
+    with running(calls) as futures:
+        *kept, encoded = (future.result() for future in futures.values())
+    assert encoded.num_rows == docs.count()
+    for rows in kept:
+        assert rows.column_names == docs.columns
+        assert {value for name in names for value in rows[name].to_pylist()} == {"mine"}
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, tmp_path_factory):
+    empty_dir = samples.write_corpus(tmp_path_factory.mktemp("empty"))
+
+    def run(query) -> tuple[str, list]:
+        result = query(spark, empty_dir)
+        return result.schema.simpleString(), result.collect()
+
+    with running({query: partial(run, query) for query in COLUMNS}) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("query", COLUMNS)
+def test_empty_tables_give_the_columns_and_no_rows(empty_results, query):
+    schema, rows = empty_results[query].result()
+    assert COLUMNS[query] in schema
+    assert rows == []
