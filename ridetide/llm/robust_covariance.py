@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridetide.functions.numeric import unfused
 from ridetide.llm.batches import lists_of, with_computed
 from ridetide.llm.corpus import broadcast_if_small
 from ridetide.runtime import pin
@@ -85,24 +86,29 @@ class MinimumCovariance:
     def _measured(self, estimates: DataFrame) -> DataFrame:
         return broadcast_if_small(estimates, F.octet_length("group") + 8 * (len(self.floors) + 2) ** 2)
 
+    def _unpacked(self, rows: DataFrame, *others: str) -> DataFrame:
+        """One column per dimension. Fused with the distances, their sums would be too large a method to compile."""
+        coordinates = (F.get("vector", i).alias(f"x{i}") for i in range(len(self.floors)))
+        return rows.select(unfused("group"), *others, *coordinates)
+
     def _moments(self) -> list[Column]:
         size = len(self.floors)
-        means = ", ".join(f"avg(vector[{i}])" for i in range(size))
-        products = ", ".join(f"sum(vector[{i}] * vector[{j}]) / count(*)" for i, j in zip(*np.tril_indices(size)))
+        means = ", ".join(f"sum(x{i}) / count(*)" for i in range(size))
+        products = ", ".join(f"sum(x{i} * x{j}) / count(*)" for i, j in zip(*np.tril_indices(size)))
         return [F.expr(f"array({means}) AS center"), F.expr(f"array({products}) AS products")]
 
     def _starts(self, points: DataFrame) -> DataFrame:
         """One start is the mean and covariance of all rows, and the other their medians and quartile ranges."""
         size = len(self.floors)
         quarters = [0.25, 0.5, 0.75]
-        quartiles = (F.percentile_approx(F.get("vector", i), quarters, 200).alias(f"q{i}") for i in range(size))
+        quartiles = (F.percentile_approx(f"x{i}", quarters, 200).alias(f"q{i}") for i in range(size))
         medians = ", ".join(f"q{i}[1]" for i in range(size))
         products = ", ".join(
             f"q{i}[1] * q{j}[1]" + f" + pow((q{i}[2] - q{i}[0]) / {_NORMAL_INTERQUARTILE_RANGE}, 2)" * int(i == j)
             for i, j in zip(*np.tril_indices(size))
         )
         both = f"stack(2, 'mean', center, products, 'median', array({medians}), array({products}))"
-        summary = points.groupBy("group").agg(*self._moments(), *quartiles)
+        summary = self._unpacked(points).groupBy("group").agg(*self._moments(), *quartiles)
         return self._factorised(summary.selectExpr("group", f"{both} AS (start, center, products)"), 1.0)
 
     def _concentrate(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -119,8 +125,8 @@ class MinimumCovariance:
         """The central `share` of a normal distribution varies less than the whole, which is made up for."""
         size = len(self.floors)
         widening = share / chi_square_cdf(chi_square_quantile(share, size), size + 2)
-        sums = nearest.groupBy("group", "start").agg(F.max("log_det").alias("log_det_before"), *self._moments())
-        return self._factorised(sums, widening)
+        runs = self._unpacked(nearest, "start", "log_det").groupBy("group", "start")
+        return self._factorised(runs.agg(F.max("log_det").alias("log_det_before"), *self._moments()), widening)
 
     def _factorised(self, moments: DataFrame, widening: float) -> DataFrame:
         size, ridge = len(self.floors), np.diag(np.square(self.floors))
