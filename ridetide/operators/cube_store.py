@@ -9,9 +9,9 @@ import operator
 import re
 import time
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -152,7 +152,11 @@ class CubeStore:
         An unreadable file is tried again alone. If that never helps, the healthy months are written, and then
         an `IngestError` names it.
         """
-        self._around_unreadable(feeds, lambda healthy: self._write_files(healthy, zones, _list_files(healthy)))
+
+        def write(healthy: RawFeeds) -> None:
+            self._write_files(healthy, zones, cache(partial(_list_files, healthy)))
+
+        self._around_unreadable(feeds, write)
 
     def write_yearly(self, cube: DataFrame, years: Sequence[int]) -> None:
         """Replace the yearly table of each of `years` by its rows in `cube`, even if it has none."""
@@ -171,7 +175,7 @@ class CubeStore:
             due = _list_files(rows_of(healthy, self.finished_files().collect(), others=True))
             for year in sorted({file.file_year for file in due}):
                 files = [file for file in due if file.file_year == year]
-                self._write_files(rows_of(healthy, files), zones, files)
+                self._write_files(rows_of(healthy, files), zones, files.copy)
                 record = [{**file._asdict(), "run_number": run_number} for file in files]
                 stores.append(stores.small_table(self.spark, record, FINISHED_FILES), f"{self.root}/finished_files")
 
@@ -237,22 +241,27 @@ class CubeStore:
             return False
         return True
 
-    def _write_files(self, feeds: RawFeeds, zones: Zones, files: Sequence[SourceFile]) -> None:
-        """Write all files in one job. Only if that fails, and no physical file is to blame, go month by month."""
+    def _write_files(self, feeds: RawFeeds, zones: Zones, list_files: Callable[[], list[SourceFile]]) -> None:
+        """Write all files in one job. Only if that fails, and no physical file is to blame, go month by month.
+
+        The files are listed only after a failure, for the log, or to tell whether an unwritten folder is theirs.
+        """
+
+        def write(rows: RawFeeds, covered: Callable[[], list[SourceFile]]) -> None:
+            def covers(folder: Mapping[str, str]) -> bool:
+                return any(folder == dict(zip(FILE_KEY, map(str, file))) for file in covered())
 
-        def write(rows: RawFeeds, covered: Sequence[SourceFile]) -> None:
-            folders = [dict(zip(FILE_KEY, map(str, file))) for file in covered]
             cube = od_cube(accepted_trips(rows), zones)
-            stores.rebuild(cube, f"{self.root}/monthly_cubes", FILE_KEY, ["timestamp_hour"], folders.__contains__)
+            stores.rebuild(cube, f"{self.root}/monthly_cubes", FILE_KEY, ["timestamp_hour"], covers)
 
         try:
-            write(feeds, files)
+            write(feeds, list_files)
         except (Py4JJavaError, PySparkException) as error:
             if isinstance(error, AnalysisException) or _UNREADABLE.search(str(error)):
                 raise
-            for file in files:
-                self.retry.run(partial(write, rows_of(feeds, [file]), [file]), f"file {file}", first_attempt=2)
-        if files and log.isEnabledFor(logging.INFO):
+            for file in list_files():
+                self.retry.run(partial(write, rows_of(feeds, [file]), [file].copy), f"file {file}", first_attempt=2)
+        if log.isEnabledFor(logging.INFO) and (files := list_files()):
             written = self.monthly(sorted({file.file_year for file in files})).groupBy(*FILE_KEY).sum("num_txns")
             kept = {row[:-1]: row[-1] for row in written.collect()}
             for file in files:
