@@ -87,7 +87,7 @@ class MinimumCovariance:
         return broadcast_if_small(estimates, F.octet_length("group") + 8 * (len(self.floors) + 2) ** 2)
 
     def _unpacked(self, rows: DataFrame, *others: str) -> DataFrame:
-        """One column per dimension. Fused with the distances, their sums would be too large a method to compile."""
+        """One column per dimension, with the many sums over them generated apart from the distances."""
         coordinates = (F.get("vector", i).alias(f"x{i}") for i in range(len(self.floors)))
         return rows.select(unfused("group"), *others, *coordinates)
 
