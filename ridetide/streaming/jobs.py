@@ -112,9 +112,9 @@ def keep_distinct_trips(
 ) -> DataFrame:
     """Pass each accepted trip of a feed on once and unchanged, to `distinct_trips`, however often it is sent."""
     arriving = trips.accepted_rows(stream_table(spark, landing_dir, feed_table(feed), files_per_batch), feed)
-    table = DistinctTable(f"{_table(output_dir, 'distinct_trips', daily)}/{feed}", "file_period")
-    folder = _file_period(FEEDS[feed].time_column, daily)
-    return table.catch_up(arriving.withColumn("file_period", folder)).drop("file_period")
+    time = FEEDS[feed].time_column
+    table = DistinctTable(f"{_table(output_dir, 'distinct_trips', daily)}/{feed}", "file_period", time)
+    return table.catch_up(arriving.withColumn("file_period", _file_period(time, daily))).drop("file_period")
 
 
 def keep_sliding_zone_demand(

@@ -4,12 +4,14 @@ Trips come months late, so no watermark could ever let a state store forget a ke
 in Parquet instead, with a folder per day, month or year, and a batch only touches those that it has rows for.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetide.functions.clock import date_of
 from ridetide.runtime import run_together
 from ridetide.sources import stores
 
@@ -86,29 +88,36 @@ class DistinctTable:
     """A table below `root` that takes each row of a stream once. Copies must agree in `folder`.
 
     A batch adds the rows that no earlier batch stored, under its own number. A replay therefore
-    finds the same rows and replaces its first attempt.
+    finds the same rows and replaces its first attempt. Files are sorted by the day of the column `time`,
+    so that the scan skips the days for which a batch has no rows.
     """
 
     root: str
     folder: str
+    time: str
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().persist()
+        rows = batch.distinct().withColumn("event_day", date_of(self.time)).persist()
         try:
-            touched = rows.agg(F.collect_set(self.folder)).first()[0]
+            touched, days = rows.agg(F.collect_set(self.folder), F.collect_set("event_day")).first()
             if touched:
-                earlier = self._stored(rows, stores.any_of(self.folder, touched)).where(F.col("batch_id") < batch_id)
-                is_copy = [rows[name].eqNullSafe(earlier[name]) for name in rows.columns]
+                earlier = self.stored_on(batch, touched, days).where(F.col("batch_id") < batch_id)
+                is_copy = [rows[name].eqNullSafe(earlier[name]) for name in batch.columns]
                 first_copies = rows.join(earlier, is_copy, "anti").withColumn("batch_id", F.lit(batch_id))
-                stores.write(first_copies, f"{self.root}/table", [self.folder, "batch_id"])
+                stores.write(first_copies, f"{self.root}/table", [self.folder, "batch_id"], ["event_day"])
         finally:
             rows.unpersist()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Add everything new that has arrived, and return the stored table."""
         drain(stream, self.merge, f"{self.root}/checkpoint")
-        return self._stored(stream).drop("batch_id")
+        return self._stored(stream).drop("event_day", "batch_id")
+
+    def stored_on(self, like: DataFrame, folders: Sequence, days: Sequence[date]) -> DataFrame:
+        """The rows in some `folders` that are of one of the `days`, or of none."""
+        stored = self._stored(like, stores.any_of(self.folder, folders))
+        return stored.where(F.col("event_day").isin(*days) | F.isnull("event_day"))
 
     def _stored(self, like: DataFrame, folders: str | None = None) -> DataFrame:
-        schema = {**dict(like.dtypes), "batch_id": "bigint"}
+        schema = {**dict(like.dtypes), "event_day": "date", "batch_id": "bigint"}
         return stores.load(like.sparkSession, f"{self.root}/table", schema, folders)

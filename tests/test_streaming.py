@@ -12,7 +12,7 @@ from ridetide.plans import linear
 from ridetide.plans.ingest_sql import OD_CUBE_BUILD
 from ridetide.sources.schemas import INPUT_TABLES
 from ridetide.streaming import jobs
-from ridetide.streaming.live_table import LiveTable
+from ridetide.streaming.live_table import DistinctTable, LiveTable
 from tests import brute_force, samples
 from tests.comparing import assert_close, assert_same_rows, data_files, run_sql, values
 from tests.samples import trip
@@ -73,6 +73,21 @@ def test_the_thirtieth_batch_reads_no_more_files_than_the_third_and_replays_coun
     assert values(spark.read.parquet(f"{tmp_path}/table")) == [(30, 5)]
 
 
+def test_a_batch_is_compared_only_with_the_stored_rows_of_its_own_days(spark, tmp_path):
+    def batch(*days):
+        rows = spark.createDataFrame([(day,) for day in days], "day int")
+        return rows.selectExpr("day", "5 AS month", "make_timestamp_ntz(2024, 5, day, 23, 30, 0) AS time")
+
+    table = DistinctTable(str(tmp_path), "month", "time")
+    for batch_id, days in [(0, [1, 2, 2, None]), (1, [2, 3]), (1, [2, 3]), (2, [None]), (3, [1, 4, None])]:
+        table.merge(batch(*days), batch_id)
+    stored = spark.read.parquet(f"{tmp_path}/table").fillna(0)
+    assert values(stored, "day", "batch_id") == [(0, 0), (1, 0), (2, 0), (3, 1), (4, 3)]
+    compared = table.stored_on(batch(), [5], [date(2024, 5, 2), date(2024, 5, 4)])
+    assert values(compared.fillna(0), "day") == [(0,), (2,), (4,)]
+    assert "PushedFilters: [Or(In(event_day" in compared._jdf.queryExecution().executedPlan().toString()
+
+
 def test_streams_take_in_the_period_asked_for_and_a_late_row_rewrites_only_its_day(landing, awkward_dir):
     options = {"period": Period.parse("2025-01-01..2025-12-31"), "daily": True}
     table = landing.output / "live_monitor_by_day/table"
