@@ -15,6 +15,8 @@ _MARKUP = re.compile(
     re.I | re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are beyond every code point, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML's elements by the part that they play. All others are inline, and don't interrupt a block.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
@@ -75,13 +77,13 @@ def _token(parent: int, label: str) -> int:
     return xxhash.xxh64_intdigest(label.encode(), parent) >> 1
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's step in a path, free of page-specific numbers, and whether it is marked as furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's step in a path, free of page-specific numbers; whether it is hidden; whether named as furniture."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = re.sub(r"\d+", "", " ".join(values.get(name, "") for name in ("id", "role", "class"))).split()
     words = re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(_STATE_PREFIXES)))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return f"<{' '.join([tag, *names])}{' hidden' * is_hidden}>", is_hidden or not _FURNITURE_WORDS.isdisjoint(words)
+    return f"<{' '.join([tag, *names])}{' hidden' * is_hidden}>", is_hidden, not _FURNITURE_WORDS.isdisjoint(words)
 
 
 class Page:
@@ -97,7 +99,7 @@ class Page:
         self.elements = {0: self.root}
         self.blocks: list[Block] = []
         self._open, self._open_tags = self.root, {}
-        self._parts, self._linked, self._in_link = [], 0, False
+        self._parts, self._linked, self._in_link, self._in_code = [], 0, False, False
         self._muted_tag, self._muted_depth = None, 0
         pieces = _MARKUP.split(source)
         self._add_text(pieces[0])
@@ -110,7 +112,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text and not self._muted_depth:
-            self._parts.append(html.unescape(text))
+            self._parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._linked += self._in_link * len(self._parts[-1])
 
     def _add_tag(self, tag: str, is_end: bool, attributes: str) -> None:
@@ -126,24 +128,29 @@ class Page:
             self._parts.append(" ")
 
     def _add_inline(self, tag: str, is_end: bool, attributes: str) -> None:
+        """A marked element is muted, except in code, where classes such as `comment` only colour the syntax."""
         if tag == "a":
             self._in_link = not is_end
+        elif tag == "code":
+            self._in_code = not is_end
         elif tag in ("br", "hr"):
             self._parts.append(" ")
         elif self._muted_depth:
             self._muted_depth += (tag == self._muted_tag) * (-1 if is_end else 1)
-        elif attributes and tag not in _VOID_TAGS and tag not in _PAGE_TAGS and _describe(tag, attributes)[1]:
-            self._muted_tag, self._muted_depth = tag, 1
+        elif attributes and tag not in _VOID_TAGS and tag not in _PAGE_TAGS:
+            _, is_hidden, is_named = _describe(tag, attributes)
+            if is_hidden or (is_named and not (self._in_code or self._open_tags.get("pre"))):
+                self._muted_tag, self._muted_depth = tag, 1
 
     def _start(self, tag: str, attributes: str) -> None:
         self._end_block()
         closed = () if tag in _WITHIN_PARAGRAPHS else _PARAGRAPH_TAGS.union(_CLOSES.get(tag, ()))
         while self._open.tag in closed:
             self._close()
-        label, is_marked = _describe(tag, attributes) if attributes else (f"<{tag}>", False)
+        label, *marks = _describe(tag, attributes) if attributes else (f"<{tag}>",)
         token = _token(self._open.token, label)
         if token not in self.elements:
-            self.elements[token] = Element(token, tag, self._open, is_marked or tag in _FURNITURE_TAGS)
+            self.elements[token] = Element(token, tag, self._open, any(marks) or tag in _FURNITURE_TAGS)
         self._open = self.elements[token]
         self._open.count += 1
         self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
@@ -159,17 +166,25 @@ class Page:
         if text := " ".join("".join(self._parts).split()):
             token = _token(self._open.token, f" {text}")
             self.blocks.append(Block(self._open, text, token, max(len(text) - self._linked, 0)))
-        self._parts, self._linked, self._muted_depth = [], 0, 0
+        self._parts, self._linked, self._muted_depth, self._in_code = [], 0, 0, False
 
     def _settle_furniture(self) -> None:
-        """A mark covers an element's content, unless the element holds the headline of an article."""
+        """A mark covers an element's content, unless the element only wraps the page.
+
+        That is so if it holds the headline of an article or the `main` element, or is a form around an `h1`
+        on a page that has neither.
+        """
         in_article = {None: False}
         for element in self.elements.values():
             in_article[element] = in_article[element.parent] or element.tag in ("article", "main")
         headlines = (element for element in self.elements.values() if element.tag == "h1" and in_article[element])
-        self.headline = spared = next(headlines, None)
-        while spared:
-            spared.is_marked, spared = False, spared.parent
+        self.headline = next(headlines, None)
+        first = {element.tag: element for element in reversed(self.elements.values()) if not element.is_marked}
+        core = self.headline or first.get("main")
+        wrapper = core or first.get("h1")
+        while wrapper:
+            wrapper.is_marked &= not core and wrapper.tag != "form"
+            wrapper = wrapper.parent
         for element in self.elements.values():
             element.is_furniture = element.is_marked or bool(element.parent and element.parent.is_furniture)
         self.blocks = [block for block in self.blocks if not block.holder.is_furniture]

@@ -44,6 +44,12 @@ def site(layout: str, host: str, n_pages: int) -> list[tuple[str, str, str]]:
         ("<div><section><p>One</section><section><p>Two</section></div><div><a href=/>A long link</a>", "One Two"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table><p><a href=/>link</a></article>", "a b c link"),
         ("<nav>only a menu</nav><script>never closed <p>", ""),
+        ('<pre>x = 1 <span class="hljs-comment"># one</span><i hidden>Copy</i></pre>', "x = 1 # one"),
+        ('<p>Use <code><b class="token comment">//</b></code><b class="comment-count">3</b>.', "Use //."),
+        ('<form><div class="menu">Home page</div><div><h1>Title</h1><p>Body<button>Go</button></form>', "Title Body"),
+        ('<div class="content-sidebar"><main><h2>Title</h2><p>Body</main><div class="sidebar">More', "Title Body"),
+        ("<form><h1>Sign in</h1></form><main>Body</main>", "Body"),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;&#{'0' * 5000};", "\ufffdA\ufffd", id="long references"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
         pytest.param("<p>text" + "<a b='" * 20_000, "text", id="unclosed"),
     ],
