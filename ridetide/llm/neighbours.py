@@ -5,11 +5,14 @@ Codes are cut into substrings with a table each (Norouzi, Punjani and Fleet, 201
 radius must be close in some substring, so probing the nearby keys of every table finds them all. These
 are then ranked by their original vectors.
 
-Rows are hashed into shards and queries into blocks, and a task holds one of each at a time.
+Rows are hashed into shards and queries into blocks, and a task holds one of each at a time. The radius is
+measured against the whole table, so it shrinks as the table grows denser, and a shard returns only what lies within it.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,20 +23,23 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ridetide.llm.corpus import lowest_hashes
 from ridetide.operators.per_series import stacked
-from ridetide.operators.relational import top_k
+from ridetide.operators.relational import top_k, union_all
 from ridetide.runtime import pin, spread
 
 CODE_BITS = 64
 
+# So many queries probe together. At worst each of them meets every row of a shard in every table.
+_PROBED_AT_ONCE = 64
+
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class Hashing:
-    """The rotation and the radius are learned from at most `sample_rows` vectors; every row is indexed.
+    """The rotation is learned from at most `sample_rows` vectors; every row is indexed.
 
-    The radius is the least that covers `coverage` of the true neighbours of `trial_queries` vectors within
-    that sample. In the denser whole table neighbours are nearer, and more of them are covered.
+    The radius is the least that covers `coverage` of the true neighbours, among all rows, of
+    `trial_queries` of those vectors.
     """
 
     substrings: int = 5
@@ -92,20 +98,24 @@ class SubstringTables:
             flips = np.argsort(np.bitwise_count(values), kind="stable")
             self.tables.append((low, np.argsort(keys), bounds, flips, np.bitwise_count(flips).astype(int)))
 
-    def within(self, code: int, radius: int) -> np.ndarray:
-        """The positions of all codes that differ from `code` in at most `radius` bits.
+    def within(self, codes: np.ndarray, radius: int) -> dict[int, np.ndarray]:
+        """By its place in `codes`, the ascending positions of all codes within `radius` bits of one, if it has any.
 
         The tables' own radii, each plus one, add up to more than `radius`, so no such code escapes them all.
         """
         found = []
         for number, (low, positions, bounds, flips, flipped_bits) in enumerate(self.tables):
             reach = np.searchsorted(flipped_bits, (radius - number) // len(self.tables), side="right")
-            keys = flips[:reach] ^ ((code >> low) % len(flips))
-            starts, sizes = bounds[keys], bounds[keys + 1] - bounds[keys]
-            hits = positions[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
-            found.append(hits[np.bitwise_count(self.codes[hits] ^ code) <= radius])
-        hits = np.sort(np.concatenate(found))
-        return hits[np.diff(hits, prepend=-1) > 0]
+            keys = flips[:reach] ^ ((codes[:, None] >> low) % len(flips)).astype(np.int64)
+            starts, sizes = bounds[keys].ravel(), np.diff(bounds)[keys]
+            askers, sizes = np.arange(len(codes)).repeat(sizes.sum(axis=1)), sizes.ravel()
+            hits = positions[np.arange(len(askers)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
+            near = np.flatnonzero(np.bitwise_count(self.codes[hits] ^ codes[askers]) <= radius)
+            found.append(askers[near] << 32 | hits[near])
+        pairs = np.sort(np.concatenate(found))
+        askers, hits = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+        firsts = np.flatnonzero(np.diff(askers, prepend=-1))
+        return dict(zip(askers[firsts].tolist(), np.split(hits, firsts[1:])))
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> dict[int, float]:
@@ -124,20 +134,35 @@ def _search_shard(k: int, radius: int, substrings: int, queries: pa.Table, shard
     shard = shard.sort_by("vec_id")
     ids, (vectors, lengths) = shard["vec_id"].to_numpy(), _rescaled(stacked(shard, "embedding"))
     tables = SubstringTables(shard["code"].to_numpy().view(np.uint64), substrings)
-    codes = queries["code"].to_numpy().view(np.uint64).tolist()
+    query_ids, codes = queries["vec_id"].to_pylist(), queries["code"].to_numpy().view(np.uint64)
+    asked, asked_lengths = _rescaled(stacked(queries, "embedding"))
     matches = []
-    asked = zip(queries["vec_id"].to_pylist(), codes, *_rescaled(stacked(queries, "embedding")))
-    for query_id, code, vector, length in asked:
-        for reach in range(radius, CODE_BITS + 1):
-            near = tables.within(code, reach)
-            near = near[ids[near] != query_id]
-            best = _best(ids[near], (vectors[near] * vector).sum(axis=1) / (lengths[near] * length), k)
-            if len(best) == k:
-                break
-        matches += [{"query_id": query_id, "vec_id": vec_id, "score": score} for vec_id, score in best.items()]
+    for first in range(0, len(codes), _PROBED_AT_ONCE):
+        for place, near in tables.within(codes[first : first + _PROBED_AT_ONCE], radius).items():
+            query = first + place
+            near = near[ids[near] != query_ids[query]]
+            scores = (vectors[near] * asked[query]).sum(axis=1) / (lengths[near] * asked_lengths[query])
+            best = _best(ids[near], scores, k).items()
+            matches += [{"query_id": query_ids[query], "vec_id": vec_id, "score": score} for vec_id, score in best]
     return pa.Table.from_pylist(matches, _MATCHES)
 
 
+def _trial_neighbours(
+    trials: pa.Table, coder: Coder, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each trial, the `score` of its `k` nearest in each batch, and in how many `bits` their codes differ."""
+    vectors = stacked(trials, "embedding")
+    ids, unit, codes = trials["vec_id"].to_numpy(), _unit(vectors), coder.encode(vectors)
+    for rows in map(pa.table, batches):
+        cosines = unit @ _unit(stacked(rows, "embedding")).T
+        cosines[ids[:, None] == rows["vec_id"].to_numpy()] = -np.inf
+        count = min(k, rows.num_rows)
+        trial, nearest = np.arange(len(ids)).repeat(count), np.argpartition(cosines, -count)[:, -count:].ravel()
+        bits = np.bitwise_count(codes[trial] ^ rows["code"].to_numpy().view(np.uint64)[nearest])
+        found = pa.record_batch({"trial": trial, "score": cosines[trial, nearest], "bits": bits.astype(np.int32)})
+        yield found.filter(np.isfinite(cosines[trial, nearest]))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.selectExpr("CAST(vec_id AS bigint)", "CAST(embedding AS array<double>)")
     return typed.where(
@@ -163,11 +188,11 @@ def _to_each(parts: int) -> Column:
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """The `rows` of `vec_id`, `embedding` and `code`, with the `coder` and the `sample` that it was fitted on."""
+    """The `rows` of `vec_id`, `embedding` and `code`, with their `coder`, and the `trials` that set the radius."""
 
     rows: DataFrame
     coder: Coder
-    sample: np.ndarray
+    trials: pa.Table
     settings: Hashing
 
     @classmethod
@@ -182,33 +207,43 @@ class HammingIndex:
         comparable = _usable(vectors).where(F.size("embedding") == length).distinct()
         drawn = lowest_hashes(comparable, F.xxhash64("vec_id", "embedding"), n_rows, settings.sample_rows).toArrow()
         sample = stacked(drawn, "embedding") if drawn.num_rows else np.ones((1, length))
-        coder = Coder.fit(sample, settings.rotation_steps)
-        return cls(_coded(vectors, coder), coder, sample, settings)
+        coder, n_trials = Coder.fit(sample, settings.rotation_steps), min(drawn.num_rows, settings.trial_queries)
+        return cls(_coded(vectors, coder), coder, drawn.take(np.arange(n_trials)), settings)
 
     def radius_for(self, k: int) -> int:
-        """The Hamming radius that covers the wanted share of the `k` nearest neighbours in the sample."""
-        if len(self.sample) <= k:
+        """The Hamming radius that covers the wanted share of the trials' `k` nearest, from one pass over the rows."""
+        if not self.trials.num_rows:
             return CODE_BITS
-        unit, codes = _unit(self.sample), self.coder.encode(self.sample)
-        cosines = unit[: self.settings.trial_queries] @ unit.T
-        np.fill_diagonal(cosines, -np.inf)
-        distances = np.bitwise_count(codes[: len(cosines), None] ^ codes[np.argpartition(cosines, -k)[:, -k:]])
-        return int(np.quantile(distances, self.settings.coverage, method="higher"))
+        measure = partial(_trial_neighbours, self.trials, self.coder, k)
+        found = self.rows.mapInArrow(measure, "trial bigint, score double, bits int")
+        bits = top_k(found, ["trial"], [F.desc("score"), "bits"], k, "rank").toArrow()["bits"].to_numpy()
+        return int(np.quantile(bits, self.settings.coverage, method="higher")) if len(bits) else CODE_BITS
 
     def search(self, queries: DataFrame, k: int, radius: int | None = None) -> DataFrame:
         """Return `query_id`, `rank`, `vec_id` and `score`, the cosine, for each query's `k` nearest found.
 
-        A query never finds its own id, and ties go to the smaller id. Where a shard has fewer than `k` rows
-        within the radius, it is widened, so only a table with too few rows returns fewer, and an empty one
+        A query never finds its own id, and ties go to the smaller id. A query with fewer than `k` rows within the
+        radius is asked again with a wider one, so only a table with too few rows returns fewer, and an empty one
         none. An id with several vectors counts by its nearest. A `radius` of 64 makes the search exact.
         """
-        coded = _coded(queries, self.coder)
+        waiting, answers = _coded(queries, self.coder), []
+        radius = self.radius_for(k) if radius is None else radius
+        while radius < CODE_BITS:
+            found = pin(self._nearest_within(waiting, k, radius))
+            served = found.where(F.col("rank") == k).select("query_id")
+            waiting = pin(waiting.join(served.toDF("vec_id").hint("merge"), "vec_id", "anti"))
+            if waiting.isEmpty():
+                return union_all([*answers, found])
+            answers.append(found.join(served.hint("merge"), "query_id", "semi"))
+            radius = 2 * radius + self.settings.substrings
+        return union_all([*answers, self._nearest_within(waiting, k, CODE_BITS)])
+
+    def _nearest_within(self, coded: DataFrame, k: int, radius: int) -> DataFrame:
         shards = max(math.ceil(self.rows.count() / self.settings.shard_rows), 1)
         blocks = max(math.ceil(coded.count() / self.settings.block_queries), 1)
         asked = coded.select("*", _to_each(shards).alias("shard"), _dealt(blocks).alias("block"))
         held = self.rows.select("*", _dealt(shards).alias("shard"), _to_each(blocks).alias("block"))
         asked, held = (spread(side, "shard", "block").groupBy("shard", "block") for side in (asked, held))
-        radius = self.radius_for(k) if radius is None else min(radius, CODE_BITS)
         substrings = self.settings.substrings
         found = asked.cogroup(held).applyInArrow(
             lambda block, shard: _search_shard(k, radius, substrings, block, shard), from_arrow_schema(_MATCHES)

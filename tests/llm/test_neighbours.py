@@ -29,11 +29,13 @@ def test_probing_finds_exactly_the_codes_within_the_radius(substrings):
     source = np.random.default_rng(0)
     flips = source.random((3000, 64)) < source.random((3000, 1))
     codes = np.packbits(flips, axis=1).view(np.uint64).ravel()
-    tables = SubstringTables(codes, substrings)
-    for code in [0, *codes[:5].tolist()]:
-        for radius in (0, 1, 3, 4, 5, 11, 20, 30, 64):
+    tables, asked = SubstringTables(codes, substrings), np.array([0, 0x5555555555555555, *codes[:5]], np.uint64)
+    for radius in (0, 1, 3, 4, 5, 11, 20, 30, 64):
+        found = tables.within(asked, radius)
+        for place, code in enumerate(asked):
             expected = np.flatnonzero(np.bitwise_count(codes ^ code) <= radius)
-            assert tables.within(code, radius).tolist() == expected.tolist()
+            assert list(found.get(place, ())) == expected.tolist()
+    assert tables.within(asked[1:2], 0) == {}
 
 
 def test_learning_the_rotation_brings_vectors_nearer_to_their_codes():
@@ -56,6 +58,26 @@ def test_clusters_are_searched_across_shards_within_a_small_radius(spark):
     assert_close(values(index.search(asked, 5, radius=64)), exact, 1e-12)
 
 
+def test_the_radius_follows_the_whole_table_and_a_lonely_query_is_asked_again(spark):
+    source = np.random.default_rng(3)
+    vectors = source.normal(size=(400, 64)).repeat(8, axis=0) + 0.1 * source.normal(size=(3200, 64))
+    vectors[0] = source.normal(size=64)
+    rows = samples.table(spark, "embeddings", enumerate(vectors))
+    index = HammingIndex.build(rows, Hashing(shard_rows=400, sample_rows=300))
+    found, exact = values(index.search(rows.where("vec_id % 20 = 0"), 5)), brute_force(vectors, range(0, 3200, 20))
+    assert index.radius_for(5) < 10
+    assert [row[:2] for row in found] == [row[:2] for row in exact]
+    assert recall(found, exact) >= 0.95
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 3])
+def test_a_table_with_too_few_rows_returns_all_the_others(spark, n_rows):
+    vectors = np.random.default_rng(4).normal(size=(n_rows, 8))
+    rows = samples.table(spark, "embeddings", enumerate(vectors))
+    found = values(HammingIndex.build(rows).search(rows, 5), "query_id", "rank", "vec_id")
+    assert found == [row[:3] for row in brute_force(vectors, range(n_rows))]
+
+
 def test_recall_on_the_sample_table(spark, medium_dir):
     stored = pq.read_table(f"{medium_dir}/embeddings.parquet").sort_by("vec_id")
     exact = brute_force(np.array(stored["embedding"].to_pylist()), range(0, stored.num_rows, 50))
