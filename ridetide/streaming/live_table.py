@@ -4,11 +4,12 @@ Trips come months late, so no watermark could ever let a state store forget a ke
 in Parquet instead, with a folder per day, month or year, and a batch only touches those that it has rows for.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import date_of
@@ -17,6 +18,9 @@ from ridetide.sources import stores
 
 Step = Callable[[DataFrame], DataFrame]
 
+# For each numbered folder, the days of a batch's rows in it. The calendar bounds both.
+DaysByFolder = Mapping[int, Sequence[date | None]]
+
 
 def drain(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process what has arrived since the last run with this `checkpoint`, batch by batch, and stop."""
@@ -83,13 +87,19 @@ class LiveTable:
         return {str(value): slot for value, slot in newest.collect()}
 
 
+def _as_bits(days: Iterable[date | None]) -> int:
+    """One bit for each day of the month among `days`, and bit 0 for None."""
+    return sum({1 << (day.day if day else 0) for day in days})
+
+
 @dataclass(frozen=True)
 class DistinctTable:
-    """A table below `root` that takes each row of a stream once. Copies must agree in `folder`.
+    """A table below `root` that takes each row of a stream once. Copies must agree in `folder`, which is never null.
 
-    A batch adds the rows that no earlier batch stored, under its own number. A replay therefore
-    finds the same rows and replaces its first attempt. Files are sorted by the day of the column `time`,
-    so that the scan skips the days for which a batch has no rows.
+    A batch adds the rows that no earlier batch stored, under its own number. A replay therefore finds the same
+    rows and replaces its first attempt. The path also tells for which days of the column `time` the batch had
+    rows, so a later one opens only the files that share a day with it. These are sorted by day, and the scan
+    skips their other days.
     """
 
     root: str
@@ -99,25 +109,34 @@ class DistinctTable:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.distinct().withColumn("event_day", date_of(self.time)).persist()
         try:
-            touched, days = rows.agg(F.collect_set(self.folder), F.collect_set("event_day")).first()
-            if touched:
-                earlier = self.stored_on(batch, touched, days).where(F.col("batch_id") < batch_id)
+            days = defaultdict(list)
+            for folder, day in rows.select(self.folder, "event_day").distinct().collect():
+                days[folder].append(day)
+            if days:
+                earlier = self.stored_on(batch, days).where(F.col("batch_id") < batch_id)
                 is_copy = [rows[name].eqNullSafe(earlier[name]) for name in batch.columns]
-                first_copies = rows.join(earlier, is_copy, "anti").withColumn("batch_id", F.lit(batch_id))
-                stores.write(first_copies, f"{self.root}/table", [self.folder, "batch_id"], ["event_day"])
+                labels = {"batch_id": F.lit(batch_id), "day_bits": self._day_bits(days)}
+                first_copies = rows.join(earlier, is_copy, "anti").withColumns(labels)
+                stores.write(first_copies, f"{self.root}/table", [self.folder, *labels], ["event_day"])
         finally:
             rows.unpersist()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Add everything new that has arrived, and return the stored table."""
         drain(stream, self.merge, f"{self.root}/checkpoint")
-        return self._stored(stream).drop("event_day", "batch_id")
+        return self._stored(stream).drop("event_day", "batch_id", "day_bits")
+
+    def stored_on(self, like: DataFrame, days: DaysByFolder) -> DataFrame:
+        """The stored rows that could be copies of rows of these `days`."""
+        stored = self._stored(like, stores.any_of(self.folder, list(days)))
+        sharing_a_day = stored.where(F.col("day_bits").bitwiseAND(self._day_bits(days)) != 0)
+        dates = sorted({day for own_days in days.values() for day in own_days if day})
+        return sharing_a_day.where(F.col("event_day").isin(dates) | F.isnull("event_day"))
 
-    def stored_on(self, like: DataFrame, folders: Sequence, days: Sequence[date]) -> DataFrame:
-        """The rows in some `folders` that are of one of the `days`, or of none."""
-        stored = self._stored(like, stores.any_of(self.folder, folders))
-        return stored.where(F.col("event_day").isin(*days) | F.isnull("event_day"))
+    def _day_bits(self, days: DaysByFolder) -> Column:
+        bits = F.lit([_as_bits(own_days) for own_days in days.values()]).cast("array<bigint>")
+        return F.map_from_arrays(F.lit(list(days)).cast("array<bigint>"), bits)[F.col(self.folder).cast("bigint")]
 
     def _stored(self, like: DataFrame, folders: str | None = None) -> DataFrame:
-        schema = {**dict(like.dtypes), "event_day": "date", "batch_id": "bigint"}
+        schema = {**dict(like.dtypes), "event_day": "date", "batch_id": "bigint", "day_bits": "bigint"}
         return stores.load(like.sparkSession, f"{self.root}/table", schema, folders)

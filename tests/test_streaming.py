@@ -83,11 +83,31 @@ def test_a_batch_is_compared_only_with_the_stored_rows_of_its_own_days(spark, tm
         table.merge(batch(*days), batch_id)
     stored = spark.read.parquet(f"{tmp_path}/table").fillna(0)
     assert values(stored, "day", "batch_id") == [(0, 0), (1, 0), (2, 0), (3, 1), (4, 3)]
-    compared = table.stored_on(batch(), [5], [date(2024, 5, 2), date(2024, 5, 4)])
+    compared = table.stored_on(batch(), {5: [date(2024, 5, 2), date(2024, 5, 4), None]})
     assert values(compared.fillna(0), "day") == [(0,), (2,), (4,)]
     assert "PushedFilters: [Or(In(event_day" in compared._jdf.queryExecution().executedPlan().toString()
 
 
+def test_deduplication_opens_only_the_files_that_share_a_day_with_the_batch(spark, tmp_path):
+    def batch(day: int):
+        days = spark.range(day - 1, day + 1)
+        return days.selectExpr("5 AS month", "make_timestamp_ntz(2024, 5, int(id), 8, 0, 0) AS time")
+
+    def files_opened(day: int) -> int:
+        compared = table.stored_on(batch(day), {5: [date(2024, 5, day - 1), date(2024, 5, day)]})
+        compared.collect()
+        return compared._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+    table = DistinctTable(str(tmp_path), "month", "time")
+    table.merge(batch(25), 0)
+    for batch_id, day in enumerate(range(26, 32), 1):
+        assert files_opened(day) == 1
+        table.merge(batch(day), batch_id)
+    table.merge(batch(31), 7)
+    stored = spark.read.parquet(f"{tmp_path}/table")
+    assert values(stored.select(F.dayofmonth("time"))) == [(day,) for day in range(24, 32)]
+
+
 def test_streams_take_in_the_period_asked_for_and_a_late_row_rewrites_only_its_day(landing, awkward_dir):
     options = {"period": Period.parse("2025-01-01..2025-12-31"), "daily": True}
     table = landing.output / "live_monitor_by_day/table"
