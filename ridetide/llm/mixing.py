@@ -8,6 +8,7 @@ total is taken over ranges of the hash, so a hot source fills many tasks. Only t
 row each, is ordered in one place.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from ridetide.llm.corpus import broadcast_if_small, one_row_per, row_key, spare_name
 from ridetide.llm.shard_tree import deal_blocks
 from ridetide.llm.words import WORD_PATTERN
+from ridetide.operators.relational import evaluated_once
 from ridetide.runtime import pin
 
 
@@ -155,11 +157,49 @@ class Mix:
         No text is cut: a document stands where its middle word does. Rows that are equal in id, source and
         text all take their other columns from one of them.
         """
-        key, place = spare_name("key"), spare_name("place")
+        place = spare_name("place")
         middles = self.pieces.where("size div 2 BETWEEN first_word AND first_word + n_words - 1")
-        places = middles.select(F.col("key").alias(key), F.struct("shard", "position", "block_offset").alias(place))
-        placed = one_row_per(docs.withColumn(key, row_key("source", "text")), key).join(places.hint("merge"), key)
-        return placed.repartition(F.col(place)["shard"]).sortWithinPartitions(place).drop(key, place)
+        places = middles.withColumn(place, F.struct("shard", "position", "block_offset"))
+        placed = self._attach(docs, places, place)
+        return placed.repartition(F.col(place)["shard"]).sortWithinPartitions(place).drop(place)
+
+    def blocks(self, docs: DataFrame) -> DataFrame:
+        """The mix of the planned `docs`, cut to the word, shard by shard in mixed order.
+
+        Each block has its `shard`, `position`, `source`, `n_words`, `text`, and the `doc_ids` of its passages.
+        A passage keeps the white space between its words, and an empty line parts it from the next. Only a
+        source's last block is shorter than `block_words`.
+        """
+        cut = F.struct("shard", "position", "block_offset", "first_word", "n_words")
+        cuts = self.pieces.groupBy("key", "twin").agg(F.collect_list(cut).alias("cuts"))
+        texts = self._attach(docs.select("doc_id", "source", "text"), cuts, "cuts")
+        # Words and the gaps between them take turns in `runs`.
+        split = evaluated_once(texts, runs=rf"regexp_extract_all(text, r'{WORD_PATTERN}|(?<=\S)\s+', 0)")
+        text = "array_join(slice(runs, int(2 * cut.first_word + 1), int(2 * cut.n_words - 1)), '')"
+        passage = f"cut.shard, cut.position, struct(cut.block_offset, cut.n_words, doc_id, {text} AS text) AS passage"
+        passages = split.selectExpr("source", f"inline(transform(cuts, cut -> struct({passage})))")
+        gathered = passages.repartition("shard").groupBy("shard", "position", "source")
+        blocks = gathered.agg(
+            F.sum("passage.n_words").alias("n_words"), F.sort_array(F.collect_list("passage")).alias("passages")
+        )
+        joined = {"text": F.array_join("passages.text", "\n\n"), "doc_ids": F.col("passages.doc_id")}
+        return blocks.withColumns(joined).drop("passages").sortWithinPartitions("shard", "position")
+
+    def _attach(self, docs: DataFrame, uses: DataFrame, name: str) -> DataFrame:
+        """For each of the `uses` of a `key` and `twin`, its row of `docs` together with its own column `name`.
+
+        The repeats of one row are joined in lots of about the square root of the corpus. That bounds what a task
+        gets of them, and equally the number of lots beyond a row's first, which are broadcast.
+        """
+        key, lot, lot_size = spare_name("key"), spare_name("lot"), math.isqrt(self.documents.count()) + 1
+        labels = F.col("key").alias(key), F.expr(f"twin div {lot_size}").alias(lot)
+        keyed, uses = docs.withColumn(key, row_key("source", "text")), uses.select(*labels, name)
+        attached = one_row_per(keyed, key).join(uses.where(F.col(lot) == 0).hint("merge"), key)
+        further = self.documents.where(f"twin > 0 AND twin % {lot_size} = 0").select(*labels)
+        if not further.isEmpty():
+            repeated = one_row_per(keyed.join(F.broadcast(further), key, "semi"), key).join(F.broadcast(further), key)
+            attached = attached.unionByName(repeated.join(uses.where(F.col(lot) > 0).hint("merge"), [key, lot]))
+        return attached.drop(key, lot)
 
 
 def _with_source(documents: DataFrame, sources: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ridetide.llm.mixing import Mix, Recipe
 from ridetide.llm.shard_tree import deal_blocks, hypergeometric, permuted
@@ -110,3 +111,38 @@ def test_whole_documents_are_repeated_by_named_weights(docs, rows):
     assert {row[3] for row in taken} == {"é", None}
     assert all(taken[row] == 3 for row in rows if row[3] == "é")
     assert sum(len(samples.words_of(row[1])) for row in taken.elements()) == pytest.approx(0.3 * total, abs=7)
+
+
+def test_the_repeats_of_one_row_are_joined_in_several_tasks(spark):
+    rows = [*((n, f"text {n}", "en", "web") for n in range(200)), *[(None, "the same", "en", "web")] * 400]
+    docs = samples.with_clashes(samples.table(spark, "documents", rows), "key", "twin", "lot")
+    mix = Mix.plan(docs, Recipe(budget=2))
+    mixed = mix.whole_documents(docs)
+    assert mixed.columns == docs.columns
+    assert Counter(row[:4] for row in mixed.collect()) == Counter(rows * 2)
+
+    merging_small_tasks = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging_small_tasks, False)
+    try:
+        tasks = mix._attach(docs, mix.documents, "size").select("doc_id", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(merging_small_tasks)
+    assert max(Counter(task for doc_id, task in tasks if doc_id is None).values()) < 200
+
+
+def test_blocks_hold_exactly_the_planned_words(mix, docs, rows):
+    texts, planned = {row[0]: row[1] for row in rows}, defaultdict(list)
+    for piece in mix.pieces.orderBy("block_offset").collect():
+        text = texts[piece.doc_id]
+        words = list(re.finditer(r"[^\x20\x09-\x0D]+", text))[piece.first_word :][: piece.n_words]
+        planned[piece.shard, piece.position].append((piece.doc_id, text[words[0].start() : words[-1].end()]))
+
+    blocks, taken = mix.blocks(docs).collect(), Counter()
+    assert len(blocks) == len(planned)
+    for block in blocks:
+        ids, passages = zip(*planned[block.shard, block.position])
+        assert (block.doc_ids, block.text) == (list(ids), "\n\n".join(passages))
+        assert len(samples.words_of(block.text)) == block.n_words
+        taken[block.source] += block.n_words
+    assert taken == Counter({row.source: row.quota for row in mix.sources.collect()})
+    assert Mix.plan(docs.limit(0)).blocks(docs.limit(0)).isEmpty()
