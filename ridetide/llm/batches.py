@@ -19,9 +19,14 @@ from ridetide.llm.corpus import spare_name
 SLICE_SIZE = 1 << 20
 
 
+def valid_text(name: str = "text") -> Column:
+    """A text column in which bytes that aren't UTF-8 read as U+FFFD. Spark lets such bytes in, but Python doesn't."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
 def text_of(name: str = "text") -> Column:
-    """A text column in which null reads as empty."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """The `valid_text` of a column, in which null reads as empty."""
+    return F.coalesce(valid_text(name), F.lit(""))
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:

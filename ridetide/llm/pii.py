@@ -11,9 +11,8 @@ import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ridetide.llm.batches import text_of, with_computed
+from ridetide.llm.batches import text_of, valid_text, with_computed
 from ridetide.llm.pii_parsers import ANCHORS, Span
 
 # The kinds that their form alone gives away, and then those that a cue or a closer look reveals.
@@ -81,11 +80,12 @@ def _masked(text: str, spans: Sequence[Span]) -> str:
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """Replace each finding in `text` by its kind, such as `[EMAIL]`; overlapping ones by the first one's.
 
-    Every row stays. Texts without findings, null texts and all other columns are left as they are.
+    Every row stays. Texts without findings, null texts and all other columns are left as they are,
+    except that bytes that aren't UTF-8 become U+FFFD.
     """
 
     def redact(texts: pa.Array) -> dict[str, list[str | None]]:
         findings = zip(texts.to_pylist(), find_spans(texts.fill_null("")))
         return {"text": [_masked(text, spans) if spans else text for text, spans in findings]}
 
-    return with_computed(docs, redact, "text string", F.col("text").cast("string"))
+    return with_computed(docs, redact, "text string", valid_text())

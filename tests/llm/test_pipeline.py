@@ -6,10 +6,15 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ridetide.llm import queries
-from ridetide.llm.corpus import TABLES
+from ridetide.llm.corpus import TABLES, read_corpus
+from ridetide.llm.pii import redact_personal_data, with_personal_data
+from ridetide.llm.simhash import with_fingerprint
+from ridetide.llm.text_statistics import with_text_counts
+from ridetide.llm.toxicity import fit_toxicity_model, with_toxicity
 from ridetide.llm.vocabulary import Vocabulary
 from tests.comparing import running
 from tests.llm import samples
@@ -73,6 +78,20 @@ def test_the_stages_leave_extra_columns_alone(spark, corpus_dir):
         assert {value for name in names for value in rows[name].to_pylist()} == {"mine"}
 
 
+def test_bytes_that_are_not_utf8_read_as_replacement_characters(spark, corpus_dir):
+    # The text is corrupted on purpose: it has a stray byte, and ends in the middle of a character.
+    raw = b"Caf\xe9 owners write to jo@mail.example \xf0\x9f"
+    broken, mended = (
+        samples.documents(spark, [""]).withColumn("text", F.lit(text).cast("string"))
+        for text in (raw, raw.decode(errors="replace"))
+    )
+    docs, labels = (read_corpus(spark, corpus_dir, name) for name in ("documents", "labels"))
+    toxicity = partial(with_toxicity, model=fit_toxicity_model(docs, labels))
+    for operator in (queries.round_trip, with_fingerprint, with_personal_data, with_text_counts, toxicity):
+        assert operator(broken).drop("text").collect() == operator(mended).drop("text").collect()
+    assert redact_personal_data(broken).first().text == "Caf\ufffd owners write to [EMAIL] \ufffd"
+
+
 @pytest.fixture(scope="module")
 def empty_results(spark, tmp_path_factory):
     empty_dir = samples.write_corpus(tmp_path_factory.mktemp("empty"))
