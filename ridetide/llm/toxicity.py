@@ -4,17 +4,21 @@ A sentence's chance is logistic in the stems of its words, and a document's is t
 `1 - (1 - leak) * prod(1 - chance)`. Only documents have labels; the fit works out which sentences are to
 blame. The leak takes the labels that no word explains, which would otherwise make every long text suspect.
 
-Spark counts the stems of a bounded sample and keeps those that go with the label. The fit then needs
-only the sentences that have such a stem, and the number of the others. Scoring is one pass without a shuffle.
+Spark counts the stems of a bounded sample and keeps all that go with the label. The fit then needs
+only the sentences that have such a stem, and the number of the others. Where those outgrow one block, Spark
+sums the blocks' gradients at each step. Scoring is one pass without a shuffle.
 """
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,24 +26,26 @@ from ridetide.llm.batches import lists_of, slices, text_of, with_computed
 from ridetide.llm.boosting import sigmoid
 from ridetide.llm.corpus import labelled_sample
 from ridetide.llm.words import Words
-from ridetide.runtime import pin
+from ridetide.runtime import pin, spread
 
 # A word counts as itself and as its beginnings of these lengths, which its inflections and compounds share.
 STEM_LENGTHS = range(3, 9)
 
+# A block holds whole documents with about this many uses of stems, each of which takes some 50 bytes to work on.
+BLOCK_USES = 1 << 22
+
 
 @dataclass(frozen=True)
 class NoisyOr:
-    """The fit sees at most `max_rows` documents, and of their stems the `max_stems` that go most with the label.
+    """The fit sees at most `max_rows` documents, and every stem of theirs that goes with the label.
 
-    A stem needs `min_evidence`, a log-likelihood ratio, to be among them. Each step blanks a `dropout` share of
+    A stem needs `min_evidence`, a log-likelihood ratio, to count as such. Each step blanks a `dropout` share of
     the sentences of toxic documents, and the penalty `l2` spreads weight, so that a word is learned even if
     another in the same documents would explain their labels. As a prior, `harmless_sentences` without any
     suspect stem count as seen in clean documents, so that few labels leave no doubt on length alone.
     """
 
     max_rows: int = 20_000
-    max_stems: int = 1_000
     min_evidence: float = 5.0
     l2: float = 0.05
     harmless_sentences: int = 50_000
@@ -124,7 +130,7 @@ def _suspect_stems(examples: DataFrame, settings: NoisyOr) -> pa.Array:
         for seen, share in ((toxic, usual), (clean, 1 - usual))
     )
     suspects = totals.where((toxic > usual * F.col("docs")) & (evidence >= settings.min_evidence))
-    return suspects.orderBy(evidence.desc(), "stem").limit(settings.max_stems).toArrow()["stem"].combine_chunks()
+    return suspects.orderBy(evidence.desc(), "stem").toArrow()["stem"].combine_chunks()
 
 
 def _bags(stems: pa.Array, texts: pa.Array) -> dict:
@@ -140,29 +146,70 @@ def _bags(stems: pa.Array, texts: pa.Array) -> dict:
     }
 
 
-def _maximise_likelihood(bags: pa.Table, n_stems: int, settings: NoisyOr) -> np.ndarray:
+class _Block:
+    """Consecutive bags. Their sentences with a suspect stem are numbered from `first`, among `total` in all blocks."""
+
+    def __init__(self, bags: pa.Table, total: int):
+        bags = bags.sort_by("digest").combine_chunks()
+        self.labels, sizes = bags["label"].to_numpy(), bags["n_sentences"].to_numpy()
+        self.stem, sentence = (pc.list_flatten(bags[name]).to_numpy() for name in ("stems", "sentences"))
+        owner = pc.list_parent_indices(bags["stems"]).to_numpy()
+        keys, self.instance = np.unique(owner << 32 | sentence, return_inverse=True)
+        self.bag = keys >> 32
+        self.n_plain = sizes - np.bincount(self.bag, minlength=len(sizes))
+        self.first, self.total = pc.min(bags["first"]).as_py() or 0, total
+
+    def slope(self, values: np.ndarray, step: int, dropout: float) -> np.ndarray:
+        """The gradient of these bags' log-likelihood. A sentence is blanked alike, whichever block it is in."""
+        weights, (bias, leak), bag = values[:-2], values[-2:], self.bag
+        random = np.random.Generator(np.random.PCG64(0).advance(step * self.total + self.first))
+        is_seen = random.random(len(bag)) >= dropout * self.labels[bag]
+        logits = bias + is_seen * np.bincount(self.instance, weights[self.stem], len(bag))
+        hazard = _hazard(leak) + self.n_plain * _hazard(bias) + np.bincount(bag, _hazard(logits), len(self.labels))
+        pull = self.labels / -np.expm1(-hazard - 1e-9) - 1
+        blame = pull[bag] * sigmoid(logits)
+        by_stem = np.bincount(self.stem, (is_seen * blame)[self.instance], len(weights))
+        return np.append(by_stem, [blame.sum() + pull @ self.n_plain * sigmoid(bias), pull.sum() * sigmoid(leak)])
+
+
+@contextmanager
+def _gradient(bags: DataFrame, drawn: pa.Table) -> Iterator[Callable[..., np.ndarray]]:
+    """The sum of `_Block.slope` over all `drawn` bags. A single block is fetched, and more stay on the executors."""
+    spark, uses, suspects = bags.sparkSession, drawn["n_uses"].to_numpy(), drawn["n_suspects"].to_numpy()
+    numbers, total = (np.cumsum(uses) - uses) // BLOCK_USES, int(suspects.sum())
+    places = pa.table({"digest": drawn["digest"], "block": numbers, "first": np.cumsum(suspects) - suspects})
+    placed = bags.join(F.broadcast(spark.createDataFrame(places)), "digest")
+    if not numbers.any():
+        yield _Block(placed.toArrow(), total).slope
+        return
+
+    def pack(rows: pa.Table) -> pa.Table:
+        return pa.table({"packed": [cloudpickle.dumps(_Block(rows, total))]})
+
+    packed = spread(placed, "block").groupBy("block").applyInArrow(pack, "packed binary")
+    blocks = packed.repartition(len(np.unique(numbers))).rdd.map(lambda row: pickle.loads(row.packed))
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield lambda *state: blocks.map(lambda block: block.slope(*state)).reduce(np.add)
+    finally:
+        blocks.unpersist()
+
+
+def _maximise_likelihood(bags: DataFrame, n_stems: int, settings: NoisyOr) -> np.ndarray:
     """The weights, none below 0, then the bias and the leak, from climbing the penalised likelihood by RMSProp."""
-    labels, sizes = bags["label"].to_numpy(), bags["n_sentences"].to_numpy()
-    stem, sentence = (pc.list_flatten(bags[name]).to_numpy() for name in ("stems", "sentences"))
-    keys, instance = np.unique(pc.list_parent_indices(bags["stems"]).to_numpy() << 32 | sentence, return_inverse=True)
-    bag = keys >> 32
-    n_plain = sizes - np.bincount(bag, minlength=len(sizes))
+    counts = "n_sentences", "size(stems) AS n_uses", "size(array_distinct(sentences)) AS n_suspects"
+    drawn = bags.selectExpr("digest", "label", *counts).orderBy("digest").limit(settings.max_rows).toArrow()
+    labels, sizes = drawn["label"].to_numpy(), drawn["n_sentences"].to_numpy()
 
     values = np.append(np.zeros(n_stems), np.log((labels.sum() + 1e-6) / np.add([sizes.sum(), len(sizes)], 1)))
-    squares, random = np.zeros_like(values), np.random.default_rng(0)
-    for step in range(settings.steps):
-        weights, (bias, leak) = values[:-2], values[-2:]
-        is_seen = random.random(len(bag)) >= settings.dropout * labels[bag]
-        logits = bias + is_seen * np.bincount(instance, weights[stem], len(bag))
-        hazard = _hazard(leak) + n_plain * _hazard(bias) + np.bincount(bag, _hazard(logits), len(sizes))
-        pull = labels / -np.expm1(-hazard - 1e-9) - 1
-        blame = pull[bag] * sigmoid(logits)
-        by_stem = np.bincount(stem, (is_seen * blame)[instance], n_stems) - settings.l2 * weights
-        by_bias = blame.sum() + (pull @ n_plain - settings.harmless_sentences) * sigmoid(bias)
-        slope = np.append(by_stem, [by_bias, pull.sum() * sigmoid(leak)])
-        squares += (slope**2 - squares) / min(step + 1, 100)
-        values += settings.learning_rate * (1 - step / settings.steps) * slope / (np.sqrt(squares) + 1e-9)
-        np.maximum(weights, 0, out=weights)
+    weights, squares = values[:-2], np.zeros_like(values)
+    with _gradient(bags, drawn) as gradient:
+        for step in range(settings.steps):
+            penalty = np.append(settings.l2 * weights, [settings.harmless_sentences * sigmoid(values[-2]), 0])
+            slope = gradient(values, step, settings.dropout) - penalty
+            squares += (slope**2 - squares) / min(step + 1, 100)
+            values += settings.learning_rate * (1 - step / settings.steps) * slope / (np.sqrt(squares) + 1e-9)
+            np.maximum(weights, 0, out=weights)
     return values
 
 
@@ -178,8 +225,8 @@ def fit_toxicity_model(
     stems = _suspect_stems(examples, settings)
     columns = "n_sentences bigint, sentences array<int>, stems array<int>"
     bags = with_computed(examples, partial(_bags, stems), columns, F.col("text"))
-    drawn = bags.withColumn("text", F.xxhash64("text", "label")).orderBy("text").limit(settings.max_rows)
-    weights, (bias, leak) = np.split(_maximise_likelihood(drawn.toArrow().combine_chunks(), len(stems), settings), [-2])
+    bags = pin(bags.withColumn("digest", F.xxhash64("text", "label")).drop("text"))
+    weights, (bias, leak) = np.split(_maximise_likelihood(bags, len(stems), settings), [-2])
     return ToxicityModel(stems.filter(weights > 0), weights[weights > 0], bias, leak)
 
 

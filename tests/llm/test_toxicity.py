@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from ridetide.llm import queries
-from ridetide.llm.toxicity import fit_toxicity_model, with_toxicity
+from ridetide.llm import queries, toxicity
+from ridetide.llm.toxicity import NoisyOr, fit_toxicity_model, with_toxicity
 from tests.comparing import assert_close, values
 from tests.llm import samples
 from tests.llm.samples import prose
@@ -54,6 +54,30 @@ def test_odd_rows_score_as_the_noisy_or_of_their_sentences(spark, examples):
     assert scores[texts.index(long)] < 0.5 < min(scores[texts.index(long) + 1], scores[None])
 
 
+def fitted(spark, examples: list[tuple[str, str | None]], settings: NoisyOr = NoisyOr()) -> toxicity.ToxicityModel:
+    labels = samples.table(spark, "labels", [(n, None, int(bool(insult))) for n, (_, insult) in enumerate(examples)])
+    return fit_toxicity_model(samples.documents(spark, (text for text, _ in examples)), labels, settings=settings)
+
+
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_insult(spark, examples):
+    # The long text is made up for the test, of random letters.
+    source = random.Random(3)
+    words = ["".join(source.choices("bchjqwxy", k=9)) + "." * (n % 10 == 9) for n in range(400)]
+    copies = [(" ".join([*words[:n], "other", *words[n + 1 :], INSULTS[0]]), INSULTS[0]) for n in range(200)]
+    model = fitted(spark, examples[:300] + copies)
+    scored = with_toxicity(samples.documents(spark, (text for text, _ in examples[300:])), model)
+    found = {row.doc_id for row in scored.collect() if row.score > 0.5}
+    assert found == {n for n, (_, insult) in enumerate(examples[300:]) if insult}
+
+
+def test_a_fit_in_many_blocks_equals_that_in_one(spark, examples, monkeypatch):
+    whole = fitted(spark, examples, NoisyOr(steps=8))
+    monkeypatch.setattr(toxicity, "BLOCK_USES", 400)
+    split = fitted(spark, examples, NoisyOr(steps=8))
+    assert split.stems == whole.stems
+    assert_close([*split.weights, split.bias, split.leak], [*whole.weights, whole.bias, whole.leak])
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = samples.documents(spark, INSULTS)
     model = fit_toxicity_model(docs, samples.table(spark, "labels", []))
