@@ -6,6 +6,7 @@ are the template; what they leave open are its slots, and the article is the ric
 
 Only hashes and counts are shuffled, keyed by token, so a hot host spreads over all tasks. Pages are read
 twice, to learn and to extract, and stay where they are while the templates are small enough to broadcast.
+Larger templates are joined to the pages token by token, so that a page meets only the entries that it has.
 """
 
 from collections import Counter, defaultdict
@@ -13,26 +14,26 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetide.llm.batches import text_of, with_computed
+from ridetide.llm import corpus
+from ridetide.llm.batches import share, text_of, with_computed
 from ridetide.llm.corpus import broadcast_if_small, spare_name
 from ridetide.llm.page_blocks import Block, Element, Page
 from ridetide.runtime import pin
 
 _TOKENS = "tokens array<struct<token: bigint, parent: bigint, is_text: boolean, uses: int, weight: int>>"
 
+# About what a token of a template takes in a Python dictionary.
+_ENTRY_BYTES = 128
+
 
 @dataclass(frozen=True)
 class Deduction:
-    """A class is frequent if it is on `min_pages` different pages and on `min_share` of its host's.
-
-    That share also bounds a template: it has at most `1 / min_share` times the tokens of an average page.
-    """
+    """A class is frequent if it is on `min_pages` different pages, however many others its host has."""
 
     min_pages: int = 4
-    min_share: float = 0.05
 
 
 def host_of(url: str) -> Column:
@@ -75,9 +76,7 @@ def _frequent_tokens(occurrences: DataFrame, settings: Deduction) -> DataFrame:
         F.sum("uses").alias("uses"),
         F.sum("weight").alias("weight"),
     )
-    hosts = occurrences.where("place = 0").groupBy("host").agg(F.count("*").alias("host_pages"))
-    supported = tokens.where(F.col("pages") >= settings.min_pages).join(hosts, "host")
-    return pin(supported.where(F.col("pages") >= settings.min_share * F.col("host_pages")).drop("host_pages"))
+    return pin(tokens.where(F.col("pages") >= settings.min_pages))
 
 
 def _valid_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -90,6 +89,18 @@ def _valid_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     return classes.where("is_valid").select("host", "vector")
 
 
+def _nested_texts(valid: DataFrame) -> DataFrame:
+    """The texts that are on every page that has their element, so that one page bounds those of an element.
+
+    A class with most of its text in elements that other pages fill differently is a repeated article, and gives none.
+    """
+    holders = valid.where("NOT is_text").selectExpr("host", "token AS parent", "pages", "true AS is_nested")
+    holders = broadcast_if_small(holders, F.octet_length("host") + 40)
+    texts = valid.where("is_text").join(holders, ["host", "parent", "pages"], "left")
+    balance = F.sum(F.expr("if(is_nested, weight, -weight)")).over(Window.partitionBy("host", "vector"))
+    return texts.withColumn("balance", balance).where("is_nested AND balance >= 0").select(*valid.columns)
+
+
 def deduce_templates(pages: DataFrame, settings: Deduction = Deduction()) -> DataFrame:
     """One row per token of each host's template: `host`, `token`, `parent`, `vector` and `slot_weight`.
 
@@ -100,14 +111,14 @@ def deduce_templates(pages: DataFrame, settings: Deduction = Deduction()) -> Dat
     """
     occurrences = _occurrences(pages)
     frequent = _frequent_tokens(occurrences, settings)
-    valid = frequent.join(_valid_classes(occurrences, frequent), ["host", "vector"], "semi")
-    by_element = valid.groupBy("host", F.expr("if(is_text, parent, token)")).agg(
+    valid = pin(frequent.join(_valid_classes(occurrences, frequent), ["host", "vector"], "semi"))
+    members = valid.where("NOT is_text").unionByName(_nested_texts(valid))
+    by_element = members.groupBy("host", F.expr("if(is_text, parent, token)")).agg(
         F.expr("max(struct(token, parent, vector, pages, weight)) FILTER (WHERE NOT is_text) AS element"),
-        F.expr("collect_list(struct(token, vector, pages, weight)) FILTER (WHERE is_text) AS texts"),
+        F.expr("collect_list(struct(token, vector, weight)) FILTER (WHERE is_text) AS texts"),
     )
     nested = (
         by_element.where("element IS NOT NULL")
-        .withColumn("texts", F.expr("filter(texts, text -> text.pages = element.pages)"))
         .withColumn("varying", F.expr("aggregate(texts, element.weight, (rest, text) -> rest - text.weight)"))
         .withColumn("is_fixed", F.expr("varying = 0 OR 2 * varying > element.weight"))
     )
@@ -161,10 +172,37 @@ def main_text(source: str, template: Mapping[int, float | None]) -> str:
     return " ".join(block.text for block in kept)
 
 
-def _extract(sources: pa.Array, hosts: pa.Array, templates: pa.Array) -> dict[str, list[str]]:
-    rows = {host: row for row, host in enumerate(hosts.to_pylist())}
-    by_host = {host: dict(templates[row].as_py() or ()) for host, row in rows.items()}
-    return {"text": [main_text(source, by_host[host]) for source, host in zip(sources.to_pylist(), hosts.to_pylist())]}
+def _extract_by_lookup(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Every Python worker gets all templates once."""
+    by_host = defaultdict(dict)
+    for host, token, slot_weight in templates.collect():
+        by_host[host][token] = slot_weight
+    shared = share(pages.sparkSession, by_host)
+
+    def extract(sources: pa.Array, hosts: pa.Array) -> dict[str, list[str]]:
+        rows = zip(sources.to_pylist(), hosts.to_pylist())
+        return {"text": [main_text(source, shared.value.get(host, {})) for source, host in rows]}
+
+    return with_computed(pages, extract, "text string", text_of("html"), host_of("url"))
+
+
+def _extract_by_join(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Every page gets the entries for its own tokens, so that no template has to fit in one place."""
+
+    def extract(sources: pa.Array, entries: pa.Array) -> dict[str, list[str]]:
+        rows = zip(sources.to_pylist(), entries.to_pylist())
+        return {"text": [main_text(source, dict(own or ())) for source, own in rows]}
+
+    host, page, template = spare_name("host"), spare_name("page"), spare_name("template")
+    keyed = pages.withColumns({host: host_of("url"), page: F.xxhash64(text_of("html"))})
+    tokenised = with_computed(keyed.select(host, page, "html"), _tokenise, _TOKENS, text_of("html"))
+    tokens = tokenised.select(host, page, F.explode("tokens.token").alias("token"))
+    known = tokens.join(templates.withColumnRenamed("host", host).hint("merge"), [host, "token"])
+    entries = F.map_from_entries(F.collect_set(F.struct("token", "slot_weight")))
+    by_page = pin(known.groupBy(host, page).agg(entries.alias(template)))
+    by_page = broadcast_if_small(by_page, F.octet_length(host) + 16 * F.size(template) + 72)
+    paired = keyed.join(by_page, [host, page], "left")
+    return with_computed(paired, extract, "text string", text_of("html"), F.col(template)).drop(host, page, template)
 
 
 def with_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -175,10 +213,6 @@ def with_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     no fixed text, so copies never erase their own article. Every row is returned, repeated or not. Other
     columns pass through, null or not, except that one called `text` is replaced. An empty table stays empty.
     """
-    host, template = spare_name("host"), spare_name("template")
-    entries = F.map_from_entries(F.collect_list(F.struct("token", "slot_weight")))
-    by_host = pin(templates.groupBy(F.col("host").alias(host)).agg(entries.alias(template)))
-    by_host = broadcast_if_small(by_host, F.octet_length(host) + 16 * F.size(template) + 64)
-    paired = pages.withColumn(host, host_of("url")).join(by_host, host, "left")
-    extracted = with_computed(paired, _extract, "text string", text_of("html"), F.col(host), F.col(template))
-    return extracted.drop(host, template)
+    templates = pin(templates.select("host", "token", "slot_weight"))
+    size = templates.agg(F.sum(F.octet_length("host") + _ENTRY_BYTES)).first()[0] or 0
+    return (_extract_by_lookup if size <= corpus.BROADCAST_BYTES else _extract_by_join)(pages, templates)

@@ -1,6 +1,7 @@
 """Articles are put into site layouts, and must come out again. All sites and pages are made up for the test."""
 
 import random
+import string
 
 import pytest
 
@@ -69,6 +70,31 @@ def test_each_hosts_template_is_taken_off_its_articles(spark, monkeypatch, broad
     assert values(extracted, "page_id", "text", "host") == [(n, page[2], "mine") for n, page in enumerate(made)]
 
 
+def wrong_pages(spark, made: list[tuple[str, str, str]]) -> list[int]:
+    pages = samples.table(spark, "pages", [(n, *page) for n, page in enumerate(made)])
+    found = values(with_main_text(pages, deduce_templates(pages)), "page_id", "text")
+    assert len(found) == len(made)
+    return [n for n, text in found if text != made[n][2]]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [corpus.BROADCAST_BYTES, 0])
+def test_a_layout_gets_its_template_however_small_its_share_of_the_host(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", broadcast_bytes)
+    made = site(UNLABELLED, "a.example", 30) + site(LABELLED, "a.example", 700)
+    for letter in string.ascii_lowercase:
+        made += site(UNLABELLED.replace('class="', f'class="x{letter}'), "many.example", 6)
+    assert wrong_pages(spark, [*made, made[0], (None, None, "")]) == []
+
+
+def test_versions_of_an_article_keep_an_element_that_no_other_page_has(spark):
+    made, story = site(LABELLED, "a.example", 200), " ".join(samples.prose(random.Random(1), 80).split())
+    for n in range(5):
+        body = f"<p>{story}</p><blockquote>A quote.</blockquote><p>Update {n}.</p>"
+        html = LABELLED.format(title="News", body=body, teaser=n)
+        made.append((f"http://a.example/news/{n}", html, f"News {story} A quote. Update {n}."))
+    assert wrong_pages(spark, made) == []
+
+
 def test_copies_versions_and_odd_rows_keep_their_text(spark, tmp_path):
     story, long = (" ".join(samples.prose(random.Random(n), n).split()) for n in (80, 200_000))
 
