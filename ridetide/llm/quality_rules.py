@@ -28,7 +28,8 @@ MEASURES = {
     _share("n_capitals", "word_chars"): 0.06,
     _share("n_stutters", "n_words"): 0.06,
     _share("n_repeat_words", "n_words"): 0.2,
-    _share("n_dup_lines", "n_lines"): 0.25,
+    # Among peers that repeat no line, a text with half its lines repeated lies at the default limit: (pi / 4) / 6.53.
+    _share("n_dup_lines", "n_lines"): 0.12,
 }
 
 

@@ -142,6 +142,15 @@ def test_outliers_are_judged_among_their_peers(spark):
     assert {row.peer_group for row in verdicts} == {'["en","hot"]', '["en","telegrams"]', "[null,null]", '["en"]', "[]"}
 
 
+def test_prose_padded_with_a_repeated_line_is_an_outlier(spark):
+    source = random.Random(6)
+    good = [prose(source, source.randint(200, 600)) for _ in range(100)]
+    # The padding is made up for the test.
+    texts = [*good, *(prose(source, 400) + "\nMiren tusha lodor." * repeats for repeats in (3, 30))]
+    verdicts = values(judge_documents(samples.documents(spark, texts)), "doc_id", "base_failed", "kept")
+    assert verdicts == [(n, False, text is not texts[-1]) for n, text in enumerate(texts)]
+
+
 @pytest.mark.parametrize(("text", "kept"), [(prose(random.Random(5), 50), True), (None, False)])
 def test_a_corpus_of_copies_has_no_outlier(spark, text, kept):
     assert values(judge_documents(samples.documents(spark, [text] * 30)), "kept") == [(kept,)] * 30
