@@ -4,6 +4,7 @@ The likelihood of residuals with outages in them has several peaks, so it is sea
 evolution (Storn and Price, 1997), which scores a whole population of candidates in one pass.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -28,6 +29,30 @@ _MODEL = (
 )
 
 
+def _with_memory(news: np.ndarray, betas: np.ndarray) -> np.ndarray:
+    """Add to each hour of `news` the `betas` times the results of the hours before, which start at 1.
+
+    The recursion is linear. So all blocks of hours run side by side from 0, and each then takes in the echoes of
+    the end of the block before it. That needs about twice the root of the number of hours in steps.
+    """
+    (steps, width), q = news.shape, len(betas)
+    length = max(q, math.isqrt(steps))
+    count = math.ceil(steps / length)
+    blocks = np.zeros((count + q, length, width))
+    blocks.reshape(-1, width)[:steps] = news
+    # The last `q` blocks have no news, and a single 1 before them.
+    hours = [*np.eye(q, count + q, count)[:, :, None], *blocks.swapaxes(0, 1)]
+    for hour in range(q, q + length):
+        for j, beta in enumerate(betas, 1):
+            hours[hour] += beta * hours[hour - j]
+    before = np.ones_like(betas)
+    for block in blocks[:count]:
+        for echo, value in zip(blocks[count:], before):
+            block += echo * value
+        before = block[-q:]
+    return blocks.reshape(-1, width)[:steps]
+
+
 class Garch(NamedTuple):
     """Candidate models of residuals with variance 1. The last axis runs over the candidates."""
 
@@ -46,22 +71,21 @@ class Garch(NamedTuple):
 
     def variances(self, residuals: np.ndarray) -> np.ndarray:
         """The variance of every hour and of the one after. Before the first, all terms are 1."""
-        steps = len(residuals) + 1
-        p = len(self.alphas)
-        q = len(self.betas)
-        shocks = np.vstack([np.ones_like(self.alphas), (residuals[:, None] - self.mu) ** 2])
-        news = self.omega + sum(alpha * shocks[p - i : p - i + steps] for i, alpha in enumerate(self.alphas, 1))
-        variances = np.vstack([np.ones_like(self.betas), news])
-        hours = list(variances)
-        betas = list(enumerate(self.betas, 1))
-        for hour in range(q, q + steps):
-            for j, beta in betas:
-                hours[hour] += beta * hours[hour - j]
-        return variances[q:]
+        return self._variances_after(np.square(residuals[:, None] - self.mu))
+
+    def _variances_after(self, shocks: np.ndarray) -> np.ndarray:
+        news = np.tile(self.omega, (len(shocks) + 1, 1))
+        for i, alpha in enumerate(self.alphas, 1):
+            news[:i] += alpha
+            news[i:] += alpha * shocks[: max(len(news) - i, 0)]
+        return _with_memory(news, self.betas)
 
     def log_likelihood(self, residuals: np.ndarray) -> np.ndarray:
-        variances = self.variances(residuals)[:-1]
-        return -0.5 * (np.log(2 * np.pi * variances) + (residuals[:, None] - self.mu) ** 2 / variances).sum(axis=0)
+        shocks = np.square(residuals[:, None] - self.mu)
+        variances = self._variances_after(shocks)[:-1]
+        shocks /= variances
+        shocks += np.log(variances, out=variances)
+        return -0.5 * (len(residuals) * np.log(2 * np.pi) + shocks.sum(axis=0))
 
     def bic(self, residuals: np.ndarray) -> np.ndarray:
         return (2 + len(self.alphas) + len(self.betas)) * np.log(len(residuals)) - 2 * self.log_likelihood(residuals)
