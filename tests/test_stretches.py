@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
-from ridetide.models import ensembles
-from ridetide.models.matrix import Matrix
+from ridetide.models import ensembles, network
+from ridetide.models.matrix import Matrix, feature_scales, standardize
 from ridetide.periods import DAY_AHEAD_SPLIT, Period
 from ridetide.plans.inputs import read_total_matrix
+from ridetide.runtime import pin
 from tests.comparing import assert_same_rows
 
 FEW_TREES = replace(ensembles.BOOSTED_TREES, n_trees=3)
@@ -54,3 +55,15 @@ def test_trees_are_grown_without_sending_features(matrix, plan_of):
     nodes = ensembles.fit_forest(matrix, FEW_TREES)
     assert "features#" not in plan_of(nodes)
     assert_same_rows(nodes, ensembles.fit_forest(as_plain_rows(matrix), FEW_TREES))
+
+
+def test_scaled_stretches_unroll_to_exactly_the_scaled_rows(matrix):
+    scaled = standardize(matrix, pin(feature_scales(matrix.train)))
+    assert_steps_see(scaled, scaled)
+    held_out = scaled.validating_on_latest().test
+    assert_steps_see(held_out, held_out)
+
+
+def test_networks_are_trained_and_scored_without_sending_features(matrix, plan_of):
+    networks = network.fit_networks(matrix, network.NetworkSettings((4,), max_passes=1))
+    assert "features#" not in plan_of(network.predict_networks(matrix, networks))
