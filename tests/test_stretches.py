@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
-from ridetide.models import ensembles, network
+from ridetide.models import ensembles, explain, network
 from ridetide.models.matrix import Matrix, feature_scales, standardize
 from ridetide.periods import DAY_AHEAD_SPLIT, Period
 from ridetide.plans.inputs import read_total_matrix
@@ -67,3 +67,10 @@ def test_scaled_stretches_unroll_to_exactly_the_scaled_rows(matrix):
 def test_networks_are_trained_and_scored_without_sending_features(matrix, plan_of):
     networks = network.fit_networks(matrix, network.NetworkSettings((4,), max_passes=1))
     assert "features#" not in plan_of(network.predict_networks(matrix, networks))
+
+
+def test_forecasts_are_explained_without_sending_features(matrix, plan_of):
+    nodes = pin(ensembles.fit_boosted(matrix, FEW_TREES))
+    explained = explain.attributions(matrix.test, nodes)
+    assert "features#" not in plan_of(explained)
+    assert_same_rows(explained, explain.attributions(as_plain_rows(matrix).test, nodes))
