@@ -74,3 +74,10 @@ def test_forecasts_are_explained_without_sending_features(matrix, plan_of):
     explained = explain.attributions(matrix.test, nodes)
     assert "features#" not in plan_of(explained)
     assert_same_rows(explained, explain.attributions(as_plain_rows(matrix).test, nodes))
+
+
+def test_the_latest_hours_are_held_out_without_sorting(matrix, plan_of):
+    inner = matrix.validating_on_latest()
+    assert "Window" not in plan_of(inner.rows)
+    assert_steps_see(inner, inner)
+    assert_steps_see(inner, as_plain_rows(matrix).validating_on_latest())
