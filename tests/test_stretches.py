@@ -6,10 +6,10 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
-from ridetide.models import ensembles, explain, network
+from ridetide.models import ensembles, explain, network, ridge
 from ridetide.models.matrix import Matrix, feature_scales, standardize
 from ridetide.periods import DAY_AHEAD_SPLIT, Period
-from ridetide.plans.inputs import read_total_matrix
+from ridetide.plans.inputs import read_service_matrix, read_total_matrix
 from ridetide.runtime import pin
 from tests.comparing import assert_same_rows
 
@@ -81,3 +81,10 @@ def test_the_latest_hours_are_held_out_without_sorting(matrix, plan_of):
     assert "Window" not in plan_of(inner.rows)
     assert_steps_see(inner, inner)
     assert_steps_see(inner, as_plain_rows(matrix).validating_on_latest())
+
+
+def test_ridge_is_fitted_without_sending_features(spark, awkward_dir, plan_of):
+    services = read_service_matrix(spark, awkward_dir, DAY_AHEAD_SPLIT)
+    models = ridge.fit_ridge(services), ridge.fit_ridge(as_plain_rows(services))
+    assert "features#" not in plan_of(models[0])
+    assert_same_rows(*(ridge.predict_linear(services.test, fitted) for fitted in models))
