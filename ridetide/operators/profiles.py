exploration_report: stop shuffling the same hours for every table

Symptom: The report shuffled 841 MB for a 36 MB panel of 4.2 million hours.
Evidence: A checkpoint forgets its partitioning, so six steps each shuffled all series (337 MB), four profiles dropped copies again (150 MB), and building the series from scattered hours took two shuffles (224 MB).
Fix: Move the distinct hours once by district, in tasks that follow their number, and gather the series there. Hold the spread series on disk while the tables are written, and let the profiles sum a panel without copies before they shuffle it.
Effect: at 1 GB of input CPU 2406 -> 2170 s, shuffle 9.12 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 3.85 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 11796 -> 10596 s, shuffle 59.36 -> 27.33 GB, spill 7.35 -> 7.35 GB, read 2.09 -> 23.01 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2341 -> 2188 s, shuffle 9.05 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 3.83 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -22,22 +22,31 @@ def service_label(service: Column) -> Column:
     return F.try_element_at(F.create_map(*labels), service)
 
 
-def service_totals(panel: DataFrame, keys: Sequence[str], period: Period, **bucket: Column) -> DataFrame:
-    """Trips per key, main service and time `bucket`, an expression of `timestamp_hour`."""
-    hours = reported_hours(panel, keys, {name: service_demand(name) for name in MAIN_SERVICES}, period)
+def service_totals(
+    panel: DataFrame, keys: Sequence[str], period: Period, *, distinct: bool = False, **bucket: Column
+) -> DataFrame:
+    """Trips per key, main service and time `bucket`, an expression of `timestamp_hour`.
+
+    Pass `distinct` if the panel has no copies left. Its hours are then summed before they are shuffled.
+    """
+    counts = {name: service_demand(name) for name in MAIN_SERVICES}
+    if distinct:
+        hours = panel.where(period.contains("txn_date")).withColumns(counts)
+    else:
+        hours = reported_hours(panel, keys, counts, period)
     sums = hours.withColumns(bucket).groupBy(*keys, *bucket).agg(*(F.sum(name).alias(name) for name in MAIN_SERVICES))
     return to_long(sums, [*keys, *bucket], {name: F.col(name) for name in MAIN_SERVICES}, "service", "num_txns")
 
 
-def hour_profile(panel: DataFrame, keys: Sequence[str], period: Period) -> DataFrame:
-    totals = service_totals(panel, keys, period, txn_hour=F.hour("timestamp_hour"))
+def hour_profile(panel: DataFrame, keys: Sequence[str], period: Period, *, distinct: bool = False) -> DataFrame:
+    totals = service_totals(panel, keys, period, distinct=distinct, txn_hour=F.hour("timestamp_hour"))
     return totals.select(*keys, "service", "txn_hour", "num_txns")
 
 
-def daily_shares(panel: DataFrame, keys: Sequence[str], period: Period) -> DataFrame:
+def daily_shares(panel: DataFrame, keys: Sequence[str], period: Period, *, distinct: bool = False) -> DataFrame:
     """Each main service's trips per date, and their percentage of the five together."""
     whole_day = F.sum("num_txns").over(Window.partitionBy(*keys, "txn_date"))
-    return service_totals(panel, keys, period, txn_date=date_of("timestamp_hour")).select(
+    return service_totals(panel, keys, period, distinct=distinct, txn_date=date_of("timestamp_hour")).select(
         *keys,
         "txn_date",
         "service",
@@ -47,23 +56,27 @@ def daily_shares(panel: DataFrame, keys: Sequence[str], period: Period) -> DataF
     )
 
 
-def hourly_trend(panel: DataFrame, keys: Sequence[str], period: Period, overall: str) -> DataFrame:
+def hourly_trend(
+    panel: DataFrame, keys: Sequence[str], period: Period, overall: str, *, distinct: bool = False
+) -> DataFrame:
     """Hourly trips per key and service, with their sum over all keys in the column `overall`.
 
     The sums have one row per service and hour of `period`, so they are broadcast. A window would
     gather every key's row for an hour in one task.
     """
-    hourly = service_totals(panel, keys, period, timestamp_hour=F.col("timestamp_hour"))
+    hourly = service_totals(panel, keys, period, distinct=distinct, timestamp_hour=F.col("timestamp_hour"))
     sums = hourly.groupBy("timestamp_hour", "service").agg(F.sum("num_txns").alias(overall))
     return hourly.join(F.broadcast(sums), ["timestamp_hour", "service"]).select(*hourly.columns, overall)
 
 
-def monthly_totals(panel: DataFrame, keys: Sequence[str], period: Period = HISTORY) -> DataFrame:
+def monthly_totals(
+    panel: DataFrame, keys: Sequence[str], period: Period = HISTORY, *, distinct: bool = False
+) -> DataFrame:
     """Trips per calendar month, and the percentage change on the month just before if it has any."""
     months = Window.partitionBy(*keys, "service").orderBy("txn_month")
     follows_on = F.lag("txn_month").over(months) == F.add_months("txn_month", -1)
     previous = F.when(follows_on, F.lag("num_txns").over(months))
-    totals = service_totals(panel, keys, period, txn_month=month_start("timestamp_hour"))
+    totals = service_totals(panel, keys, period, distinct=distinct, txn_month=month_start("timestamp_hour"))
     return totals.withColumn("change_pct", F.try_divide(100.0 * (F.col("num_txns") - previous), previous))
 
 

@@ -84,12 +84,12 @@ class Series:
         return cls.of_days(_days(hours, keys, period, "bigint(y)"), keys)
 
     @classmethod
-    def of_days(cls, days: DataFrame, keys: Sequence[str]) -> "Series":
-        """Gather rows that hold one `day` each."""
+    def of_days(cls, days: DataFrame, keys: Sequence[str], *, clustered: bool = False) -> "Series":
+        """Gather rows that hold one `day` each. Pass `clustered` if they are already spread by some of the `keys`."""
         absent_days = "coalesce(datediff(day.txn_date, get(days, i - 1).txn_date) - 1, 0)"
         whole_days = f"transform(days, (day, i) -> concat(array_repeat(bigint(NULL), {DAY} * {absent_days}), day.y))"
         rows = (
-            spread(days, *keys)
+            (days if clustered else spread(days, *keys))
             .groupBy(*keys)
             .agg(F.expr("sort_array(collect_list(day)) AS days"))
             .selectExpr("*", "days[0] AS head", "element_at(days, -1) AS tail")
@@ -271,12 +271,17 @@ def service_series(
     services: Sequence[str] = MAIN_SERVICES,
     period: Period | None = None,
     history: Period = HISTORY,
+    *,
+    clustered: bool = False,
 ) -> Series:
-    """As `demand_series`, but with one series per key and `service`. The services part only once reduced to days."""
+    """As `demand_series`, but with one series per key and `service`. The services part only once reduced to days.
+
+    Pass `clustered` if the panel is already spread by `keys`, to gather the series where their hours lie.
+    """
     history = history.including(period)
     hours = _rows_for(panel, keys, period, history).withColumn("y", F.array(*map(service_demand, services)))
     own_day = "struct(day.txn_date, day.opens, day.closes, transform(day.y, counts -> counts[{}]) AS y)"
     by_service = {name: F.expr(own_day.format(place)) for place, name in enumerate(services)}
     days = to_long(_days(hours, keys, history, "y"), keys, by_service, "service", "day")
-    series = Series.of_days(days, [*keys, "service"])
+    series = Series.of_days(days, [*keys, "service"], clustered=clustered)
     return series if period in (None, history) else series.within(period)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from ridetide.functions.clock import date_and_hour
 from ridetide.operators import diagnostics, profiles
 from ridetide.operators.quality import incomplete_days
-from ridetide.operators.series import reported_hours, service_demand, service_series
+from ridetide.operators.series import HOURS_PER_TASK, reported_hours, service_demand, service_series
 from ridetide.operators.stationarity import unit_root_test
 from ridetide.periods import DAY, DAY_AHEAD_SPLIT, HISTORY, WEEK, Period
 from ridetide.plans.inputs import DISTRICT, DISTRICT_SERVICE, read_holidays, read_panel, read_services, read_totals
-from ridetide.runtime import output_folder, pin, run_together
+from ridetide.runtime import held, output_folder, pin, run_together, spread
 from ridetide.sources import stores
 from ridetide.sources.schemas import MAIN_SERVICES
 
@@ -139,16 +139,18 @@ def exploration_report(
     history = reduce(Period.including, (recent_months, sample_week, sample_year, stationarity_period), period)
     counts = {f"num_txns_{name}": service_demand(name) for name in MAIN_SERVICES}
     panel = pin(reported_hours(read_panel(spark, data_dir), DISTRICT, counts, history)).withColumns(date_and_hour())
-    whole = service_series(panel, DISTRICT, history=history).pinned()
+    # Without its copies a district is bounded by the calendar, so its hours can be gathered in one move.
+    by_district = spread(panel, *DISTRICT, min_tasks=panel.count() // HOURS_PER_TASK)
+    whole = service_series(by_district, DISTRICT, history=history, clustered=True).pinned()
     series, year = whole.within(period), whole.within(sample_year)
     incomplete = incomplete_days(panel.where(period.contains("txn_date")), DISTRICT)
     summaries = {
         "stationarity": unit_root_test(whole.within(stationarity_period)),
         "dominant_periods": diagnostics.strongest_cycles(year, DOMINANT_CYCLES),
-        "hour_of_day": profiles.hour_profile(panel, DISTRICT, recent_months),
-        "daily_shares": profiles.daily_shares(panel, DISTRICT, recent_months),
-        "one_week": profiles.hourly_trend(panel, DISTRICT, sample_week, "all_districts_txns"),
-        "monthly_totals": profiles.monthly_totals(panel, DISTRICT, period),
+        "hour_of_day": profiles.hour_profile(panel, DISTRICT, recent_months, distinct=True),
+        "daily_shares": profiles.daily_shares(panel, DISTRICT, recent_months, distinct=True),
+        "one_week": profiles.hourly_trend(panel, DISTRICT, sample_week, "all_districts_txns", distinct=True),
+        "monthly_totals": profiles.monthly_totals(panel, DISTRICT, period, distinct=True),
     }
 
     def correlate() -> DataFrame:
@@ -160,19 +162,20 @@ def exploration_report(
         stores.write_each(tables, root)
         return correlogram
 
-    correlations, short_days, *_ = run_together(
-        spark,
-        correlate,
-        lambda: stores.save(incomplete, f"{root}/incomplete_days"),
-        lambda: stores.write(diagnostics.decompose(year), f"{root}/decomposition", clustered=True),
-        lambda: stores.write_each(summaries, root),
-    )
+    with held(whole.rows):
+        correlations, overview, short_days, *_ = run_together(
+            spark,
+            correlate,
+            lambda: pin(profiles.series_overview(series)),
+            lambda: stores.save(incomplete, f"{root}/incomplete_days"),
+            lambda: stores.write(diagnostics.decompose(year), f"{root}/decomposition", clustered=True),
+            lambda: stores.write_each(summaries, root),
+        )
     seasonal = correlations.groupBy(*keys).agg(
         *(F.expr(f"max(if(lag_hours = {lag}, acf, NULL)) AS acf_{lag}") for lag in (DAY, WEEK))
     )
     return (
-        profiles.series_overview(series)
-        .join(seasonal, list(keys))
+        overview.join(seasonal, list(keys))
         .join(short_days.groupBy(*DISTRICT).agg(F.count("*").alias("incomplete_days")), list(DISTRICT), "left")
         .withColumn("incomplete_days", F.zeroifnull("incomplete_days"))
         .select(*keys, "n_hours", "num_txns", "incomplete_days", "peak_hour", "peak_month", "acf_24", "acf_168")

@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Tasks per core for steps that take milliseconds per key, and for those, such as training, that take seconds.
@@ -50,6 +51,21 @@ def pin(df: DataFrame) -> DataFrame:
     return df.toDF(*df.columns).checkpoint()
 
 
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors' disks while several steps read it. Unlike `pin`, this keeps its partitioning.
+
+    A part that is lost with its executor is computed again.
+    """
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Only a step that is planned once the rows are there knows how they are partitioned.
+        df.count()
+        yield df
+    finally:
+        df.unpersist()
+
+
 def spread(df: DataFrame, *keys: str, tasks_per_core: int = LIGHT_WORK, min_tasks: int = 1) -> DataFrame:
     """Hash `keys` over all cores and at least `min_tasks`, ahead of work that is heavy for its size in bytes.
 
