@@ -6,7 +6,9 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
-from ridetide.plans import exploration
+from ridetide.operators.feature_store import FeatureStore
+from ridetide.operators.features import FeatureSet
+from ridetide.plans import exploration, upkeep
 from ridetide.sources import stores
 from tests import samples
 from tests.comparing import values
@@ -69,3 +71,33 @@ def test_the_exploration_counts_copies_once_and_null_counts_as_zero(spark, tmp_p
     for table in ("daily_shares", "monthly_totals"):
         stored = spark.read.parquet(str(tmp_path / "exploration" / table))
         assert values(stored.where("num_txns > 0"), "district_id", "num_txns") == [(None, 7), (1, 8)]
+
+
+def test_a_delivery_is_scanned_once(spark, tmp_path, planned):
+    delivery = samples.write_tables(tmp_path / "in", district_hours=samples.district_rows(1, "2024-07-01", range(50)))
+    upkeep.refresh_features(spark, delivery, tmp_path)
+    scans = [step for steps in planned.values() for step in steps if step.nodeName().startswith("Scan parquet")]
+    assert sum("district_hours" in scan.relation().location().rootPaths().toString() for scan in scans) == 1
+
+
+def test_a_delivery_may_be_empty_or_hold_copies_and_nulls(spark, tmp_path):
+    """The rows are made up for the test."""
+    store = FeatureStore(str(tmp_path), ("name",), FeatureSet((1,)), samples.holidays(spark))
+    store.build(samples.hourly_rows(spark, "2024-01-31 21:00", old=[1, 2]))
+    rows = samples.hourly_rows(spark, "2024-02-01", old=[3], new=[4])
+    odd = (
+        rows.union(rows)
+        .union(rows.selectExpr("NULL", "timestamp_hour", "y"))
+        .union(rows.selectExpr("name", "NULL", "y"))
+        .union(rows.selectExpr("name", "timestamp_hour + INTERVAL 1 HOUR", "NULL"))
+    )
+    for load_number, delivery in enumerate([odd, rows.limit(0)], 2):
+        assert values(store.merge(delivery, load_number), "name", "txn_hour", "load_number", "y", "lag_1") == [
+            ("new", 0, 2, 4, None),
+            ("new", 1, 2, 0, 4),
+            ("old", 0, 2, 3, 0),
+            ("old", 1, 2, 0, 3),
+            ("old", 21, 1, 1, None),
+            ("old", 22, 1, 2, 1),
+            ("old", 23, 2, 0, 2),
+        ]
