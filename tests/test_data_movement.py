@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from ridetide.operators.feature_store import FeatureStore
 from ridetide.operators.features import FeatureSet
-from ridetide.plans import exploration, upkeep
+from ridetide.plans import exploration, features, features_sql, upkeep
 from ridetide.sources import stores
 from tests import samples
-from tests.comparing import values
+from tests.comparing import assert_same_rows, run_sql, values
 
 
 def steps_of(node) -> Iterator:
@@ -101,3 +101,24 @@ def test_a_delivery_may_be_empty_or_hold_copies_and_nulls(spark, tmp_path):
             ("old", 22, 1, 2, 1),
             ("old", 23, 2, 0, 2),
         ]
+
+
+def test_means_and_scales_are_not_copied_to_every_hour(spark, awkward_dir, tmp_path):
+    steps = plan_of(features.scaled_train_test_matrix(spark, awkward_dir, tmp_path))
+    carrying_scales = [set(step.schema().fieldNames()) for step in steps if "scales" in step.schema().fieldNames()]
+    assert carrying_scales
+    assert not [columns for columns in carrying_scales if "timestamp_hour" in columns]
+
+
+def test_scaling_keeps_gaps_copies_and_constant_series_and_drops_null_districts(spark, tmp_path):
+    """The counts are made up for the test."""
+    counts = [None if hour % 50 == 7 else hour % 31 for hour in range(95 * 24)]
+    varying, unnamed = (samples.district_rows(district, "2024-05-01", counts) for district in (1, None))
+    constant = samples.district_rows(2, "2024-05-01", [4] * len(counts))
+    young = samples.district_rows(3, "2024-07-20", counts)
+    named = [*varying, *varying[::3], *constant, *young]
+    named_dir = samples.write_tables(tmp_path / "named", district_hours=named)
+    all_dir = samples.write_tables(tmp_path / "all", district_hours=named + unnamed)
+    scaled = features.scaled_train_test_matrix(spark, all_dir, tmp_path)
+    assert values(scaled.select("district_id").distinct()) == [(1,), (2,)]
+    assert_same_rows(scaled, run_sql(features_sql.SCALED_TRAIN_TEST_MATRIX, named_dir))

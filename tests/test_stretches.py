@@ -64,6 +64,13 @@ def test_scaled_stretches_unroll_to_exactly_the_scaled_rows(matrix):
     assert_steps_see(held_out, held_out)
 
 
+@pytest.mark.parametrize("hours_per_batch", [100, 100_000])
+def test_scaled_rows_are_the_same_in_batches_of_any_size(matrix, monkeypatch, hours_per_batch):
+    monkeypatch.setattr("ridetide.models.stretches.HOURS_PER_BATCH", hours_per_batch)
+    scaled = standardize(matrix, pin(feature_scales(matrix.train)))
+    assert_same_rows(scaled.unrolled(), as_plain_rows(scaled).unrolled(), tolerance=0)
+
+
 def test_networks_are_trained_and_scored_without_sending_features(matrix, plan_of):
     networks = network.fit_networks(matrix, network.NetworkSettings((4,), max_passes=1))
     assert "features#" not in plan_of(network.predict_networks(matrix, networks))
