@@ -110,6 +110,17 @@ def test_means_and_scales_are_not_copied_to_every_hour(spark, awkward_dir, tmp_p
     assert not [columns for columns in carrying_scales if "timestamp_hour" in columns]
 
 
+@pytest.mark.parametrize(("small_tasks", "tasks"), [(40, 2), (80, 4)])
+def test_scales_are_taken_in_fewer_tasks_that_follow_the_hours(spark, tmp_path, monkeypatch, small_tasks, tasks):
+    matrices, scales_of, hours = [], features.feature_scales, 100 * 24
+    monkeypatch.setattr(features, "feature_scales", lambda matrix: matrices.append(matrix) or scales_of(matrix))
+    monkeypatch.setattr(features, "SCALED_HOURS_PER_TASK", hours // small_tasks)
+    monkeypatch.setattr(features, "HOURS_PER_TASK", hours // tasks)
+    data_dir = samples.write_tables(tmp_path, district_hours=samples.district_rows(1, "2024-05-01", range(hours)))
+    assert features.scaled_train_test_matrix(spark, data_dir, tmp_path).rdd.getNumPartitions() == small_tasks
+    assert matrices[0].moments().rdd.getNumPartitions() == tasks
+
+
 def test_scaling_keeps_gaps_copies_and_constant_series_and_drops_null_districts(spark, tmp_path):
     """The counts are made up for the test."""
     counts = [None if hour % 50 == 7 else hour % 31 for hour in range(95 * 24)]
